@@ -1,6 +1,7 @@
 """N-dimensional arrays and record rules on Spark tables."""
 
+from cellframe.arrays import Array, concatenate, stack
 from cellframe.session import build_session
 from cellframe.tensor import Tensor
 
-__all__ = ["Tensor", "build_session"]
+__all__ = ["Array", "Tensor", "build_session", "concatenate", "stack"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellframe.operators.ordered import number_rows
 from cellframe.operators.skew import join_salted
-from cellframe.tensor import Tensor, union_all
+from cellframe.tensor import Tensor, named, union_all
 
 OUT_OF_RANGE = "position_out_of_range"
 
@@ -95,6 +95,17 @@ def compact(tensor: Tensor) -> Tensor:
     return replace(tensor, rows=rows, shapes=shapes, ndim=1, has_copies=False)
 
 
+def set_cell(tensor: Tensor, index: Sequence[int], value: object) -> Tensor:
+    """Put a value at the same position of every array. The original tensor stays as it is."""
+    axes = list(zip(index, tensor.extents, strict=True))
+    tensor = tensor.require(" AND ".join(_in_range([k], n) for k, n in axes), OUT_OF_RANGE)
+    position = [_position(k, n) for k, n in axes]
+    others = tensor.rows.where(" OR ".join(f"{i} != {k}" for i, k in zip(tensor.indices, position)))
+    v = F.lit(value).cast(tensor.rows.schema["v"].dataType).alias("v")
+    new = tensor.shapes.select("*", *named(position, tensor.indices), v)
+    return replace(tensor, rows=others.unionByName(new))
+
+
 def check_updates(tensor: Tensor, updates: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Check requests to overwrite a cell (keys, indices, ``v``) against the shapes.
 
