@@ -37,12 +37,10 @@ def choose_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     """
     points = df.select(*keys, *order)
     draw = F.xxhash64(*keys, *order)
-    draws = (
-        points.where(F.pmod(draw, F.lit(DRAW_EVERY)) == 0)
-        .distinct()
-        .orderBy(draw)
-        .limit(min(MAX_DRAWS, DRAWS_PER_TASK * parallelism(df.sparkSession)))
-    )
+    wanted = min(MAX_DRAWS, DRAWS_PER_TASK * parallelism(df.sparkSession))
+    # A thin sample leaves small keys uncut. Without keys, the cuts are all that spreads the rows.
+    every = DRAW_EVERY if keys else max(1, df.count() // wanted)
+    draws = points.where(F.pmod(draw, F.lit(every)) == 0).distinct().orderBy(draw).limit(wanted)
     # A constant stands in for the key where there is none; the sample is bounded either way.
     rank = F.row_number().over(Window.partitionBy(*keys or [F.spark_partition_id()]).orderBy(*order))
     chosen = draws.withColumn("_rank", rank).where(f"_rank % {DRAWS_PER_SEGMENT} = 0")
@@ -82,7 +80,7 @@ def running(
     sums = {name: F.coalesce(amount, F.lit(0)) for name, amount in (sums or {}).items()}
     latest = dict(latest or {})
     cuts = choose_cuts(df, keys, order)
-    if keys and not cuts.length:
+    if not cuts.length:
         return df.withColumns(_accumulated(sums, latest, keys, order, Window.currentRow))
 
     segment = [*keys, "_segment"]

@@ -69,7 +69,7 @@ def with_group_aggregates(
 
 
 def crowded_keys(rows: DataFrame, on: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """The keys with the most rows, and in ``_salts`` how many parts to split each into.
+    """The keys with the most rows, as a struct ``_key``, and the number of ``_salts`` for each.
 
     There are at most ``MAX_SALTED_KEYS``, so a key that is left out holds no more than about a
     ten-thousandth of the rows. The sample is drawn by hash and ties are broken by key: every
@@ -78,7 +78,8 @@ def crowded_keys(rows: DataFrame, on: Sequence[str], identity: Sequence[str]) ->
     sample = rows.where(F.pmod(F.xxhash64(*identity), F.lit(SAMPLE_EVERY)) == 0)
     salts = F.expr(f"least(count(*) div {ROWS_PER_SALT // SAMPLE_EVERY}, {MAX_SHARDS})")
     counted = sample.groupBy(*on).agg(salts.alias("_salts")).where("_salts > 1")
-    return counted.orderBy(F.desc("_salts"), *on).limit(MAX_SALTED_KEYS)
+    crowded = counted.orderBy(F.desc("_salts"), *on).limit(MAX_SALTED_KEYS)
+    return crowded.select(F.struct(*on).alias("_key"), "_salts")
 
 
 def salt(
@@ -93,7 +94,9 @@ def salt(
     salts = F.expr("coalesce(_salts, 1)")
 
     def with_salt(df: DataFrame, value: Column) -> DataFrame:
-        return df.join(crowded, list(on), "left").withColumn("_salt", value).drop("_salts")
+        # Structs match on NULL fields too. A NULL key joins nothing, but it can crowd a task.
+        marked = df.join(crowded, F.struct(*on) == F.col("_key"), "left")
+        return marked.withColumn("_salt", value).drop("_key", "_salts")
 
     return (
         with_salt(rows, F.pmod(F.hash(*identity), salts)),
