@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cellframe.operators.ordered import number_rows
 from cellframe.operators.skew import join_salted
-from cellframe.tensor import Tensor, named, union_all
+from cellframe.operators.frames import union_all
+from cellframe.tensor import Tensor, named
 
 OUT_OF_RANGE = "position_out_of_range"
 

@@ -16,7 +16,8 @@ from cellframe.operators.linalg import panels
 from cellframe.operators.linalg.tiles import BLOCK, TILE_SIDE, Tiling, triangular_factor, upright
 from cellframe.operators.skew import join_sharded
 from cellframe.sources.storage import checkpoint
-from cellframe.tensor import Tensor, union_all
+from cellframe.operators.frames import union_all
+from cellframe.tensor import Tensor
 
 EXTRA_DIRECTIONS = 14
 SUBSPACE_STEPS = 2

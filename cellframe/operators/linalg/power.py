@@ -15,7 +15,8 @@ from cellframe.operators.kernels import Tile, map_blocks
 from cellframe.operators.linalg import panels
 from cellframe.operators.linalg.tiles import BLOCK, TILE_SIDE, Tiling, add_blocks, upright
 from cellframe.operators.skew import join_sharded
-from cellframe.tensor import Tensor, union_all
+from cellframe.operators.frames import union_all
+from cellframe.tensor import Tensor
 
 DIRECTION = "i1 bigint, weight double, strength double"
 

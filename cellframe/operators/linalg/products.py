@@ -18,7 +18,8 @@ from cellframe.operators.linalg.tiles import (
     upright,
 )
 from cellframe.operators.pairs import Pairs, product_rule
-from cellframe.tensor import Tensor, union_all
+from cellframe.operators.frames import union_all
+from cellframe.tensor import Tensor
 
 
 def matmul(pairs: Pairs, side: int = TILE_SIDE) -> Tensor:

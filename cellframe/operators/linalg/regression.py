@@ -28,7 +28,7 @@ from cellframe.operators.ordered import list_in_order
 from cellframe.operators.pairs import Pairs
 from cellframe.operators.skew import join_sharded, with_group_aggregates
 from cellframe.sources.storage import checkpoint
-from cellframe.tensor import union_all
+from cellframe.operators.frames import union_all
 
 # What is left of a column after the others are taken out, as a share of its length, below which
 # it counts as dependent on them. The normal equations see squares, and so fewer digits.

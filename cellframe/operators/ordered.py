@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cellframe.operators.frames import evaluate_once
 from cellframe.session import parallelism
 
 DRAW_EVERY = 2048
@@ -55,13 +56,14 @@ def choose_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
 
 def with_segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts) -> DataFrame:
     """Add ``_segment``, the number of cuts before each row, by a binary search in generated code."""
-    point, segment = F.struct(*keys, *order), F.col("_segment")
-    df = df.withColumn("_segment", F.lit(0))
+    point, found = F.struct(*keys, *order), F.col("_found")
+    df = df.withColumn("_found", F.lit(0))
     for power in reversed(range(cuts.length.bit_length())):
         step = 2**power
-        passed = F.get(cuts.points, segment + (step - 1)) < point
-        df = df.withColumn("_segment", F.when(passed, segment + step).otherwise(segment))
-    return df
+        passed = F.get(cuts.points, found + (step - 1)) < point
+        df = df.withColumn("_found", F.when(passed, found + step).otherwise(found))
+    # Each step mentions the one before three times, so a filter must never inline them.
+    return evaluate_once(df, _segment=found).drop("_found")
 
 
 def running(

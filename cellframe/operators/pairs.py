@@ -24,8 +24,8 @@ from cellframe.tensor import (
     index_names,
     named,
     shape_sql,
-    union_all,
 )
+from cellframe.operators.frames import union_all
 
 SIDES = ("left", "right")
 

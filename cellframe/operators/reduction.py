@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cellframe.functions.numeric import is_finite, minimum
 from cellframe.operators.skew import with_group_aggregates
-from cellframe.tensor import Tensor, union_all
+from cellframe.operators.frames import union_all
+from cellframe.tensor import Tensor
 
 REDUCTIONS = {"sum": F.sum, "min": minimum, "max": F.max}
 

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 
 from cellframe.operators.skew import RANGE_CHUNK, expand_range
-from cellframe.tensor import Tensor, size_sql, union_all, unravel_sql
+from cellframe.operators.frames import union_all
+from cellframe.tensor import Tensor, size_sql, unravel_sql
 
 Shape = Sequence[int | str]
 

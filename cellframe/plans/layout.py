@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cellframe.operators import combining, creation, reshaping
 from cellframe.sources.storage import JobOutput
 from cellframe.sources.tables import read_matrices
-from cellframe.tensor import Tensor, union_all
+from cellframe.operators.frames import union_all
+from cellframe.tensor import Tensor
 
 # Two more rows and one more column than the matrix has.
 GROWN = ("n0 + 2", "n1 + 1")

@@ -16,7 +16,8 @@ from cellframe.operators.quality import Mode, accepted, enforce, refused
 from cellframe.operators.skew import with_group_aggregates
 from cellframe.sources.storage import JobOutput, checkpoint
 from cellframe.sources.tables import read_table
-from cellframe.tensor import Tensor, union_all
+from cellframe.operators.frames import union_all
+from cellframe.tensor import Tensor
 
 FRAME = ["polygon_id", "t"]
 

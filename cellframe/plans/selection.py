@@ -11,7 +11,7 @@ from cellframe.operators.quality import accepted, refused
 from cellframe.operators.records import latest_per_key
 from cellframe.sources.storage import JobOutput, checkpoint
 from cellframe.sources.tables import read_matrices, read_table
-from cellframe.tensor import union_all
+from cellframe.operators.frames import union_all
 
 POSITION = ("matrix_id", "i0", "i1")
 # Of several requests for one cell, the last in this order wins.

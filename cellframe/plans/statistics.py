@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellframe.operators import reduction
 from cellframe.sources.tables import read_matrices
-from cellframe.tensor import union_all
+from cellframe.operators.frames import union_all
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.functions import packed
+from cellframe.operators.frames import evaluate_once
 
 MAX_RANK = 3
 
@@ -37,8 +38,8 @@ def parse_literals(df: DataFrame, column: str = "body") -> DataFrame:
     * ``all_numbers``: whether there are leaves and all of them are numbers.
     * ``leaves``: the leaves as they are written, in row-major order.
     """
-    df = _evaluate_once(df, _skeleton=_skeleton(F.col(column)))
-    df = _evaluate_once(df, shape=_rectangular_shape("_skeleton"))
+    df = evaluate_once(df, _skeleton=_skeleton(F.col(column)))
+    df = evaluate_once(df, shape=_rectangular_shape("_skeleton"))
     dtype = """CASE
         WHEN contains(_skeleton, 'S') THEN 'string'
         WHEN contains(_skeleton, 'F') OR array_contains(shape, 0) THEN 'float64'
@@ -98,17 +99,11 @@ def format_literal(values: Column, shape: Column) -> Column:
 
 def map_leaves(arrays: DataFrame, function: Callable[[Column], Column]) -> DataFrame:
     """Add ``result``: each parsed array as text again, after ``function`` on every leaf."""
-    mapped = _evaluate_once(arrays, _values=F.transform("leaves", lambda leaf: function(leaf)))
+    mapped = evaluate_once(arrays, _values=F.transform("leaves", lambda leaf: function(leaf)))
     result = format_literal(F.col("_values"), F.col("shape"))
     return mapped.withColumn("result", result).drop("_values")
 
 
-def _evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, so that later filters do not copy their expressions."""
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(fields)))
-
-
 def _skeleton(text: Column) -> Column:
     """The text with a letter for each leaf and no white space; NULL unless it is all tokens."""
     skeleton = text

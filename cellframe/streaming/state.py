@@ -9,7 +9,7 @@ from cellframe.operators.ordered import number_rows
 from cellframe.operators.skew import join_salted
 from cellframe.sources.storage import checkpoint
 from cellframe.streaming.store import KeyedTable
-from cellframe.tensor import union_all
+from cellframe.operators.frames import union_all
 
 
 def totals(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellframe.operators.records import latest_per_key
-from cellframe.tensor import union_all
+from cellframe.operators.frames import union_all
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
 BEFORE_FIRST_BATCH = -1

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.functions.numeric import SPARK_TYPES
+from cellframe.operators.frames import union_all
 from cellframe.operators.skew import join_sharded
 
 
@@ -46,11 +46,6 @@ def named(expressions: Sequence[str | int], names: Sequence[str]) -> list[Column
     return [F.expr(f"bigint({sql}) AS {name}") for sql, name in zip(expressions, names, strict=True)]
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name, with NULL for what a frame lacks."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 @dataclass(frozen=True)
 class Tensor:
     """A family of arrays of one rank, one for each value of ``keys``, each with its own shape.

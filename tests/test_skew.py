@@ -60,6 +60,14 @@ def test_running_values_equal_those_of_one_window(events, fixed_tasks, keys):
     assert_balanced(result.where("total IS NOT NULL"))
 
 
+def test_thousands_of_cuts_keep_the_plan_manageable(events, monkeypatch):
+    monkeypatch.setattr(ordered, "DRAW_EVERY", 4)
+    monkeypatch.setattr(ordered, "DRAWS_PER_TASK", 10_000)
+    assert ordered.choose_cuts(events, ["key"], ["id"]).length > 4096
+    place = F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1
+    assert_same(ordered.number_rows(events, ["key"], ["id"], "n"), events.withColumn("n", place))
+
+
 def test_a_long_history_stops_at_its_first_error(events):
     failing = events.withColumn("error", F.expr("if(id IN (450000, 450003, 1), 'bad', NULL)"))
     result = ordered.until_first_error(failing, ["key"], ["id"])
