@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cellframe.functions.numeric import round_even
 from cellframe.operators import combining, creation, elementwise, indexing, reduction, reshaping
 from cellframe.operators.linalg.products import matmul
-from cellframe.operators.pairs import Pairs, align
+from cellframe.operators.pairs import Pairs, keep_where
 from cellframe.tensor import Tensor
 
 
@@ -94,8 +94,8 @@ class Array:
     def __getitem__(self, selector: int | slice | tuple | list[int] | Array) -> Array:
         """Select by integers and ranges, by a list of positions on axis 0, or by a mask."""
         if isinstance(selector, Array):
-            aligned = align(Pairs.by_key(self.tensor, selector.tensor))
-            return Array(indexing.mask_select(aligned, lambda v: v["right"]).map(lambda v: v["left"]))
+            pairs = Pairs.by_key(self.tensor, selector.tensor)
+            return Array(indexing.compact(keep_where(pairs, lambda flag: flag)))
         if isinstance(selector, list):
             return self.take(selector)
         selectors = selector if isinstance(selector, tuple) else (selector,)

@@ -20,6 +20,10 @@ class Outcome(NamedTuple):
     value: Column
     error: Column
 
+    def columns(self, name: str) -> tuple[Column, Column]:
+        """The value under ``name``, and the ``error``."""
+        return self.value.alias(name), self.error.alias("error")
+
     def then(self, step: Callable[[Column], "Outcome"]) -> "Outcome":
         """Feed the value to another step. The earlier error wins."""
         following = step(self.value)

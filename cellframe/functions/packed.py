@@ -2,6 +2,9 @@
 
 This is the layout for very many small arrays, such as images: no operation shuffles. An array
 that might not fit in a row belongs in a :class:`cellframe.tensor.Tensor`.
+
+Spark interprets the body of a lambda instead of compiling it. So index arithmetic is done once
+for each line of an array wherever possible, and the innermost body does little more than read.
 """
 
 import itertools
@@ -20,37 +23,6 @@ def size_of(shape: Shape) -> Column:
     return reduce(F.try_multiply, [extent.cast("bigint") for extent in shape])
 
 
-def offset_of(index: Sequence[Column], shape: Shape) -> Column:
-    """The row-major offset of an index."""
-    offset = index[0]
-    for position, extent in zip(index[1:], shape[1:]):
-        offset = offset * extent + position
-    return offset
-
-
-def index_of(offset: Column, shape: Column) -> Column:
-    """The index at a row-major offset. Here ``shape`` is a list, so ranks may differ by row."""
-
-    def position(extent: Column, axis: Column) -> Column:
-        inner_extents = F.slice(shape, axis + 2, F.size(shape))
-        stride = F.aggregate(inner_extents, F.lit(1).cast("bigint"), operator.mul)
-        return F.call_function("div", offset, stride) % extent
-
-    return F.transform(shape, position)
-
-
-def tabulate(shape: Shape, cell: Callable[[list[Column]], Column]) -> Column:
-    """Build a packed array by calling ``cell`` with every index of ``shape``."""
-
-    def below(index: list[Column]) -> Column:
-        positions = _positions(shape[len(index)])
-        if len(index) == len(shape) - 1:
-            return F.transform(positions, lambda position: cell([*index, position]))
-        return F.flatten(F.transform(positions, lambda position: below([*index, position])))
-
-    return below([])
-
-
 def nest(values: Column, shape: Shape) -> Column:
     """Turn a packed array into nested lists, one level for each axis."""
 
@@ -58,55 +30,75 @@ def nest(values: Column, shape: Shape) -> Column:
         start = offset * shape[axis]
         if axis == len(shape) - 1:
             return F.slice(values, start + 1, shape[axis])
-        return F.transform(_positions(shape[axis]), lambda k: below(start + k, axis + 1))
+        return F.transform(_steps(start, shape[axis], F.lit(1)), lambda k: below(k, axis + 1))
 
     return below(F.lit(0), 0)
 
 
 def transpose(values: Column, shape: Shape) -> Column:
     """Reverse the axes. The result has the reversed shape."""
-    return tabulate(shape[::-1], lambda index: F.get(values, offset_of(index[::-1], shape)))
+    offsets = _offsets(list(zip(shape, _strides(shape)))[::-1])
+    return F.transform(offsets, lambda offset: F.get(values, offset))
 
 
-def broadcast_with(
-    left: Column,
-    left_shape: Shape,
-    right: Column,
-    right_shape: Shape,
-    function: Callable[[Column, Column], Column],
+def combine_with_vector(
+    values: Column, last_extent: Column, vector: Column, function: Callable[[Column, Column], Column]
 ) -> Column:
-    """Combine two arrays cell by cell. Shapes line up from the right and extents of 1 stretch."""
-    axes = itertools.zip_longest(left_shape[::-1], right_shape[::-1], fillvalue=F.lit(1))
-    shape = [F.when(a == 1, b).otherwise(a) for a, b in axes][::-1]
+    """Combine an array with a vector along its last axis. An extent of 1 stretches to fit.
 
-    def stretched(values: Column, own_shape: Shape, index: list[Column]) -> Column:
-        own = [position % extent for position, extent in zip(index[-len(own_shape) :], own_shape)]
-        return F.get(values, offset_of(own, own_shape))
+    The result is NULL if the lengths differ and neither is 1.
+    """
+    length = F.size(vector)
+    repeated = F.flatten(F.array_repeat(vector, (F.size(values) / length).cast("int")))
+    stretched = F.transform(values, lambda v: F.transform(vector, lambda w: function(v, w)))
+    return F.when(
+        (last_extent == length) | (length == 1),
+        F.zip_with(values, repeated, lambda v, w: function(v, w)),
+    ).when(last_extent == 1, F.flatten(stretched))
 
-    def cell(index: list[Column]) -> Column:
-        return function(stretched(left, left_shape, index), stretched(right, right_shape, index))
 
-    return tabulate(shape, cell)
+def pooled_extent(extent: Column, side: int) -> Column:
+    """How many blocks cover an axis, counting a partial one at the edge."""
+    return F.ceil(extent / side).cast("int")
 
 
-def pooled_shape(shape: Shape, block: Sequence[int]) -> list[Column]:
-    """How many blocks cover each axis, counting a partial one at the edge."""
-    return [F.ceil(extent / side).cast("int") for extent, side in zip(shape, block)]
+def max_pool(values: Column, shape: Shape, side: int) -> Column:
+    """The greatest value of each square block of a (height, width, channel) array, by channel.
 
+    Past an edge the last row or column is read again, which cannot change a maximum.
+    """
+    height, width, channels = shape
+    line = width * channels
 
-def max_pool(values: Column, shape: Shape, block: Sequence[int]) -> Column:
-    """Replace each block of cells with its greatest value."""
+    def columns_of(x: Column) -> Column:
+        starts = [F.least(x + step, width - 1) * channels for step in range(side)]
+        spans = (_steps(start, channels, F.lit(1)).alias(f"x{k}") for k, start in enumerate(starts))
+        return F.arrays_zip(*spans)
 
-    def greatest(index: list[Column]) -> Column:
-        # Past the edge the last position is read again, which cannot change a maximum.
-        spans = [
-            [F.least(position * side + step, extent - 1) for step in range(side)]
-            for position, side, extent in zip(index, block, shape)
-        ]
-        members = [F.get(values, offset_of(member, shape)) for member in itertools.product(*spans)]
-        return reduce(F.greatest, members)
+    def rows_of(y: Column) -> Column:
+        return F.struct(*((F.least(y + k, height - 1) * line).alias(f"y{k}") for k in range(side)))
 
-    return tabulate(pooled_shape(shape, block), greatest)
+    def greatest(y: Column, x: Column) -> Column:
+        members = itertools.product(range(side), repeat=2)
+        return reduce(F.greatest, [F.get(values, y[f"y{i}"] + x[f"x{j}"]) for i, j in members])
+
+    def blocks(extent: Column) -> Column:
+        return _steps(F.lit(0), pooled_extent(extent, side), F.lit(side))
+
+    def pooled(columns: Column) -> Column:
+        rows = F.transform(blocks(height), rows_of)
+        return F.flatten(F.transform(rows, lambda y: F.transform(columns, lambda x: greatest(y, x))))
+
+    # A list of one item names the column offsets, so that all rows share one evaluation of them.
+    return F.transform(F.array(F.flatten(F.transform(blocks(width), columns_of))), pooled)[0]
+
+
+def has_null(values: Column) -> Column:
+    """Whether a list of integers narrower than 64 bits holds a NULL.
+
+    ``array_contains`` gives NULL when it finds nothing among NULLs; unlike ``exists``, it compiles.
+    """
+    return F.array_contains(values, F.lit(2**63 - 1)).isNull()
 
 
 def uint8_error(values: Column, shape: Shape) -> Column:
@@ -115,7 +107,7 @@ def uint8_error(values: Column, shape: Shape) -> Column:
     return (
         F.when(~positive, "bad_extent")
         .when(~F.coalesce(F.array_size(values) == size_of(shape), F.lit(False)), "wrong_size")
-        .when(F.exists(values, F.isnull), "null_value")
+        .when(has_null(values), "null_value")
         .when((F.array_min(values) < 0) | (F.array_max(values) > 255), "out_of_range")
     )
 
@@ -131,6 +123,19 @@ def rectangle_error(rows: Column, width: int) -> Column:
     )
 
 
-def _positions(extent: Column) -> Column:
-    """0 up to ``extent``, excluded. A bare ``sequence`` would count down for an extent of 0."""
-    return F.when(extent > 0, F.sequence(F.lit(0), extent.cast("int") - 1)).otherwise(F.array())
+def _strides(shape: Shape) -> list[Column]:
+    return [reduce(operator.mul, shape[axis + 1 :], F.lit(1)) for axis in range(len(shape))]
+
+
+def _steps(start: Column, count: Column, stride: Column) -> Column:
+    """``count`` evenly spaced integers. A bare ``sequence`` cannot be empty."""
+    steps = F.sequence(start, start + (count - 1) * stride, stride)
+    return F.when(count > 0, steps).otherwise(F.array())
+
+
+def _offsets(axes: Sequence[tuple[Column, Column]]) -> Column:
+    """The offsets that nested loops over ``(extent, stride)`` visit, the last axis innermost."""
+    *outer, innermost = axes
+    if not outer:
+        return _steps(F.lit(0), *innermost)
+    return F.flatten(F.transform(_offsets(outer), lambda start: _steps(start, *innermost)))

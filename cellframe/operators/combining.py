@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cellframe.operators.ordered import number_rows, running
 from cellframe.operators.pairs import Pairs, concatenation_rule
 from cellframe.sources.storage import checkpoint
-from cellframe.operators.frames import union_all
 from cellframe.tensor import Tensor, extent_names, index_names, named
 
 

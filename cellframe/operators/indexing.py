@@ -6,9 +6,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellframe.operators.frames import union_all
 from cellframe.operators.ordered import number_rows
 from cellframe.operators.skew import join_salted
-from cellframe.operators.frames import union_all
 from cellframe.tensor import Tensor, named
 
 OUT_OF_RANGE = "position_out_of_range"
@@ -81,7 +81,7 @@ def copy_slice(tensor: Tensor, axis: int, source: int, target: int) -> Tensor:
 def mask_select(tensor: Tensor, test: Callable[[Column], Column]) -> Tensor:
     """The values that pass ``test``, as one vector for each array, in row-major order.
 
-    For a mask that comes from other arrays, test the result of ``pairs.align``.
+    For a mask that comes from other arrays, :func:`compact` the result of ``pairs.keep_where``.
     """
     return compact(replace(tensor, rows=tensor.rows.where(test(F.col("v")))))
 

@@ -8,6 +8,7 @@ from cellframe.operators.kernels import Tile, map_blocks
 from cellframe.operators.linalg.tiles import TILE_SIDE, meet, operand_tiles, transposed
 from cellframe.operators.pairs import Pairs
 from cellframe.operators.skew import with_group_aggregates
+from cellframe.sources.storage import checkpoint, checkpoint_and_measure
 
 # Rows at most this many times as far as the nearest one are tied, and the first of them wins.
 TIE_FACTOR = 1.000000001
@@ -18,46 +19,57 @@ CANCELLATION_LIMIT = 1e-3
 def nearest_rows(pairs: Pairs, side: int = TILE_SIDE) -> DataFrame:
     """For each left row ``i0``, the ``nearest`` right row and the Euclidean ``distance`` to it.
 
-    Only equally wide matrices take part, and only their rows that are finite throughout. A pair
-    of tiles that holds whole rows passes on just the candidates that can still win. Wider rows
-    have their squared distances added up across tiles first.
+    Only equally wide matrices take part, and only their rows that are finite throughout. Where
+    the right matrix is one tile, a single kernel call settles a row. Otherwise each pair of tiles
+    passes on the candidates that can still win, and Spark chooses among those.
     """
     pairs = pairs.require("left_n1 = right_n1", "widths_differ")
     left, right = map(transposed, operand_tiles(pairs, side))
-    by = [*pairs.keys, "left_n1"]
+    met = meet(left, right, [*pairs.keys, "right_n0", "right_n1"], ("left_n0", "right_n0"), side)
     pieces = map_blocks(
-        meet(left, right, by, ("left_n0", "right_n0"), side),
+        met.withColumn("settled", F.expr(f"greatest(right_n0, right_n1) <= {side}")),
         _candidates,
-        ["left", "right", "j", "k", "left_n1"],
-        "i0 bigint, other bigint, squared double",
-        by,
+        ["left", "right", "j", "k", "right_n1", "settled"],
+        "i0 bigint, nearest bigint, squared double",
+        [*pairs.keys, "right_n1", "settled"],
         explode=True,
     )
+    pieces, (any_open,) = checkpoint_and_measure(pieces, "bool_or(NOT settled)")
     row = [*pairs.keys, "i0"]
-    candidates = (
-        pieces.groupBy(*by, "i0", "other")
+    result = pieces.where("settled").select(*row, "nearest", F.sqrt("squared").alias("distance"))
+    return result.unionByName(_chosen(pieces.where("NOT settled"), row, side)) if any_open else result
+
+
+def _chosen(pieces: DataFrame, row: list[str], side: int) -> DataFrame:
+    """Add up the distances of rows that span several tiles, then apply the rule for ties."""
+    candidates = checkpoint(
+        pieces.groupBy(*row, "right_n1", "nearest")
         .agg(F.sqrt(F.sum("squared")).alias("apart"), F.count("*").alias("pieces"))
-        .where(f"pieces * {side} >= left_n1")
+        .where(f"pieces * {side} >= right_n1")
     )
     return (
-        with_group_aggregates(candidates, row, f"other div {side}", {"distance": F.min("apart")})
+        with_group_aggregates(candidates, row, "nearest", {"distance": F.min("apart")}, side)
         .groupBy(*row, "distance")
-        .agg(F.expr(f"min(if(apart <= distance * {TIE_FACTOR}D, other, NULL)) AS nearest"))
-        .select(*row, "nearest", "distance")
+        .agg(F.expr(f"min(if(apart <= distance * {TIE_FACTOR}D, nearest, NULL)) AS nearest"))
     )
 
 
-def _candidates(left: Tile, right: Tile, j: int, k: int, width: int) -> tuple[np.ndarray, ...]:
+def _candidates(
+    left: Tile, right: Tile, j: int, k: int, width: int, settled: bool
+) -> tuple[np.ndarray, ...]:
     (rows, a), (others, b) = _complete_points(left), _complete_points(right)
     if not (len(rows) and len(others)):
         return rows[:0], others[:0], np.empty(0)
     squared = _squared_distances(a, b)
-    wanted = np.ones(squared.shape, bool)
-    if a.shape[1] == width:
-        # A row can win only if it is about as near as the best, and nearer than all before it.
-        best_so_far = np.minimum.accumulate(squared, axis=1)
-        wanted = squared <= best_so_far[:, -1:] * TIE_FACTOR**3
-        wanted[:, 1:] &= squared[:, 1:] < best_so_far[:, :-1]
+    least = squared.min(axis=1, keepdims=True)
+    wanted = np.sqrt(squared) <= np.sqrt(least) * TIE_FACTOR
+    if settled:
+        return rows + j, others[wanted.argmax(axis=1)], least[:, 0]
+    if a.shape[1] < width:
+        wanted[:] = True
+    else:
+        # A tied row can win only if it is nearer than all rows before it.
+        wanted[:, 1:] &= squared[:, 1:] < np.minimum.accumulate(squared, axis=1)[:, :-1]
     row, other = wanted.nonzero()
     return rows[row] + j, others[other] + k, squared[wanted]
 

@@ -11,11 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellframe.operators.frames import union_all
 from cellframe.operators.kernels import Tile, map_blocks
 from cellframe.operators.linalg import panels
 from cellframe.operators.linalg.tiles import BLOCK, TILE_SIDE, Tiling, add_blocks, upright
-from cellframe.operators.skew import join_sharded
-from cellframe.operators.frames import union_all
+from cellframe.operators.skew import MAX_BROADCAST_ROWS, join_sharded
+from cellframe.sources.storage import checkpoint_and_measure
 from cellframe.tensor import Tensor
 
 DIRECTION = "i1 bigint, weight double, strength double"
@@ -45,13 +46,14 @@ def transition_shares(matrices: Tensor, steps: int, side: int = TILE_SIDE) -> Da
     Only square matrices of finite, non-negative values take part. Each row is divided by its
     sum, and a row without weight leads everywhere alike.
     """
-    measured = matrices.rows.groupBy(*matrices.keys).agg(
-        F.expr("min(v) >= 0 AND max(v) < double('inf') AS _usable")
-    )
-    both = union_all([measured, matrices.shapes]).groupBy(*matrices.keys)
-    shapes = both.agg(*(F.max(name).alias(name) for name in ("n0", "n1", "_usable")))
-    usable = shapes.where("n0 = n1 AND _usable").drop("_usable")
-    tiling = Tiling.of(replace(matrices, shapes=usable), side, keep_empty=True)
+    keys = list(matrices.keys)
+    unfit = matrices.rows.where("v < 0 OR isnan(v) OR v = double('inf')").select(*keys).distinct()
+    usable = matrices.shapes.where("n0 = n1").join(unfit, keys, "anti")
+    usable, (count,) = checkpoint_and_measure(usable, "count(*)")
+    rows = matrices.rows
+    if count <= MAX_BROADCAST_ROWS:
+        rows = rows.join(F.broadcast(usable), keys, "semi")
+    tiling = Tiling.of(replace(matrices, rows=rows, shapes=usable), side, keep_empty=True)
 
     kernel, outputs = partial(_whole_shares, steps=steps), "pos bigint, share double"
     result = map_blocks(tiling.whole, kernel, ["tile"], outputs, tiling.keys, explode=True)

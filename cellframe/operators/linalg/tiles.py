@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from cellframe.operators.kernels import map_blocks
 from cellframe.operators.ordered import list_in_order
 from cellframe.operators.pairs import Pairs
 from cellframe.operators.skew import each_shard_up_to, expand_range, shard_of
-from cellframe.sources.storage import checkpoint_and_measure
+from cellframe.sources.storage import checkpoint, checkpoint_and_measure
 from cellframe.tensor import Tensor, named
 
 # A full tile of doubles takes 2 MB.
@@ -44,19 +44,21 @@ def to_tiles(matrices: Tensor, side: int, *, keep_empty: bool = False) -> DataFr
     return _finished(grid.join(packed, [*matrices.keys, "i0", "i1"], how), side)
 
 
-def shaped_cells_to_tiles(
-    cells: DataFrame, by: Sequence[str], side: int, spark_type: str = "double"
-) -> DataFrame:
-    """Cut cells that already carry ``n0, n1`` into tiles, keeping the columns ``by``."""
-    return _finished(_packed(cells, [*by, "n0", "n1"], side, spark_type), side)
+def shaped_cells_to_tiles(cells: DataFrame, keys: Sequence[str], side: int) -> DataFrame:
+    """Cut cells that already carry ``n0, n1`` into tiles."""
+    return _finished(_packed(cells, [*keys, "n0", "n1"], side, "double"), side)
 
 
 def operand_tiles(pairs: Pairs, side: int, spark_type: str = "double") -> list[DataFrame]:
     """The tiles of the left and of the right operand of every pair, with both shapes."""
-    by = [*pairs.keys, *pairs.extents[0], *pairs.extents[1]]
+
+    def with_tiles_for_cells(matrices: Tensor) -> Tensor:
+        packed = checkpoint(_packed(matrices.rows, matrices.keys, side, spark_type))
+        return replace(matrices, rows=packed, has_copies=False)
+
     return [
-        shaped_cells_to_tiles(cells.select("*", *named(own, ["n0", "n1"])), by, side, spark_type)
-        for cells, own in zip(pairs.operands(keep_copies=True), pairs.extents)
+        _finished(packed.select("*", *named(extents, ["n0", "n1"])), side)
+        for packed, extents in zip(pairs.prepared(with_tiles_for_cells).operands(), pairs.extents)
     ]
 
 
@@ -207,13 +209,15 @@ def _packed(cells: DataFrame, by: Sequence[str], side: int, spark_type: str) ->
     """Group cells by tile. A set drops copies before the shuffle, which also bounds its size."""
     corner = named([f"i0 - i0 % {side}", f"i1 - i1 % {side}"], ["i0", "i1"])
     entry = f"struct(smallint(i0 % {side}) AS r, smallint(i1 % {side}) AS c, {spark_type}(v) AS v)"
-    return cells.groupBy(*by, *corner).agg(F.expr(f"collect_set({entry}) AS _entries"))
+    # Built inside the aggregate, the entry would be interpreted instead of compiled.
+    entries = cells.select(*by, *corner, F.expr(f"{entry} AS _entry"))
+    return entries.groupBy(*by, "i0", "i1").agg(F.collect_set("_entry").alias("v"))
 
 
 def _finished(packed: DataFrame, side: int) -> DataFrame:
     extents = [f"int(least({side}, n{axis} - i{axis}))" for axis in (0, 1)]
-    lists = [f"coalesce(_entries.{field}, array())" for field in "rcv"]
-    return packed.withColumn("tile", F.expr(_tile_sql(*extents, *lists))).drop("_entries")
+    lists = [f"coalesce(v.{field}, array())" for field in "rcv"]
+    return packed.withColumn("tile", F.expr(_tile_sql(*extents, *lists))).drop("v")
 
 
 def _tile_sql(height: str, width: str, rows: str, columns: str, values: str) -> str:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellframe.operators.frames import union_all
 from cellframe.operators.skew import (
+    MAX_BROADCAST_ROWS,
     MAX_SHARDS,
     each_shard_up_to,
     join_salted,
@@ -17,18 +19,13 @@ from cellframe.operators.skew import (
     shard_of,
 )
 from cellframe.sources.storage import checkpoint
-from cellframe.tensor import (
-    Tensor,
-    diagonal_sql,
-    extent_names,
-    index_names,
-    named,
-    shape_sql,
-)
-from cellframe.operators.frames import union_all
+from cellframe.tensor import Tensor, diagonal_sql, extent_names, index_names, named, shape_sql
 
 SIDES = ("left", "right")
 
+# Beyond this many pairs for one array, the task that scans it would multiply it alone.
+MAX_BROADCAST_USES = 64
+
 # A stretched cell is repeated once for each run of this many positions that it has to cover.
 STRETCH_WIDTH = 256
 
@@ -77,7 +74,7 @@ class Pairs:
 
     ``table`` has a row for each pair: its ``keys``, and the keys and extents of both operands
     under the prefixes ``left_`` and ``right_``. Shapes are checked on this table, so the cells of
-    a rejected pair are never moved.
+    a rejected pair are never moved. ``is_short`` says that it was measured to be fit for a broadcast.
     """
 
     left: Tensor
@@ -85,6 +82,7 @@ class Pairs:
     table: DataFrame
     keys: tuple[str, ...]
     rejections: tuple[DataFrame, ...] = ()
+    is_short: bool = False
 
     @classmethod
     def listed(
@@ -94,7 +92,13 @@ class Pairs:
         (array_key,) = arrays.keys
         operands = listing.select(key, F.col(left_id).alias("left"), F.col(right_id).alias("right"))
         roles = operands.unpivot(key, list(SIDES), "_side", array_key)
-        measured = join_salted(roles, arrays.shapes, [array_key], [key], "left")
+        uses = roles.groupBy(F.col(array_key).alias("array")).agg(F.count("*").alias("n"))
+        total, most = uses.selectExpr("sum(n)", "max(n) FILTER (WHERE array IS NOT NULL)").first()
+        is_short = (total or 0) <= MAX_BROADCAST_ROWS and (most or 0) <= MAX_BROADCAST_USES
+        if is_short:
+            measured = union_all([roles, arrays.shapes.join(F.broadcast(roles), array_key)])
+        else:
+            measured = join_salted(roles, arrays.shapes, [array_key], [key], "left")
         table = measured.groupBy(key).agg(
             *(
                 F.expr(f"max(if(_side = '{side}', `{name}`, NULL))").alias(f"{side}_{name}")
@@ -102,7 +106,7 @@ class Pairs:
                 for name in (array_key, *arrays.extents)
             )
         )
-        return cls(arrays, arrays, table, (key,), arrays.rejections)
+        return cls(arrays, arrays, table, (key,), arrays.rejections, is_short)
 
     @classmethod
     def by_key(cls, left: Tensor, right: Tensor) -> Pairs:
@@ -163,6 +167,18 @@ class Pairs:
         report = report.drop(*self.extents[0], *self.extents[1])
         return replace(self.where(accepted), rejections=(*self.rejections, report))
 
+    def prepared(self, prepare: Callable[[Tensor], Tensor]) -> Pairs:
+        """Transform each array once, however many pairs it is in. It must keep its shape."""
+        if self.left is not self.right:
+            return replace(self, left=prepare(self.left), right=prepare(self.right))
+        arrays = self.left
+        if self.is_short:
+            (key,) = arrays.keys
+            used = self.table.select(F.explode(F.array(f"left_{key}", f"right_{key}")).alias(key))
+            arrays = replace(arrays, rows=arrays.rows.join(F.broadcast(used), key, "semi"))
+        arrays = prepare(arrays)
+        return replace(self, left=arrays, right=arrays)
+
     def operands(self, *, keep_copies: bool = False) -> tuple[DataFrame, DataFrame]:
         """The left and the right cells of every pair, with its keys and both shapes.
 
@@ -187,31 +203,37 @@ class Pairs:
         return Tensor(rows, shapes, self.keys, ndim, rejections=self.rejections)
 
     def _routed(self, tensor: Tensor, sides: Sequence[str], keep_copies: bool) -> DataFrame:
-        """Send cells to their pairs: sharded for large arrays, salted for arrays in many pairs."""
-        operand = [f"_operand_{key}" for key in tensor.keys]
+        """Send cells to their pairs.
+
+        A short list of pairs comes to the cells. With a long one, the join is sharded for the
+        sake of large arrays and salted for the sake of arrays that are in many pairs.
+        """
+        on = [f"_operand_{key}" for key in tensor.keys]
         carried = [*self.keys, *self.extents[0], *self.extents[1]]
 
         def role(side: str) -> DataFrame:
             _, last_position = diagonal_sql(tensor.indices, extent_names(tensor.ndim, f"{side}_"))
             return self.table.select(
                 *carried,
-                *(F.col(f"{side}_{key}").alias(name) for key, name in zip(tensor.keys, operand)),
+                *(F.col(f"{side}_{key}").alias(name) for key, name in zip(tensor.keys, on)),
                 F.lit(side).alias("_side"),
-                each_shard_up_to(last_position).alias("_shard"),
+                F.expr(f"{last_position} AS _last"),
             )
 
         roles = union_all([role(side) for side in sides])
-        position, _ = diagonal_sql(tensor.indices, tensor.extents)
         cells = (tensor.rows if keep_copies else tensor.cells).select(
-            *(F.col(key).alias(name) for key, name in zip(tensor.keys, operand)),
-            *tensor.indices,
-            "v",
-            shard_of(position).alias("_shard"),
+            *(F.col(key).alias(name) for key, name in zip(tensor.keys, on)), *tensor.indices, "v"
         )
-        on = [*operand, "_shard"]
-        if tensor.keys != self.keys:
-            roles, cells = salt(roles, cells, on, self.keys)
-            on.append("_salt")
+        if self.is_short:
+            roles = F.broadcast(roles)
+        else:
+            position, _ = diagonal_sql(tensor.indices, tensor.extents)
+            cells = cells.withColumn("_shard", shard_of(position))
+            roles = roles.withColumn("_shard", each_shard_up_to("_last"))
+            on.append("_shard")
+            if tensor.keys != self.keys:
+                roles, cells = salt(roles, cells, on, self.keys)
+                on.append("_salt")
         return cells.join(roles, on).select(*carried, "_side", *tensor.indices, "v")
 
 
@@ -230,6 +252,12 @@ def align(pairs: Pairs) -> Tensor:
     return pairs.result(cells.withColumn("v", F.struct(*SIDES)), rule.extents)
 
 
+def keep_where(pairs: Pairs, test: Callable[[Column], Column]) -> Tensor:
+    """The left cells at the positions where the right array, of equal shape, passes ``test``."""
+    passing = replace(pairs.right, rows=pairs.right.rows.where(test(F.col("v"))))
+    return align(replace(pairs, right=passing)).map(lambda v: v["left"])
+
+
 def broadcast_align(pairs: Pairs) -> Tensor:
     """Like :func:`align`, but shapes line up from the right and extents of 1 stretch to fit.
 

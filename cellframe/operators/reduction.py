@@ -1,14 +1,11 @@
-"""Reducing arrays, and stretching reductions back over their cells."""
+"""Reducing arrays along one axis, or as a whole."""
 
-import math
-from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.functions.numeric import is_finite, minimum
-from cellframe.operators.skew import with_group_aggregates
 from cellframe.operators.frames import union_all
 from cellframe.tensor import Tensor
 
@@ -20,8 +17,8 @@ def summarize(tensor: Tensor, axis: int | None = None) -> Tensor:
 
     Absent cells take no part, and one NaN makes all three NaN.
     """
-    reduced = _reduced_axes(tensor, axis)
-    indices, extents = _without(tensor.indices, reduced), _without(tensor.extents, reduced)
+    kept = [] if axis is None else [k for k in range(tensor.ndim) if k != tensor.axis(axis)]
+    indices, extents = [tensor.indices[k] for k in kept], [tensor.extents[k] for k in kept]
     v = F.col("v").cast("bigint") if tensor.dtype == "bool" else F.col("v")
     figures = F.struct(*(function(v).alias(name) for name, function in REDUCTIONS.items()))
     rows = tensor.cells.groupBy(*tensor.keys, *indices).agg(figures.alias("v"))
@@ -37,8 +34,7 @@ def reduce(tensor: Tensor, function: str, axis: int | None = None) -> Tensor:
 
 def describe(tensor: Tensor) -> DataFrame:
     """For each array: ``ndim, dtype``, the extents, and ``size, cells, non_finite, dense``."""
-    floating = tensor.dtype.startswith("float")
-    odd = ~is_finite(F.col("v")) if floating else F.lit(False)
+    odd = ~is_finite(F.col("v")) if tensor.dtype.startswith("float") else F.lit(False)
     counted = (
         union_all([tensor.cells, tensor.shapes])
         .groupBy(*tensor.keys)
@@ -52,54 +48,3 @@ def describe(tensor: Tensor) -> DataFrame:
         )
     )
     return counted.withColumn("dense", F.expr("cells = size"))
-
-
-def rescale(tensor: Tensor, axis: int | None = None) -> Tensor:
-    """Stretch finite values onto 0..1. A range that is empty or overflows gives 0 throughout."""
-    ranged = _with_reductions(tensor, tensor.cells, axis, lo=F.min("v"), hi=F.max("v"))
-    span = F.col("hi") - F.col("lo")
-    usable = (span > 0) & (span < math.inf)
-    return _valued(tensor, ranged, F.when(usable, F.expr("v - lo") / span).otherwise(0.0))
-
-
-def standardize(tensor: Tensor, axis: int | None = None) -> Tensor:
-    """Give finite values a mean of 0 and a population deviation of 1; equal values become 0.
-
-    The values are first moved onto 0..1. That changes no score, but it keeps a large offset from
-    drowning a small spread and keeps squares from overflowing.
-    """
-    ranged = _with_reductions(tensor, tensor.cells, axis, lo=F.min("v"), hi=F.max("v"))
-    unit = F.expr("coalesce(try_divide(v / 2 - lo / 2, hi / 2 - lo / 2), 0)")
-    scaled = ranged.withColumn("v", unit)
-    moments = _with_reductions(tensor, scaled, axis, mean=F.avg("v"), spread=F.stddev_pop("v"))
-    return _valued(tensor, moments, F.expr("coalesce(try_divide(v - mean, spread), 0)"))
-
-
-def softmax(tensor: Tensor, axis: int | None = None) -> Tensor:
-    """Turn finite values into weights that add up to 1, however large the values are."""
-    topped = _with_reductions(tensor, tensor.cells, axis, top=F.max("v"))
-    raised = topped.withColumn("v", F.expr("exp(v - top)"))
-    summed = _with_reductions(tensor, raised, axis, total=F.sum("v"))
-    return _valued(tensor, summed, F.expr("v / total"))
-
-
-def _with_reductions(
-    tensor: Tensor, cells: DataFrame, axis: int | None, **aggregates: Column
-) -> DataFrame:
-    reduced = _reduced_axes(tensor, axis)
-    group = [*tensor.keys, *_without(tensor.indices, reduced)]
-    position = " + ".join(tensor.indices[k] for k in reduced)
-    return with_group_aggregates(cells, group, position, aggregates)
-
-
-def _valued(tensor: Tensor, cells: DataFrame, value: Column) -> Tensor:
-    rows = cells.select(*tensor.keys, *tensor.indices, value.alias("v"))
-    return replace(tensor, rows=rows, has_copies=False)
-
-
-def _reduced_axes(tensor: Tensor, axis: int | None) -> Sequence[int]:
-    return range(tensor.ndim) if axis is None else [tensor.axis(axis)]
-
-
-def _without(names: Sequence[str], axes: Sequence[int]) -> list[str]:
-    return [name for axis, name in enumerate(names) if axis not in axes]

@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.session import parallelism
+from cellframe.sources.storage import checkpoint_and_measure
+
+# Rows of a few numbers each: this many take about 30 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 SHARD_WIDTH = 64
 # A prime, so that positions that come in regular steps still reach every shard.
@@ -58,14 +62,25 @@ def join_sharded(
 
 
 def with_group_aggregates(
-    rows: DataFrame, by: Sequence[str], position: str, aggregates: Mapping[str, Column]
+    rows: DataFrame,
+    by: Sequence[str],
+    position: str,
+    aggregates: Mapping[str, Column],
+    width: int = SHARD_WIDTH,
 ) -> DataFrame:
-    """Put aggregates of each group on its rows, like a window that needs no group in one task."""
+    """Put numeric aggregates of each group on its rows, without any group in one task.
+
+    The summary is computed at once and counted. It is broadcast if it is short, and otherwise
+    joined in shards of ``position``, a SQL expression.
+    """
     summary = rows.groupBy(*by).agg(
         F.expr(f"max({position})").alias("_last"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    return join_sharded(rows, summary, by, position, "_last").drop("_last")
+    summary, (groups,) = checkpoint_and_measure(summary, "count(*)")
+    if by and groups <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary.drop("_last")), list(by))
+    return join_sharded(rows, summary, by, position, "_last", width).drop("_last")
 
 
 def crowded_keys(rows: DataFrame, on: Sequence[str], identity: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ An image is sound if its extents are positive and it has exactly that many pixel
 The jobs leave the other images out.
 """
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,13 +54,7 @@ def broadcast_channel_weights(
     """Multiply each channel by its weight. A single channel is stretched over all the weights."""
     images = _sound_images(spark, tables_dir).where(F.col("channels").isin(1, len(weights)))
     vector = F.lit(list(weights)).cast("array<bigint>")
-    weighted = packed.broadcast_with(
-        images.pixels,
-        [images.height * images.width, images.channels],
-        vector,
-        [F.lit(len(weights))],
-        lambda pixel, weight: pixel * weight,
-    )
+    weighted = packed.combine_with_vector(images.pixels, images.channels, vector, operator.mul)
     return images.select("image_id", "height", "width", weighted.alias("weighted"))
 
 
@@ -74,14 +69,12 @@ def transpose_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def image_max_pool(spark: SparkSession, tables_dir: str, *, side: int = 2) -> DataFrame:
     """Shrink every image to the maximum of each square block, channel by channel."""
-    shape, block = _shape(), (side, side, 1)
-    height, width, _ = packed.pooled_shape(shape, block)
     return _sound_images(spark, tables_dir).select(
         "image_id",
-        height.alias("out_height"),
-        width.alias("out_width"),
+        packed.pooled_extent(F.col("height"), side).alias("out_height"),
+        packed.pooled_extent(F.col("width"), side).alias("out_width"),
         "channels",
-        packed.max_pool(F.col("pixels"), shape, block).alias("pooled"),
+        packed.max_pool(F.col("pixels"), _shape(), side).alias("pooled"),
     )
 
 
@@ -129,7 +122,7 @@ def _figures(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "images")
         .where(f"{MASKS} AND height = {FIGURE_HEIGHT} AND width = {FIGURE_WIDTH}")
         .where(f"size(pixels) = {FIGURE_HEIGHT * FIGURE_WIDTH}")
-        .where("NOT exists(pixels, v -> v IS NULL)")
+        .where(~packed.has_null(F.col("pixels")))
         .selectExpr(
             "image_id", "label", "cast(cast(pixels AS array<boolean>) AS array<tinyint>) AS bits"
         )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellframe.functions import checked
+from cellframe.operators.frames import evaluate_once
 from cellframe.operators.quality import Mode, enforce
 from cellframe.sources.tables import read_table
 
@@ -12,13 +13,9 @@ def checked_lookup(
     spark: SparkSession, tables_dir: str, *, mode: Mode | str = Mode.FLAG
 ) -> DataFrame:
     """Fetch the entry at each listed position, going on after a bad one."""
-    lists = read_table(spark, tables_dir, "value_lists")
-
-    def visit(position: Column, step: Column) -> Column:
-        return _visit(step, position, "entry", checked.checked_lookup(lists.entries, position))
-
-    # Visits are resolved within the row, so that the entries are not copied to each of them.
-    return enforce(lists.select("list_id", F.inline(F.transform("positions", visit))), mode)
+    visits = _visits(read_table(spark, tables_dir, "value_lists"), F.col("positions"))
+    found = checked.checked_lookup(visits.entries, visits.pos)
+    return enforce(visits.select("list_id", "step", "pos", *found.columns("entry")), mode)
 
 
 def safe_reciprocal(
@@ -29,34 +26,29 @@ def safe_reciprocal(
     entries = lists.select("list_id", F.posexplode("entries").alias("pos", "entry"))
     outcome = checked.safe_reciprocal(F.col("number"))
     reciprocals = entries.withColumn("number", checked.parse_decimal(entries.entry)).select(
-        "list_id",
-        F.expr("bigint(pos) AS pos"),
-        "entry",
-        outcome.value.alias("reciprocal"),
-        outcome.error.alias("error"),
+        "list_id", entries.pos.cast("bigint"), "entry", *outcome.columns("reciprocal")
     )
     return enforce(reciprocals, mode)
 
 
 def reciprocal_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Take the reciprocal at each listed position, stopping a list at its first error."""
-    lists = read_table(spark, tables_dir, "value_lists")
+    """Take the reciprocal at each listed position, stopping a list at its first error.
 
-    def visit(position: Column, step: Column) -> Column:
-        found = checked.checked_lookup(F.col("numbers"), position)
-        return _visit(step, position, "reciprocal", found.then(checked.safe_reciprocal))
+    The walk is cut short within the list's row, so nothing is shuffled or sorted.
+    """
 
-    parsed = lists.withColumn("numbers", F.transform("entries", checked.parse_decimal))
-    walks = parsed.withColumn("visits", F.transform("positions", visit))
-    first_error = "array_position(transform(visits.error, e -> e IS NOT NULL), true)"
-    walked = f"slice(visits, 1, int(coalesce(nullif({first_error}, 0), array_size(visits))))"
-    return walks.selectExpr("list_id", f"inline({walked})")
+    def reciprocal_at(position: Column) -> checked.Outcome:
+        return checked.checked_lookup(F.col("numbers"), position).then(checked.safe_reciprocal)
 
+    lists = read_table(spark, tables_dir, "value_lists")
+    parsed = evaluate_once(lists, numbers=F.transform("entries", checked.parse_decimal))
+    fails = F.transform("positions", lambda position: reciprocal_at(position).error.isNotNull())
+    first_failure = F.array_position(F.array_append(fails, True), True)
+    visits = _visits(parsed, F.slice("positions", 1, first_failure))
+    return visits.select("list_id", "step", "pos", *reciprocal_at(visits.pos).columns("reciprocal"))
 
-def _visit(step: Column, position: Column, name: str, outcome: checked.Outcome) -> Column:
-    return F.struct(
-        step.cast("bigint").alias("step"),
-        position.alias("pos"),
-        outcome.value.alias(name),
-        outcome.error.alias("error"),
-    )
+
+def _visits(lists: DataFrame, positions: Column) -> DataFrame:
+    # Over a plain column the generator is compiled, and then it does not copy the list to each row.
+    steps = evaluate_once(lists, route=positions).select("*", F.posexplode("route").alias("step", "pos"))
+    return steps.withColumn("step", steps.step.cast("bigint"))

@@ -5,9 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellframe.functions import packed
 from cellframe.sources import literals
-from cellframe.sources.storage import JobOutput, cached
+from cellframe.sources.storage import JobOutput
 from cellframe.sources.tables import read_table
 
 # An integer with this many digits may not fit in 64 bits.
@@ -27,11 +26,11 @@ def array_ingest(spark: SparkSession, tables_dir: str, *, output_dir: str | None
         "ndim": F.expr("bigint(size(shape))"),
         "size": F.expr("aggregate(shape, 1L, (size, extent) -> size * extent)"),
     }
-    with cached(_parsed(spark, tables_dir)) as parsed:
-        typed = parsed.where("status = 'ok'").withColumns(measures | values)
-        arrays = output.write("arrays", typed.select(*description, *values))
-        others = parsed.where("status != 'ok'").select("array_id", "status", "body")
-        quarantine = output.write("quarantine", others)
+    parsed = _parsed(spark, tables_dir)
+    typed = parsed.where("shape IS NOT NULL").withColumns(measures | values)
+    arrays = output.write("arrays", typed.select(*description, *values))
+    others = parsed.where("shape IS NULL").select("array_id", "status", "body")
+    quarantine = output.write("quarantine", others)
     return arrays.unionByName(quarantine, allowMissingColumns=True).select(*description)
 
 
@@ -76,11 +75,10 @@ def nested_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unnest arrays of any rank and element type into one row for each cell."""
     arrays = _parsed(spark, tables_dir).where("shape IS NOT NULL")
     cells = arrays.select("array_id", "shape", F.posexplode("leaves").alias("flat", "leaf"))
-    flat = cells.flat.cast("bigint")
     return cells.select(
         "array_id",
-        flat.alias("flat"),
-        packed.index_of(flat, F.col("shape")).alias("idx"),
+        cells.flat.cast("bigint"),
+        literals.leaf_index("flat").alias("idx"),
         literals.leaf_number(cells.leaf).alias("num_value"),
         literals.leaf_text(cells.leaf).alias("text_value"),
     )

@@ -19,6 +19,7 @@ from cellframe.operators.pairs import (
     broadcast_rule,
     concatenation_rule,
     equal_rule,
+    keep_where,
     product_rule,
 )
 from cellframe.sources.storage import JobOutput, checkpoint
@@ -84,11 +85,10 @@ def mask_select_paired(
     spark: SparkSession, tables_dir: str, *, threshold: float = 3.0, output_dir: str | None = None
 ) -> DataFrame:
     """List the left values where the right matrix is above a threshold, in row-major order."""
-    aligned = align(_read_pairs(spark, tables_dir).checkpointed())
+    pairs = _read_pairs(spark, tables_dir).checkpointed()
+    matches = keep_where(pairs, lambda v: compare(v, ">", threshold))
     # Numbering reads its input more than once, and lining the cells up is the costly part.
-    passes = compare(F.col("v.right"), ">", threshold)
-    matches = replace(aligned, rows=checkpoint(aligned.rows.where(passes)))
-    selected = indexing.compact(matches).map(lambda v: v["left"])
+    selected = indexing.compact(replace(matches, rows=checkpoint(matches.rows)))
     return _reported(selected, "mask_select_paired", output_dir).withColumnRenamed("i0", "pos")
 
 

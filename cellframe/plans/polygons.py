@@ -11,12 +11,12 @@ from cellframe.functions import outlines, packed
 from cellframe.functions.draws import jitter
 from cellframe.operators import creation, indexing
 from cellframe.operators.combining import stack_along_key
+from cellframe.operators.frames import union_all
 from cellframe.operators.ordered import number_rows
 from cellframe.operators.quality import Mode, accepted, enforce, refused
 from cellframe.operators.skew import with_group_aggregates
 from cellframe.sources.storage import JobOutput, checkpoint
 from cellframe.sources.tables import read_table
-from cellframe.operators.frames import union_all
 from cellframe.tensor import Tensor
 
 FRAME = ["polygon_id", "t"]
@@ -69,10 +69,10 @@ def polygon_history(
     """
     output = JobOutput(spark, "polygon_history", output_dir)
     frames = read_table(spark, tables_dir, "polygon_frames").dropDuplicates(FRAME)
-    frames = frames.withColumn("error", outlines.outline_error(frames.vertices))
+    frames = checkpoint(frames.withColumn("error", outlines.outline_error(frames.vertices)))
     count = "if(error IS NULL, size(vertices), NULL)"
     stacks = {"stacks": F.expr(f"min({count}) = max({count})")}
-    checked = checkpoint(
+    checked = (
         with_group_aggregates(frames, ["polygon_id"], "t", stacks)
         .withColumn("error", F.expr("coalesce(error, if(stacks, NULL, 'vertex_count_changes'))"))
         .drop("stacks")

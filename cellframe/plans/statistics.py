@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellframe.operators import reduction
-from cellframe.sources.tables import read_matrices
+from cellframe.operators import normalizing, reduction
 from cellframe.operators.frames import union_all
+from cellframe.sources.tables import read_matrices
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -39,18 +39,18 @@ def reduce_axis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def standardize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn the finite cells of every column into z-scores, so that columns can be compared."""
     matrices = read_matrices(spark, tables_dir, finite=True)
-    return reduction.standardize(matrices, axis=0).cells.withColumnRenamed("v", "z")
+    return normalizing.standardize(matrices, axis=0).cells.withColumnRenamed("v", "z")
 
 
 def row_softmax(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn the finite cells of every row into weights that add up to 1."""
     matrices = read_matrices(spark, tables_dir, finite=True)
-    return reduction.softmax(matrices, axis=1).cells.withColumnRenamed("v", "weight")
+    return normalizing.softmax(matrices, axis=1).cells.withColumnRenamed("v", "weight")
 
 
 def rescale_to_gray(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render every matrix as a grey picture, from 0 for its least finite value to 255."""
-    cells = reduction.rescale(read_matrices(spark, tables_dir, finite=True)).cells
+    cells = normalizing.rescale(read_matrices(spark, tables_dir, finite=True)).cells
     return cells.withColumn("gray", F.rint(cells.v * 255).cast("smallint")).drop("v")
 
 

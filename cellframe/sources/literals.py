@@ -1,9 +1,9 @@
 """Arrays written as nested JSON lists, whose rank and element type differ from row to row.
 
 ``from_json`` needs one schema for all rows and forgives much that is not JSON, so the text is
-classified first. Each leaf is replaced by a letter that stands for its kind, which leaves a
-skeleton such as ``[[I,I],[I,F]]``. The first branch of the skeleton proposes a shape, and the
-literal is an array exactly if its skeleton is the one that this shape would have.
+classified first. Replacing each leaf by 0 leaves a skeleton such as ``[[0,0],[0,0]]``. Its first
+branch proposes a shape, and the literal is an array exactly if its skeleton is the one that this
+shape would have. Only the other literals are examined further, to tell what is wrong with them.
 """
 
 from collections.abc import Callable
@@ -13,20 +13,16 @@ from pyspark.sql import functions as F
 
 from cellframe.functions import packed
 from cellframe.operators.frames import evaluate_once
+from cellframe.tensor import unravel_sql
 
-MAX_RANK = 3
+RANKS = (1, 2, 3)
 
-# The tokens of JSON. Quantifiers are possessive, so that long strings need no stack.
+# The tokens of JSON. Quantifiers are possessive, so that long texts need no stack.
 STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-INTEGER = r"-?(?:0|[1-9][0-9]*+)"
-FLOAT = INTEGER + r"(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-ONLY_TOKENS = rf"\A(?:[\[\]{{}},: \t\r\n]++|{FLOAT}|{INTEGER}|{STRING}|true|false|null)*+\z"
-# A leaf, in text that is known to be valid and to hold no object.
-LEAF = STRING + r"|[^\[\],\s]++"
-
-# From text to skeleton. Strings go first, because they may hold anything.
-LETTER_OF_PATTERN = {STRING: "S", FLOAT: "F", INTEGER: "I"}
-LETTER_OF_WORD = {"true": "B", "false": "B", "null": "N"}
+NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+WHITE_SPACE = " \t\r\n"
+LEAF = f"{NUMBER}|{STRING}|true|false"
+ONLY_TOKENS = rf"\A(?:[\[\]{{}},:{WHITE_SPACE}]++|{LEAF}|null)*+\z"
 
 
 def parse_literals(df: DataFrame, column: str = "body") -> DataFrame:
@@ -38,22 +34,29 @@ def parse_literals(df: DataFrame, column: str = "body") -> DataFrame:
     * ``all_numbers``: whether there are leaves and all of them are numbers.
     * ``leaves``: the leaves as they are written, in row-major order.
     """
-    df = evaluate_once(df, _skeleton=_skeleton(F.col(column)))
+    text = F.col(column)
+    df = evaluate_once(df, _skeleton=_without(F.regexp_replace(text, LEAF, "0"), WHITE_SPACE))
     df = evaluate_once(df, shape=_rectangular_shape("_skeleton"))
-    dtype = """CASE
-        WHEN contains(_skeleton, 'S') THEN 'string'
-        WHEN contains(_skeleton, 'F') OR array_contains(shape, 0) THEN 'float64'
-        WHEN contains(_skeleton, 'I') THEN 'int64'
-        ELSE 'bool'
-    END"""
-    all_numbers = "NOT (array_contains(shape, 0) OR _skeleton RLIKE '[BS]')"
-    is_array = F.col("shape").isNotNull()
+
+    is_array, is_empty = F.col("shape").isNotNull(), F.array_contains("shape", 0)
+    has_strings = text.contains('"')
+    has_booleans = text.contains("true") | text.contains("false")
+    dtype = (
+        F.when(has_strings, "string")
+        .when(is_empty | text.rlike("[0-9][.eE]"), "float64")
+        .when(text.rlike("[0-9]"), "int64")
+        .otherwise("bool")
+    )
+    # Without strings, every comma separates two leaves.
+    leaves = F.when(has_strings | is_empty, F.regexp_extract_all(text, F.lit(LEAF), 0)).otherwise(
+        F.split(_without(text, f"[]{WHITE_SPACE}"), ",")
+    )
     return df.withColumns(
         {
-            "status": F.when(is_array, "ok").otherwise(_defect("_skeleton")),
-            "dtype": F.when(is_array, F.expr(dtype)),
-            "all_numbers": F.when(is_array, F.expr(all_numbers)),
-            "leaves": F.when(is_array, F.regexp_extract_all(column, F.lit(LEAF), 0)),
+            "status": F.when(is_array, "ok").otherwise(_defect(text, F.col("_skeleton"))),
+            "dtype": F.when(is_array, dtype),
+            "all_numbers": F.when(is_array, ~(is_empty | has_strings | has_booleans)),
+            "leaves": F.when(is_array, leaves),
         }
     ).drop("_skeleton")
 
@@ -67,7 +70,15 @@ def leaf_text(leaf: Column) -> Column:
 
 def leaf_number(leaf: Column, spark_type: str = "double") -> Column:
     """The value of a number, 1 for true and 0 for false; NULL for a string."""
-    return F.when(leaf == "true", "1").when(leaf == "false", "0").otherwise(leaf).try_cast(spark_type)
+    digits = F.when(leaf == "true", "1").when(leaf == "false", "0").when(~leaf.startswith('"'), leaf)
+    return digits.try_cast(spark_type)
+
+
+def leaf_index(offset: str) -> Column:
+    """The index, as a list, of the leaf at a row-major offset in the parsed ``shape``."""
+    indices = {n: unravel_sql(offset, [f"shape[{axis}]" for axis in range(n)]) for n in RANKS}
+    cases = " ".join(f"WHEN {n} THEN array({', '.join(index)})" for n, index in indices.items())
+    return F.expr(f"CASE size(shape) {cases} END")
 
 
 def typed_values(leaves: Column, dtype: Column) -> dict[str, Column]:
@@ -76,7 +87,7 @@ def typed_values(leaves: Column, dtype: Column) -> dict[str, Column]:
     Integers beyond 64 bits have no exact Spark type, so such an array is kept as text.
     """
     integers = F.transform(leaves, lambda leaf: leaf_number(leaf, "bigint"))
-    too_large = F.exists(integers, F.isnull)
+    too_large = F.exists(leaves, lambda x: (F.length(x) > 18) & x.try_cast("bigint").isNull())
     return {
         "bool_values": F.when(dtype == "bool", leaves.cast("array<boolean>")),
         "int_values": F.when((dtype == "int64") & ~too_large, integers),
@@ -88,64 +99,53 @@ def typed_values(leaves: Column, dtype: Column) -> dict[str, Column]:
     }
 
 
-def format_literal(values: Column, shape: Column) -> Column:
-    """Row-major values as a nested JSON list without white space."""
-    by_rank = (
-        F.when(F.size(shape) == ndim, F.to_json(packed.nest(values, [shape[k] for k in range(ndim)])))
-        for ndim in range(1, MAX_RANK + 1)
-    )
-    return F.coalesce(*by_rank)
-
-
 def map_leaves(arrays: DataFrame, function: Callable[[Column], Column]) -> DataFrame:
-    """Add ``result``: each parsed array as text again, after ``function`` on every leaf."""
+    """Add ``result``: each parsed array as compact JSON again, after ``function`` on every leaf."""
     mapped = evaluate_once(arrays, _values=F.transform("leaves", lambda leaf: function(leaf)))
-    result = format_literal(F.col("_values"), F.col("shape"))
-    return mapped.withColumn("result", result).drop("_values")
+    values, shape = F.col("_values"), F.col("shape")
+    by_rank = (
+        F.when(F.size(shape) == n, F.to_json(packed.nest(values, [shape[k] for k in range(n)])))
+        for n in RANKS
+    )
+    return mapped.withColumn("result", F.coalesce(*by_rank)).drop("_values")
 
 
-def _skeleton(text: Column) -> Column:
-    """The text with a letter for each leaf and no white space; NULL unless it is all tokens."""
-    skeleton = text
-    for pattern, letter in LETTER_OF_PATTERN.items():
-        skeleton = F.regexp_replace(skeleton, pattern, letter)
-    for word, letter in LETTER_OF_WORD.items():
-        skeleton = F.replace(skeleton, F.lit(word), F.lit(letter))
-    return F.when(text.rlike(ONLY_TOKENS), F.translate(skeleton, " \t\r\n", ""))
+def _without(text: Column, characters: str) -> Column:
+    for character in characters:
+        text = F.replace(text, F.lit(character))
+    return text
 
 
 def _rectangular_shape(skeleton: str) -> Column:
     """The shape of the array that a skeleton spells, or NULL if it spells none."""
     cases = []
-    for ndim in range(MAX_RANK, 0, -1):
-        extents, spelling, item_length = [], "'x'", "1"
+    for ndim in reversed(RANKS):
+        extents, spelling, item_length = [], "'0'", "1"
         for level in range(1, ndim + 1):
             # The first list of this level ends where that many brackets first close together.
             end = f"instr({skeleton}, '{']' * level}') + {level - 1}"
             length = f"greatest({end} - {ndim - level}, 1)"
             extents.insert(0, f"({length} - 1) div ({item_length} + 1)")
-            spelling = f"'[' || array_join(array_repeat({spelling}, int({extents[0]})), ',') || ']'"
-            item_length = length
-        matches = f"translate({skeleton}, 'BFIS', 'xxxx') = {spelling}"
+            items = f"array_repeat({spelling}, int({extents[0]}))"
+            spelling, item_length = f"'[' || array_join({items}, ',') || ']'", length
         cases.append(
             f"WHEN startswith({skeleton}, '{'[' * ndim}') "
-            f"THEN if({matches}, array({', '.join(extents)}), NULL)"
+            f"THEN if({skeleton} = {spelling}, array({', '.join(extents)}), NULL)"
         )
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def _defect(skeleton: str) -> Column:
-    """The status of a skeleton that spells no array."""
-    text = F.regexp_replace(F.regexp_replace(skeleton, "[BFIN]", " 0 "), "S", '""')
+def _defect(text: Column, skeleton: Column) -> Column:
+    """The status of a literal that is no array."""
 
     def items_in(closing: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
 
-    # The parser ignores whatever follows its first value. Wrapped in a list, the text is one
+    # Spark's parser ignores whatever follows its first value. Wrapped in a list, the text is one
     # whole value only if the parser also reaches an item that is put after it.
-    valid = F.col(skeleton).startswith("[") & (items_in("]") == 1) & (items_in(",0]") == 2)
-    shallow_list = r"\[[BFIS,]*+\]"
-    for _ in range(MAX_RANK - 1):
-        shallow_list = rf"\[(?:[BFIS,]++|{shallow_list})*+\]"
-    supported = F.col(skeleton).rlike(rf"\A{shallow_list}\z")
-    return F.when(valid, F.when(supported, "ragged").otherwise("unsupported")).otherwise("malformed")
+    one_value = text.rlike(ONLY_TOKENS) & (items_in("]") == 1) & (items_in(",0]") == 2)
+    shallow_list = r"\[[0,]*+\]"
+    for _ in RANKS[1:]:
+        shallow_list = rf"\[(?:[0,]++|{shallow_list})*+\]"
+    kind = F.when(skeleton.rlike(rf"\A{shallow_list}\z"), "ragged").otherwise("unsupported")
+    return F.when(skeleton.startswith("[") & one_value, kind).otherwise("malformed")
