@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellframe.operators.ordered import number_rows, running
 from cellframe.operators.pairs import Pairs, concatenation_rule
-from cellframe.sources.storage import checkpoint
+from cellframe.sources.storage import checkpoint_and_measure
 from cellframe.tensor import Tensor, extent_names, index_names, named
 
 
@@ -52,8 +52,8 @@ def stack_along_key(tensor: Tensor, key: str) -> Tensor:
 
 def stack_by_shape(tensor: Tensor) -> DataFrame:
     """Stack all arrays of one shape, by ascending key: the cells, their extents and ``layer``."""
-    layers = number_rows(checkpoint(tensor.shapes), tensor.extents, tensor.keys, "layer")
-    return tensor.join_cells(layers)
+    shapes, (count,) = checkpoint_and_measure(tensor.shapes, "count(*)")
+    return tensor.join_cells(number_rows(shapes, tensor.extents, tensor.keys, "layer"), count)
 
 
 def concatenate_flattened(tensor: Tensor) -> DataFrame:
@@ -62,6 +62,7 @@ def concatenate_flattened(tensor: Tensor) -> DataFrame:
     ``flat`` is a cell's place in its own array and ``pos`` its place in the long vector. Only the
     table of shapes is put in order; the cells are not sorted.
     """
-    ends = running(checkpoint(tensor.shapes), [], tensor.keys, sums={"_end": F.expr(tensor.size)})
+    shapes, (count,) = checkpoint_and_measure(tensor.shapes, "count(*)")
+    ends = running(shapes, [], tensor.keys, sums={"_end": F.expr(tensor.size)})
     pos, flat = named([f"_end - {tensor.size} + {tensor.offset}", tensor.offset], ["pos", "flat"])
-    return tensor.join_cells(ends).select(pos, *tensor.keys, flat, "v")
+    return tensor.join_cells(ends, count).select(pos, *tensor.keys, flat, "v")

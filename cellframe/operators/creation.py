@@ -19,6 +19,9 @@ from cellframe.tensor import (
     unravel_sql,
 )
 
+# Longer than any line, so that none is cut. A line beyond Spark's own limit then fails the job.
+UNCUT = 2**63 - 1
+
 
 def full(shapes: DataFrame, keys: Sequence[str], value: Column) -> Tensor:
     """One array for each row of ``shapes`` (keys and extents), with ``value`` in every position.
@@ -93,35 +96,42 @@ def from_nested(df: DataFrame, column: str, keys: Sequence[str]) -> Tensor:
     return replace(checked, shapes=checked.shapes.drop("v").distinct())
 
 
-def nest_last_axis(tensor: Tensor) -> Tensor:
-    """Gather the last axis into lists, with NULL for absent cells. One list must fit in a row.
+def to_nested(tensor: Tensor, keep_axes: int = 0) -> DataFrame:
+    """The keys, the first ``keep_axes`` indices, and in ``v`` the other axes as nested lists.
+
+    Absent cells are NULL. One nested list must fit in a row.
+    """
+    while tensor.ndim > keep_axes:
+        lines = replace(tensor, rows=nest_in_pieces(tensor, UNCUT), has_copies=False)
+        tensor = lines.reindex(tensor.indices[:-1], tensor.extents[:-1])
+    return tensor.cells
+
+
+def nest_in_pieces(tensor: Tensor, length: int) -> DataFrame:
+    """Gather the last axis into lists ``v`` of at most ``length``, each from an index ``start``.
 
     Cells are grouped before they meet their shape, so the grouping also removes copies and the
     join sees one row for each list.
     """
     *outer, inner = tensor.indices
-    entry = F.struct(F.col(inner).alias("i"), "v")
-    lines = tensor.rows.groupBy(*tensor.keys, *outer).agg(
-        F.sort_array(F.collect_set(entry)).alias("_entries")
+    piece = [*tensor.keys, *outer, "start"]
+    entries = tensor.rows.withColumns(
+        {
+            "start": F.expr(f"{inner} - {inner} % {length:d}"),
+            "_entry": F.expr(f"struct(int({inner} % {length}) AS i, v)"),
+        }
     )
-    position, last_position = diagonal_sql(outer, tensor.extents[:-1])
-    lines = join_sharded(lines, tensor.shapes, tensor.keys, position, last_position)
+    pieces = entries.groupBy(*piece).agg(F.sort_array(F.collect_set("_entry")).alias("_entries"))
+    position, last_position = diagonal_sql([*outer, "start"], tensor.extents)
+    pieces = join_sharded(pieces, tensor.shapes, tensor.keys, position, last_position)
 
     def gap_before(k: str, index: str) -> str:
-        return f"array_repeat(NULL, int({index} - coalesce(get(_entries, {k} - 1).i + 1, 0)))"
+        return f"array_repeat(NULL, int({index}) - coalesce(get(_entries, {k} - 1).i + 1, 0))"
 
-    length = tensor.extents[-1]
+    size = f"least({tensor.extents[-1]} - start, {length})"
     spaced = f"transform(_entries, (e, k) -> concat({gap_before('k', 'e.i')}, array(e.v)))"
-    padded = f"concat(flatten({spaced}), {gap_before('size(_entries)', length)})"
-    lists = lines.withColumn("v", F.expr(f"if(size(_entries) = {length}, _entries.v, {padded})"))
-    return replace(tensor, rows=lists, has_copies=False).reindex(outer, tensor.extents[:-1])
-
-
-def to_nested(tensor: Tensor, keep_axes: int = 0) -> DataFrame:
-    """The keys, the first ``keep_axes`` indices, and in ``v`` the other axes as nested lists."""
-    while tensor.ndim > keep_axes:
-        tensor = nest_last_axis(tensor)
-    return tensor.cells
+    padded = f"concat(flatten({spaced}), {gap_before('size(_entries)', size)})"
+    return pieces.select(*piece, F.expr(f"if(size(_entries) = {size}, _entries.v, {padded}) AS v"))
 
 
 def _depth(data_type: DataType) -> int:

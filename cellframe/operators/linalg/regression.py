@@ -56,12 +56,20 @@ def least_squares(pairs: Pairs, side: int = TILE_SIDE) -> DataFrame:
 def _narrow_fits(pairs: Pairs, side: int, tallest: int) -> DataFrame:
     keys = pairs.keys
     left, right = operand_tiles(pairs, side)
-    response = right.select(*keys, "i0", F.col("tile").alias("response")).hint("merge")
-    met = left.join(response, [*keys, "i0"])
-    pieces = map_blocks(met, _design_factor, ["tile", "response"], BLOCK, [*keys, "i0"])
+    response = right.select(*keys, "left_n0", "i0", F.col("tile").alias("response")).hint("merge")
+    met = left.join(response, [*keys, "left_n0", "i0"])
+    inputs = ["tile", "response"]
+    fits = map_blocks(met.where(f"left_n0 <= {side}"), _fit_tile, inputs, FIT, keys)
+    if tallest <= side:
+        return fits
+    pieces = map_blocks(met.where(f"left_n0 > {side}"), _design_factor, inputs, BLOCK, [*keys, "i0"])
     place, count = F.expr(f"i0 div {side}"), math.ceil(tallest / side)
     factors = fold_blocks(pieces, keys, place, count, triangular_factor)
-    return map_blocks(factors, _solve_factor, ["block"], FIT, keys)
+    return fits.unionByName(map_blocks(factors, _solve_factor, ["block"], FIT, keys))
+
+
+def _fit_tile(tile: Tile, response: Tile) -> tuple[int, float, np.ndarray, float]:
+    return _solve_factor(_design_factor(tile, response))
 
 
 def _design_factor(tile: Tile, response: Tile) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cellframe.operators.kernels import map_blocks
 from cellframe.operators.ordered import list_in_order
 from cellframe.operators.pairs import Pairs
-from cellframe.operators.skew import each_shard_up_to, expand_range, shard_of
+from cellframe.operators.skew import each_shard_up_to, expand_range, join_sharded, shard_of
 from cellframe.sources.storage import checkpoint, checkpoint_and_measure
 from cellframe.tensor import Tensor, named
 
@@ -29,19 +29,18 @@ BLOCK = "block array<array<double>>"
 
 
 def to_tiles(matrices: Tensor, side: int, *, keep_empty: bool = False) -> DataFrame:
-    """Cut matrices into tiles of doubles. ``keep_empty`` also gives the tiles that hold no cell.
-
-    The shapes are brought to the tiles, so the cells are shuffled only once.
-    """
+    """Cut matrices into tiles of doubles. ``keep_empty`` also gives the tiles that hold no cell."""
     if matrices.ndim != 2:
         raise ValueError(f"expected matrices, got rank {matrices.ndim}")
+    keys = matrices.keys
+    packed = _packed(matrices.rows, keys, side, "double")
+    if not keep_empty:
+        return _finished(join_sharded(packed, matrices.shapes, keys, "i0 + i1", "n0 + n1", side), side)
     down, across = (f"(({n} + {side - 1}) div {side})" for n in matrices.extents)
     corner = named([f"_tile div {across} * {side}", f"_tile % {across} * {side}"], ["i0", "i1"])
     grid = expand_range(matrices.shapes, f"{down} * {across}", "_tile")
-    grid = grid.select(*matrices.keys, "n0", "n1", *corner)
-    packed = _packed(matrices.rows, matrices.keys, side, "double").hint("merge")
-    how = "left" if keep_empty else "inner"
-    return _finished(grid.join(packed, [*matrices.keys, "i0", "i1"], how), side)
+    grid = grid.select(*keys, "n0", "n1", *corner)
+    return _finished(grid.join(packed.hint("merge"), [*keys, "i0", "i1"], "left"), side)
 
 
 def shaped_cells_to_tiles(cells: DataFrame, keys: Sequence[str], side: int) -> DataFrame:

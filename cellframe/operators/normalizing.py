@@ -22,8 +22,9 @@ def rescale(tensor: Tensor) -> Tensor:
     ranges = tensor.rows.groupBy(*tensor.keys).agg(
         *occupied, F.min("v").alias("_low"), F.expr("max(v) - min(v) AS _span")
     )
+    ranges, (count,) = checkpoint_and_measure(ranges, "count(*)")
     unit = F.expr("if(_span > 0 AND _span < double('inf'), (v - _low) / _span, 0) AS v")
-    rows = tensor.join_cells(ranges).select(*tensor.keys, *tensor.indices, unit)
+    rows = tensor.join_cells(ranges, count).select(*tensor.keys, *tensor.indices, unit)
     return replace(tensor, rows=rows, has_copies=False)
 
 

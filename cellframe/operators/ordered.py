@@ -18,52 +18,26 @@ from pyspark.sql.types import ArrayType
 from cellframe.operators.frames import evaluate_once
 from cellframe.session import parallelism
 
+# One row in DRAW_EVERY is drawn, or fewer if that would exceed the limits. A key is cut after
+# every DRAWS_PER_SEGMENT of its draws: into segments of some 16,000 rows on small data, and of an
+# eighth of a task's share on large data.
 DRAW_EVERY = 2048
 DRAWS_PER_SEGMENT = 8
 DRAWS_PER_TASK = 64
 MAX_DRAWS = 2**19
 
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 class Cuts(NamedTuple):
-    """A sorted literal list of ``(keys..., order...)`` points, and its length."""
+    """A sorted literal list of ``(keys..., order...)`` points, and the values of each key in it."""
 
     points: Column
     length: int
-
-
-def choose_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
-    """Sample where to cut the keys that have many rows. This runs one small job.
-
-    At most ``MAX_DRAWS / DRAWS_PER_SEGMENT`` points come back, whatever the size of ``df``.
-    """
-    points = df.select(*keys, *order)
-    draw = F.xxhash64(*keys, *order)
-    wanted = min(MAX_DRAWS, DRAWS_PER_TASK * parallelism(df.sparkSession))
-    # A thin sample leaves small keys uncut. Without keys, the cuts are all that spreads the rows.
-    every = DRAW_EVERY if keys else max(1, df.count() // wanted)
-    draws = points.where(F.pmod(draw, F.lit(every)) == 0).distinct().orderBy(draw).limit(wanted)
-    # A constant stands in for the key where there is none; the sample is bounded either way.
-    rank = F.row_number().over(Window.partitionBy(*keys or [F.spark_partition_id()]).orderBy(*order))
-    chosen = draws.withColumn("_rank", rank).where(f"_rank % {DRAWS_PER_SEGMENT} = 0")
-    listed = F.sort_array(F.collect_list(F.struct(*keys, *order)))
-    microseconds = {
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    }
-    text, length = chosen.agg(F.to_json(listed, microseconds), F.count("*")).first()
-    return Cuts(F.from_json(F.lit(text), ArrayType(points.schema), microseconds), length)
-
-
-def with_segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts) -> DataFrame:
-    """Add ``_segment``, the number of cuts before each row, by a binary search in generated code."""
-    point, found = F.struct(*keys, *order), F.col("_found")
-    df = df.withColumn("_found", F.lit(0))
-    for power in reversed(range(cuts.length.bit_length())):
-        step = 2**power
-        passed = F.get(cuts.points, found + (step - 1)) < point
-        df = df.withColumn("_found", F.when(passed, found + step).otherwise(found))
-    # Each step mentions the one before three times, so a filter must never inline them.
-    return evaluate_once(df, _segment=found).drop("_found")
+    key_values: list[list]
 
 
 def running(
@@ -86,9 +60,10 @@ def running(
         return df.withColumns(_accumulated(sums, latest, keys, order, Window.currentRow))
 
     segment = [*keys, "_segment"]
-    segmented = with_segment(df, keys, order, cuts)
-    local = segmented.withColumns(_accumulated(sums, latest, segment, order, Window.currentRow))
-    earlier = _earlier_segments(segmented, keys, order, cuts, sums, latest)
+    local = _with_segment(df, keys, order, cuts).withColumns(
+        _accumulated(sums, latest, segment, order, Window.currentRow)
+    )
+    earlier = _earlier_segments(_rows_of_cut_keys(df, keys, order, cuts), keys, order, sums, latest)
     whole = {name: F.col(name) + F.coalesce(f"_earlier.{name}", F.lit(0)) for name in sums}
     whole |= {name: F.coalesce(name, f"_earlier.{name}") for name in latest}
     return (
@@ -123,7 +98,7 @@ def collect_pages(
 ) -> DataFrame:
     """Each key's values in order, as lists of at most ``page_size``: ``keys, page, items``."""
     numbered = number_rows(df, keys, order, "_place")
-    page = F.expr(f"_place div {page_size}").alias("page")
+    page = F.expr(f"_place div {page_size:d}").alias("page")
     return numbered.groupBy(*keys, page).agg(list_in_order(value, ["_place"]).alias("items"))
 
 
@@ -133,50 +108,88 @@ def join_pages(pages: DataFrame, keys: Sequence[str], column: str = "items") ->
     return pages.groupBy(*keys).agg(whole.alias(column))
 
 
-def _accumulated(
-    sums: Mapping[str, Column],
-    latest: Mapping[str, Column],
-    by: Sequence[str],
-    order: Sequence[str],
-    last_row: int,
-) -> dict[str, Column]:
-    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
-    columns = {name: F.sum(amount).over(so_far) for name, amount in sums.items()}
-    return columns | {name: F.last(value, True).over(so_far) for name, value in latest.items()}
+def choose_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
+    """Sample where to cut the keys that have many rows. This runs one small job.
+
+    At most ``MAX_DRAWS / DRAWS_PER_SEGMENT`` points come back, whatever the size of ``df``.
+    """
+    points, draw = df.select(*keys, *order), F.xxhash64(*keys, *order)
+    wanted = min(MAX_DRAWS, DRAWS_PER_TASK * parallelism(df.sparkSession))
+    # A thin sample leaves small keys uncut. Without keys, the cuts are all that spreads the rows.
+    every = DRAW_EVERY if keys else max(1, df.count() // wanted)
+    draws = points.where(F.pmod(draw, F.lit(every)) == 0).distinct().orderBy(draw).limit(wanted)
+
+    within_key = Window.partitionBy(*keys or [F.spark_partition_id()]).orderBy(*order)
+    ranked = draws.withColumn("_rank", F.row_number().over(within_key))
+    listed = F.to_json(F.sort_array(F.collect_list(F.struct(*keys, *order))), EXACT_TIMES)
+    text, length, *key_values = (
+        ranked.where(f"_rank % {DRAWS_PER_SEGMENT} = 0")
+        .agg(listed, F.count("*"), *map(F.collect_set, keys))
+        .first()
+    )
+    return Cuts(F.from_json(F.lit(text), ArrayType(points.schema), EXACT_TIMES), length, key_values)
+
+
+def _with_segment(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts
+) -> DataFrame:
+    """Add ``_segment``, the number of cuts before each row, by an unrolled binary search."""
+    point, found = F.struct(*keys, *order), F.col("_found")
+    df = df.withColumn("_found", F.lit(0))
+    for power in reversed(range(cuts.length.bit_length())):
+        step = 2**power
+        passed = F.get(cuts.points, found + (step - 1)) < point
+        df = df.withColumn("_found", F.when(passed, found + step).otherwise(found))
+    # Each step mentions the one before three times, so a filter must never inline them.
+    return evaluate_once(df, _segment=found).drop("_found")
+
+
+def _rows_of_cut_keys(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts
+) -> DataFrame:
+    """The rows, with their segment, whose key goes on in a neighbouring segment."""
+    if not keys:
+        return _with_segment(df, keys, order, cuts)
+    # These filters reach the scan. The one below is exact, and so bounds the number of segments.
+    for key, values in zip(keys, cuts.key_values):
+        df = df.where(F.col(key).isin(values) | F.isnull(key))
+    before, after = (
+        F.struct(*(F.get(cuts.points, F.col("_segment") + side)[key] for key in keys))
+        for side in (-1, 0)
+    )
+    own = F.struct(*keys)
+    return _with_segment(df, keys, order, cuts).where((own == before) | (own == after))
 
 
 def _earlier_segments(
     segmented: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    cuts: Cuts,
     sums: Mapping[str, Column],
     latest: Mapping[str, Column],
 ) -> DataFrame:
-    """What the segments before each one contribute, for the keys that were cut."""
-    if keys:
-        own_key = F.struct(*keys)
-        before, after = (
-            F.struct(*(F.get(cuts.points, F.col("_segment") + side)[key] for key in keys))
-            for side in (-1, 0)
-        )
-        segmented = segmented.where((own_key == before) | (own_key == after))
+    """For each segment, ``_of``, what the ``_earlier`` segments of its key contribute."""
     place = F.struct(*order)
     summaries = segmented.groupBy(*keys, "_segment").agg(
         *(F.sum(amount).alias(name) for name, amount in sums.items()),
-        *(
-            F.max_by(value, F.when(value.isNotNull(), place)).alias(name)
-            for name, value in latest.items()
-        ),
-    )
-    earlier = _accumulated(
-        {name: F.col(name) for name in sums},
-        {name: F.col(name) for name in latest},
-        keys,
-        ["_segment"],
-        last_row=-1,
+        *(F.max_by(v, F.when(v.isNotNull(), place)).alias(name) for name, v in latest.items()),
     )
+    sums, latest = ({name: F.col(name) for name in columns} for columns in (sums, latest))
+    earlier = _accumulated(sums, latest, keys, ["_segment"], last_row=-1)
     return summaries.select(
         F.struct(*keys, "_segment").alias("_of"),
         F.struct(*(column.alias(name) for name, column in earlier.items())).alias("_earlier"),
     )
+
+
+def _accumulated(
+    sums: Mapping[str, Column],
+    latest: Mapping[str, Column],
+    by: Sequence[str],
+    order: Sequence[str],
+    last_row: int,
+) -> dict[str, Column]:
+    in_order = Window.partitionBy(*by).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, last_row)
+    columns = {name: F.sum(amount).over(so_far) for name, amount in sums.items()}
+    return columns | {name: F.last(value, True).over(so_far) for name, value in latest.items()}

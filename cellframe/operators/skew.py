@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from cellframe.session import parallelism
 from cellframe.sources.storage import checkpoint_and_measure
 
-# Rows of a few numbers each: this many take about 30 MB.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32_000_000
+# For tables of a few numbers in each row.
+MAX_BROADCAST_ROWS = MAX_BROADCAST_BYTES // 64
 
 SHARD_WIDTH = 64
 # A prime, so that positions that come in regular steps still reach every shard.
@@ -133,6 +134,16 @@ def join_salted(
     return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
 
 
+def join_measured(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], identity: Sequence[str]
+) -> DataFrame:
+    """An inner join that computes ``lookup`` at once, then broadcasts it if small or else salts."""
+    lookup, (size,) = checkpoint_and_measure(lookup, "sum(length(to_json(struct(*))))")
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on))
+    return join_salted(rows, lookup, on, identity)
+
+
 def expand_range(df: DataFrame, count: str, name: str) -> DataFrame:
     """Repeat each row for every ``name`` from 0 up to ``count``, a SQL expression, excluded.
 

@@ -64,13 +64,25 @@ def matrix_export(
 ) -> DataFrame:
     """Export each matrix row as a list, with NULL for absent cells, and read the export back.
 
-    Writes ``rows``.
+    A list must fit in a row; beyond that, use :func:`matrix_export_pieces`. Writes ``rows``.
     """
     rows = creation.to_nested(read_matrices(spark, tables_dir), keep_axes=1)
     output = JobOutput(spark, "matrix_export", output_dir)
     return output.write("rows", rows.withColumnRenamed("v", "row_values"))
 
 
+def matrix_export_pieces(
+    spark: SparkSession, tables_dir: str, *, length: int = 1000, output_dir: str | None = None
+) -> DataFrame:
+    """Export each matrix row in pieces of bounded length, so that a matrix can be of any width.
+
+    Writes ``pieces``. A piece without a cell is left out.
+    """
+    matrices = read_matrices(spark, tables_dir)
+    pieces = creation.nest_in_pieces(matrices, length).withColumnRenamed("v", "row_values")
+    return JobOutput(spark, "matrix_export_pieces", output_dir).write("pieces", pieces)
+
+
 def _resized(
     matrices: Tensor,
     resize: Callable[[Tensor, reshaping.Shape], Tensor],

@@ -127,6 +127,6 @@ def stream_cell_updates(
 
         catch_up(requests, output, upsert)
 
-    changed = cells.read(only=lambda rows: rows.where("update_id IS NOT NULL"))
+    changed = cells.read(only="update_id IS NOT NULL")
     originals = cells.read(before=0).select(*POSITION, F.col("v").alias("old_v"))
     return changed.join(originals, list(POSITION), "left").select(*POSITION, "old_v", "v", "update_id")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.operators.frames import union_all
-from cellframe.operators.ordered import number_rows
-from cellframe.operators.skew import join_salted
+from cellframe.operators.ordered import number_rows, running
+from cellframe.operators.skew import join_measured
 from cellframe.sources.storage import checkpoint
 from cellframe.streaming.store import KeyedTable
 
@@ -33,14 +33,29 @@ def renumber(
 ) -> None:
     """Insert a batch into stored lists that are numbered from 0 within each group.
 
-    Only the groups that the batch touches are numbered again, and only the rows that are new or
-    have moved are written.
+    The ``order`` columns must not be NULL.
+
+    Only the rows from a group's earliest arrival on are numbered again, and only those that are
+    new or have moved are written. So a batch that arrives in order moves nothing.
     """
-    rows = arrivals.distinct().withColumn("_old", F.lit(None))
-    if not table.is_empty(before=batch_id):
-        touched = arrivals.select(*group).distinct()
-        stored = table.read(batch_id, lambda rows: join_salted(rows, touched, group, table.keys))
-        merged = union_all([stored, arrivals]).groupBy(*arrivals.columns)
-        rows = checkpoint(merged.agg(F.max(number).alias("_old")))
-    numbered = number_rows(rows, group, order, number)
+    arrivals = arrivals.distinct()
+    if table.is_empty(before=batch_id):
+        table.upsert(number_rows(arrivals, group, order, number), batch_id)
+        return
+
+    earliest = arrivals.groupBy(*group).agg(F.min(F.struct(*order)).alias("_earliest"))
+    stored = join_measured(table.versions(before=batch_id), earliest, group, table.keys)
+    in_tail = F.struct(*order) >= F.col("_earliest")
+    # Numbers only ever grow, so the greatest one among the stored versions is the current one.
+    tails = union_all([stored.where(in_tail), arrivals]).groupBy(*arrivals.columns)
+    heads = stored.where(~in_tail).groupBy(*group)
+    # All rows before a tail are summed up in one stand-in, which sorts first and counts for all.
+    rows = union_all(
+        [
+            tails.agg(F.max(number).alias("_old")),
+            heads.agg((F.max(number) + 1).alias("_stands_for")),
+        ]
+    )
+    counted = running(checkpoint(rows), group, order, sums={number: F.expr("nvl(_stands_for, 1)")})
+    numbered = counted.where("_stands_for IS NULL").withColumn(number, F.col(number) - 1)
     table.upsert(numbered.where(~F.col(number).eqNullSafe(F.col("_old"))), batch_id)

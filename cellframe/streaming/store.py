@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts from a stream."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,24 +67,23 @@ class KeyedTable:
         if len(self._live_parts()) > self.compact_every:
             self._commit(self.read(), batch_id, SNAPSHOT)
 
-    def read(
-        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The current rows, or those just before the batch ``before``.
-
-        ``only`` narrows the stored rows ahead of the merge. If it keeps any row of a key, it must
-        keep the last one.
-        """
-        parts = self._live_parts(before)
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The stored rows without the merge: a key may have several, each with its ``_batch``."""
         reader = self.spark.read.schema(self.schema)
-        versions = [
+        stored = [
             reader.parquet(f"{self.path}/{part.name}").withColumn("_batch", F.lit(part.batch_id))
-            for part in parts
+            for part in self._live_parts(before)
         ]
-        rows = only(union_all(versions))
-        if len(parts) > 1:
+        return union_all(stored) if stored else self.spark.createDataFrame([], self.schema)
+
+    def read(self, before: int | None = None, only: str = "true") -> DataFrame:
+        """The current rows, or those just before the batch ``before``.
+
+        The SQL condition ``only`` narrows the stored rows ahead of the merge. If it keeps any row
+        of a key, it must keep the last one.
+        """
+        rows = self.versions(before).where(only)
+        if len(self._live_parts(before)) > 1:
             rows = latest_per_key(rows, self.keys, [*self.order, "_batch"])
         return rows.select(*self.schema.names)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellframe.functions.numeric import SPARK_TYPES
 from cellframe.operators.frames import union_all
-from cellframe.operators.skew import join_sharded
+from cellframe.operators.skew import MAX_BROADCAST_ROWS, join_sharded
 
 
 def index_names(ndim: int) -> list[str]:
@@ -129,8 +129,14 @@ class Tensor:
         """Apply a deterministic function to every value. A pandas UDF will do."""
         return replace(self, rows=self.rows.withColumn("v", function(F.col("v"))))
 
-    def join_cells(self, per_array: DataFrame) -> DataFrame:
-        """Put on each cell the row of ``per_array``, a table with the keys and the extents."""
+    def join_cells(self, per_array: DataFrame, count: int | None = None) -> DataFrame:
+        """Put on each cell the row of ``per_array``, a table with the keys and the extents.
+
+        The table is broadcast if its ``count`` of rows is known and small. Otherwise large arrays
+        are joined in shards.
+        """
+        if self.keys and count is not None and count <= MAX_BROADCAST_ROWS:
+            return self.cells.join(F.broadcast(per_array), list(self.keys))
         position, last_position = diagonal_sql(self.indices, self.extents)
         return join_sharded(self.cells, per_array, self.keys, position, last_position)
 
