@@ -42,7 +42,10 @@ def transpose(values: Column, shape: Shape) -> Column:
 
 
 def combine_with_vector(
-    values: Column, last_extent: Column, vector: Column, function: Callable[[Column, Column], Column]
+    values: Column,
+    last_extent: Column,
+    vector: Column,
+    function: Callable[[Column, Column], Column],
 ) -> Column:
     """Combine an array with a vector along its last axis. An extent of 1 stretches to fit.
 
@@ -87,7 +90,8 @@ def max_pool(values: Column, shape: Shape, side: int) -> Column:
 
     def pooled(columns: Column) -> Column:
         rows = F.transform(blocks(height), rows_of)
-        return F.flatten(F.transform(rows, lambda y: F.transform(columns, lambda x: greatest(y, x))))
+        lines = F.transform(rows, lambda y: F.transform(columns, lambda x: greatest(y, x)))
+        return F.flatten(lines)
 
     # A list of one item names the column offsets, so that all rows share one evaluation of them.
     return F.transform(F.array(F.flatten(F.transform(blocks(width), columns_of))), pooled)[0]

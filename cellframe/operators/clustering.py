@@ -52,7 +52,9 @@ def kmeans(
     return _assign(df, key, vector, assigning[best], current[best])
 
 
-def _starting_clusters(points: DataFrame, count: int, k: int, restarts: int, seed: int) -> np.ndarray:
+def _starting_clusters(
+    points: DataFrame, count: int, k: int, restarts: int, seed: int
+) -> np.ndarray:
     """Seed every restart on a priority sample, which does not miss a vector that repeats often."""
     priority = uniform(seed, ["vector"]) / F.col("weight")
     sample = (
@@ -72,7 +74,9 @@ def _starting_clusters(points: DataFrame, count: int, k: int, restarts: int, see
     return np.stack([_cluster_sample(x, weights, k, rng) for _ in range(restarts)])
 
 
-def _cluster_sample(x: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> Clusters:
+def _cluster_sample(
+    x: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> Clusters:
     """k-means++ seeding (Arthur and Vassilvitskii, 2007) and a few steps on the sample."""
     clusters, chances = np.zeros((k, x.shape[1] + 1)), weights.astype(float)
     for place in range(k):

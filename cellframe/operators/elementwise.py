@@ -80,7 +80,9 @@ def jitter(tensor: Tensor, low: float, high: float, decimals: int, seed: int) ->
     return tensor.map(lambda v: draws.jitter(v, seed, position, low, high, decimals))
 
 
-def function_table(tensor: Tensor, functions: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def function_table(
+    tensor: Tensor, functions: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
     """A long table for charts: keys, indices and ``fn, x, y`` for every cell and function."""
     x = F.col("v")
     points = [column for name, f in functions.items() for column in (F.lit(name), x, f(x))]

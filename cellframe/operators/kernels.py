@@ -55,7 +55,7 @@ def map_blocks(
         repeats = [len(result[0]) for result in results] if explode else 1
         origins = np.repeat(np.arange(first_row, first_row + len(results)), repeats)
         columns = [batch[name].take(origins) for name in keep]
-        columns += [encode(parts, arrow_type) for parts, arrow_type in zip(zip(*results), made_types)]
+        columns += map(encode, zip(*results), made_types)
         return pa.record_batch(columns, names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

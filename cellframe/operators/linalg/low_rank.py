@@ -88,7 +88,9 @@ def _tile_factor(tile: Tile) -> np.ndarray:
 
 def _projected(tile: Tile, basis: np.ndarray, start: int, flipped: bool) -> tuple[np.ndarray, ...]:
     scores = tile.values @ basis
-    return _outer_cells(basis, scores, 0, start) if flipped else _outer_cells(scores, basis, start, 0)
+    if flipped:
+        return _outer_cells(basis, scores, 0, start)
+    return _outer_cells(scores, basis, start, 0)
 
 
 def _whitening(factor: np.ndarray) -> np.ndarray:

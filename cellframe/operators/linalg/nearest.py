@@ -37,7 +37,9 @@ def nearest_rows(pairs: Pairs, side: int = TILE_SIDE) -> DataFrame:
     pieces, (any_open,) = checkpoint_and_measure(pieces, "bool_or(NOT settled)")
     row = [*pairs.keys, "i0"]
     result = pieces.where("settled").select(*row, "nearest", F.sqrt("squared").alias("distance"))
-    return result.unionByName(_chosen(pieces.where("NOT settled"), row, side)) if any_open else result
+    if any_open:
+        result = result.unionByName(_chosen(pieces.where("NOT settled"), row, side))
+    return result
 
 
 def _chosen(pieces: DataFrame, row: list[str], side: int) -> DataFrame:

@@ -46,7 +46,7 @@ def least_squares(pairs: Pairs, side: int = TILE_SIDE) -> DataFrame:
     """
     pairs = pairs.require("left_n0 = right_n0 AND right_n1 = 1", "no_response_column")
     pairs = pairs.require("left_n0 >= left_n1 + 2", "too_few_rows")
-    tallest, widest = (n or 0 for n in pairs.table.selectExpr("max(left_n0)", "max(left_n1)").first())
+    tallest, widest = pairs.table.selectExpr("nvl(max(left_n0), 0)", "nvl(max(left_n1), 0)").first()
     fits = _narrow_fits(pairs.where(f"left_n1 <= {side}"), side, tallest)
     if widest > side:
         fits = fits.unionByName(_wide_fits(pairs.where(f"left_n1 > {side}"), side, tallest, widest))
@@ -62,7 +62,8 @@ def _narrow_fits(pairs: Pairs, side: int, tallest: int) -> DataFrame:
     fits = map_blocks(met.where(f"left_n0 <= {side}"), _fit_tile, inputs, FIT, keys)
     if tallest <= side:
         return fits
-    pieces = map_blocks(met.where(f"left_n0 > {side}"), _design_factor, inputs, BLOCK, [*keys, "i0"])
+    tall = met.where(f"left_n0 > {side}")
+    pieces = map_blocks(tall, _design_factor, inputs, BLOCK, [*keys, "i0"])
     place, count = F.expr(f"i0 div {side}"), math.ceil(tallest / side)
     factors = fold_blocks(pieces, keys, place, count, triangular_factor)
     return fits.unionByName(map_blocks(factors, _solve_factor, ["block"], FIT, keys))

@@ -35,7 +35,8 @@ def to_tiles(matrices: Tensor, side: int, *, keep_empty: bool = False) -> DataFr
     keys = matrices.keys
     packed = _packed(matrices.rows, keys, side, "double")
     if not keep_empty:
-        return _finished(join_sharded(packed, matrices.shapes, keys, "i0 + i1", "n0 + n1", side), side)
+        shaped = join_sharded(packed, matrices.shapes, keys, "i0 + i1", "n0 + n1 - 2", side)
+        return _finished(shaped, side)
     down, across = (f"(({n} + {side - 1}) div {side})" for n in matrices.extents)
     corner = named([f"_tile div {across} * {side}", f"_tile % {across} * {side}"], ["i0", "i1"])
     grid = expand_range(matrices.shapes, f"{down} * {across}", "_tile")
@@ -104,7 +105,8 @@ def meet(
             each_shard_up_to(f"{other_width} - 1", side).alias(f"_{other}"),
         )
 
-    left, right = spread(left, "left", "j", "k", widths[1]), spread(right, "right", "k", "j", widths[0])
+    left = spread(left, "left", "j", "k", widths[1])
+    right = spread(right, "right", "k", "j", widths[0])
     return left.join(right.hint("merge"), [*by, "i0", "_j", "_k"]).drop("_j", "_k")
 
 
@@ -198,7 +200,9 @@ class Tiling:
         """Whether any matrix is :attr:`large`."""
         return self.widest > self.side
 
-    def fold(self, blocks: DataFrame, by: Sequence[str], along: str, combine: Callable) -> DataFrame:
+    def fold(
+        self, blocks: DataFrame, by: Sequence[str], along: str, combine: Callable
+    ) -> DataFrame:
         """Reduce the blocks that came from the tiles along one axis of each matrix."""
         place = F.expr(f"{along} div {self.side}")
         return fold_blocks(blocks, by, place, math.ceil(self.longest / self.side), combine)
@@ -219,5 +223,6 @@ def _finished(packed: DataFrame, side: int) -> DataFrame:
     return packed.withColumn("tile", F.expr(_tile_sql(*extents, *lists))).drop("v")
 
 
-def _tile_sql(height: str, width: str, rows: str, columns: str, values: str) -> str:
-    return f"struct({height} AS height, {width} AS width, {rows} AS r, {columns} AS c, {values} AS v)"
+def _tile_sql(height: str, width: str, r: str, c: str, v: str) -> str:
+    """A tile: its size, and for its cells the lists of rows, of columns and of values."""
+    return f"struct({height} AS height, {width} AS width, {r} AS r, {c} AS c, {v} AS v)"

@@ -74,7 +74,7 @@ class Pairs:
 
     ``table`` has a row for each pair: its ``keys``, and the keys and extents of both operands
     under the prefixes ``left_`` and ``right_``. Shapes are checked on this table, so the cells of
-    a rejected pair are never moved. ``is_short`` says that it was measured to be fit for a broadcast.
+    a rejected pair are never moved. ``is_short`` marks a table measured to fit a broadcast.
     """
 
     left: Tensor
@@ -113,16 +113,12 @@ class Pairs:
         """Pair arrays that have equal keys. A tensor without keys is paired with every array."""
         if left.keys and right.keys and left.keys != right.keys:
             raise ValueError(f"keys {left.keys} and {right.keys} differ")
-        keyed, other = (
-            tensor.shapes.withColumnsRenamed({n: f"{side}_{n}" for n in tensor.extents}).withColumns(
-                {f"{side}_{key}": F.col(key) for key in tensor.keys}
-            )
-            for side, tensor in sorted(zip(SIDES, (left, right)), key=lambda item: not item[1].keys)
-        )
+        lefts, rights = _operand_shapes(left, "left"), _operand_shapes(right, "right")
         if left.keys and right.keys:
-            table = keyed.join(other, list(left.keys), "full")
+            table = lefts.join(rights, list(left.keys), "full")
         else:
-            table = keyed.withColumns({name: other.select(name).scalar() for name in other.columns})
+            many, one = (rights, lefts) if right.keys else (lefts, rights)
+            table = many.withColumns({name: one.select(name).scalar() for name in one.columns})
         return cls(left, right, table, left.keys or right.keys, left.rejections + right.rejections)
 
     @property
@@ -268,12 +264,12 @@ def broadcast_align(pairs: Pairs) -> Tensor:
     rule = broadcast_rule(*pairs.extents)
     pairs = pairs.require(rule.fits, rule.reason)
     ndim = len(rule.extents)
-    extents = [_padded(side, ndim, "1L") for side in pairs.extents]
-    meeting = [f"_meet{axis}" for axis in range(ndim)]
+    indices, meeting = index_names(ndim), [f"_meet{axis}" for axis in range(ndim)]
 
-    def prepared(side: int, cells: DataFrame, tensor: Tensor) -> DataFrame:
-        indices = _padded(tensor.indices, ndim, "0L")
-        for name, i, own, other in zip(meeting, indices, extents[side], extents[1 - side]):
+    def spread(cells: DataFrame, side: str, extents: list[str], others: list[str]) -> DataFrame:
+        own_indices = _padded(index_names(len(extents)), ndim, "0L")
+        axes = zip(meeting, own_indices, _padded(extents, ndim, "1L"), _padded(others, ndim, "1L"))
+        for name, i, own, other in axes:
             last_run = f"least(({other} - 1) div {STRETCH_WIDTH}, {MAX_SHARDS - 1})"
             places = f"""CASE
                 WHEN {own} = {other} THEN array({i})
@@ -281,13 +277,21 @@ def broadcast_align(pairs: Pairs) -> Tensor:
                 ELSE array({i} div {STRETCH_WIDTH} % {MAX_SHARDS})
             END"""
             cells = cells.withColumn(name, F.expr(f"explode({places})"))
-        own_indices = named(indices, [f"{SIDES[side]}_{i}" for i in index_names(ndim)])
-        return cells.select(*pairs.keys, *meeting, *own_indices, F.col("v").alias(SIDES[side]))
+        renamed = named(own_indices, [f"{side}_{i}" for i in indices])
+        return cells.select(*pairs.keys, *meeting, *renamed, F.col("v").alias(side))
 
     left, right = pairs.operands()
-    met = prepared(0, left, pairs.left).join(prepared(1, right, pairs.right), [*pairs.keys, *meeting])
-    indices = named([f"greatest(left_{i}, right_{i})" for i in index_names(ndim)], index_names(ndim))
-    return pairs.result(met.select("*", *indices, F.struct(*SIDES).alias("v")), rule.extents)
+    left = spread(left, "left", *pairs.extents)
+    right = spread(right, "right", *reversed(pairs.extents))
+    # Where an operand stretches its index is 0, so the greater index is that of the result.
+    position = named([f"greatest(left_{i}, right_{i})" for i in indices], indices)
+    met = left.join(right, [*pairs.keys, *meeting])
+    return pairs.result(met.select("*", *position, F.struct(*SIDES).alias("v")), rule.extents)
+
+
+def _operand_shapes(tensor: Tensor, side: str) -> DataFrame:
+    prefixed = (F.col(name).alias(f"{side}_{name}") for name in (*tensor.keys, *tensor.extents))
+    return tensor.shapes.select(*tensor.keys, *prefixed)
 
 
 def _all(conditions: Iterable[str]) -> str:

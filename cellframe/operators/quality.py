@@ -76,7 +76,7 @@ def validate_non_negative(df: DataFrame, column: str) -> DataFrame:
 def lookup_label(
     df: DataFrame, column: str, labels: Mapping[str, str], name: str, unknown: str
 ) -> DataFrame:
-    """Add ``name``, the label of a word whatever its case. Other words get the error ``unknown``."""
+    """Add ``name``, the label of a word in any case. Other words get the error ``unknown``."""
     words = [word.lower() for word in labels]
     table = F.map_from_arrays(F.lit(words), F.lit(list(labels.values())))
     labelled = df.withColumn(name, F.try_element_at(table, F.lower(column)))

@@ -49,7 +49,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def final_state(
     events: DataFrame, keys: Sequence[str], order: Sequence[str], effect: Column
 ) -> DataFrame:
-    """Each key's last ``effect`` that is not NULL, as ``state``, and that event's order as ``since``.
+    """Each key's ``state``, its last ``effect`` that is not NULL, and ``since`` which event.
 
     This is a plain aggregate that copies do not disturb, so it serves batches and streams alike.
     """

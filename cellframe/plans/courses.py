@@ -66,7 +66,7 @@ def match_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def course_study_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sum up each course: its seats, its registered members, their hours, and its fees in dollars."""
+    """Sum up each course: its seats, its registered members, their hours, and fees in dollars."""
     forms = read_table(spark, tables_dir, "enrolments")
     forms = forms.select("enrolment_id", "course", "student_id", "fee_clp").distinct()
     members = (

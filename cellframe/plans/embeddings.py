@@ -10,7 +10,7 @@ from cellframe.sources.tables import read_table
 def scaled_threshold_profile(
     spark: SparkSession, tables_dir: str, *, factor: float = 10.0, threshold: float = 3.0
 ) -> DataFrame:
-    """For each label and dimension, count the scaled components above a threshold, with their range.
+    """Count the scaled components above a threshold, with their range, by label and dimension.
 
     This shows which dimensions stand out for which label.
     """

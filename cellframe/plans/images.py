@@ -22,7 +22,9 @@ MASKS = "kind = 'mask' AND channels = 1"
 FIGURE_HEIGHT, FIGURE_WIDTH = 8, 16
 
 
-def mask_to_gray(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def mask_to_gray(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Turn binary masks into 8-bit pictures, nested by row and ready to display.
 
     Writes ``pictures``, and ``quarantine`` with the unsound masks and a reason.
@@ -102,7 +104,7 @@ def cluster_masks(
 
 
 def mask_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Name the figure in every mask from the labels of the others, which also exposes wrong ones."""
+    """Name the figure in every mask from the labels of the others, which exposes wrong ones."""
     predicted = vectors.nearest_mean_label(_figures(spark, tables_dir), "bits", "label")
     return predicted.select("image_id", "label", "predicted")
 

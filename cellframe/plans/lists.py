@@ -50,5 +50,6 @@ def reciprocal_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _visits(lists: DataFrame, positions: Column) -> DataFrame:
     # Over a plain column the generator is compiled, and then it does not copy the list to each row.
-    steps = evaluate_once(lists, route=positions).select("*", F.posexplode("route").alias("step", "pos"))
+    routed = evaluate_once(lists, route=positions)
+    steps = routed.select("*", F.posexplode("route").alias("step", "pos"))
     return steps.withColumn("step", steps.step.cast("bigint"))

@@ -13,7 +13,9 @@ from cellframe.sources.tables import read_table
 TOO_MANY_DIGITS = "[0-9]{19}"
 
 
-def array_ingest(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def array_ingest(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Load literals as typed arrays, and tell the status, shape and element type of each.
 
     Writes ``arrays``, with the row-major values, and ``quarantine``, with every body that is no

@@ -105,4 +105,5 @@ def _checked_requests(calls: DataFrame, *columns: str) -> DataFrame:
 
 
 def _replayed(calls: DataFrame) -> DataFrame:
-    return running(calls.distinct(), ["machine_id"], CALL_ORDER, latest={"current_item": new_order()})
+    latest = {"current_item": new_order()}
+    return running(calls.distinct(), ["machine_id"], CALL_ORDER, latest=latest)

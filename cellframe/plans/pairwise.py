@@ -114,7 +114,7 @@ def matrix_product(
 
 
 def nearest_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each complete row of the left matrix, find the closest one of a different right matrix."""
+    """For each complete left row, find the closest right row. Self-pairs are left out."""
     pairs = _read_pairs(spark, tables_dir).where("left_matrix_id != right_matrix_id")
     return nearest.nearest_rows(pairs.checkpointed())
 

@@ -36,7 +36,7 @@ def check_rectangular(
 
 
 def arange_time_grid(spark: SparkSession, tables_dir: str, *, step: float = 0.5) -> DataFrame:
-    """Lay an even grid over the time span of each polygon's frames, sound or not, for resampling."""
+    """Lay an even grid over the time span of each polygon's frames, sound or not."""
     frames = read_table(spark, tables_dir, "polygon_frames")
     spans = frames.groupBy("polygon_id").agg(F.min("t").alias("start"), F.max("t").alias("stop"))
     grid = creation.arange(spans, ["polygon_id"], spans.start, spans.stop, step)

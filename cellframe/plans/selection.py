@@ -49,7 +49,7 @@ def take_positions(
 def copy_slice(
     spark: SparkSession, tables_dir: str, *, source: int = 0, target: int = -1
 ) -> DataFrame:
-    """Replace one row of every matrix with a copy of another: by default the last with the first."""
+    """Copy one row of every matrix over another: by default the first over the last."""
     return indexing.copy_slice(read_matrices(spark, tables_dir), 0, source, target).cells
 
 

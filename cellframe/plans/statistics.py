@@ -11,15 +11,16 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def describe_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit each matrix: its shape and element type, and how many cells are present or not finite."""
+    """Audit each matrix: its shape and type, and how many cells are present or not finite."""
     described = reduction.describe(read_matrices(spark, tables_dir))
     return described.withColumnsRenamed({"n0": "n_rows", "n1": "n_cols"})
 
 
 def reduce_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reduce each matrix to its sum, minimum and maximum."""
-    figures = reduction.summarize(read_matrices(spark, tables_dir)).cells
-    return figures.selectExpr("matrix_id", "v.sum AS total", "v.min AS smallest", "v.max AS largest")
+    return reduction.summarize(read_matrices(spark, tables_dir)).cells.selectExpr(
+        "matrix_id", "v.sum AS total", "v.min AS smallest", "v.max AS largest"
+    )
 
 
 def reduce_axis(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def stream_kelvin_daily(
 def stream_polygon_latest(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each polygon's newest sound outline, closed, and its count of frames, in ``outlines``."""
+    """Keep each polygon's newest sound outline, closed, and its frame count, in ``outlines``."""
     frames = read_stream(spark, tables_dir, "polygon_frames")
     sound = frames.where(outlines.outline_error(frames.vertices).isNull())
     figures = {
@@ -129,4 +129,5 @@ def stream_cell_updates(
 
     changed = cells.read(only="update_id IS NOT NULL")
     originals = cells.read(before=0).select(*POSITION, F.col("v").alias("old_v"))
-    return changed.join(originals, list(POSITION), "left").select(*POSITION, "old_v", "v", "update_id")
+    compared = changed.join(originals, list(POSITION), "left")
+    return compared.select(*POSITION, "old_v", "v", "update_id")

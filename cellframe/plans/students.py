@@ -48,7 +48,9 @@ def with_sounds(df: DataFrame, column: str, mode: Mode | str = Mode.FLAG) -> Dat
     return enforce(lookup_label(df, column, ANIMAL_SOUNDS, "sound", UNKNOWN_ANIMAL), mode)
 
 
-def study_report(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def study_report(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Say in one sentence how long each student has studied.
 
     Fails if the register has no ``name`` or ``age`` column. Writes ``report``.

@@ -70,8 +70,8 @@ def leaf_text(leaf: Column) -> Column:
 
 def leaf_number(leaf: Column, spark_type: str = "double") -> Column:
     """The value of a number, 1 for true and 0 for false; NULL for a string."""
-    digits = F.when(leaf == "true", "1").when(leaf == "false", "0").when(~leaf.startswith('"'), leaf)
-    return digits.try_cast(spark_type)
+    digits = F.when(leaf == "true", "1").when(leaf == "false", "0")
+    return digits.when(~leaf.startswith('"'), leaf).try_cast(spark_type)
 
 
 def leaf_index(offset: str) -> Column:

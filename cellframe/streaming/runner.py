@@ -19,7 +19,9 @@ STATE_SETTINGS = {
 }
 
 
-def catch_up(stream: DataFrame, output: JobOutput, handle: Callable[[DataFrame, int], None]) -> None:
+def catch_up(
+    stream: DataFrame, output: JobOutput, handle: Callable[[DataFrame, int], None]
+) -> None:
     """Pass each new batch of changed rows to ``handle``, and return when none is left.
 
     After a crash the last batch comes again under the same id, so ``handle`` must be idempotent.

@@ -43,7 +43,8 @@ def unravel_sql(offset: str, extents: Sequence[str | int]) -> list[str]:
 
 def named(expressions: Sequence[str | int], names: Sequence[str]) -> list[Column]:
     """SQL expressions as 64-bit integer columns with the given names."""
-    return [F.expr(f"bigint({sql}) AS {name}") for sql, name in zip(expressions, names, strict=True)]
+    pairs = zip(expressions, names, strict=True)
+    return [F.expr(f"bigint({sql}) AS {name}") for sql, name in pairs]
 
 
 @dataclass(frozen=True)

@@ -53,7 +53,8 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(df, tables_dir, sql):
     actual, expected = df.toArrow(), run_sql(tables_dir, sql)
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    for own, wanted in zip(actual.schema, expected.schema):
+        assert _type_name(own.type) == _type_name(wanted.type), own.name
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 

@@ -32,7 +32,8 @@ def test_draws_depend_on_the_seed_and_not_on_the_partitioning(spark, awkward_tab
 
 
 def test_categories_are_equally_likely(spark, sample_tables):
-    counts = Counter(row.category for row in students.assign_category(spark, sample_tables).collect())
+    assigned = students.assign_category(spark, sample_tables).collect()
+    counts = Counter(row.category for row in assigned)
     n = len(read_rows(sample_tables, "students"))
     assert counts.keys() == set(students.PLAN_LEVELS) and counts.total() == n
     assert all(abs(count - n / 5) < 1.5 * np.sqrt(n) for count in counts.values())

@@ -112,7 +112,8 @@ def test_dominant_direction_for_every_size(spark, rng):
     matrices += [np.tile([1.0, -1.0], repeats) for repeats in [(1, 1), (9, 1), (1, 5), (6, 3)]]
     matrices += [with_gaps(rng, shape, 1.0) for shape in [(10, 10), (2, 10), (10, 2)]]
     result = power.dominant_direction(tensor_of(spark, matrices), 3, SIDE)
-    assert_same_rows(result.collect(), direction_rows(dict(enumerate(map(np.nan_to_num, matrices))), 3))
+    filled = dict(enumerate(map(np.nan_to_num, matrices)))
+    assert_same_rows(result.collect(), direction_rows(filled, 3))
 
 
 def test_dominant_direction_job(spark, tables):
@@ -176,7 +177,8 @@ def assert_best_fits(rows, problems):
         least = np.std(y - centred @ np.linalg.lstsq(centred, y - y.mean(), rcond=1e-12)[0])
         noise = 1e-7 * np.sqrt(np.mean(y**2))
         assert observations == len(y)
-        assert rmse == pytest.approx(np.sqrt(np.mean((intercept + x @ weights - y) ** 2)), abs=noise)
+        residuals = intercept + x @ weights - y
+        assert rmse == pytest.approx(np.sqrt(np.mean(residuals**2)), abs=noise)
         assert rmse <= least * 1.00001 + noise
     assert not fits
 

@@ -105,7 +105,8 @@ def test_cells_hold_every_leaf(spark, tables, classified):
 def test_status_of_randomly_damaged_literals(spark):
     # The damaged text is made up for the test.
     rng = random.Random(3)
-    seeds = ['[[1, -2.5e3], [true, "a\\"]"]]', "[[[1],[20]],[[3],[0]]]", '[{"k":[null]}]', "[[],[]]"]
+    seeds = ['[[1, -2.5e3], [true, "a\\"]"]]', "[[[1],[20]],[[3],[0]]]"]
+    seeds += ['[{"k":[null]}]', "[[],[]]"]
     bodies = []
     for _ in range(20000):
         text = list(rng.choice(seeds))

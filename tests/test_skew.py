@@ -56,7 +56,8 @@ def test_running_values_equal_those_of_one_window(events, fixed_tasks, keys):
     )
     window = Window.partitionBy(*keys).orderBy(*order)
     total = F.coalesce(F.sum("amount").over(window), F.lit(0))
-    assert_same(result, events.withColumns({"total": total, "seen": F.last("rare", True).over(window)}))
+    seen = F.last("rare", True).over(window)
+    assert_same(result, events.withColumns({"total": total, "seen": seen}))
     assert_balanced(result.where("total IS NOT NULL"))
 
 
