@@ -5,36 +5,45 @@ Every expression builds a Spark plan from the operators, for all arrays of a ten
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellframe.functions.numeric import round_even
+from cellframe.functions import numeric
 from cellframe.operators import combining, creation, elementwise, indexing, reduction, reshaping
 from cellframe.operators.linalg.products import matmul
 from cellframe.operators.pairs import Pairs, keep_where
 from cellframe.tensor import Tensor
 
 
-def _binary(operation: Callable[..., Tensor], *, reflected: bool = False) -> Callable:
+def _binary(function: Callable[[Column, Column], Column]) -> Callable[[Array, Operand], Array]:
     def method(self: Array, other: Operand) -> Array:
-        operands = [self.tensor, self._operand(other)]
-        return Array(operation(*(operands[::-1] if reflected else operands)))
+        other = self._operand(other)
+        if other.source is self.source:
+            return Array(self.source, function(self.value, other.value))
+        return Array(elementwise.combine(function, self.tensor, other.tensor))
 
     return method
 
 
-def _comparison(op: str) -> Callable:
-    return _binary(lambda a, b: elementwise.compare(a, op, b))
+def _comparison(op: str) -> Callable[[Array, Operand], Array]:
+    return _binary(lambda a, b: numeric.compare(a, op, b))
 
 
 @dataclass(frozen=True, eq=False)
 class Array:
-    """A tensor with the usual operators. The other operand is an array, a list or a scalar."""
+    """A tensor with the usual operators. The other operand is an array, a list or a scalar.
 
-    tensor: Tensor
+    An array is a ``value`` computed on each cell of a ``source``. Arrays with the same source are
+    lined up already, so ``a * a - a`` is one projection and ``a[a > 3]`` one filter, with no join.
+    """
+
+    source: Tensor
+    value: Column = field(default_factory=lambda: F.col("v"))
 
     @classmethod
     def from_cells(cls, cells: DataFrame, keys: Sequence[str], ndim: int) -> Array:
@@ -51,6 +60,11 @@ class Array:
         """One small array without keys, such as weights to apply to every array of a table."""
         return cls.from_nested(spark.createDataFrame(pa.table({"v": [values]})), "v", [])
 
+    @property
+    def tensor(self) -> Tensor:
+        """The array as a tensor, for use with the operators."""
+        return self.source.map(lambda _: self.value)
+
     @property
     def cells(self) -> DataFrame:
         """Keys, indices and ``v``."""
@@ -69,21 +83,30 @@ class Array:
         """The arrays as nested lists in ``v``, but for their first ``keep_axes`` axes."""
         return creation.to_nested(self.tensor, keep_axes)
 
-    __add__ = __radd__ = _binary(elementwise.add)
-    __mul__ = __rmul__ = _binary(elementwise.multiply)
-    __sub__ = _binary(elementwise.subtract)
-    __rsub__ = _binary(elementwise.subtract, reflected=True)
-    __and__ = __rand__ = _binary(elementwise.logical_and)
-    __or__ = __ror__ = _binary(elementwise.logical_or)
-    __matmul__ = _binary(lambda a, b: matmul(Pairs.by_key(a, b)))
+    __add__ = __radd__ = _binary(operator.add)
+    __mul__ = __rmul__ = _binary(operator.mul)
+    __sub__ = _binary(operator.sub)
+    __rsub__ = _binary(lambda a, b: b - a)
+    __and__ = __rand__ = _binary(operator.and_)
+    __or__ = __ror__ = _binary(operator.or_)
     __lt__, __le__, __gt__, __ge__ = map(_comparison, ("<", "<=", ">", ">="))
     __eq__, __ne__ = map(_comparison, ("==", "!="))
 
     def __invert__(self) -> Array:
-        return Array(elementwise.logical_not(self.tensor))
+        return self.map(operator.invert)
+
+    def __neg__(self) -> Array:
+        return self.map(operator.neg)
 
     def __pow__(self, exponent: float) -> Array:
-        return Array(elementwise.power(self.tensor, exponent))
+        if isinstance(exponent, int) and self.tensor.is_integer:
+            return self.map(lambda v: numeric.integer_power(v, exponent))
+        return self.map(lambda v: F.pow(v, exponent))
+
+    def __matmul__(self, other: Array | list) -> Array:
+        if not isinstance(other, Array | list):
+            return NotImplemented
+        return Array(matmul(Pairs.by_key(self.tensor, self._operand(other).tensor)))
 
     def __bool__(self) -> bool:
         raise TypeError("an array has no single truth value; combine masks with &, | and ~")
@@ -93,6 +116,8 @@ class Array:
 
     def __getitem__(self, selector: int | slice | tuple | list[int] | Array) -> Array:
         """Select by integers and ranges, by a list of positions on axis 0, or by a mask."""
+        if isinstance(selector, Array) and selector.source is self.source:
+            return Array(indexing.mask_select(self.source, lambda _: selector.value), self.value)
         if isinstance(selector, Array):
             pairs = Pairs.by_key(self.tensor, selector.tensor)
             return Array(indexing.compact(keep_where(pairs, lambda flag: flag)))
@@ -111,15 +136,15 @@ class Array:
 
     def map(self, function: Callable[[Column], Column]) -> Array:
         """Apply a Column function, such as ``F.exp``, to every cell."""
-        return Array(self.tensor.map(function))
+        return Array(self.source, function(self.value))
 
     def round(self, decimals: int = 0) -> Array:
         """Round, with ties to the even neighbour."""
-        return self.map(lambda v: round_even(v, decimals))
+        return self.map(lambda v: numeric.round_even(v, decimals))
 
     def astype(self, dtype: str) -> Array:
         """Convert to an element type such as ``"uint8"``."""
-        return Array(elementwise.astype(self.tensor, dtype))
+        return self.map(lambda v: numeric.cast_or_fail(v, dtype))
 
     def sum(self, axis: int | None = None) -> Array:
         """The sum along an axis, or of all cells."""
@@ -152,10 +177,10 @@ class Array:
         resize = reshaping.resize_cyclic if repeat else reshaping.resize_pad
         return Array(resize(self.tensor, shape))
 
-    def _operand(self, other: Operand) -> Tensor | float:
+    def _operand(self, other: Operand) -> Array:
         if isinstance(other, list):
-            other = Array.constant(self.tensor.rows.sparkSession, other)
-        return other.tensor if isinstance(other, Array) else other
+            return Array.constant(self.source.rows.sparkSession, other)
+        return other if isinstance(other, Array) else Array(self.source, F.lit(other))
 
 
 Operand = Array | list | float

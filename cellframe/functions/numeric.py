@@ -38,13 +38,13 @@ def is_finite(x: Column) -> Column:
 
 
 def compare(a: Column, op: str, b: Column | float) -> Column:
-    """Compare two numbers. Every test against NaN is false, except ``!=``."""
+    """Compare two values. Every test against NaN is false, except ``!=``."""
     if op == "!=":
         return ~compare(a, "==", b)
     if op not in COMPARISONS:
         raise ValueError(f"unknown comparison {op!r}")
     b = F.lit(b)
-    return COMPARISONS[op](a, b) & ~F.isnan(a) & ~F.isnan(b)
+    return COMPARISONS[op](a, b) & ~_is_nan(a) & ~_is_nan(b)
 
 
 def log(x: Column) -> Column:
@@ -85,6 +85,12 @@ def cast_element(x: Column, dtype: str) -> Column:
     return converted
 
 
+def cast_or_fail(x: Column, dtype: str) -> Column:
+    """Like :func:`cast_element`, but a value that does not fit fails the job."""
+    complaint = F.concat(x.cast("string"), F.lit(f" does not fit {dtype}"))
+    return F.when(x.isNotNull(), F.coalesce(cast_element(x, dtype), F.raise_error(complaint)))
+
+
 def mask_to_gray(x: Column) -> Column:
     """Multiply by 255 in unsigned 8-bit arithmetic, so that 0 is black and 1 is white."""
     return F.pmod(x.cast("bigint") * 255, F.lit(256)).cast("smallint")
@@ -93,3 +99,8 @@ def mask_to_gray(x: Column) -> Column:
 def minimum(x: Column) -> Column:
     """Aggregate to the least number, or to NaN if there is one. ``max`` does so by itself."""
     return F.when(F.isnan(F.max(x)), F.max(x)).otherwise(F.min(x))
+
+
+def _is_nan(x: Column) -> Column:
+    """``isnan`` for a column of any type. The test of the type is folded away in planning."""
+    return F.typeof(x).isin("float", "double") & F.isnan(x.try_cast("double"))

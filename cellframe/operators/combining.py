@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellframe.operators.frames import union_all
 from cellframe.operators.ordered import number_rows, running
-from cellframe.operators.pairs import Pairs, concatenation_rule
+from cellframe.operators.pairs import Pairs, concatenation_rule, equal_rule
 from cellframe.sources.storage import checkpoint_and_measure
 from cellframe.tensor import Tensor, extent_names, index_names, named
 
@@ -27,6 +28,18 @@ def concatenate_pairs(pairs: Pairs, axis: int | str = 0) -> Tensor:
     return pairs.result(left.unionByName(right.withColumns(shifted)), rule.extents)
 
 
+def stack_pairs(pairs: Pairs) -> Tensor:
+    """Stack the two arrays of each pair along a new leading axis; their shapes must match."""
+    rule = equal_rule(*pairs.extents)
+    pairs = pairs.require(rule.fits, rule.reason)
+    names = index_names(pairs.left.ndim + 1)
+    layers = [
+        cells.select(*pairs.keys, *named([layer, *pairs.left.indices], names), "v")
+        for layer, cells in enumerate(pairs.operands())
+    ]
+    return pairs.result(union_all(layers), ["2", *rule.extents])
+
+
 def concatenate(tensors: Sequence[Tensor], axis: int = 0) -> Tensor:
     """Put the arrays with equal keys end to end along an axis; their other extents must match."""
     return reduce(lambda a, b: concatenate_pairs(Pairs.by_key(a, b), axis), tensors)

@@ -1,79 +1,20 @@
 """Computing cell by cell, on one tensor or on two."""
 
-import operator
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.functions import draws, numeric
+from cellframe.functions import draws
 from cellframe.operators.pairs import Pairs, broadcast_align
 from cellframe.tensor import Tensor
 
-Operand = Tensor | float | bool
 
-
-def combine(function: Callable[[Column, Column], Column], a: Operand, b: Operand) -> Tensor:
-    """Apply a function to two operands that stretch to one shape. A scalar needs no join."""
-    if not isinstance(b, Tensor):
-        return a.map(lambda v: function(v, F.lit(b)))
-    if not isinstance(a, Tensor):
-        return b.map(lambda v: function(F.lit(a), v))
+def combine(function: Callable[[Column, Column], Column], a: Tensor, b: Tensor) -> Tensor:
+    """Apply a function to the arrays with equal keys, after stretching them to one shape."""
     return broadcast_align(Pairs.by_key(a, b)).map(lambda v: function(v["left"], v["right"]))
 
 
-def add(a: Operand, b: Operand) -> Tensor:
-    """The sum, cell by cell."""
-    return combine(operator.add, a, b)
-
-
-def subtract(a: Operand, b: Operand) -> Tensor:
-    """The difference, cell by cell."""
-    return combine(operator.sub, a, b)
-
-
-def multiply(a: Operand, b: Operand) -> Tensor:
-    """The product cell by cell, which is not the matrix product."""
-    return combine(operator.mul, a, b)
-
-
-def compare(a: Operand, op: str, b: Operand) -> Tensor:
-    """The mask of a comparison such as ``"<="``."""
-    return combine(lambda x, y: numeric.compare(x, op, y), a, b)
-
-
-def logical_and(a: Operand, b: Operand) -> Tensor:
-    """True where both masks are."""
-    return combine(operator.and_, a, b)
-
-
-def logical_or(a: Operand, b: Operand) -> Tensor:
-    """True where either mask is."""
-    return combine(operator.or_, a, b)
-
-
-def logical_not(mask: Tensor) -> Tensor:
-    """True where the mask is not."""
-    return mask.map(operator.invert)
-
-
-def power(tensor: Tensor, exponent: float) -> Tensor:
-    """Raise every cell to a power. Integers to an integer power stay integers."""
-    if isinstance(exponent, int) and "int" in tensor.dtype:
-        return tensor.map(lambda v: numeric.integer_power(v, exponent))
-    return tensor.map(lambda v: F.pow(v, exponent))
-
-
-def astype(tensor: Tensor, dtype: str) -> Tensor:
-    """Convert to another element type. A value that does not fit fails the job."""
-
-    def converted(v: Column) -> Column:
-        complaint = F.concat(v.cast("string"), F.lit(f" does not fit {dtype}"))
-        return F.coalesce(numeric.cast_element(v, dtype), F.raise_error(complaint))
-
-    return tensor.map(converted)
-
-
 def jitter(tensor: Tensor, low: float, high: float, decimals: int, seed: int) -> Tensor:
     """Add independent uniform noise to every cell, and round."""
     position = [*tensor.keys, *tensor.indices]

@@ -17,6 +17,8 @@ from cellframe.operators.linalg.products import column_block_pairs
 from cellframe.operators.linalg.tiles import BLOCK, TILE_SIDE, Tiling
 from cellframe.tensor import Tensor
 
+# The moments of a pair of tiles are eight matrices, so these tiles are smaller than others.
+MOMENT_TILE_SIDE = TILE_SIDE // 2
 # A centred sum of squares below this share of the raw one has lost too many digits.
 CANCELLATION_LIMIT = 1e-3
 PAIRS_PER_CHUNK = 1024
@@ -37,7 +39,7 @@ class Moments(NamedTuple):
     xy: np.ndarray
 
 
-def correlate_columns(matrices: Tensor, side: int = TILE_SIDE) -> DataFrame:
+def correlate_columns(matrices: Tensor, side: int = MOMENT_TILE_SIDE) -> DataFrame:
     """``observations`` and ``r`` for the columns ``j < k`` that share at least two rows.
 
     The values must be finite. Rows are observations, so matrices wider than tall are left out.

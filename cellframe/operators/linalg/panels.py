@@ -21,6 +21,9 @@ from cellframe.operators.skew import each_shard_up_to, expand_range, join_sharde
 from cellframe.session import parallelism
 from cellframe.sources.storage import cached, checkpoint
 
+# The pieces of a panel are small, so a reduction can take many more of them than of tiles.
+PIECES_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class PinnedTiles:
@@ -59,7 +62,7 @@ class PinnedTiles:
         """Add up a kernel's blocks along one axis, into a checkpointed panel along the other."""
         by, other = self.tiling.by, f"i{1 - axis}"
         blocks = map_blocks(self.tiles, kernel, inputs, BLOCK, [*by, "i0", "i1"])
-        summed = self.tiling.fold(blocks, [*by, other], f"i{axis}", add_blocks)
+        summed = self.tiling.fold(blocks, [*by, other], f"i{axis}", add_blocks, PIECES_AT_ONCE)
         return checkpoint(summed.withColumnRenamed(other, "start"))
 
     def times(self, panel: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from cellframe.operators.frames import union_all
 from cellframe.operators.kernels import Tile, map_blocks
 from cellframe.operators.linalg import panels
 from cellframe.operators.linalg.tiles import BLOCK, TILE_SIDE, Tiling, add_blocks, upright
-from cellframe.operators.skew import MAX_BROADCAST_ROWS, join_sharded
+from cellframe.operators.skew import fits_broadcast, join_sharded
 from cellframe.sources.storage import checkpoint_and_measure
 from cellframe.tensor import Tensor
 
@@ -51,7 +51,7 @@ def transition_shares(matrices: Tensor, steps: int, side: int = TILE_SIDE) -> Da
     usable = matrices.shapes.where("n0 = n1").join(unfit, keys, "anti")
     usable, (count,) = checkpoint_and_measure(usable, "count(*)")
     rows = matrices.rows
-    if count <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(usable, count):
         rows = rows.join(F.broadcast(usable), keys, "semi")
     tiling = Tiling.of(replace(matrices, rows=rows, shapes=usable), side, keep_empty=True)
 

@@ -26,8 +26,7 @@ def matmul(pairs: Pairs, side: int = TILE_SIDE) -> Tensor:
     """The matrix product of every pair. Two integer matrices give integers."""
     rule = product_rule(*pairs.extents)
     pairs = pairs.require(rule.fits, rule.reason)
-    integers = "int" in pairs.left.dtype and "int" in pairs.right.dtype
-    spark_type = "bigint" if integers else "double"
+    spark_type = "bigint" if pairs.left.is_integer and pairs.right.is_integer else "double"
     left, right = operand_tiles(pairs, side, spark_type)
     met = meet(transposed(left), right, pairs.keys, ("left_n0", "right_n1"), side)
     terms = map_blocks(

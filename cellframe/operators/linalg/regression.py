@@ -32,7 +32,7 @@ from cellframe.sources.storage import checkpoint
 
 # What is left of a column after the others are taken out, as a share of its length, below which
 # it counts as dependent on them. The normal equations see squares, and so fewer digits.
-DEPENDENT_LENGTH = 1e-13
+DEPENDENT_LENGTH = 1e-12
 DEPENDENT_SQUARE = 1e-12
 
 FIT = "observations bigint, intercept double, weights array<double>, rmse double"

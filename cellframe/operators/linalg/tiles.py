@@ -21,9 +21,9 @@ from cellframe.operators.skew import each_shard_up_to, expand_range, join_sharde
 from cellframe.sources.storage import checkpoint, checkpoint_and_measure
 from cellframe.tensor import Tensor, named
 
-# A full tile of doubles takes 2 MB.
+# A full tile of doubles takes 2 MB, and one step of a reduction holds FAN_IN such blocks.
 TILE_SIDE = 512
-FAN_IN = 32
+FAN_IN = 20
 
 BLOCK = "block array<array<double>>"
 
@@ -116,16 +116,17 @@ def fold_blocks(
     place: Column,
     count: int,
     combine: Callable[[np.ndarray, int], np.ndarray],
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
-    """Reduce the ``block`` rows of each group to one, ``FAN_IN`` at a time.
+    """Reduce the ``block`` rows of each group to one, ``fan_in`` at a time.
 
     ``place`` numbers a group's blocks and stays below ``count``. ``combine`` gets a number of
     blocks, one below the other in a fixed order, and that number.
     """
     blocks = blocks.withColumn("_place", place)
     while count > 1:
-        count = math.ceil(count / FAN_IN)
-        stacked = blocks.groupBy(*by, F.expr(f"_place div {FAN_IN} AS _place")).agg(
+        count = math.ceil(count / fan_in)
+        stacked = blocks.groupBy(*by, F.expr(f"_place div {fan_in} AS _place")).agg(
             F.flatten(list_in_order(F.col("block"), ["_place"])).alias("_stack"),
             F.count("*").alias("_parts"),
         )
@@ -201,11 +202,16 @@ class Tiling:
         return self.widest > self.side
 
     def fold(
-        self, blocks: DataFrame, by: Sequence[str], along: str, combine: Callable
+        self,
+        blocks: DataFrame,
+        by: Sequence[str],
+        along: str,
+        combine: Callable[[np.ndarray, int], np.ndarray],
+        fan_in: int = FAN_IN,
     ) -> DataFrame:
         """Reduce the blocks that came from the tiles along one axis of each matrix."""
-        place = F.expr(f"{along} div {self.side}")
-        return fold_blocks(blocks, by, place, math.ceil(self.longest / self.side), combine)
+        place, count = F.expr(f"{along} div {self.side}"), math.ceil(self.longest / self.side)
+        return fold_blocks(blocks, by, place, count, combine, fan_in)
 
 
 def _packed(cells: DataFrame, by: Sequence[str], side: int, spark_type: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from cellframe.operators.frames import union_all
 from cellframe.operators.skew import (
-    MAX_BROADCAST_ROWS,
-    MAX_SHARDS,
     each_shard_up_to,
+    fits_broadcast,
     join_salted,
-    salt,
     shard_of,
+    shard_sql,
+    shards_sql,
 )
 from cellframe.sources.storage import checkpoint
 from cellframe.tensor import Tensor, diagonal_sql, extent_names, index_names, named, shape_sql
@@ -94,7 +94,7 @@ class Pairs:
         roles = operands.unpivot(key, list(SIDES), "_side", array_key)
         uses = roles.groupBy(F.col(array_key).alias("array")).agg(F.count("*").alias("n"))
         total, most = uses.selectExpr("sum(n)", "max(n) FILTER (WHERE array IS NOT NULL)").first()
-        is_short = (total or 0) <= MAX_BROADCAST_ROWS and (most or 0) <= MAX_BROADCAST_USES
+        is_short = fits_broadcast(roles, total or 0) and (most or 0) <= MAX_BROADCAST_USES
         if is_short:
             measured = union_all([roles, arrays.shapes.join(F.broadcast(roles), array_key)])
         else:
@@ -178,7 +178,7 @@ class Pairs:
     def operands(self, *, keep_copies: bool = False) -> tuple[DataFrame, DataFrame]:
         """The left and the right cells of every pair, with its keys and both shapes.
 
-        ``keep_copies`` spares a shuffle for callers that group by position anyway.
+        ``keep_copies`` can spare a shuffle for callers that group by position anyway.
         """
         if self.left is self.right:
             # One join serves both sides, so the cells are scanned and shuffled once.
@@ -217,20 +217,21 @@ class Pairs:
             )
 
         roles = union_all([role(side) for side in sides])
-        cells = (tensor.rows if keep_copies else tensor.cells).select(
-            *(F.col(key).alias(name) for key, name in zip(tensor.keys, on)), *tensor.indices, "v"
-        )
-        if self.is_short:
-            roles = F.broadcast(roles)
-        else:
+
+        def route(cells: DataFrame) -> DataFrame:
+            operand = (F.col(key).alias(name) for key, name in zip(tensor.keys, on))
+            cells = cells.select(*operand, *tensor.indices, "v")
+            if self.is_short:
+                return cells.join(F.broadcast(roles), on)
             position, _ = diagonal_sql(tensor.indices, tensor.extents)
             cells = cells.withColumn("_shard", shard_of(position))
-            roles = roles.withColumn("_shard", each_shard_up_to("_last"))
-            on.append("_shard")
-            if tensor.keys != self.keys:
-                roles, cells = salt(roles, cells, on, self.keys)
-                on.append("_salt")
-        return cells.join(roles, on).select(*carried, "_side", *tensor.indices, "v")
+            shards = roles.withColumn("_shard", each_shard_up_to("_last"))
+            if tensor.keys == self.keys:
+                return cells.join(shards, [*on, "_shard"])
+            return join_salted(shards, cells, [*on, "_shard"], self.keys)
+
+        routed = route(tensor.rows) if keep_copies and self.is_short else tensor.by_blocks(route)
+        return routed.select(*carried, "_side", *tensor.indices, "v")
 
 
 def align(pairs: Pairs) -> Tensor:
@@ -270,11 +271,10 @@ def broadcast_align(pairs: Pairs) -> Tensor:
         own_indices = _padded(index_names(len(extents)), ndim, "0L")
         axes = zip(meeting, own_indices, _padded(extents, ndim, "1L"), _padded(others, ndim, "1L"))
         for name, i, own, other in axes:
-            last_run = f"least(({other} - 1) div {STRETCH_WIDTH}, {MAX_SHARDS - 1})"
             places = f"""CASE
                 WHEN {own} = {other} THEN array({i})
-                WHEN {own} = 1 THEN sequence(0L, {last_run})
-                ELSE array({i} div {STRETCH_WIDTH} % {MAX_SHARDS})
+                WHEN {own} = 1 THEN {shards_sql(other + " - 1", STRETCH_WIDTH)}
+                ELSE array({shard_sql(i, STRETCH_WIDTH)})
             END"""
             cells = cells.withColumn(name, F.expr(f"explode({places})"))
         renamed = named(own_indices, [f"{side}_{i}" for i in indices])

@@ -21,7 +21,7 @@ def summarize(tensor: Tensor, axis: int | None = None) -> Tensor:
     indices, extents = [tensor.indices[k] for k in kept], [tensor.extents[k] for k in kept]
     v = F.col("v").cast("bigint") if tensor.dtype == "bool" else F.col("v")
     figures = F.struct(*(function(v).alias(name) for name, function in REDUCTIONS.items()))
-    rows = tensor.cells.groupBy(*tensor.keys, *indices).agg(figures.alias("v"))
+    rows = tensor.by_blocks().groupBy(*tensor.keys, *indices).agg(figures.alias("v"))
     return replace(tensor, rows=rows, has_copies=False).reindex(indices, extents)
 
 
@@ -36,7 +36,7 @@ def describe(tensor: Tensor) -> DataFrame:
     """For each array: ``ndim, dtype``, the extents, and ``size, cells, non_finite, dense``."""
     odd = ~is_finite(F.col("v")) if tensor.dtype.startswith("float") else F.lit(False)
     counted = (
-        union_all([tensor.cells, tensor.shapes])
+        union_all([tensor.by_blocks(), tensor.shapes])
         .groupBy(*tensor.keys)
         .agg(
             F.lit(tensor.ndim).cast("bigint").alias("ndim"),

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from cellframe.session import parallelism
 from cellframe.sources.storage import checkpoint_and_measure
 
-MAX_BROADCAST_BYTES = 32_000_000
-# For tables of a few numbers in each row.
-MAX_BROADCAST_ROWS = MAX_BROADCAST_BYTES // 64
+BROADCAST_SETTING = "spark.cellframe.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32_000_000
+# What a row of a few numbers takes in a broadcast.
+NUMERIC_ROW_BYTES = 64
 
 SHARD_WIDTH = 64
 # A prime, so that positions that come in regular steps still reach every shard.
@@ -32,15 +33,30 @@ MAX_SALTED_KEYS = 10_000
 RANGE_CHUNK = 8192
 
 
+def fits_broadcast(df: DataFrame, count: int, bytes_each: int = NUMERIC_ROW_BYTES) -> bool:
+    """Whether ``df``, which was measured at ``count`` rows, may be sent to every executor."""
+    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return count * bytes_each <= limit
+
+
+def shard_sql(position: str, width: int) -> str:
+    """SQL for the shard of a non-negative position. Shards wrap around after ``MAX_SHARDS``."""
+    return f"(({position}) div {width} % {MAX_SHARDS})"
+
+
+def shards_sql(last_position: str, width: int) -> str:
+    """SQL for the list of shards that the positions from 0 to ``last_position`` fall in."""
+    return f"sequence(0L, least(greatest({last_position}, 0) div {width}, {MAX_SHARDS - 1}))"
+
+
 def shard_of(position: str, width: int = SHARD_WIDTH) -> Column:
-    """The shard of a non-negative position, given as a SQL expression."""
-    return F.expr(f"(({position}) div {width}) % {MAX_SHARDS}")
+    """:func:`shard_sql` as a column."""
+    return F.expr(shard_sql(position, width))
 
 
 def each_shard_up_to(last_position: str, width: int = SHARD_WIDTH) -> Column:
-    """A generator of every shard that the positions from 0 to ``last_position`` fall in."""
-    last_shard = f"least(greatest({last_position}, 0) div {width}, {MAX_SHARDS - 1})"
-    return F.expr(f"explode(sequence(0L, {last_shard}))")
+    """:func:`shards_sql` as a generator."""
+    return F.expr(f"explode({shards_sql(last_position, width)})")
 
 
 def join_sharded(
@@ -79,7 +95,7 @@ def with_group_aggregates(
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     summary, (groups,) = checkpoint_and_measure(summary, "count(*)")
-    if by and groups <= MAX_BROADCAST_ROWS:
+    if by and fits_broadcast(summary, groups):
         return rows.join(F.broadcast(summary.drop("_last")), list(by))
     return join_sharded(rows, summary, by, position, "_last", width).drop("_last")
 
@@ -98,14 +114,20 @@ def crowded_keys(rows: DataFrame, on: Sequence[str], identity: Sequence[str]) ->
     return crowded.select(F.struct(*on).alias("_key"), "_salts")
 
 
-def salt(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], identity: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt`` to both sides of a join on keys that may be crowded in ``rows``.
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    identity: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join that splits the keys that are crowded in ``rows``.
 
-    The rows of a crowded key are dealt out by their ``identity``, and the lookup rows of that
-    key are repeated for every salt. All other keys have the single salt 0.
+    The rows of such a key are dealt out by their ``identity``, and its lookup rows are repeated
+    for every salt. All other keys have the single salt 0.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("a salted join repeats lookup rows, so it must be 'inner' or 'left'")
     crowded = F.broadcast(crowded_keys(rows, on, identity))
     salts = F.expr("coalesce(_salts, 1)")
 
@@ -114,24 +136,9 @@ def salt(
         marked = df.join(crowded, F.struct(*on) == F.col("_key"), "left")
         return marked.withColumn("_salt", value).drop("_key", "_salts")
 
-    return (
-        with_salt(rows, F.pmod(F.hash(*identity), salts)),
-        with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
-
-
-def join_salted(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    identity: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """An inner or left join that splits the keys that are crowded in ``rows``."""
-    if how not in ("inner", "left"):
-        raise ValueError("a salted join repeats lookup rows, so it must be 'inner' or 'left'")
-    rows, lookup = salt(rows, lookup, on, identity)
-    return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
+    dealt = with_salt(rows, F.pmod(F.hash(*identity), salts))
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def join_measured(
@@ -139,7 +146,7 @@ def join_measured(
 ) -> DataFrame:
     """An inner join that computes ``lookup`` at once, then broadcasts it if small or else salts."""
     lookup, (size,) = checkpoint_and_measure(lookup, "sum(length(to_json(struct(*))))")
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup, size, bytes_each=1):
         return rows.join(F.broadcast(lookup), list(on))
     return join_salted(rows, lookup, on, identity)
 

@@ -105,6 +105,14 @@ def concatenate_pairs(
     return combining.concatenate_pairs(on_each_axis, "axis").cells
 
 
+def stack_pairs(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Stack matrices of equal shape into one array of two layers, such as before and after."""
+    stacked = combining.stack_pairs(_read_pairs(spark, tables_dir).checkpointed())
+    return _reported(stacked, "stack_pairs", output_dir)
+
+
 def matrix_product(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

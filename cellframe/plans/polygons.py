@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellframe.functions import outlines, packed
 from cellframe.functions.draws import jitter
-from cellframe.operators import creation, indexing
+from cellframe.operators import creation, indexing, reduction
 from cellframe.operators.combining import stack_along_key
 from cellframe.operators.frames import union_all
 from cellframe.operators.ordered import number_rows
@@ -59,6 +59,14 @@ def subscript(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all(picks).select("polygon_id", "selector", "i0", "i1", "v")
 
 
+def polygon_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reduce the time axis: the range that each coordinate of each vertex has ever covered."""
+    ranges = reduction.summarize(_histories(spark, tables_dir), axis=0).cells
+    return ranges.selectExpr(
+        "polygon_id", "i0 AS vertex", "i1 AS coordinate", "v.min AS smallest", "v.max AS largest"
+    )
+
+
 def polygon_history(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

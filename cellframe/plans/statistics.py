@@ -63,7 +63,7 @@ def approx_column_quantiles(
     Each estimate is one of the column's values, with a rank error of at most ``1 / accuracy``.
     The sketches are mergeable, so no column is ever sorted in one place.
     """
-    columns = read_matrices(spark, tables_dir, finite=True).cells.groupBy("matrix_id", "i1")
+    columns = read_matrices(spark, tables_dir, finite=True).by_blocks().groupBy("matrix_id", "i1")
     estimates = F.percentile_approx("v", list(QUARTILES.values()), accuracy)
     return columns.agg(
         F.count("*").alias("cells"), *(estimates[k].alias(name) for k, name in enumerate(QUARTILES))

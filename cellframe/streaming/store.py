@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 from cellframe.operators.frames import union_all
 from cellframe.operators.records import latest_per_key
 
-CHANGES, SNAPSHOT = "changes", "snapshot"
+BASE, CHANGES, MERGED = "base", "changes", "merged"
 BEFORE_FIRST_BATCH = -1
 
 
 class Part(NamedTuple):
-    """A committed folder: the rows that a batch changed, or the whole table as of that batch."""
+    """A committed folder: the base, the changes of one batch, or all changes up to it, merged."""
 
     batch_id: int
     kind: str
@@ -29,11 +29,11 @@ class Part(NamedTuple):
 
 
 class KeyedTable:
-    """One current row for each key, stored as a snapshot and the changes since.
+    """One current row for each key, stored as an optional base and the changes since.
 
     A batch writes only the rows that it changed, and a reader takes the last row of each key: by
-    the ``order`` columns if there are any, then by batch. Every ``compact_every`` batches a new
-    snapshot keeps that merge short.
+    the ``order`` columns if there are any, then by batch. Every ``compact_every`` batches the
+    changes are merged into one part, which keeps reading cheap. The base is never rewritten.
 
     Each write goes to a new folder and counts only once its marker exists. So readers never see
     half a batch, a batch that is replayed after a crash changes nothing, and no file is ever
@@ -59,13 +59,13 @@ class KeyedTable:
     def initialize(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, unless an earlier run already has."""
         if self.is_empty():
-            self._commit(rows, BEFORE_FIRST_BATCH, SNAPSHOT)
+            self._commit(rows, BEFORE_FIRST_BATCH, BASE)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows that a batch changed, at most one for each key."""
         self._commit(rows, batch_id, CHANGES)
-        if len(self._live_parts()) > self.compact_every:
-            self._commit(self.read(), batch_id, SNAPSHOT)
+        if sum(part.kind == CHANGES for part in self._live_parts()) >= self.compact_every:
+            self._commit(self.read(only=f"_batch > {BEFORE_FIRST_BATCH}"), batch_id, MERGED)
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The stored rows without the merge: a key may have several, each with its ``_batch``."""
@@ -94,7 +94,7 @@ class KeyedTable:
         file_system.create(marker, False).close()
 
     def _live_parts(self, before: int | None = None) -> list[Part]:
-        """The last snapshot and the changes after it, with one attempt for each batch."""
+        """The base, the last merged part and the changes after it: one attempt for each batch."""
         markers, file_system = self._locate("_commits")
         listed = file_system.listStatus(markers) if file_system.exists(markers) else []
         names = (status.getPath().getName().split("_") for status in listed)
@@ -102,8 +102,8 @@ class KeyedTable:
         for part in sorted(Part(int(batch_id), kind, attempt) for kind, batch_id, attempt in names):
             if before is not None and part.batch_id >= before:
                 break
-            if part.kind == SNAPSHOT:
-                live.clear()
+            if part.kind == MERGED:
+                live = {batch_id: kept for batch_id, kept in live.items() if kept.kind == BASE}
             live[part.batch_id] = part
         return list(live.values())
 

@@ -7,10 +7,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cellframe.functions.numeric import SPARK_TYPES
 from cellframe.operators.frames import union_all
-from cellframe.operators.skew import MAX_BROADCAST_ROWS, join_sharded
+from cellframe.operators.skew import fits_broadcast, join_sharded
+
+CELLS_PER_BLOCK = 4096
 
 
 def index_names(ndim: int) -> list[str]:
@@ -109,6 +112,11 @@ class Tensor:
         spark_type = self.rows.schema["v"].dataType.simpleString()
         return {held: name for name, held in SPARK_TYPES.items()}.get(spark_type, spark_type)
 
+    @property
+    def is_integer(self) -> bool:
+        """Whether the values are integers, of any width."""
+        return isinstance(self.rows.schema["v"].dataType, IntegralType)
+
     @property
     def cells(self) -> DataFrame:
         """Keys, indices and ``v``, with every cell once."""
@@ -136,10 +144,26 @@ class Tensor:
         The table is broadcast if its ``count`` of rows is known and small. Otherwise large arrays
         are joined in shards.
         """
-        if self.keys and count is not None and count <= MAX_BROADCAST_ROWS:
-            return self.cells.join(F.broadcast(per_array), list(self.keys))
-        position, last_position = diagonal_sql(self.indices, self.extents)
-        return join_sharded(self.cells, per_array, self.keys, position, last_position)
+        if self.keys and count is not None and fits_broadcast(per_array, count):
+            return self.by_blocks(lambda rows: rows.join(F.broadcast(per_array), list(self.keys)))
+        diagonal = diagonal_sql(self.indices, self.extents)
+        return self.by_blocks(lambda rows: join_sharded(rows, per_array, self.keys, *diagonal))
+
+    def by_blocks(self, route: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Like :attr:`cells`, but copies are removed within bounded blocks of neighbouring cells.
+
+        Neighbours thus stay together, so that an aggregation that follows combines them before
+        its shuffle. ``route`` may join on the keys: it gets each block as if it were one cell,
+        with the indices of its corner, and so handles far fewer rows.
+        """
+        if not (self.has_copies and self.ndim):
+            return route(self.cells)
+        side = round(CELLS_PER_BLOCK ** (1 / self.ndim))
+        corner = named([f"{i} - {i} % {side}" for i in self.indices], self.indices)
+        members = self.rows.select(*self.keys, *corner, F.struct(*self.indices, "v").alias("v"))
+        blocks = members.groupBy(*self.keys, *self.indices).agg(F.collect_set("v").alias("v"))
+        routed = route(blocks)
+        return routed.select(*routed.drop(*self.indices, "v").columns, F.inline("v"))
 
     def shaped(self) -> Tensor:
         """The same tensor, with the extents of its array on every row."""

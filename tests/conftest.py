@@ -3,6 +3,7 @@ import os
 import pytest
 
 from cellframe import build_session
+from cellframe.operators import skew
 from tests.awkward import write_awkward_tables
 
 
@@ -11,6 +12,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run many short queries, which the JVM's quick compiler serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -20,6 +23,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Take the paths for large data, where a measured table is too big to broadcast."""
+    spark.conf.set(skew.BROADCAST_SETTING, "-1")
+    yield
+    spark.conf.unset(skew.BROADCAST_SETTING)
+
+
+@pytest.fixture
+def few_shards(monkeypatch):
+    """Make shards wrap around on small arrays, as they do on huge ones."""
+    monkeypatch.setattr(skew, "MAX_SHARDS", 2)
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     """Generated tables of realistic shape."""

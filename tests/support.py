@@ -1,5 +1,7 @@
 """Moving small data between Python, NumPy, DuckDB and Spark, and comparing results."""
 
+import contextlib
+import io
 import math
 from collections import defaultdict
 from pathlib import Path
@@ -29,6 +31,12 @@ def run_sql(tables_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(df):
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def same(a, b):
     """Equality that allows for rounding and takes NaN as equal to itself."""
     if isinstance(a, float) and isinstance(b, float):

@@ -12,7 +12,7 @@ from cellframe import Array, concatenate, stack
 from cellframe.functions import numeric
 from cellframe.operators import creation, elementwise, indexing
 from cellframe.operators.skew import RANGE_CHUNK
-from tests.support import arrays_of, assert_arrays, frame, tensor_of
+from tests.support import arrays_of, assert_arrays, frame, plan_of, tensor_of
 
 
 def counting(*shape):
@@ -34,6 +34,8 @@ EXPRESSIONS = {
     "ranges from the end": lambda a: a[-2:, 1:-1:2],
     "empty range": lambda a: a[3:1],
     "mask": lambda a: a[a > 3],
+    "mask of other values": lambda a: (-a)[a * a > 9],
+    "mask from another array": lambda a: a[0][a[-1] > 3],
     "combined masks": lambda a: ((a > 0) & (a <= 5)) | ~(a != -9),
     "comparison of arrays": lambda a: a < a[0],
     "scalars": lambda a: 1 - 10 * (a + 1) ** 2,
@@ -121,6 +123,15 @@ def test_overwriting_leaves_the_original(cubes):
     assert_arrays(cubes.tensor, CUBES)
 
 
+def test_expressions_on_one_array_need_no_join(cubes):
+    assert "Join" not in plan_of((cubes * cubes - 1)[(cubes > 0) & ~(cubes == 5)].cells)
+
+
+def test_text_and_masks_can_be_compared(spark):
+    words = Array.constant(spark, ["sol", "NaN", "mar"])
+    assert value_of(words[(words == "sol") == (words < "a")]) == ["mar"]
+
+
 def test_map_takes_a_pandas_udf(cubes):
     @F.pandas_udf("double")
     def halved(values: pd.Series) -> pd.Series:

@@ -81,6 +81,7 @@ def test_a_stored_table_is_never_replaced(run):
         ("cellwise_arithmetic", "shapes_differ"),
         ("compare_and_combine_masks", "shapes_differ"),
         ("mask_select_paired", "shapes_differ"),
+        ("stack_pairs", "shapes_differ"),
         ("broadcast_arithmetic", "shapes_do_not_stretch"),
         ("matrix_product", "inner_extents_differ"),
         ("concatenate_pairs", "fits_on_neither_axis"),

@@ -9,3 +9,23 @@ SQL = equivalent_sql()
 @pytest.mark.parametrize("name", SQL)
 def test_job_returns_what_its_sql_states(spark, tables, name):
     assert_matches_sql(jobs()[name](spark, tables), tables, SQL[name])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "broadcast_arithmetic",
+        "concatenate_flattened",
+        "concatenate_pairs",
+        "mask_select_paired",
+        "matrix_product",
+        "polygon_history",
+        "rescale_to_gray",
+        "shape_compatibility",
+        "stack_matrices",
+    ],
+)
+def test_job_returns_the_same_when_nothing_fits_a_broadcast(
+    spark, awkward_tables, no_broadcast, name
+):
+    assert_matches_sql(jobs()[name](spark, awkward_tables), awkward_tables, SQL[name])

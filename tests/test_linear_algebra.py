@@ -15,6 +15,8 @@ from tests.support import (
     tensor_of,
 )
 
+pytestmark = pytest.mark.usefixtures("few_shards")
+
 SIDE = 4
 SHAPES = [(1, 1), (3, 2), (2, 4), (150, 3), (2, 19), (9, 9), (14, 6), (5, 11)]
 

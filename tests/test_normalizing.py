@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from cellframe.operators import normalizing, skew
+from cellframe.operators import normalizing
 from tests.support import assert_arrays, tensor_of
 
 MATRICES = [
@@ -13,9 +13,9 @@ MATRICES = [
 
 
 @pytest.fixture(params=["short lines", "long lines", "long lines and no broadcast"])
-def run_length(request, monkeypatch):
+def run_length(request):
     if "no broadcast" in request.param:
-        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+        request.getfixturevalue("no_broadcast")
     return 100 if "short" in request.param else 3
 
 

@@ -1,14 +1,12 @@
 """Properties of every job's physical plan, and of every job on tables without rows."""
 
-import contextlib
-import io
-
 import pyarrow.parquet as pq
 import pytest
 
 from cellframe.plans import catalog, polygons, selection, students
 from cellframe.sources.tables import SCHEMAS, table_path
 from tests.awkward import arrow_table
+from tests.support import plan_of
 
 JOBS = catalog.jobs()
 
@@ -27,12 +25,6 @@ WITH_NUMPY_KERNELS = {
 }
 
 
-def plan_of(df):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.fixture(scope="module")
 def empty_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

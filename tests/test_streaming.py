@@ -87,4 +87,4 @@ def test_keyed_table_merges_compacts_and_ignores_unfinished_writes(spark, tmp_pa
     assert dict(table.read().collect()) == {1: "start", 2: "batch 2", 3: "new", 4: "new", 5: "new"}
     assert dict(table.read(before=1).collect()) == {1: "start", 2: "batch 0", 3: "new"}
     folders = {path.split("/")[-2].rpartition("_")[0] for path in table.read().inputFiles()}
-    assert folders == {"snapshot_1", "changes_2"}
+    assert folders == {"base_-1", "merged_1", "changes_2"}
