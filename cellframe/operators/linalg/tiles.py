@@ -39,8 +39,10 @@ def to_tiles(matrices: Tensor, side: int, *, keep_empty: bool = False) -> DataFr
         return _finished(shaped, side)
     down, across = (f"(({n} + {side - 1}) div {side})" for n in matrices.extents)
     corner = named([f"_tile div {across} * {side}", f"_tile % {across} * {side}"], ["i0", "i1"])
-    grid = expand_range(matrices.shapes, f"{down} * {across}", "_tile")
-    grid = grid.select(*keys, "n0", "n1", *corner)
+    count = f"{down} * {across}"
+    single = matrices.shapes.where(f"{count} = 1").withColumn("_tile", F.expr("0L"))
+    several = expand_range(matrices.shapes.where(f"{count} > 1"), count, "_tile")
+    grid = single.unionByName(several).select(*keys, "n0", "n1", *corner)
     return _finished(grid.join(packed.hint("merge"), [*keys, "i0", "i1"], "left"), side)
 
 

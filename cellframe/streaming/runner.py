@@ -1,5 +1,6 @@
 """Running a stream over everything that has arrived, from where the last run stopped."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -18,6 +19,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Starting a query borrows session settings, so two threads must not do it at once.
+_STARTING = threading.Lock()
+
 
 def catch_up(
     stream: DataFrame, output: JobOutput, handle: Callable[[DataFrame, int], None]
@@ -32,7 +36,7 @@ def catch_up(
         .trigger(availableNow=True)
         .foreachBatch(handle)
     )
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    with _STARTING, _defaults(stream.sparkSession, STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()

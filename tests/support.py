@@ -1,9 +1,8 @@
 """Moving small data between Python, NumPy, DuckDB and Spark, and comparing results."""
 
-import contextlib
-import io
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -31,10 +30,20 @@ def run_sql(tables_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def run_ahead(request, test, work):
+    """Do ``work`` for every selected ``name`` of a parametrized test, several at a time.
+
+    Small queries spend most of their time being planned on one core. Each test then takes its
+    own result, or its own exception, from the futures that this returns by name.
+    """
+    selected = (item for item in request.session.items if item.function is test)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def plan_of(df):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def same(a, b):

@@ -1,14 +1,22 @@
 import pytest
 
 from cellframe.plans.catalog import equivalent_sql, jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_ahead
 
-SQL = equivalent_sql()
+JOBS, SQL = jobs(), equivalent_sql()
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, tables), tables, SQL[name])
+
+    return run_ahead(request, test_job_returns_what_its_sql_states, compare)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_job_returns_what_its_sql_states(spark, tables, name):
-    assert_matches_sql(jobs()[name](spark, tables), tables, SQL[name])
+def test_job_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
@@ -28,4 +36,4 @@ def test_job_returns_what_its_sql_states(spark, tables, name):
 def test_job_returns_the_same_when_nothing_fits_a_broadcast(
     spark, awkward_tables, no_broadcast, name
 ):
-    assert_matches_sql(jobs()[name](spark, awkward_tables), awkward_tables, SQL[name])
+    assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, SQL[name])

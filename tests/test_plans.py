@@ -6,7 +6,7 @@ import pytest
 from cellframe.plans import catalog, polygons, selection, students
 from cellframe.sources.tables import SCHEMAS, table_path
 from tests.awkward import arrow_table
-from tests.support import plan_of
+from tests.support import plan_of, run_ahead
 
 JOBS = catalog.jobs()
 
@@ -33,14 +33,22 @@ def empty_tables(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_tables):
+    def run(name):
+        result = JOBS[name](spark, empty_tables)
+        return plan_of(result), result.collect()
+
+    return run_ahead(request, test_job_has_a_scalable_plan_and_accepts_empty_tables, run)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_has_a_scalable_plan_and_accepts_empty_tables(spark, empty_tables, name):
-    result = JOBS[name](spark, empty_tables)
-    plan = plan_of(result)
+def test_job_has_a_scalable_plan_and_accepts_empty_tables(empty_runs, name):
+    plan, rows = empty_runs[name].result()
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert node not in plan
     assert "MapInArrow" not in plan or name in WITH_NUMPY_KERNELS
-    assert result.collect() == []
+    assert rows == []
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_tables):
