@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -19,6 +20,8 @@ from cellframe.sources.storage import JobOutput
 def main(arguments: Sequence[str] | None = None) -> int:
     """Carry out one command, and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("cellframe").setLevel(logging.INFO)
     try:
         options.command(options)
     except (PySparkException, ValueError) as error:

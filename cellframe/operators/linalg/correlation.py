@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cellframe.operators.kernels import Tile, map_blocks
-from cellframe.operators.linalg.products import column_block_pairs
+from cellframe.operators.linalg.products import TILE_PAIR, column_block_pairs
 from cellframe.operators.linalg.tiles import BLOCK, TILE_SIDE, Tiling
 from cellframe.tensor import Tensor
 
@@ -48,7 +48,7 @@ def correlate_columns(matrices: Tensor, side: int = MOMENT_TILE_SIDE) -> DataFra
     keys = matrices.keys
     tiling = Tiling.of(replace(matrices, shapes=matrices.shapes.where("n1 BETWEEN 2 AND n0")), side)
     whole, split = column_block_pairs(tiling)
-    result = map_blocks(whole, _correlate, ["left", "right", "j", "k"], OUTPUTS, keys, explode=True)
+    result = map_blocks(whole, _correlate, TILE_PAIR, OUTPUTS, keys, explode=True)
     if tiling.any_split:
         by = [*keys, "j", "k"]
         partial = map_blocks(split, _moment_block, ["left", "right"], BLOCK, [*by, "i0"])

@@ -1,85 +1,104 @@
-"""The exact nearest row of one matrix for each row of another."""
+"""The exact nearest row of one matrix for each row of another.
+
+Distances exist only as blocks, one for each pair of tiles. What leaves a block is the winner for
+each of its rows or, where other blocks compete, the few rows that could still win a tie.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.operators.kernels import Tile, map_blocks
-from cellframe.operators.linalg.tiles import TILE_SIDE, meet, operand_tiles, transposed
+from cellframe.operators.linalg.tiles import (
+    BLOCK,
+    TILE_SIDE,
+    add_blocks,
+    fold_blocks,
+    meet,
+    operand_tiles,
+    transposed,
+)
 from cellframe.operators.pairs import Pairs
 from cellframe.operators.skew import with_group_aggregates
-from cellframe.sources.storage import checkpoint, checkpoint_and_measure
+from cellframe.sources.storage import checkpoint
 
 # Rows at most this many times as far as the nearest one are tied, and the first of them wins.
 TIE_FACTOR = 1.000000001
 # A squared distance below this share of the squared lengths has lost too many digits.
 CANCELLATION_LIMIT = 1e-3
 
+CONTENDERS = "i0 bigint, nearest bigint, distance double"
+
 
 def nearest_rows(pairs: Pairs, side: int = TILE_SIDE) -> DataFrame:
     """For each left row ``i0``, the ``nearest`` right row and the Euclidean ``distance`` to it.
 
-    Only equally wide matrices take part, and only their rows that are finite throughout. Where
-    the right matrix is one tile, a single kernel call settles a row. Otherwise each pair of tiles
-    passes on the candidates that can still win, and Spark chooses among those.
+    Only equally wide matrices take part, and only their rows that are finite throughout.
     """
     pairs = pairs.require("left_n1 = right_n1", "widths_differ")
+    tallest, widest = pairs.greatest("right_n0", "right_n1")
     left, right = map(transposed, operand_tiles(pairs, side))
     met = meet(left, right, [*pairs.keys, "right_n0", "right_n1"], ("left_n0", "right_n0"), side)
-    pieces = map_blocks(
-        met.withColumn("settled", F.expr(f"greatest(right_n0, right_n1) <= {side}")),
-        _candidates,
-        ["left", "right", "j", "k", "right_n1", "settled"],
-        "i0 bigint, nearest bigint, squared double",
-        [*pairs.keys, "right_n1", "settled"],
-        explode=True,
-    )
-    pieces, (any_open,) = checkpoint_and_measure(pieces, "bool_or(NOT settled)")
-    row = [*pairs.keys, "i0"]
-    result = pieces.where("settled").select(*row, "nearest", F.sqrt("squared").alias("distance"))
-    if any_open:
-        result = result.unionByName(_chosen(pieces.where("NOT settled"), row, side))
-    return result
-
-
-def _chosen(pieces: DataFrame, row: list[str], side: int) -> DataFrame:
-    """Add up the distances of rows that span several tiles, then apply the rule for ties."""
-    candidates = checkpoint(
-        pieces.groupBy(*row, "right_n1", "nearest")
-        .agg(F.sqrt(F.sum("squared")).alias("apart"), F.count("*").alias("pieces"))
-        .where(f"pieces * {side} >= right_n1")
-    )
+    met = met.withColumn("settled", F.expr(f"right_n0 <= {side}"))
+    by, place = [*pairs.keys, "settled"], ["j", "k", "right_n1", "settled"]
+
+    narrow = met.where(f"right_n1 <= {side}")
+    found = map_blocks(narrow, _search, ["left", "right", *place], CONTENDERS, by, explode=True)
+    if widest > side:
+        # Rows that span several tiles have their squared distances added up first.
+        wide, block = met.where(f"right_n1 > {side}"), [*pairs.keys, *place]
+        partial = map_blocks(wide, _distance_block, ["left", "right"], BLOCK, [*block, "i0"])
+        summed = fold_blocks(partial, block, "i0", widest, side, add_blocks)
+        found = found.unionByName(
+            map_blocks(summed, _contenders, ["block", *place], CONTENDERS, by, explode=True)
+        )
+    if tallest <= side:
+        return found.drop("settled")
+    found = checkpoint(found)
+    winners = _winners(found.where("NOT settled"), [*pairs.keys, "i0"], side)
+    return found.where("settled").drop("settled").unionByName(winners)
+
+
+def _winners(contenders: DataFrame, row: list[str], side: int) -> DataFrame:
     return (
-        with_group_aggregates(candidates, row, "nearest", {"distance": F.min("apart")}, side)
-        .groupBy(*row, "distance")
-        .agg(F.expr(f"min(if(apart <= distance * {TIE_FACTOR}D, nearest, NULL)) AS nearest"))
+        with_group_aggregates(contenders, row, "nearest", {"least": F.min("distance")}, side)
+        .where(F.col("distance") <= F.col("least") * TIE_FACTOR)
+        .groupBy(*row)
+        .agg(F.min("nearest").alias("nearest"), F.min("distance").alias("distance"))
     )
 
 
-def _candidates(
-    left: Tile, right: Tile, j: int, k: int, width: int, settled: bool
+def _search(left: Tile, right: Tile, *place: int) -> tuple[np.ndarray, ...]:
+    return _contenders(_distance_block(left, right), *place)
+
+
+def _distance_block(left: Tile, right: Tile) -> np.ndarray:
+    """The squared distances between the columns of two tiles, NaN where one is incomplete.
+
+    A last row counts the coordinates, so that a sum of blocks shows whether a tile was missing.
+    """
+    rows, others = ((t.present & np.isfinite(t.values)).all(axis=0) for t in (left, right))
+    block = np.full((len(rows) + 1, len(others)), np.nan)
+    block[-1] = len(left.values)
+    if others.any():
+        squared = _squared_distances(left.values.T[rows], right.values.T[others])
+        block[:-1][np.ix_(rows, others)] = squared
+    return block
+
+
+def _contenders(
+    block: np.ndarray, j: int, k: int, width: int, settled: bool
 ) -> tuple[np.ndarray, ...]:
-    (rows, a), (others, b) = _complete_points(left), _complete_points(right)
-    if not (len(rows) and len(others)):
-        return rows[:0], others[:0], np.empty(0)
-    squared = _squared_distances(a, b)
-    least = squared.min(axis=1, keepdims=True)
-    wanted = np.sqrt(squared) <= np.sqrt(least) * TIE_FACTOR
+    apart = np.sqrt(np.where(block[-1] == width, block[:-1], np.nan))
+    best_so_far = np.fmin.accumulate(apart, axis=1)
+    tied = apart <= best_so_far[:, -1:] * TIE_FACTOR
     if settled:
-        return rows + j, others[wanted.argmax(axis=1)], least[:, 0]
-    if a.shape[1] < width:
-        wanted[:] = True
-    else:
-        # A tied row can win only if it is nearer than all rows before it.
-        wanted[:, 1:] &= squared[:, 1:] < np.minimum.accumulate(squared, axis=1)[:, :-1]
-    row, other = wanted.nonzero()
-    return rows[row] + j, others[other] + k, squared[wanted]
-
-
-def _complete_points(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
-    """The columns of a transposed tile that are finite throughout: their places and values."""
-    places = np.flatnonzero((tile.present & np.isfinite(tile.values)).all(axis=0))
-    return places, tile.values.T[places]
+        rows = np.flatnonzero(tied.any(axis=1))
+        return rows + j, tied[rows].argmax(axis=1), best_so_far[rows, -1]
+    # A tied row can win only if no row before it is as near.
+    tied[:, 1:] &= ~(best_so_far[:, :-1] <= apart[:, 1:])
+    rows, others = tied.nonzero()
+    return rows + j, others + k, apart[tied]
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:

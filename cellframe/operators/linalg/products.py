@@ -21,23 +21,28 @@ from cellframe.operators.linalg.tiles import (
 from cellframe.operators.pairs import Pairs, product_rule
 from cellframe.tensor import Tensor
 
+TILE_PAIR = ("left", "right", "j", "k")
+
 
 def matmul(pairs: Pairs, side: int = TILE_SIDE) -> Tensor:
     """The matrix product of every pair. Two integer matrices give integers."""
     rule = product_rule(*pairs.extents)
     pairs = pairs.require(rule.fits, rule.reason)
     spark_type = "bigint" if pairs.left.is_integer and pairs.right.is_integer else "double"
+    (longest_sum,) = pairs.greatest("left_n1")
     left, right = operand_tiles(pairs, side, spark_type)
-    met = meet(transposed(left), right, pairs.keys, ("left_n0", "right_n1"), side)
-    terms = map_blocks(
-        met,
-        _inner_products,
-        ["left", "right", "j", "k"],
-        f"i0 bigint, i1 bigint, v {spark_type}",
-        pairs.keys,
-        explode=True,
-    )
-    cells = terms.groupBy(*pairs.keys, "i0", "i1").agg(F.sum("v").alias("v"))
+    met = meet(transposed(left), right, [*pairs.keys, "left_n1"], ("left_n0", "right_n1"), side)
+
+    def products(tiles: DataFrame) -> DataFrame:
+        outputs = f"i0 bigint, i1 bigint, v {spark_type}"
+        return map_blocks(tiles, _inner_products, TILE_PAIR, outputs, pairs.keys, explode=True)
+
+    # Where the inner extent fits one tile, a product of tiles is already part of the result.
+    cells = products(met.where(f"left_n1 <= {side}"))
+    if longest_sum > side:
+        partial = products(met.where(f"left_n1 > {side}"))
+        summed = partial.groupBy(*pairs.keys, "i0", "i1").agg(F.sum("v").alias("v"))
+        cells = cells.unionByName(summed)
     return pairs.result(cells, rule.extents)
 
 
@@ -51,8 +56,7 @@ def gram(matrices: Tensor, side: int = TILE_SIDE) -> DataFrame:
 
     def products(met: DataFrame) -> DataFrame:
         outputs = "j bigint, k bigint, v double"
-        inputs = ["left", "right", "j", "k"]
-        return map_blocks(met, _upper_inner_products, inputs, outputs, by, explode=True)
+        return map_blocks(met, _upper_inner_products, TILE_PAIR, outputs, by, explode=True)
 
     whole, split = column_block_pairs(tiling)
     summed = products(split).groupBy(*by, "j", "k").agg(F.sum("v").alias("v"))

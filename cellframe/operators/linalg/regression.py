@@ -5,7 +5,6 @@ keeps its digits. Problems with more columns than a tile are solved from their n
 by eliminating one block of columns at a time.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -46,7 +45,7 @@ def least_squares(pairs: Pairs, side: int = TILE_SIDE) -> DataFrame:
     """
     pairs = pairs.require("left_n0 = right_n0 AND right_n1 = 1", "no_response_column")
     pairs = pairs.require("left_n0 >= left_n1 + 2", "too_few_rows")
-    tallest, widest = pairs.table.selectExpr("nvl(max(left_n0), 0)", "nvl(max(left_n1), 0)").first()
+    tallest, widest = pairs.greatest("left_n0", "left_n1")
     fits = _narrow_fits(pairs.where(f"left_n1 <= {side}"), side, tallest)
     if widest > side:
         fits = fits.unionByName(_wide_fits(pairs.where(f"left_n1 > {side}"), side, tallest, widest))
@@ -64,8 +63,7 @@ def _narrow_fits(pairs: Pairs, side: int, tallest: int) -> DataFrame:
         return fits
     tall = met.where(f"left_n0 > {side}")
     pieces = map_blocks(tall, _design_factor, inputs, BLOCK, [*keys, "i0"])
-    place, count = F.expr(f"i0 div {side}"), math.ceil(tallest / side)
-    factors = fold_blocks(pieces, keys, place, count, triangular_factor)
+    factors = fold_blocks(pieces, keys, "i0", tallest, side, triangular_factor)
     return fits.unionByName(map_blocks(factors, _solve_factor, ["block"], FIT, keys))
 
 
@@ -111,9 +109,9 @@ def _wide_fits(pairs: Pairs, side: int, tallest: int, widest: int) -> DataFrame:
     unit_columns = design.withColumn("v", F.expr("coalesce(try_divide(v - mean, length), 0)"))
     tiles = shaped_cells_to_tiles(unit_columns, keys, side)
     met = meet(tiles.where("i1 > 0"), tiles, keys, ("n1", "n1"), side)
-    products = map_blocks(met, _tile_product, ["left", "right"], BLOCK, [*keys, "j", "k", "i0"])
-    place, count = F.expr(f"i0 div {side}"), math.ceil(tallest / side)
-    system = checkpoint(fold_blocks(products, [*keys, "j", "k"], place, count, add_blocks))
+    block = [*keys, "j", "k"]
+    products = map_blocks(met, _tile_product, ["left", "right"], BLOCK, [*block, "i0"])
+    system = checkpoint(fold_blocks(products, block, "i0", tallest, side, add_blocks))
     for pivot in range(side, side + widest, side):
         system = checkpoint(_eliminate(system, keys, pivot))
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.operators.kernels import map_blocks
@@ -24,6 +24,7 @@ from cellframe.tensor import Tensor, named
 # A full tile of doubles takes 2 MB, and one step of a reduction holds FAN_IN such blocks.
 TILE_SIDE = 512
 FAN_IN = 20
+TILES_PER_BAND = 4
 
 BLOCK = "block array<array<double>>"
 
@@ -93,9 +94,10 @@ def meet(
     """Pair the tiles of two matrices that cover the same rows: ``by, i0, j, k, left, right``.
 
     ``j`` and ``k`` are the first columns of the two tiles, and ``widths`` names the two column
-    counts. Each tile is repeated for the column blocks of the other matrix, so that every pair
-    of tiles has a join key of its own and no row or column of tiles gathers in one task.
+    counts. Each tile is repeated once for each band of columns of the other matrix. So a join key
+    has only a few tiles on either side, and no whole row or column of tiles gathers in one task.
     """
+    band = side * TILES_PER_BAND
 
     def spread(tiles: DataFrame, role: str, own: str, other: str, other_width: str) -> DataFrame:
         return tiles.select(
@@ -103,8 +105,8 @@ def meet(
             "i0",
             F.col("i1").alias(own),
             F.col("tile").alias(role),
-            shard_of("i1", side).alias(f"_{own}"),
-            each_shard_up_to(f"{other_width} - 1", side).alias(f"_{other}"),
+            shard_of("i1", band).alias(f"_{own}"),
+            each_shard_up_to(f"{other_width} - 1", band).alias(f"_{other}"),
         )
 
     left = spread(left, "left", "j", "k", widths[1])
@@ -115,17 +117,19 @@ def meet(
 def fold_blocks(
     blocks: DataFrame,
     by: Sequence[str],
-    place: Column,
-    count: int,
+    along: str,
+    extent: int,
+    side: int,
     combine: Callable[[np.ndarray, int], np.ndarray],
     fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Reduce the ``block`` rows of each group to one, ``fan_in`` at a time.
 
-    ``place`` numbers a group's blocks and stays below ``count``. ``combine`` gets a number of
-    blocks, one below the other in a fixed order, and that number.
+    The column ``along`` says where a block's tile starts on an axis no longer than ``extent``.
+    ``combine`` gets some blocks, one below the other in a fixed order, and their number.
     """
-    blocks = blocks.withColumn("_place", place)
+    blocks = blocks.withColumn("_place", F.expr(f"{along} div {side}"))
+    count = math.ceil(extent / side)
     while count > 1:
         count = math.ceil(count / fan_in)
         stacked = blocks.groupBy(*by, F.expr(f"_place div {fan_in} AS _place")).agg(
@@ -212,8 +216,7 @@ class Tiling:
         fan_in: int = FAN_IN,
     ) -> DataFrame:
         """Reduce the blocks that came from the tiles along one axis of each matrix."""
-        place, count = F.expr(f"{along} div {self.side}"), math.ceil(self.longest / self.side)
-        return fold_blocks(blocks, by, place, count, combine, fan_in)
+        return fold_blocks(blocks, by, along, self.longest, self.side, combine, fan_in)
 
 
 def _packed(cells: DataFrame, by: Sequence[str], side: int, spark_type: str) -> DataFrame:

@@ -151,6 +151,10 @@ class Pairs:
             }
         )
 
+    def greatest(self, *extents: str) -> list[int]:
+        """The greatest value of some extent columns, to plan only for the sizes that occur."""
+        return [extent or 0 for extent in self.table.select(*map(F.max, extents)).first()]
+
     def where(self, condition: str) -> Pairs:
         """Keep the pairs that meet a SQL condition, without reporting the others."""
         return replace(self, table=self.table.where(condition))

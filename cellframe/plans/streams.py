@@ -129,5 +129,6 @@ def stream_cell_updates(
 
     changed = cells.read(only="update_id IS NOT NULL")
     originals = cells.read(before=0).select(*POSITION, F.col("v").alias("old_v"))
-    compared = changed.join(originals, list(POSITION), "left")
+    # The copy compresses so well that its file size would invite a broadcast.
+    compared = changed.join(originals.hint("merge"), list(POSITION), "left")
     return compared.select(*POSITION, "old_v", "v", "update_id")

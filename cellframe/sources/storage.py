@@ -1,6 +1,7 @@
 """Where jobs write: output tables and checkpoints, on storage that every executor can reach."""
 
 import atexit
+import logging
 import re
 import shutil
 import tempfile
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -73,6 +76,9 @@ class JobOutput:
         return f"{self.folder}/{name}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` as Parquet and return the stored table."""
-        df.write.mode("errorifexists").parquet(self.path(name))
+        """Store ``df`` as Parquet, log how many rows went where, and return the stored table."""
+        written = Observation()
+        counted = df.observe(written, F.count("*").alias("rows"))
+        counted.write.mode("errorifexists").parquet(self.path(name))
+        log.info("wrote %d rows to %s", written.get.get("rows", 0), self.path(name))
         return df.sparkSession.read.schema(df.schema).parquet(self.path(name))

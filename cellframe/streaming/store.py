@@ -1,5 +1,6 @@
 """A Parquet table that takes upserts from a stream."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -14,6 +15,8 @@ from cellframe.operators.records import latest_per_key
 BASE, CHANGES, MERGED = "base", "changes", "merged"
 BEFORE_FIRST_BATCH = -1
 
+log = logging.getLogger(__name__)
+
 
 class Part(NamedTuple):
     """A committed folder: the base, the changes of one batch, or all changes up to it, merged."""
@@ -92,6 +95,7 @@ class KeyedTable:
         rows.select(*self.schema.names).write.parquet(f"{self.path}/{part.name}")
         marker, file_system = self._locate(f"_commits/{part.name}")
         file_system.create(marker, False).close()
+        log.info("committed %s to %s", part.name, self.path)
 
     def _live_parts(self, before: int | None = None) -> list[Part]:
         """The base, the last merged part and the changes after it: one attempt for each batch."""

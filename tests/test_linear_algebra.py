@@ -91,6 +91,9 @@ def test_nearest_row_is_exact_and_breaks_ties_by_index(spark, rng, side):
     ]
     nearly_tied = np.array([[1e9], [1 + 3e-9], [5], [5], [5], [1 + 8e-10], [9], [9], [9], [1]])
     operands += [(np.zeros((1, 1)), nearly_tied), (np.ones((1, 2)), np.array([[1, np.inf]]))]
+    without_a_tile = np.ones((9, 9))
+    without_a_tile[:4, :4] = np.nan
+    operands.append((np.ones((2, 9)), without_a_tile))
     expected = []
     for key, (a, b) in enumerate(operands):
         for i, row in enumerate(a):

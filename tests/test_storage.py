@@ -13,6 +13,12 @@ def test_outputs_and_checkpoints_go_to_the_configured_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_write_is_logged_with_its_row_count(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", "cellframe"):
+        storage.JobOutput(spark, "job", str(tmp_path)).write("quarantine", spark.range(3))
+    assert f"wrote 3 rows to {tmp_path}/quarantine" in caplog.messages
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
