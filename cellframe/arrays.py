@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from cellframe.functions import numeric
 from cellframe.operators import combining, creation, elementwise, indexing, reduction, reshaping
+from cellframe.operators.alignment import keep_where
 from cellframe.operators.linalg.products import matmul
-from cellframe.operators.pairs import Pairs, keep_where
+from cellframe.operators.pairs import Pairs
 from cellframe.tensor import Tensor
 
 

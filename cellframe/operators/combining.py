@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cellframe.operators.frames import union_all
 from cellframe.operators.ordered import number_rows, running
-from cellframe.operators.pairs import Pairs, concatenation_rule, equal_rule
+from cellframe.operators.pairs import Pairs
+from cellframe.operators.shape_rules import concatenation_rule, equal_rule
 from cellframe.sources.storage import checkpoint_and_measure
 from cellframe.tensor import Tensor, extent_names, index_names, named
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.functions import draws
-from cellframe.operators.pairs import Pairs, broadcast_align
+from cellframe.operators.alignment import broadcast_align
+from cellframe.operators.pairs import Pairs
 from cellframe.tensor import Tensor
 
 

@@ -81,7 +81,7 @@ def copy_slice(tensor: Tensor, axis: int, source: int, target: int) -> Tensor:
 def mask_select(tensor: Tensor, test: Callable[[Column], Column]) -> Tensor:
     """The values that pass ``test``, as one vector for each array, in row-major order.
 
-    For a mask that comes from other arrays, :func:`compact` the result of ``pairs.keep_where``.
+    For a mask from other arrays, :func:`compact` the result of ``alignment.keep_where``.
     """
     return compact(replace(tensor, rows=tensor.rows.where(test(F.col("v")))))
 

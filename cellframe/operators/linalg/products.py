@@ -18,7 +18,8 @@ from cellframe.operators.linalg.tiles import (
     transposed,
     upright,
 )
-from cellframe.operators.pairs import Pairs, product_rule
+from cellframe.operators.pairs import Pairs
+from cellframe.operators.shape_rules import product_rule
 from cellframe.tensor import Tensor
 
 TILE_PAIR = ("left", "right", "j", "k")

@@ -1,23 +1,16 @@
-"""Pairs of arrays: which shapes fit together, and lining their cells up."""
+"""Pairs of arrays: checking their shapes, and sending their cells to them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.operators.frames import union_all
-from cellframe.operators.skew import (
-    each_shard_up_to,
-    fits_broadcast,
-    join_salted,
-    shard_of,
-    shard_sql,
-    shards_sql,
-)
+from cellframe.operators.shape_rules import all_of
+from cellframe.operators.skew import each_shard_up_to, fits_broadcast, join_salted, shard_of
 from cellframe.sources.storage import checkpoint
 from cellframe.tensor import Tensor, diagonal_sql, extent_names, index_names, named, shape_sql
 
@@ -26,47 +19,6 @@ SIDES = ("left", "right")
 # Beyond this many pairs for one array, the task that scans it would multiply it alone.
 MAX_BROADCAST_USES = 64
 
-# A stretched cell is repeated once for each run of this many positions that it has to cover.
-STRETCH_WIDTH = 256
-
-
-class Rule(NamedTuple):
-    """When two shapes allow an operation, and the shape that results, as SQL over the extents."""
-
-    fits: str
-    extents: list[str]
-    reason: str
-
-
-def equal_rule(left: Sequence[str], right: Sequence[str]) -> Rule:
-    """The shapes must be the same."""
-    _check_same_rank(left, right)
-    return Rule(_all(f"{a} = {b}" for a, b in zip(left, right)), list(left), "shapes_differ")
-
-
-def broadcast_rule(left: Sequence[str], right: Sequence[str]) -> Rule:
-    """Lined up from the right, the extents must be equal or one of them 1."""
-    ndim = max(len(left), len(right))
-    axes = list(zip(_padded(left, ndim, "1L"), _padded(right, ndim, "1L")))
-    fits = _all(f"({a} = {b} OR {a} = 1 OR {b} = 1)" for a, b in axes)
-    return Rule(fits, [f"if({a} = 1, {b}, {a})" for a, b in axes], "shapes_do_not_stretch")
-
-
-def product_rule(left: Sequence[str], right: Sequence[str]) -> Rule:
-    """The left matrix must have as many columns as the right one has rows."""
-    if len(left) != 2 or len(right) != 2:
-        raise ValueError("a matrix product needs operands of rank 2")
-    return Rule(f"{left[1]} = {right[0]}", [left[0], right[1]], "inner_extents_differ")
-
-
-def concatenation_rule(left: Sequence[str], right: Sequence[str], axis: int | str) -> Rule:
-    """The extents must be equal on every axis but ``axis``, along which they add up."""
-    _check_same_rank(left, right)
-    axes = list(enumerate(zip(left, right)))
-    fits = _all(f"({axis} = {k} OR {a} = {b})" for k, (a, b) in axes)
-    extents = [f"if({axis} = {k}, {a} + {b}, {a})" for k, (a, b) in axes]
-    return Rule(fits, extents, "other_extents_differ")
-
 
 @dataclass(frozen=True)
 class Pairs:
@@ -129,7 +81,7 @@ class Pairs:
     @property
     def complete(self) -> str:
         """SQL for whether both operands of a pair exist."""
-        return _all(f"{extent} IS NOT NULL" for side in self.extents for extent in side[:1])
+        return all_of(map(_exists, self.extents))
 
     @property
     def rejected(self) -> DataFrame:
@@ -142,14 +94,11 @@ class Pairs:
 
     def with_shapes(self) -> DataFrame:
         """The table with ``left_shape`` and ``right_shape`` as lists, NULL for a missing array."""
-        return self.table.withColumns(
-            {
-                f"{side}_shape": F.expr(
-                    f"if({_all(f'{n} IS NOT NULL' for n in extents)}, {shape_sql(extents)}, NULL)"
-                )
-                for side, extents in zip(SIDES, self.extents)
-            }
+        shapes = (
+            f"if({_exists(extents)}, {shape_sql(extents)}, NULL) AS {side}_shape"
+            for side, extents in zip(SIDES, self.extents)
         )
+        return self.table.selectExpr("*", *shapes)
 
     def greatest(self, *extents: str) -> list[int]:
         """The greatest value of some extent columns, to plan only for the sizes that occur."""
@@ -238,74 +187,10 @@ class Pairs:
         return routed.select(*carried, "_side", *tensor.indices, "v")
 
 
-def align(pairs: Pairs) -> Tensor:
-    """Line up arrays of equal shape. The value is a struct ``left, right`` where both have a cell.
-
-    Grouping the two sides together does the work of a join and removes copies in the same shuffle.
-    """
-    rule = equal_rule(*pairs.extents)
-    pairs = pairs.require(rule.fits, rule.reason)
-    position = [*pairs.keys, *pairs.left.indices]
-    sides = zip(SIDES, pairs.operands(keep_copies=True))
-    both = union_all([cells.select(*position, F.col("v").alias(side)) for side, cells in sides])
-    met = both.groupBy(*position).agg(*(F.first(side, True).alias(side) for side in SIDES))
-    cells = met.where("`left` IS NOT NULL AND `right` IS NOT NULL")
-    return pairs.result(cells.withColumn("v", F.struct(*SIDES)), rule.extents)
-
-
-def keep_where(pairs: Pairs, test: Callable[[Column], Column]) -> Tensor:
-    """The left cells at the positions where the right array, of equal shape, passes ``test``."""
-    passing = replace(pairs.right, rows=pairs.right.rows.where(test(F.col("v"))))
-    return align(replace(pairs, right=passing)).map(lambda v: v["left"])
-
-
-def broadcast_align(pairs: Pairs) -> Tensor:
-    """Like :func:`align`, but shapes line up from the right and extents of 1 stretch to fit.
-
-    Joining only on the axes that do not stretch would send a whole matrix to the task that holds
-    its scalar. So along a stretched axis the join is on runs of positions, and the stretched
-    operand is repeated once for each run.
-    """
-    rule = broadcast_rule(*pairs.extents)
-    pairs = pairs.require(rule.fits, rule.reason)
-    ndim = len(rule.extents)
-    indices, meeting = index_names(ndim), [f"_meet{axis}" for axis in range(ndim)]
-
-    def spread(cells: DataFrame, side: str, extents: list[str], others: list[str]) -> DataFrame:
-        own_indices = _padded(index_names(len(extents)), ndim, "0L")
-        axes = zip(meeting, own_indices, _padded(extents, ndim, "1L"), _padded(others, ndim, "1L"))
-        for name, i, own, other in axes:
-            places = f"""CASE
-                WHEN {own} = {other} THEN array({i})
-                WHEN {own} = 1 THEN {shards_sql(other + " - 1", STRETCH_WIDTH)}
-                ELSE array({shard_sql(i, STRETCH_WIDTH)})
-            END"""
-            cells = cells.withColumn(name, F.expr(f"explode({places})"))
-        renamed = named(own_indices, [f"{side}_{i}" for i in indices])
-        return cells.select(*pairs.keys, *meeting, *renamed, F.col("v").alias(side))
-
-    left, right = pairs.operands()
-    left = spread(left, "left", *pairs.extents)
-    right = spread(right, "right", *reversed(pairs.extents))
-    # Where an operand stretches its index is 0, so the greater index is that of the result.
-    position = named([f"greatest(left_{i}, right_{i})" for i in indices], indices)
-    met = left.join(right, [*pairs.keys, *meeting])
-    return pairs.result(met.select("*", *position, F.struct(*SIDES).alias("v")), rule.extents)
+def _exists(extents: Sequence[str]) -> str:
+    return all_of(f"{extent} IS NOT NULL" for extent in extents)
 
 
 def _operand_shapes(tensor: Tensor, side: str) -> DataFrame:
     prefixed = (F.col(name).alias(f"{side}_{name}") for name in (*tensor.keys, *tensor.extents))
     return tensor.shapes.select(*tensor.keys, *prefixed)
-
-
-def _all(conditions: Iterable[str]) -> str:
-    return " AND ".join(conditions) or "true"
-
-
-def _padded(items: Sequence[str], length: int, filler: str) -> list[str]:
-    return [filler] * (length - len(items)) + list(items)
-
-
-def _check_same_rank(left: Sequence[str], right: Sequence[str]) -> None:
-    if len(left) != len(right):
-        raise ValueError(f"operands have ranks {len(left)} and {len(right)}")

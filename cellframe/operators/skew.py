@@ -3,6 +3,8 @@
 * :func:`join_sharded` splits a key by position. It suits cells, whose indices already tell how
   large their array is, and costs no extra pass.
 * :func:`join_salted` finds crowded keys in a sample and salts only those. It suits records.
+* :func:`with_group_aggregates` and :func:`join_measured` compute the smaller side first, broadcast
+  it if its measured size allows, and otherwise fall back on the two joins above.
 * :func:`expand_range` multiplies rows without leaving a huge expansion to one task.
 
 Adaptive execution alone is not enough here: it does not split a skewed join whose other side is

@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from cellframe.functions.numeric import compare
 from cellframe.operators import combining, indexing
+from cellframe.operators.alignment import align, broadcast_align, keep_where
 from cellframe.operators.linalg import nearest, products, regression
-from cellframe.operators.pairs import (
-    Pairs,
-    align,
-    broadcast_align,
+from cellframe.operators.pairs import Pairs
+from cellframe.operators.shape_rules import (
     broadcast_rule,
     concatenation_rule,
     equal_rule,
-    keep_where,
     product_rule,
 )
 from cellframe.sources.storage import JobOutput, checkpoint

@@ -9,8 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,11 +43,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(df: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
-    """Checkpoint ``df``, and work out SQL aggregates in the same pass; NULL comes back as 0."""
-    observation = Observation()
-    columns = [F.expr(sql).alias(str(place)) for place, sql in enumerate(aggregates)]
-    stored = checkpoint(df.observe(observation, *columns))
-    return stored, [observation.get.get(str(place)) or 0 for place in range(len(aggregates))]
+    """Checkpoint ``df``, and work out SQL aggregates over the copy; NULL comes back as 0.
+
+    An ``Observation`` would spare the read, but it waits for a listener event, and a busy cluster
+    may drop those.
+    """
+    stored = checkpoint(df)
+    return stored, [figure or 0 for figure in stored.selectExpr(*aggregates).first()]
 
 
 @contextmanager
@@ -77,8 +78,8 @@ class JobOutput:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as Parquet, log how many rows went where, and return the stored table."""
-        written = Observation()
-        counted = df.observe(written, F.count("*").alias("rows"))
-        counted.write.mode("errorifexists").parquet(self.path(name))
-        log.info("wrote %d rows to %s", written.get.get("rows", 0), self.path(name))
-        return df.sparkSession.read.schema(df.schema).parquet(self.path(name))
+        df.write.mode("errorifexists").parquet(self.path(name))
+        stored = df.sparkSession.read.schema(df.schema).parquet(self.path(name))
+        if log.isEnabledFor(logging.INFO):
+            log.info("wrote %d rows to %s", stored.count(), self.path(name))
+        return stored
