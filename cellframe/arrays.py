@@ -18,7 +18,7 @@ from cellframe.operators import combining, creation, elementwise, indexing, redu
 from cellframe.operators.alignment import keep_where
 from cellframe.operators.linalg.products import matmul
 from cellframe.operators.pairs import Pairs
-from cellframe.tensor import Tensor
+from cellframe.tensor import Tensor, extent_names, named
 
 
 def _binary(function: Callable[[Column, Column], Column]) -> Callable[[Array, Operand], Array]:
@@ -61,6 +61,28 @@ class Array:
         """One small array without keys, such as weights to apply to every array of a table."""
         return cls.from_nested(spark.createDataFrame(pa.table({"v": [values]})), "v", [])
 
+    @classmethod
+    def zeros(cls, spark: SparkSession, *shape: int) -> Array:
+        """One array of 0.0, of any size."""
+        return cls(creation.zeros(_single_shape(spark, shape), []))
+
+    @classmethod
+    def ones(cls, spark: SparkSession, *shape: int) -> Array:
+        """One array of 1.0, of any size."""
+        return cls(creation.ones(_single_shape(spark, shape), []))
+
+    @classmethod
+    def uniform(
+        cls, spark: SparkSession, *shape: int, seed: int, low: float = 0.0, high: float = 1.0
+    ) -> Array:
+        """One array of repeatable draws from ``[low, high)``, of any size."""
+        return cls(creation.random_uniform(_single_shape(spark, shape), [], seed, low, high))
+
+    @classmethod
+    def arange(cls, spark: SparkSession, start: float, stop: float, step: float = 1) -> Array:
+        """One vector of evenly spaced values, with ``stop`` excluded."""
+        return cls(creation.arange(spark.range(1), [], F.lit(start), F.lit(stop), step))
+
     @property
     def tensor(self) -> Tensor:
         """The array as a tensor, for use with the operators."""
@@ -76,6 +98,13 @@ class Array:
         """The arrays whose shapes did not allow the expression, with a ``reason``."""
         return self.tensor.rejected
 
+    def checked(self) -> Array:
+        """The same array, after raising ``ValueError`` if any array was rejected on the way."""
+        if (example := self.rejected.first()) is not None:
+            details = {name: value for name, value in example.asDict().items() if value is not None}
+            raise ValueError(f"an array was rejected: {details}")
+        return self
+
     def describe(self) -> DataFrame:
         """The rank, element type, extents and size of each array."""
         return reduction.describe(self.tensor)
@@ -135,8 +164,12 @@ class Array:
         """A copy in which one position of every array holds ``value``."""
         return Array(indexing.set_cell(self.tensor, index, value))
 
+    def copy_slice(self, source: int, target: int, axis: int = 0) -> Array:
+        """A copy in which the slice at ``target`` is the one at ``source``."""
+        return Array(indexing.copy_slice(self.tensor, axis, source, target))
+
     def map(self, function: Callable[[Column], Column]) -> Array:
-        """Apply a Column function, such as ``F.exp``, to every cell."""
+        """Apply a Column function, such as ``F.exp`` or ``numeric.log``, to every cell."""
         return Array(self.source, function(self.value))
 
     def round(self, decimals: int = 0) -> Array:
@@ -195,3 +228,9 @@ def concatenate(arrays: Sequence[Array], axis: int = 0) -> Array:
 def stack(arrays: Sequence[Array]) -> Array:
     """Stack arrays of one shape along a new leading axis."""
     return Array(combining.stack([array.tensor for array in arrays]))
+
+
+def _single_shape(spark: SparkSession, shape: Sequence[int]) -> DataFrame:
+    if any(extent < 0 for extent in shape):
+        raise ValueError(f"negative extent in {shape}")
+    return spark.range(1).select(*named(shape, extent_names(len(shape))))
