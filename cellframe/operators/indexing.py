@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.operators.frames import union_all
-from cellframe.operators.ordered import number_rows
+from cellframe.operators.ordered import running
 from cellframe.operators.skew import join_salted
-from cellframe.tensor import Tensor, named
+from cellframe.tensor import Tensor
 
 OUT_OF_RANGE = "position_out_of_range"
+# Short enough that counting runs still tells how to balance the cells.
+CELLS_PER_RUN = 32
 
 
 def subscript(tensor: Tensor, *selectors: int | slice) -> Tensor:
@@ -87,12 +89,25 @@ def mask_select(tensor: Tensor, test: Callable[[Column], Column]) -> Tensor:
 
 
 def compact(tensor: Tensor) -> Tensor:
-    """The cells that are present, as one vector without gaps for each array, in row-major order."""
-    cells = tensor.cells
-    numbered = number_rows(cells, tensor.keys, tensor.indices, "_place")
-    rows = numbered.select(*tensor.keys, F.col("_place").alias("i0"), "v")
+    """The cells that are present, as one vector without gaps for each array, in row-major order.
+
+    Short runs of neighbouring cells are gathered first, which removes copies. It is the runs that
+    are then sorted and counted, and not the cells.
+    """
+    keys, (*outer, inner) = tensor.keys, tensor.indices
+    entries = tensor.rows.withColumns(
+        {"_run": F.expr(f"{inner} div {CELLS_PER_RUN}"), "_entry": F.struct(inner, "v")}
+    )
+    runs = entries.groupBy(*keys, *outer, "_run").agg(
+        F.sort_array(F.collect_set("_entry"))["v"].alias("_values")
+    )
+    counted = running(runs, keys, [*outer, "_run"], sums={"_end": F.size("_values")})
+    rows = counted.select(
+        *keys, F.expr("_end - size(_values) AS _start"), F.posexplode("_values").alias("_k", "v")
+    ).select(*keys, F.expr("_start + _k AS i0"), "v")
     # The old shapes take part so that an array without a cell becomes an empty vector.
-    shapes = union_all([cells, tensor.shapes]).groupBy(*tensor.keys).agg(F.count("v").alias("n0"))
+    length = F.expr("coalesce(sum(array_size(_values)), 0) AS n0")
+    shapes = union_all([runs, tensor.shapes]).groupBy(*keys).agg(length)
     return replace(tensor, rows=rows, shapes=shapes, ndim=1, has_copies=False)
 
 

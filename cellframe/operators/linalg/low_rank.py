@@ -1,6 +1,6 @@
 """The nearest matrix of a given rank, with absent cells as 0.
 
-Matrices of one tile and thin matrices get the exact optimum. Large ones get a nearly optimal
+Small matrices and thin ones get the exact optimum. Large ones get a nearly optimal
 answer by randomized subspace iteration (Halko, Martinsson and Tropp, 2011).
 """
 
@@ -31,7 +31,7 @@ def low_rank(matrices: Tensor, rank: int, seed: int = 0, side: int = TILE_SIDE)
     """Approximate each finite matrix by one of at most ``rank``, with a cell in every position."""
     if rank < 1:
         raise ValueError("the rank must be at least 1")
-    tiling = Tiling.of(matrices, side, keep_empty=True)
+    tiling = Tiling.of(matrices, side, iterative=True)
     kernel = partial(_truncated, rank=rank)
     parts = [map_blocks(tiling.whole, kernel, ["tile"], CELLS, tiling.keys, explode=True)]
     if tiling.any_split:

@@ -76,7 +76,7 @@ class PinnedTiles:
 
 @contextmanager
 def pinned(tiling: Tiling) -> Iterator[PinnedTiles]:
-    """Pin the large matrices of a tiling, which must include its empty tiles."""
+    """Pin the large matrices of an iterative tiling for the length of a block."""
     place = [*tiling.keys, "_shard0", "_shard1"]
     tiles = (
         tiling.large.withColumns({f"_shard{k}": shard_of(f"i{k}", tiling.side) for k in (0, 1)})

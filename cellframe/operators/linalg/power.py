@@ -1,6 +1,6 @@
 """Repeated products: the dominant direction of a matrix, and the shares of a Markov chain.
 
-Absent cells count as 0. A matrix of one tile is iterated in a single call, a thin one is reduced
+Absent cells count as 0. A small matrix is iterated in a single call, a thin one is reduced
 to its small Gram matrix in one pass, and only large ones cost a pass for every product.
 """
 
@@ -30,7 +30,7 @@ def dominant_direction(matrices: Tensor, steps: int, side: int = TILE_SIDE) -> D
     """
     if steps < 1:
         raise ValueError("at least one step is needed")
-    tiling = Tiling.of(matrices, side, keep_empty=True)
+    tiling = Tiling.of(matrices, side, iterative=True)
     kernel = partial(_whole_direction, steps=steps)
     parts = [map_blocks(tiling.whole, kernel, ["tile"], DIRECTION, tiling.keys, explode=True)]
     if tiling.any_split:
@@ -53,7 +53,7 @@ def transition_shares(matrices: Tensor, steps: int, side: int = TILE_SIDE) -> Da
     rows = matrices.rows
     if fits_broadcast(usable, count):
         rows = rows.join(F.broadcast(usable), keys, "semi")
-    tiling = Tiling.of(replace(matrices, rows=rows, shapes=usable), side, keep_empty=True)
+    tiling = Tiling.of(replace(matrices, rows=rows, shapes=usable), side, iterative=True)
 
     kernel, outputs = partial(_whole_shares, steps=steps), "pos bigint, share double"
     result = map_blocks(tiling.whole, kernel, ["tile"], outputs, tiling.keys, explode=True)

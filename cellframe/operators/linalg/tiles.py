@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellframe.operators.frames import union_all
 from cellframe.operators.kernels import map_blocks
 from cellframe.operators.ordered import list_in_order
 from cellframe.operators.pairs import Pairs
@@ -158,24 +159,38 @@ def triangular_factor(stack: np.ndarray, parts: int = 1) -> np.ndarray:
 class Tiling:
     """The checkpointed tiles of a tensor, for work that treats matrices differently by size.
 
-    ``longest`` and ``widest`` are the greatest longer and shorter extents of any matrix.
+    ``longest`` is the greatest extent of any matrix. It and the flags let a plan leave out the
+    branches for sizes that do not occur.
     """
 
     tiles: DataFrame
     keys: tuple[str, ...]
     side: int
     longest: int
-    widest: int
+    any_large: bool
+    any_rejoined: bool
 
     @classmethod
-    def of(cls, matrices: Tensor, side: int, *, keep_empty: bool = False) -> Tiling:
-        """Cut ``matrices`` into tiles, once."""
-        tiles, (longest, widest) = checkpoint_and_measure(
-            to_tiles(matrices, side, keep_empty=keep_empty),
+    def of(cls, matrices: Tensor, side: int, *, iterative: bool = False) -> Tiling:
+        """Cut ``matrices`` into tiles, once.
+
+        For ``iterative`` work the empty tiles are kept. And since every step over a large matrix
+        is a shuffle, one of only a few tiles along each axis is then put together again.
+        """
+        few_tiles = side * (TILES_PER_BAND if iterative else 1)
+        size_class = f"""CASE
+            WHEN greatest(n0, n1) <= {side} THEN 'single'
+            WHEN least(n0, n1) <= {side} THEN 'thin'
+            WHEN greatest(n0, n1) <= {few_tiles} THEN 'rejoined'
+            ELSE 'large'
+        END"""
+        tiles, figures = checkpoint_and_measure(
+            to_tiles(matrices, side, keep_empty=iterative).withColumn("_size", F.expr(size_class)),
             "max(greatest(n0, n1))",
-            "max(least(n0, n1))",
+            "bool_or(_size = 'large')",
+            "bool_or(_size = 'rejoined')",
         )
-        return cls(tiles, matrices.keys, side, longest, widest)
+        return cls(tiles, matrices.keys, side, *figures)
 
     @property
     def by(self) -> list[str]:
@@ -184,29 +199,27 @@ class Tiling:
 
     @property
     def whole(self) -> DataFrame:
-        """The matrices that are a single tile."""
-        return self.tiles.where(f"greatest(n0, n1) <= {self.side}")
+        """The matrices that one kernel call can take, as a single tile each."""
+        single = self.tiles.where("_size = 'single'")
+        if not self.any_rejoined:
+            return single
+        return union_all([single, _rejoined(self.tiles.where("_size = 'rejoined'"), self.by)])
 
     @property
     def thin(self) -> DataFrame:
         """The matrices that are a single row or column of several tiles."""
-        return self.tiles.where(f"greatest(n0, n1) > {self.side} AND least(n0, n1) <= {self.side}")
+        return self.tiles.where("_size = 'thin'")
 
     @property
     def large(self) -> DataFrame:
-        """The matrices that have several tiles along both axes."""
-        return self.tiles.where(f"least(n0, n1) > {self.side}")
+        """The matrices that stay in several tiles along both axes."""
+        return self.tiles.where("_size = 'large'")
 
     @property
     def any_split(self) -> bool:
         """Whether any matrix has more than one tile."""
         return self.longest > self.side
 
-    @property
-    def any_large(self) -> bool:
-        """Whether any matrix is :attr:`large`."""
-        return self.widest > self.side
-
     def fold(
         self,
         blocks: DataFrame,
@@ -234,6 +247,16 @@ def _finished(packed: DataFrame, side: int) -> DataFrame:
     return packed.withColumn("tile", F.expr(_tile_sql(*extents, *lists))).drop("v")
 
 
+def _rejoined(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
+    parts = tiles.groupBy(*by).agg(F.collect_list(F.struct("i0", "i1", "tile")).alias("_parts"))
+    rows, columns = (
+        f"flatten(transform(_parts, p -> transform(p.tile.{place}, k -> smallint(p.{start} + k))))"
+        for place, start in [("r", "i0"), ("c", "i1")]
+    )
+    tile = _tile_sql("int(n0)", "int(n1)", rows, columns, "flatten(_parts.tile.v)")
+    return parts.select(*by, *named([0, 0], ["i0", "i1"]), F.expr(tile).alias("tile"))
+
+
 def _tile_sql(height: str, width: str, r: str, c: str, v: str) -> str:
     """A tile: its size, and for its cells the lists of rows, of columns and of values."""
     return f"struct({height} AS height, {width} AS width, {r} AS r, {c} AS c, {v} AS v)"

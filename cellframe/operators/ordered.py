@@ -19,12 +19,14 @@ from cellframe.operators.frames import evaluate_once
 from cellframe.session import parallelism
 
 # One row in DRAW_EVERY is drawn, or fewer if that would exceed the limits. A key is cut after
-# every DRAWS_PER_SEGMENT of its draws: into segments of some 16,000 rows on small data, and of an
+# every DRAWS_PER_SEGMENT of its draws: into segments of some 8,000 rows on small data, and of an
 # eighth of a task's share on large data.
-DRAW_EVERY = 2048
+DRAW_EVERY = 1024
 DRAWS_PER_SEGMENT = 8
 DRAWS_PER_TASK = 64
 MAX_DRAWS = 2**19
+# Each of this many tasks hands its best draws to the one that picks the cuts.
+SAMPLE_TASKS = 64
 
 EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -117,7 +119,8 @@ def choose_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     wanted = min(MAX_DRAWS, DRAWS_PER_TASK * parallelism(df.sparkSession))
     # A thin sample leaves small keys uncut. Without keys, the cuts are all that spreads the rows.
     every = DRAW_EVERY if keys else max(1, df.count() // wanted)
-    draws = points.where(F.pmod(draw, F.lit(every)) == 0).distinct().orderBy(draw).limit(wanted)
+    drawn = points.where(F.pmod(draw, F.lit(every)) == 0).distinct()
+    draws = drawn.coalesce(SAMPLE_TASKS).orderBy(draw).limit(wanted)
 
     within_key = Window.partitionBy(*keys or [F.spark_partition_id()]).orderBy(*order)
     ranked = draws.withColumn("_rank", F.row_number().over(within_key))

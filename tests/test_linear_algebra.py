@@ -18,7 +18,7 @@ from tests.support import (
 pytestmark = pytest.mark.usefixtures("few_shards")
 
 SIDE = 4
-SHAPES = [(1, 1), (3, 2), (2, 4), (150, 3), (2, 19), (9, 9), (14, 6), (5, 11)]
+SHAPES = [(1, 1), (3, 2), (2, 4), (150, 3), (2, 19), (9, 9), (14, 6), (5, 11), (37, 18), (7, 21)]
 
 
 @pytest.fixture
@@ -115,6 +115,7 @@ def direction_rows(matrices, steps):
 def test_dominant_direction_for_every_size(spark, rng):
     matrices = [with_gaps(rng, shape) for shape in SHAPES]
     matrices += [np.tile([1.0, -1.0], repeats) for repeats in [(1, 1), (9, 1), (1, 5), (6, 3)]]
+    matrices += [np.tile([1.0, -1.0], (6, 9)), with_gaps(rng, (18, 18), 1.0)]
     matrices += [with_gaps(rng, shape, 1.0) for shape in [(10, 10), (2, 10), (10, 2)]]
     result = power.dominant_direction(tensor_of(spark, matrices), 3, SIDE)
     filled = dict(enumerate(map(np.nan_to_num, matrices)))
@@ -136,7 +137,8 @@ def share_rows(matrices, steps):
 
 
 def test_transition_shares_for_every_size(spark, rng):
-    matrices = [np.abs(with_gaps(rng, (n, n), share)) for n in (1, 3, 10) for share in (0.2, 0.95)]
+    squares = [(n, n) for n in (1, 3, 10, 19)]
+    matrices = [np.abs(with_gaps(rng, shape, share)) for shape in squares for share in (0.2, 0.95)]
     matrices += [-np.ones((2, 2)), np.ones((2, 3)), np.full((5, 5), np.inf)]
     result = power.transition_shares(tensor_of(spark, matrices), 4, SIDE)
     filled = {key: np.where(np.isnan(a), 0, a) for key, a in enumerate(matrices)}
@@ -160,6 +162,7 @@ def assert_nearly_best_of_rank_two(approximations, matrices):
 def test_low_rank_for_every_size(spark, rng):
     matrices = [with_gaps(rng, shape) for shape in [*SHAPES, (60, 45)]]
     matrices += [np.zeros((7, 7)), np.ones((7, 9)), with_gaps(rng, (11, 10), 1.0)]
+    matrices += [np.zeros((17, 7)), np.ones((7, 19)), with_gaps(rng, (21, 20), 1.0)]
     matrices.append(rng.normal(size=(30, 2)) * [1e5, 1] @ rng.normal(size=(2, 25)))
     result = low_rank.low_rank(tensor_of(spark, matrices), 2, side=SIDE)
     assert_nearly_best_of_rank_two(arrays_of(result), dict(enumerate(map(np.nan_to_num, matrices))))
