@@ -24,7 +24,7 @@ def with_defaults(
 
 
 def update_where(df: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:
-    """Overwrite fields of the records that meet a condition, judged on the old values."""
+    """Overwrite fields of the records that meet a condition on their old values."""
     return df.withColumns(
         {name: F.when(condition, value).otherwise(df[name]) for name, value in values.items()}
     )

@@ -1,6 +1,6 @@
 """Which shapes an operation on two arrays allows, and the shape that it gives.
 
-Extents are SQL expressions, so one rule judges a whole table of pairs.
+Extents are SQL expressions, so one rule checks a whole table of pairs.
 """
 
 from collections.abc import Iterable, Sequence

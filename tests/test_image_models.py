@@ -1,4 +1,4 @@
-"""Clustering, classifying and sketching images, judged against brute force."""
+"""Clustering, classifying and sketching images, compared with brute force."""
 
 from collections import defaultdict
 
