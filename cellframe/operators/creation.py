@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from cellframe.functions.draws import uniform
+from cellframe.operators.frames import gather
 from cellframe.operators.skew import expand_range, join_sharded
 from cellframe.tensor import (
     Tensor,
@@ -114,14 +115,11 @@ def nest_in_pieces(tensor: Tensor, length: int) -> DataFrame:
     join sees one row for each list.
     """
     *outer, inner = tensor.indices
-    piece = [*tensor.keys, *outer, "start"]
-    entries = tensor.rows.withColumns(
-        {
-            "start": F.expr(f"{inner} - {inner} % {length:d}"),
-            "_entry": F.expr(f"struct(int({inner} % {length}) AS i, v)"),
-        }
-    )
-    pieces = entries.groupBy(*piece).agg(F.sort_array(F.collect_set("_entry")).alias("_entries"))
+    line = [*tensor.keys, *outer]
+    start = F.expr(f"{inner} - {inner} % {length:d} AS start")
+    entry = F.expr(f"struct(int({inner} % {length}) AS i, v)")
+    pieces = gather(tensor.rows, [*line, start], entry, "_entries")
+    pieces = pieces.withColumn("_entries", F.sort_array("_entries"))
     position, last_position = diagonal_sql([*outer, "start"], tensor.extents)
     pieces = join_sharded(pieces, tensor.shapes, tensor.keys, position, last_position)
 
@@ -131,7 +129,8 @@ def nest_in_pieces(tensor: Tensor, length: int) -> DataFrame:
     size = f"least({tensor.extents[-1]} - start, {length})"
     spaced = f"transform(_entries, (e, k) -> concat({gap_before('k', 'e.i')}, array(e.v)))"
     padded = f"concat(flatten({spaced}), {gap_before('size(_entries)', size)})"
-    return pieces.select(*piece, F.expr(f"if(size(_entries) = {size}, _entries.v, {padded}) AS v"))
+    values = F.expr(f"if(size(_entries) = {size}, _entries.v, {padded}) AS v")
+    return pieces.select(*line, "start", values)
 
 
 def _depth(data_type: DataType) -> int:

@@ -20,3 +20,14 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
     return df.select("*", F.inline(F.array(fields)))
+
+
+def gather(df: DataFrame, by: Sequence[Column | str], entry: Column, name: str) -> DataFrame:
+    """Collect each group's distinct entries into a list, in no particular order.
+
+    ``by`` must bound the number of distinct entries. Copies are dropped before the shuffle, so
+    they cannot make a group large.
+    """
+    # Built inside the aggregate, the entry would be interpreted instead of compiled.
+    entries = df.select(*by, entry.alias(name))
+    return entries.groupBy(*entries.columns[:-1]).agg(F.collect_set(name).alias(name))

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.operators.frames import union_all
+from cellframe.operators.frames import gather, union_all
 from cellframe.operators.ordered import running
 from cellframe.operators.skew import join_salted
 from cellframe.tensor import Tensor, named
@@ -95,12 +95,9 @@ def compact(tensor: Tensor) -> Tensor:
     are then sorted and counted, and not the cells.
     """
     keys, (*outer, inner) = tensor.keys, tensor.indices
-    entries = tensor.rows.withColumns(
-        {"_run": F.expr(f"{inner} div {CELLS_PER_RUN}"), "_entry": F.struct(inner, "v")}
-    )
-    runs = entries.groupBy(*keys, *outer, "_run").agg(
-        F.sort_array(F.collect_set("_entry"))["v"].alias("_values")
-    )
+    run = F.expr(f"{inner} div {CELLS_PER_RUN} AS _run")
+    runs = gather(tensor.rows, [*keys, *outer, run], F.struct(inner, "v"), "_values")
+    runs = runs.withColumn("_values", F.sort_array("_values")["v"])
     counted = running(runs, keys, [*outer, "_run"], sums={"_end": F.size("_values")})
     rows = counted.select(
         *keys, F.expr("_end - size(_values) AS _start"), F.posexplode("_values").alias("_k", "v")

@@ -1,0 +1,139 @@
+"""Least squares with more columns than a tile, whose R factor would not fit in one task.
+
+The columns are centred and scaled to length 1, their inner products form a system of blocks, and
+that system is solved by eliminating one block of columns at a time. The response is column 0 and
+has the first block to itself, so the predictors start at column ``side``.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellframe.functions.numeric import is_finite
+from cellframe.operators.frames import union_all
+from cellframe.operators.kernels import Tile, map_blocks
+from cellframe.operators.linalg.tiles import (
+    BLOCK,
+    add_blocks,
+    fold_blocks,
+    meet,
+    shaped_cells_to_tiles,
+)
+from cellframe.operators.ordered import list_in_order
+from cellframe.operators.pairs import Pairs
+from cellframe.operators.skew import join_sharded, with_group_aggregates
+from cellframe.sources.storage import checkpoint
+
+# A direction whose squared length is below this depends on the columns eliminated before it.
+DEPENDENT_SQUARE = 1e-12
+
+
+def wide_fits(pairs: Pairs, side: int, tallest: int, widest: int) -> DataFrame:
+    """``observations, intercept, weights, rmse`` for pairs of a matrix and a response column."""
+    keys = list(pairs.keys)
+    design = checkpoint(_usable_design(pairs, side))
+    columns = checkpoint(
+        design.groupBy(*keys, "i1").agg(
+            F.count("*").alias("observations"),
+            F.max("i0").alias("last_row"),
+            F.avg("v").alias("mean"),
+            F.expr("if(min(v) < max(v), stddev_pop(v) * sqrt(count(*)), 0) AS length"),
+        )
+    )
+    system = checkpoint(_system(design, columns, keys, side, tallest))
+    for pivot in range(side, side + widest, side):
+        system = checkpoint(_eliminate(system, keys, pivot))
+
+    model = _with_weights(columns, system, keys)
+    weights = F.array_compact(list_in_order(F.expr("if(i1 > 0, weight, NULL)"), ["i1"]))
+    fits = model.groupBy(*keys, "observations").agg(
+        F.expr("-sum(mean * weight) AS intercept"), weights.alias("weights")
+    )
+    return fits.join(_errors(design, model, keys), keys)
+
+
+def _usable_design(pairs: Pairs, side: int) -> DataFrame:
+    left, right = pairs.operands()
+    cells = union_all([left.withColumn("i1", F.col("i1") + side), right])
+    finite = cells.where(is_finite(F.col("v")))
+    counted = with_group_aggregates(finite, [*pairs.keys, "i0"], "i1", {"_cells": F.count("*")})
+    return counted.where("_cells = left_n1 + 1").select(
+        *pairs.keys, "i0", "i1", "v", F.expr("left_n0 AS n0"), F.expr(f"left_n1 + {side} AS n1")
+    )
+
+
+def _system(
+    design: DataFrame, columns: DataFrame, keys: list[str], side: int, tallest: int
+) -> DataFrame:
+    """The inner products of the predictors ``j`` with the predictors and the response ``k``."""
+    scaled = join_sharded(design, columns, [*keys, "i1"], "i0", "last_row").withColumn(
+        "v", F.expr("coalesce(try_divide(v - mean, length), 0)")
+    )
+    tiles = shaped_cells_to_tiles(scaled, keys, side)
+    met = meet(tiles.where("i1 > 0"), tiles, keys, ("n1", "n1"), side)
+    block = [*keys, "j", "k"]
+    products = map_blocks(met, _tile_product, ["left", "right"], BLOCK, [*block, "i0"])
+    return fold_blocks(products, block, "i0", tallest, side, add_blocks)
+
+
+def _eliminate(system: DataFrame, keys: Sequence[str], pivot: int) -> DataFrame:
+    """One step of block Gauss-Jordan elimination, which removes the block column ``pivot``.
+
+    A problem that has no such column any more passes through unchanged.
+    """
+
+    def blocks(condition: str, name: str, *place: str) -> DataFrame:
+        chosen = system.where(condition).select(*keys, *place, F.col("block").alias(name))
+        return chosen.hint("merge")
+
+    pivot_row = blocks(f"j = {pivot} AND k != {pivot}", "block", "k").join(
+        blocks(f"j = {pivot} AND k = {pivot}", "diagonal"), list(keys)
+    )
+    divided = checkpoint(map_blocks(pivot_row, _divide, ["block", "diagonal"], BLOCK, [*keys, "k"]))
+    others = (
+        system.where(f"j != {pivot} AND k != {pivot}")
+        .join(blocks(f"k = {pivot}", "multiplier", "j"), [*keys, "j"], "left")
+        .join(divided.withColumnRenamed("block", "divided").hint("merge"), [*keys, "k"], "left")
+    )
+    inputs = ["block", "multiplier", "divided"]
+    reduced = map_blocks(others, _subtract_product, inputs, BLOCK, [*keys, "j", "k"])
+    return reduced.unionByName(divided.withColumn("j", F.lit(pivot)))
+
+
+def _with_weights(columns: DataFrame, solved: DataFrame, keys: list[str]) -> DataFrame:
+    """Undo the scaling. The response gets -1, so the weighted sum of a row is its residual."""
+    unit_weights = solved.select(*keys, "j", F.posexplode("block")).select(
+        *keys, F.expr("j + pos AS i1"), F.expr("col[0] AS unit_weight")
+    )
+    response = columns.where("i1 = 0").select(*keys, F.col("length").alias("response_length"))
+    weight = "if(i1 = 0, -1, coalesce(try_divide(unit_weight * response_length, length), 0))"
+    joined = columns.join(unit_weights, [*keys, "i1"], "left").join(response, keys)
+    return joined.withColumn("weight", F.expr(weight))
+
+
+def _errors(design: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
+    return (
+        join_sharded(design, model, [*keys, "i1"], "i0", "last_row")
+        .groupBy(*keys, "i0")
+        .agg(F.expr("sum((v - mean) * weight) AS residual"))
+        .groupBy(*keys)
+        .agg(F.expr("sqrt(avg(residual * residual)) AS rmse"))
+    )
+
+
+def _tile_product(left: Tile, right: Tile) -> np.ndarray:
+    return left.values.T @ right.values
+
+
+def _divide(block: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    squares, directions = np.linalg.eigh(diagonal)
+    inverse = np.where(squares > DEPENDENT_SQUARE, 1 / squares, 0)
+    return directions @ (inverse[:, None] * (directions.T @ block))
+
+
+def _subtract_product(
+    block: np.ndarray, multiplier: np.ndarray | None, divided: np.ndarray | None
+) -> np.ndarray:
+    return block if multiplier is None else block - multiplier @ divided

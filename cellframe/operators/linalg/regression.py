@@ -1,38 +1,27 @@
 """Least squares with an intercept, for any number of problems of any height and width.
 
 Observations are reduced to a small R factor, tile by tile, so even an ill-conditioned problem
-keeps its digits. Problems with more columns than a tile are solved from their normal equations,
-by eliminating one block of columns at a time.
+keeps its digits. Problems with more columns than a tile are solved from their normal equations.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.functions.numeric import is_finite
-from cellframe.operators.frames import union_all
 from cellframe.operators.kernels import Tile, map_blocks
+from cellframe.operators.linalg.normal_equations import wide_fits
 from cellframe.operators.linalg.tiles import (
     BLOCK,
     TILE_SIDE,
-    add_blocks,
     fold_blocks,
-    meet,
     operand_tiles,
-    shaped_cells_to_tiles,
     triangular_factor,
 )
-from cellframe.operators.ordered import list_in_order
 from cellframe.operators.pairs import Pairs
-from cellframe.operators.skew import join_sharded, with_group_aggregates
-from cellframe.sources.storage import checkpoint
 
 # What is left of a column after the others are taken out, as a share of its length, below which
-# it counts as dependent on them. The normal equations see squares, and so fewer digits.
+# it counts as dependent on them.
 DEPENDENT_LENGTH = 1e-12
-DEPENDENT_SQUARE = 1e-12
 
 FIT = "observations bigint, intercept double, weights array<double>, rmse double"
 
@@ -48,7 +37,7 @@ def least_squares(pairs: Pairs, side: int = TILE_SIDE) -> DataFrame:
     tallest, widest = pairs.greatest("left_n0", "left_n1")
     fits = _narrow_fits(pairs.where(f"left_n1 <= {side}"), side, tallest)
     if widest > side:
-        fits = fits.unionByName(_wide_fits(pairs.where(f"left_n1 > {side}"), side, tallest, widest))
+        fits = fits.unionByName(wide_fits(pairs.where(f"left_n1 > {side}"), side, tallest, widest))
     return fits.where("observations >= size(weights) + 2")
 
 
@@ -90,98 +79,3 @@ def _solve_factor(r: np.ndarray) -> tuple[int, float, np.ndarray, float]:
     weights = (r[1:, -1] @ u * inverse) @ directions / scales
     residual = r[:, -1] - r[:, 1:-1] @ weights
     return observations, residual[0] / r[0, 0], weights, np.linalg.norm(residual[1:] / r[0, 0])
-
-
-def _wide_fits(pairs: Pairs, side: int, tallest: int, widest: int) -> DataFrame:
-    """The response is column 0 and has the first block to itself; predictors start at ``side``."""
-    keys = pairs.keys
-    column = [*keys, "i1"]
-    design = _usable_design(pairs, side)
-    columns = checkpoint(
-        design.groupBy(*column).agg(
-            F.count("*").alias("observations"),
-            F.max("i0").alias("last_row"),
-            F.avg("v").alias("mean"),
-            F.expr("if(min(v) < max(v), stddev_pop(v) * sqrt(count(*)), 0) AS length"),
-        )
-    )
-    design = checkpoint(join_sharded(design, columns, column, "i0", "last_row"))
-    unit_columns = design.withColumn("v", F.expr("coalesce(try_divide(v - mean, length), 0)"))
-    tiles = shaped_cells_to_tiles(unit_columns, keys, side)
-    met = meet(tiles.where("i1 > 0"), tiles, keys, ("n1", "n1"), side)
-    block = [*keys, "j", "k"]
-    products = map_blocks(met, _tile_product, ["left", "right"], BLOCK, [*block, "i0"])
-    system = checkpoint(fold_blocks(products, block, "i0", tallest, side, add_blocks))
-    for pivot in range(side, side + widest, side):
-        system = checkpoint(_eliminate(system, keys, pivot))
-
-    solved = system.select(*keys, "j", F.posexplode("block")).select(
-        *keys, F.expr("j + pos AS i1"), F.expr("col[0] AS unit_weight")
-    )
-    response = columns.where("i1 = 0").select(*keys, F.col("length").alias("response_length"))
-    # With a weight of -1 for the response, the weighted sum of a row is its residual.
-    weight = "if(i1 = 0, -1, coalesce(try_divide(unit_weight * response_length, length), 0))"
-    model = columns.join(solved, column, "left").join(response, list(keys))
-    model = model.withColumn("weight", F.expr(weight))
-    errors = (
-        join_sharded(design, model.select(*column, "weight", "last_row"), column, "i0", "last_row")
-        .groupBy(*keys, "i0")
-        .agg(F.expr("sum((v - mean) * weight) AS residual"))
-        .groupBy(*keys)
-        .agg(F.expr("sqrt(avg(residual * residual)) AS rmse"))
-    )
-    weights = F.array_compact(list_in_order(F.expr("if(i1 > 0, weight, NULL)"), ["i1"]))
-    fits = model.groupBy(*keys, "observations").agg(
-        F.expr("-sum(mean * weight) AS intercept"), weights.alias("weights")
-    )
-    return fits.join(errors, list(keys))
-
-
-def _usable_design(pairs: Pairs, side: int) -> DataFrame:
-    left, right = pairs.operands()
-    cells = union_all([left.withColumn("i1", F.col("i1") + side), right])
-    finite = cells.where(is_finite(F.col("v")))
-    counted = with_group_aggregates(finite, [*pairs.keys, "i0"], "i1", {"_cells": F.count("*")})
-    return counted.where("_cells = left_n1 + 1").select(
-        *pairs.keys, "i0", "i1", "v", F.expr("left_n0 AS n0"), F.expr(f"left_n1 + {side} AS n1")
-    )
-
-
-def _eliminate(system: DataFrame, keys: Sequence[str], pivot: int) -> DataFrame:
-    """One step of block Gauss-Jordan elimination, which removes the block column ``pivot``.
-
-    A problem that has no such column any more passes through unchanged.
-    """
-
-    def blocks(condition: str, name: str, *place: str) -> DataFrame:
-        chosen = system.where(condition).select(*keys, *place, F.col("block").alias(name))
-        return chosen.hint("merge")
-
-    pivot_row = blocks(f"j = {pivot} AND k != {pivot}", "block", "k").join(
-        blocks(f"j = {pivot} AND k = {pivot}", "diagonal"), list(keys)
-    )
-    divided = checkpoint(map_blocks(pivot_row, _divide, ["block", "diagonal"], BLOCK, [*keys, "k"]))
-    others = (
-        system.where(f"j != {pivot} AND k != {pivot}")
-        .join(blocks(f"k = {pivot}", "multiplier", "j"), [*keys, "j"], "left")
-        .join(divided.withColumnRenamed("block", "divided").hint("merge"), [*keys, "k"], "left")
-    )
-    inputs = ["block", "multiplier", "divided"]
-    reduced = map_blocks(others, _subtract_product, inputs, BLOCK, [*keys, "j", "k"])
-    return reduced.unionByName(divided.withColumn("j", F.lit(pivot)))
-
-
-def _tile_product(left: Tile, right: Tile) -> np.ndarray:
-    return left.values.T @ right.values
-
-
-def _divide(block: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-    squares, directions = np.linalg.eigh(diagonal)
-    inverse = np.where(squares > DEPENDENT_SQUARE, 1 / squares, 0)
-    return directions @ (inverse[:, None] * (directions.T @ block))
-
-
-def _subtract_product(
-    block: np.ndarray, multiplier: np.ndarray | None, divided: np.ndarray | None
-) -> np.ndarray:
-    return block if multiplier is None else block - multiplier @ divided

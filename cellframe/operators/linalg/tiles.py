@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.operators.frames import union_all
+from cellframe.operators.frames import gather, union_all
 from cellframe.operators.kernels import map_blocks
 from cellframe.operators.ordered import list_in_order
 from cellframe.operators.pairs import Pairs
@@ -233,12 +233,10 @@ class Tiling:
 
 
 def _packed(cells: DataFrame, by: Sequence[str], side: int, spark_type: str) -> DataFrame:
-    """Group cells by tile. A set drops copies before the shuffle, which also bounds its size."""
+    """The cells of each tile as a list ``v``, with their indices counted from its corner."""
     corner = named([f"i0 - i0 % {side}", f"i1 - i1 % {side}"], ["i0", "i1"])
     entry = f"struct(smallint(i0 % {side}) AS r, smallint(i1 % {side}) AS c, {spark_type}(v) AS v)"
-    # Built inside the aggregate, the entry would be interpreted instead of compiled.
-    entries = cells.select(*by, *corner, F.expr(f"{entry} AS _entry"))
-    return entries.groupBy(*by, "i0", "i1").agg(F.collect_set("_entry").alias("v"))
+    return gather(cells, [*by, *corner], F.expr(entry), "v")
 
 
 def _finished(packed: DataFrame, side: int) -> DataFrame:

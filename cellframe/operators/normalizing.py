@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.operators.frames import evaluate_once, union_all
+from cellframe.operators.frames import evaluate_once, gather, union_all
 from cellframe.operators.skew import with_group_aggregates
 from cellframe.sources.storage import checkpoint, checkpoint_and_measure
 from cellframe.tensor import Tensor, named
@@ -76,10 +76,8 @@ class Lines:
         """Gather the cells into runs."""
         index = tensor.indices[tensor.axis(axis)]
         line = [*tensor.keys, *(i for i in tensor.indices if i != index)]
-        entries = tensor.rows.select(
-            *line, F.expr(f"{index} div {run_length} AS _run"), F.struct(index, "v").alias("_entry")
-        )
-        runs = entries.groupBy(*line, "_run").agg(F.collect_set("_entry").alias("_entries"))
+        run = F.expr(f"{index} div {run_length} AS _run")
+        runs = gather(tensor.rows, [*line, run], F.struct(index, "v"), "_entries")
         runs = runs.select(*line, "_run", f"_entries.{index}", "_entries.v")
 
         beyond = tensor.rows.where(f"{index} >= {run_length}")

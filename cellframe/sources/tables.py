@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cellframe.functions.numeric import is_finite
 from cellframe.tensor import Tensor
 
+FILES_PER_BATCH_SETTING = "spark.cellframe.filesPerBatch"
+DEFAULT_FILES_PER_BATCH = 1000
+
 SCHEMAS = {
     "array_literals": "array_id bigint, body string",
     "cell_updates": (
@@ -52,12 +55,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_stream(
-    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1000
-) -> DataFrame:
+def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the files that arrive in it."""
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = table_path(tables_dir, "{" + name + "}")
+    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)
 

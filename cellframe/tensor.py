@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from cellframe.functions.numeric import SPARK_TYPES
-from cellframe.operators.frames import union_all
+from cellframe.operators.frames import gather, union_all
 from cellframe.operators.skew import fits_broadcast, join_sharded
 
 CELLS_PER_BLOCK = 4096
@@ -160,9 +160,7 @@ class Tensor:
             return route(self.cells)
         side = round(CELLS_PER_BLOCK ** (1 / self.ndim))
         corner = named([f"{i} - {i} % {side}" for i in self.indices], self.indices)
-        members = self.rows.select(*self.keys, *corner, F.struct(*self.indices, "v").alias("v"))
-        blocks = members.groupBy(*self.keys, *self.indices).agg(F.collect_set("v").alias("v"))
-        routed = route(blocks)
+        routed = route(gather(self.rows, [*self.keys, *corner], F.struct(*self.indices, "v"), "v"))
         return routed.select(*routed.drop(*self.indices, "v").columns, F.inline("v"))
 
     def shaped(self) -> Tensor:

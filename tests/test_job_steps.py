@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cellframe.plans import courses, machines, selection, students
-from cellframe.plans.catalog import jobs
+from cellframe.plans.catalog import equivalent_sql, jobs
 from cellframe.sources.tables import table_path
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_matches_sql, assert_same_rows, read_rows
 
 REASONS = {
     ("cell_update_merge", "quarantine"): {
@@ -165,3 +165,14 @@ def test_temperatures_add_up_in_kelvin(spark, awkward_tables):
     assert mixed[:4] == (1, 3, 2, pytest.approx(556.3))
     assert mixed.shown == f"{mixed.total_kelvin} K"
     assert broken == (2, 0, 7, None, None)
+
+
+def test_kelvin_totals_are_the_sums_of_the_daily_ones(spark, sample_tables):
+    totals = f"""
+        SELECT machine_id, sum(accepted)::BIGINT AS accepted, sum(rejected)::BIGINT AS rejected,
+               sum(total_kelvin) AS total_kelvin
+        FROM ({equivalent_sql()["stream_kelvin_daily"]})
+        GROUP BY ALL
+    """
+    result = machines.kelvin_totals(spark, sample_tables).drop("shown")
+    assert_matches_sql(result, sample_tables, totals)

@@ -2,7 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from cellframe.plans.catalog import jobs
 from cellframe.sources import storage
+from tests.support import assert_same_rows
 
 
 def test_outputs_and_checkpoints_go_to_the_configured_folder(spark):
@@ -24,3 +26,14 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("name", ["random_uniform", "stack_matrices", "matrix_product"])
+def test_a_result_is_rebuilt_after_the_executor_has_lost_everything(spark, awkward_tables, name):
+    result = jobs()[name](spark, awkward_tables)
+    before = result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result.collect(), before)

@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from cellframe.plans.catalog import equivalent_sql, jobs
-from cellframe.sources.tables import table_path
+from cellframe.sources.tables import FILES_PER_BATCH_SETTING, table_path
 from cellframe.streaming.store import KeyedTable
-from tests.awkward import ROWS, arrow_table
+from tests.awkward import ROWS, arrow_table, at
 from tests.support import assert_matches_sql, frame
 
 STREAMED_TABLE = {
@@ -66,6 +66,17 @@ def test_stream_resumes_after_a_stop_and_after_a_crash(
     run_and_check()
 
 
+def test_seats_move_when_earlier_forms_keep_arriving(spark, awkward_tables, tmp_path):
+    inbox = Inbox(awkward_tables, "enrolments", tmp_path / "tables")
+    for hours in ([5, 9], [12], [7, 5], [0]):
+        inbox.deliver([(hour, "A", None, f"name {hour}", None, None, at(hour)) for hour in hours])
+    session = spark.newSession()
+    session.conf.set(FILES_PER_BATCH_SETTING, "1")
+    seats = jobs()["stream_roster_seats"](session, inbox.tables_dir, output_dir=str(tmp_path))
+    assert [row.enrolment_id for row in seats.orderBy("seat").collect()] == [0, 5, 7, 9, 12]
+    assert len(list((tmp_path / "seats").glob("changes_*"))) == 4
+
+
 def test_refused_updates_are_quarantined_once(spark, awkward_tables, tmp_path):
     jobs()["stream_cell_updates"](spark, awkward_tables, output_dir=str(tmp_path))
     refused = spark.read.parquet(str(tmp_path / "quarantine" / "changes_*"))
