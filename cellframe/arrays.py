@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellframe.functions import numeric
-from cellframe.operators import combining, creation, elementwise, indexing, reduction, reshaping
+from cellframe.operators import (
+    combining,
+    creation,
+    elementwise,
+    indexing,
+    nesting,
+    reduction,
+    reshaping,
+)
 from cellframe.operators.alignment import keep_where
 from cellframe.operators.linalg.products import matmul
 from cellframe.operators.pairs import Pairs
@@ -54,7 +62,7 @@ class Array:
     @classmethod
     def from_nested(cls, df: DataFrame, column: str, keys: Sequence[str]) -> Array:
         """Arrays that are stored as nested lists, one in each row."""
-        return cls(creation.from_nested(df, column, keys))
+        return cls(nesting.from_nested(df, column, keys))
 
     @classmethod
     def constant(cls, spark: SparkSession, values: list) -> Array:
@@ -111,7 +119,7 @@ class Array:
 
     def to_nested(self, keep_axes: int = 0) -> DataFrame:
         """The arrays as nested lists in ``v``, but for their first ``keep_axes`` axes."""
-        return creation.to_nested(self.tensor, keep_axes)
+        return nesting.to_nested(self.tensor, keep_axes)
 
     __add__ = __radd__ = _binary(operator.add)
     __mul__ = __rmul__ = _binary(operator.mul)

@@ -1,27 +1,13 @@
-"""Making tensors from shapes and from nested lists, and nesting them again."""
+"""Making tensors from shapes and ranges, of any size."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from cellframe.functions.draws import uniform
-from cellframe.operators.frames import gather
-from cellframe.operators.skew import expand_range, join_sharded
-from cellframe.tensor import (
-    Tensor,
-    diagonal_sql,
-    extent_names,
-    index_names,
-    named,
-    size_sql,
-    unravel_sql,
-)
-
-# Longer than any line, so that none is cut. A line beyond Spark's own limit then fails the job.
-UNCUT = 2**63 - 1
+from cellframe.operators.skew import expand_range
+from cellframe.tensor import Tensor, extent_names, index_names, named, size_sql, unravel_sql
 
 
 def full(shapes: DataFrame, keys: Sequence[str], value: Column) -> Tensor:
@@ -63,75 +49,3 @@ def arange(df: DataFrame, keys: Sequence[str], start: Column, stop: Column, step
     value = (F.col("_start") + F.col("i0") * step).alias("v")
     rows = expand_range(ranges, "n0", "i0").select(*keys, "i0", value, "n0")
     return Tensor(rows, ranges.drop("_start"), tuple(keys), ndim=1)
-
-
-def from_nested(df: DataFrame, column: str, keys: Sequence[str]) -> Tensor:
-    """One array for each key from a column of nested lists; rows with equal keys are copies.
-
-    The rank is the depth of the column's type. A NULL leaf is an absent cell. Ragged and NULL
-    lists are rejected.
-    """
-    ndim = _depth(df.schema[column].dataType)
-    extents = extent_names(ndim)
-    level, lengths, checks = "v", [], ["v IS NOT NULL"]
-    for axis, extent in enumerate(extents):
-        if axis == 0:
-            lengths.append("array_size(v)")
-            continue
-        # ``level`` lists every sub-list along this axis; the first one sets the extent.
-        lengths.append(f"coalesce(array_size(get({level}, 0)), 0)")
-        checks.append(f"forall({level}, item -> array_size(item) <=> {extent})")
-        level = f"flatten({level})"
-    measured = df.select(*keys, F.col(column).alias("v")).select("*", *named(lengths, extents))
-    rectangular = " AND ".join(checks)
-
-    rows = measured.where(rectangular)
-    for index in index_names(ndim):
-        others = [name for name in rows.columns if name != "v"]
-        rows = rows.select(*others, F.posexplode("v").alias(index, "v"))
-    indices = named(index_names(ndim), index_names(ndim))
-    rows = rows.where("v IS NOT NULL").select(*keys, *indices, "v", *extents)
-    checked = Tensor(rows, measured, tuple(keys), ndim, has_copies=True).require_shapes(
-        rectangular, "ragged"
-    )
-    return replace(checked, shapes=checked.shapes.drop("v").distinct())
-
-
-def to_nested(tensor: Tensor, keep_axes: int = 0) -> DataFrame:
-    """The keys, the first ``keep_axes`` indices, and in ``v`` the other axes as nested lists.
-
-    Absent cells are NULL. One nested list must fit in a row.
-    """
-    while tensor.ndim > keep_axes:
-        lines = replace(tensor, rows=nest_in_pieces(tensor, UNCUT), has_copies=False)
-        tensor = lines.reindex(tensor.indices[:-1], tensor.extents[:-1])
-    return tensor.cells
-
-
-def nest_in_pieces(tensor: Tensor, length: int) -> DataFrame:
-    """Gather the last axis into lists ``v`` of at most ``length``, each from an index ``start``.
-
-    Cells are grouped before they meet their shape, so the grouping also removes copies and the
-    join sees one row for each list.
-    """
-    *outer, inner = tensor.indices
-    line = [*tensor.keys, *outer]
-    start = F.expr(f"{inner} - {inner} % {length:d} AS start")
-    entry = F.expr(f"struct(int({inner} % {length}) AS i, v)")
-    pieces = gather(tensor.rows, [*line, start], entry, "_entries")
-    pieces = pieces.withColumn("_entries", F.sort_array("_entries"))
-    position, last_position = diagonal_sql([*outer, "start"], tensor.extents)
-    pieces = join_sharded(pieces, tensor.shapes, tensor.keys, position, last_position)
-
-    def gap_before(k: str, index: str) -> str:
-        return f"array_repeat(NULL, int({index}) - coalesce(get(_entries, {k} - 1).i + 1, 0))"
-
-    size = f"least({tensor.extents[-1]} - start, {length})"
-    spaced = f"transform(_entries, (e, k) -> concat({gap_before('k', 'e.i')}, array(e.v)))"
-    padded = f"concat(flatten({spaced}), {gap_before('size(_entries)', size)})"
-    values = F.expr(f"if(size(_entries) = {size}, _entries.v, {padded}) AS v")
-    return pieces.select(*line, "start", values)
-
-
-def _depth(data_type: DataType) -> int:
-    return 1 + _depth(data_type.elementType) if isinstance(data_type, ArrayType) else 0

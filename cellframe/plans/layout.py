@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellframe.operators import combining, creation, reshaping
+from cellframe.operators import combining, nesting, reshaping
 from cellframe.operators.frames import union_all
 from cellframe.sources.storage import JobOutput
 from cellframe.sources.tables import read_matrices
@@ -66,7 +66,7 @@ def matrix_export(
 
     A list must fit in a row; beyond that, use :func:`matrix_export_pieces`. Writes ``rows``.
     """
-    rows = creation.to_nested(read_matrices(spark, tables_dir), keep_axes=1)
+    rows = nesting.to_nested(read_matrices(spark, tables_dir), keep_axes=1)
     output = JobOutput(spark, "matrix_export", output_dir)
     return output.write("rows", rows.withColumnRenamed("v", "row_values"))
 
@@ -79,7 +79,7 @@ def matrix_export_pieces(
     Writes ``pieces``. A piece without a cell is left out.
     """
     matrices = read_matrices(spark, tables_dir)
-    pieces = creation.nest_in_pieces(matrices, length).withColumnRenamed("v", "row_values")
+    pieces = nesting.nest_in_pieces(matrices, length).withColumnRenamed("v", "row_values")
     return JobOutput(spark, "matrix_export_pieces", output_dir).write("pieces", pieces)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellframe.functions import outlines, packed
 from cellframe.functions.draws import jitter
-from cellframe.operators import creation, indexing, reduction
+from cellframe.operators import creation, indexing, nesting, reduction
 from cellframe.operators.combining import stack_along_key
 from cellframe.operators.frames import union_all
 from cellframe.operators.ordered import number_rows
@@ -150,5 +150,5 @@ def _sound_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _histories(spark: SparkSession, tables_dir: str) -> Tensor:
     """Each polygon as an array over time, vertex and coordinate."""
-    frames = creation.from_nested(_sound_frames(spark, tables_dir), "vertices", FRAME)
+    frames = nesting.from_nested(_sound_frames(spark, tables_dir), "vertices", FRAME)
     return stack_along_key(frames, "t")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellframe import Array, concatenate, stack
 from cellframe.functions import numeric
-from cellframe.operators import creation, elementwise, indexing
+from cellframe.operators import creation, elementwise, indexing, nesting
 from cellframe.operators.skew import RANGE_CHUNK
 from tests.support import arrays_of, assert_arrays, frame, plan_of, tensor_of
 
@@ -157,6 +157,14 @@ def test_nested_lists_round_trip(spark, nested):
     assert value_of(Array.constant(spark, nested)[::2]) == nested[::2]
 
 
+def test_long_lines_are_nested_from_pieces(spark):
+    wide = counting(2, 11)
+    wide[0, :4] = wide[0, 9:] = wide[1, 3:6] = np.nan
+    matrices = [wide, counting(4, 3)]
+    for key, nested in nesting.to_nested(tensor_of(spark, matrices), piece_length=3).collect():
+        np.testing.assert_array_equal(np.array(nested, float), matrices[key], strict=True)
+
+
 def test_ragged_lists_are_rejected(spark):
     rows = enumerate([[[1, 2], [3, None]], [[1, 2], [3]], [[1], None], None, [[], []]])
     arrays = Array.from_nested(frame(spark, rows, "id int, x array<array<int>>"), "x", ["id"])
