@@ -12,9 +12,11 @@ an aggregate on the join key, which is the usual case when a summary goes back t
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from cellframe.session import parallelism
 from cellframe.sources.storage import checkpoint_and_measure
@@ -123,13 +125,13 @@ def join_salted(
     identity: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join that splits the keys that are crowded in ``rows``.
+    """An inner, left, semi or anti join that splits the keys that are crowded in ``rows``.
 
     The rows of such a key are dealt out by their ``identity``, and its lookup rows are repeated
     for every salt. All other keys have the single salt 0.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("a salted join repeats lookup rows, so it must be 'inner' or 'left'")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a salted join repeats lookup rows, so it cannot be {how!r}")
     crowded = F.broadcast(crowded_keys(rows, on, identity))
     salts = F.expr("coalesce(_salts, 1)")
 
@@ -143,14 +145,51 @@ def join_salted(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+class Measured(NamedTuple):
+    """A checkpointed lookup table, with its number of rows and its size in bytes."""
+
+    table: DataFrame
+    rows: int
+    size: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> Self:
+        """Compute ``df`` at once and measure it."""
+        table, figures = checkpoint_and_measure(df, "count(*)", f"sum({row_bytes_sql(df)})")
+        return cls(table, *figures)
+
+    def renamed(self, *names: str) -> Self:
+        """The same rows under other column names."""
+        return self._replace(table=self.table.toDF(*names))
+
+    def joined_to(
+        self, rows: DataFrame, on: Sequence[str], identity: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join ``rows`` to this table: by broadcast if it is small, and otherwise salted."""
+        if fits_broadcast(self.table, self.size, bytes_each=1):
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return join_salted(rows, self.table, on, identity, how)
+
+
+def row_bytes_sql(df: DataFrame) -> str:
+    """SQL for what a row of ``df`` takes in a broadcast. Texts and nested values are measured."""
+    varying = [
+        f"octet_length(to_json(array(`{field.name}`)))"
+        for field in df.schema
+        if not isinstance(field.dataType, NumericType | BooleanType)
+    ]
+    return " + ".join([f"{max(NUMERIC_ROW_BYTES, 16 * len(df.columns))}L", *varying])
+
+
 def join_measured(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], identity: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    identity: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join that computes ``lookup`` at once, then broadcasts it if small or else salts."""
-    lookup, (size,) = checkpoint_and_measure(lookup, "sum(length(to_json(struct(*))))")
-    if fits_broadcast(lookup, size, bytes_each=1):
-        return rows.join(F.broadcast(lookup), list(on))
-    return join_salted(rows, lookup, on, identity)
+    """A join that computes ``lookup`` at once, then broadcasts it if small or else salts."""
+    return Measured.of(lookup).joined_to(rows, on, identity, how)
 
 
 def expand_range(df: DataFrame, count: str, name: str) -> DataFrame:
