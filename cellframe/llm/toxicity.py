@@ -20,7 +20,7 @@ from cellframe.llm.batches import CHUNK_BYTES, chunk_bounds, chunks
 from cellframe.llm.boosting import BoostedTrees, Calibration
 from cellframe.llm.columns import texts_of
 from cellframe.llm.fingerprints import shingle_hashes
-from cellframe.llm.toxicity_features import N_FEATURES, Lexicon, dense_features, stem_uses
+from cellframe.llm.toxicity_features import FEATURES, Lexicon, dense_features, stem_uses
 from cellframe.operators.skew import join_measured
 from cellframe.sources.storage import checkpoint
 
@@ -136,6 +136,6 @@ def _feature_rows(examples: DataFrame, lexicons: list[Lexicon]) -> tuple[np.ndar
                 yield pa.record_batch({"row": list(rows)})
 
     described = examples.mapInArrow(describe, "row array<double>").toArrow()["row"]
-    rows = described.combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES + 2)
+    rows = described.combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES) + 2)
     rows = rows[np.lexsort(rows.T)]
-    return rows[:, :N_FEATURES], rows[:, -2], rows[:, -1]
+    return rows[:, :-2], rows[:, -2], rows[:, -1]

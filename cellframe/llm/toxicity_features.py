@@ -33,7 +33,11 @@ DISGUISES = bytes.maketrans(b"013457@$", b"oieastas")
 OBFUSCATED = r"[a-z][0-9@$*]+[a-z]|aaa|eee|iii|ooo|uuu"
 
 FOLDING = word_folding(string.whitespace + re.sub("[@$*]", "", string.punctuation))
-CHARACTER_CLASSES = (string.ascii_uppercase, string.punctuation, "!?")
+CHARACTER_CLASSES = {
+    "capitals": string.ascii_uppercase,
+    "punctuation": string.punctuation,
+    "exclamations": "!?",
+}
 
 # A stem is the start of a word with a space appended, so a short word is a stem of its own.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 9, 12)
@@ -41,7 +45,18 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, 9, 12)
 MAX_USES = 4
 PROXIMITY_WORDS, BURST_WORDS = 4, 100
 
-N_FEATURES = 18
+# Abusive words are insults and strong stems, and suspect ones include the weak stems. Aimed words
+# are abusive ones near a second-person pronoun, and a burst is the most abusive words in one place.
+COUNTED = ("abusive", "suspect", "aimed")
+WORD_CLASSES = (*COUNTED, "insult", "strong", "weak", "second_person", "obfuscated", "obfuscated_abuse")
+FEATURES = (
+    *(f"{name}_density" for name in WORD_CLASSES),
+    *COUNTED,
+    "burst",
+    "words",
+    "word_length",
+    *CHARACTER_CLASSES,
+)
 
 
 class Lexicon(NamedTuple):
@@ -52,33 +67,22 @@ class Lexicon(NamedTuple):
 
 
 def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """A row of ``N_FEATURES`` numbers for each whole text. Each distinct word is examined once."""
+    """A row of the ``FEATURES`` for each whole text. Each distinct word is examined once."""
     words = split_words(texts, FOLDING)
     vocabulary, places = words.vocabulary()
-    plain, bounds = _undisguised(vocabulary), bounds_of(words.counts)
-    n_words = np.maximum(words.counts, 1)
-
-    def positions(marked: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(marked[places])
-
-    def count(found: np.ndarray) -> np.ndarray:
-        return np.diff(np.searchsorted(found, bounds))
-
-    insult = _matches(plain, f"^(?:{'|'.join(INSULTS)})s? ")
-    strong, weak = (_starts_with_any(plain, stems) for stems in lexicon)
-    abusive, suspect = positions(insult | strong), positions(insult | strong | weak)
-    addresses = positions(_starts_with_any(plain, [f"{word} " for word in SECOND_PERSON]))
-    obfuscated = _matches(vocabulary, OBFUSCATED)
+    bounds, n_words = bounds_of(words.counts), np.maximum(words.counts, 1)
+    classes = _word_classes(vocabulary, lexicon)
+    found = {name: np.flatnonzero(marked[places]) for name, marked in classes.items()}
+    abusive = found["abusive"]
+    found["aimed"] = abusive[_nearby(abusive, found["second_person"], bounds, PROXIMITY_WORDS) > 0]
 
-    aimed = abusive[_nearby(abusive, addresses, bounds, PROXIMITY_WORDS) > 0]
-    burst, owners = np.zeros(len(texts)), np.searchsorted(bounds, abusive, side="right") - 1
-    np.maximum.at(burst, owners, _nearby(abusive, abusive, bounds, BURST_WORDS))
-    rare = insult, strong, weak, obfuscated, obfuscated & (insult | strong)
-    densities = [count(found) / n_words for found in (abusive, suspect, addresses, aimed)]
-    densities += [count(positions(marked)) / n_words for marked in rare]
-    counts = [count(abusive), count(suspect), count(aimed), burst, words.counts]
-    word_length = byte_lengths(texts) / n_words
-    return np.column_stack([*densities, *counts, word_length, *_character_rates(texts)])
+    figures = {name: np.diff(np.searchsorted(found[name], bounds)) for name in WORD_CLASSES}
+    figures |= {f"{name}_density": count / n_words for name, count in figures.items()}
+    figures |= {"words": words.counts, "word_length": byte_lengths(texts) / n_words}
+    figures |= {"burst": np.zeros(len(texts)), **_character_rates(texts)}
+    owners = np.searchsorted(bounds, abusive, side="right") - 1
+    np.maximum.at(figures["burst"], owners, _nearby(abusive, abusive, bounds, BURST_WORDS))
+    return np.column_stack([figures[name] for name in FEATURES])
 
 
 def stem_uses(texts: pa.Array, groups: np.ndarray, n_groups: int) -> tuple[pa.Array, np.ndarray]:
@@ -101,6 +105,23 @@ def stem_uses(texts: pa.Array, groups: np.ndarray, n_groups: int) -> tuple[pa.Ar
     return pa.concat_arrays(all_stems), np.concatenate(all_uses)
 
 
+def _word_classes(vocabulary: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
+    plain = _undisguised(vocabulary)
+    insult = _matches(plain, f"^(?:{'|'.join(INSULTS)})s? ")
+    strong, weak = (_starts_with_any(plain, stems) for stems in lexicon)
+    obfuscated = _matches(vocabulary, OBFUSCATED)
+    return {
+        "abusive": insult | strong,
+        "suspect": insult | strong | weak,
+        "insult": insult,
+        "strong": strong,
+        "weak": weak,
+        "second_person": _starts_with_any(plain, [f"{word} " for word in SECOND_PERSON]),
+        "obfuscated": obfuscated,
+        "obfuscated_abuse": obfuscated & (insult | strong),
+    }
+
+
 def _undisguised(vocabulary: pa.Array) -> pa.Array:
     """Each word with letters for the signs that stand in for them, and a space at its end."""
     ended = pc.binary_join_element_wise(vocabulary, " ", "")
@@ -126,11 +147,11 @@ def _nearby(centres: np.ndarray, others: np.ndarray, bounds: np.ndarray, reach:
     return np.searchsorted(others, high) - np.searchsorted(others, low)
 
 
-def _character_rates(texts: pa.Array) -> list[np.ndarray]:
+def _character_rates(texts: pa.Array) -> dict[str, np.ndarray]:
     data, sizes = joined_bytes(texts), byte_lengths(texts)
-    rates = []
-    for members in CHARACTER_CLASSES:
+    rates = {}
+    for name, members in CHARACTER_CLASSES.items():
         marked = data.translate(bytes(chr(byte) in members for byte in range(256)))
         found = np.flatnonzero(np.frombuffer(marked, bool))
-        rates.append(np.diff(np.searchsorted(found, bounds_of(sizes))) / np.maximum(sizes, 1))
+        rates[name] = np.diff(np.searchsorted(found, bounds_of(sizes))) / np.maximum(sizes, 1)
     return rates
