@@ -12,6 +12,8 @@ TREES, DEPTH, LEARNING_RATE = 60, 3, 0.25
 BINS = 32
 # Added to each leaf's curvature, which shrinks the leaves that few rows reach.
 RIDGE = 1.0
+# A cut must gain more than the best of some hundred meaningless ones would by chance.
+MIN_GAIN = 8.0
 
 
 class BoostedTrees(NamedTuple):
@@ -28,8 +30,8 @@ class BoostedTrees(NamedTuple):
         cuts = np.array([_cuts(column) for column in rows.T])
         binned = [np.searchsorted(own, column) for own, column in zip(cuts, rows.T)]
         bias = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
-        shape = TREES, DEPTH
-        model = cls(bias, np.zeros(shape, int), np.zeros(shape), np.zeros((TREES, 2**DEPTH)))
+        features, thresholds = np.zeros((TREES, DEPTH), int), np.full((TREES, DEPTH), np.inf)
+        leaves = np.zeros((TREES, 2**DEPTH))
         margins = np.full(len(rows), bias)
         for tree in range(TREES):
             chances = 1 / (1 + np.exp(-margins))
@@ -38,13 +40,13 @@ class BoostedTrees(NamedTuple):
             for level in range(DEPTH):
                 gains = np.array([_gains(leaf * BINS + own, 2**level, moments) for own in binned])
                 feature, cut = np.unravel_index(gains.argmax(), gains.shape)
-                model.features[tree, level] = feature
-                model.thresholds[tree, level] = cuts[feature, cut]
-                leaf = 2 * leaf + (binned[feature] > cut)
+                if gains[feature, cut] >= MIN_GAIN:
+                    features[tree, level], thresholds[tree, level] = feature, cuts[feature, cut]
+                leaf = 2 * leaf + (rows[:, feature] > thresholds[tree, level])
             slope, curvature = (np.bincount(leaf, moment, 2**DEPTH) for moment in moments)
-            model.leaves[tree] = LEARNING_RATE * slope / (curvature + RIDGE)
-            margins += model.leaves[tree, leaf]
-        return model
+            leaves[tree] = LEARNING_RATE * slope / (curvature + RIDGE)
+            margins += leaves[tree, leaf]
+        return cls(bias, features, thresholds, leaves)
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
         """The log odds of label 1 for each row."""
@@ -92,4 +94,4 @@ def _gains(cells: np.ndarray, leaves: int, moments: tuple) -> np.ndarray:
     )
     below = slope**2 / (curvature + RIDGE)
     above = (slope[:, -1:] - slope) ** 2 / (curvature[:, -1:] - curvature + RIDGE)
-    return (below + above).sum(axis=0)[:-1]
+    return (below + above - below[:, -1:]).sum(axis=0)[:-1]

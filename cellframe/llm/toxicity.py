@@ -29,14 +29,16 @@ STEMS_PER_TIER = 500
 
 
 class Tier(NamedTuple):
-    """What a stem needs: toxic uses in all and for each toxic example, and their share of its uses."""
+    """What a stem needs: toxic uses, in all and for each toxic example, and a rate in toxic texts
+    of ``lift`` times that in clean ones.
+    """
 
     uses: int
     uses_per_example: float
-    purity: float
+    lift: float
 
 
-STRONG, WEAK = Tier(10, 0.02, 0.9), Tier(6, 0.005, 0.7)
+STRONG, WEAK = Tier(6, 0.02, 12), Tier(4, 0.01, 12)
 
 
 class ToxicityModel(NamedTuple):
@@ -101,27 +103,37 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
 
     partial = examples.mapInArrow(count, ", ".join(["stem string", *map("{} bigint".format, names)]))
     totals = partial.groupBy("stem").agg(*(F.sum(name).alias(name) for name in names))
+    n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    odds = (n_toxic + 1) / (n_clean + 1)
     clean, toxic = " + ".join(names[:FOLDS]), " + ".join(names[FOLDS:])
-    # The sample bounds this table, and few stems are used mostly by toxic texts.
-    candidates = totals.where(f"{toxic} >= greatest({WEAK.uses}, {clean})").toArrow().sort_by("stem")
+    # The sample bounds this table, and few stems are far more common in toxic texts.
+    is_candidate = f"{toxic} >= greatest({WEAK.uses}, {WEAK.lift / 2 * odds} * ({clean}))"
+    candidates = totals.where(is_candidate).toArrow().sort_by("stem")
     stems = candidates["stem"].to_pylist()
     uses = np.array([candidates[name].to_numpy() for name in names]).reshape(2, FOLDS, len(stems))
-    n_toxic = examples.where("toxic").count()
     return [
-        Lexicon(*(_stems(tier, stems, *kept.sum(axis=1), n_toxic) for tier in (STRONG, WEAK)))
+        Lexicon(*(_stems(tier, stems, kept.sum(axis=1), n_toxic, odds) for tier in (STRONG, WEAK)))
         for kept in (uses[:, np.arange(FOLDS) != left_out] for left_out in range(FOLDS + 1))
     ]
 
 
-def _stems(
-    tier: Tier, stems: list[str], clean: np.ndarray, toxic: np.ndarray, n_toxic: int
-) -> list[str]:
-    """The most used stems that qualify for a tier and do not just extend another that does."""
+def _stems(tier: Tier, stems: list[str], uses: np.ndarray, n_toxic: int, odds: float) -> list[str]:
+    """The stems that qualify for a tier, by falling likelihood ratio against no link to toxicity.
+
+    Of two stems of which one starts with the other, only the better one is taken.
+    """
+    clean, toxic = uses
     is_common = toxic >= max(tier.uses, tier.uses_per_example * n_toxic)
-    qualifies = is_common & (toxic >= tier.purity * (toxic + clean + 1))
-    uses = {stems[place]: toxic[place] for place in np.flatnonzero(qualifies)}
-    shortest = [stem for stem in uses if not any(stem[:end] in uses for end in range(len(stem)))]
-    return sorted(shortest, key=uses.get, reverse=True)[:STEMS_PER_TIER]
+    qualified = np.flatnonzero(is_common & (toxic >= tier.lift * odds * (clean + 1)))
+    expected = np.outer([1, odds], clean + toxic + 1) / (1 + odds)
+    evidence = (uses * np.log((uses + 0.5) / expected)).sum(axis=0)
+    chosen: list[str] = []
+    for stem in (stems[place] for place in sorted(qualified, key=lambda place: -evidence[place])):
+        if len(chosen) == STEMS_PER_TIER:
+            break
+        if not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
+            chosen.append(stem)
+    return chosen
 
 
 def _feature_rows(examples: DataFrame, lexicons: list[Lexicon]) -> tuple[np.ndarray, ...]:

@@ -124,7 +124,7 @@ def _word_classes(vocabulary: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarra
 
 def _undisguised(vocabulary: pa.Array) -> pa.Array:
     """Each word with letters for the signs that stand in for them, and a space at its end."""
-    ended = pc.binary_join_element_wise(vocabulary, " ", "")
+    ended = pc.binary_join_element_wise(pc.utf8_lower(vocabulary), " ", "")
     _, offsets, data = ended.buffers()
     letters = pa.py_buffer(bytes(data or b"").translate(DISGUISES))
     return pa.Array.from_buffers(pa.string(), len(ended), [None, offsets, letters])
