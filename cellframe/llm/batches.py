@@ -66,7 +66,8 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 
 def joined_bytes(texts: pa.Array, separator: bytes = b"") -> bytes:
     """The texts in UTF-8, end to end."""
-    return separator.join(texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
+    encoded = texts.cast(pa.large_binary()).fill_null(b"")
+    return separator.join(encoded.to_numpy(zero_copy_only=False))
 
 
 def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -3,28 +3,36 @@
 import json
 import os
 import string
-from array import array
+from collections.abc import Callable
+from functools import reduce
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cellframe.llm.batches import (
+    GOLDEN,
     PerWorker,
     bounds_of,
     byte_lengths,
     chunk_bounds,
     cut_bytes,
     joined_bytes,
+    ranges,
 )
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers the ids of so many words of at most so many bytes: about 130 MB.
-REMEMBERED_WORDS = 690_000
-LONGEST_REMEMBERED = 32
+# A worker's memory of words takes 128 MB for its slots, and 32 MB for their ids.
+SLOT_BITS, REMEMBERED_IDS = 22, 2**23
+# Shorter words are their own key, filled up with a byte that UTF-8 never uses.
+KEY_BYTES = 24
+KEY_FILLERS = np.triu(np.full((KEY_BYTES + 1, KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+WORDS_PER_CALL = 256
 
 
 def default_tokenizer() -> str:
@@ -58,49 +66,92 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_words(json.loads(definition))
         self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
+        self._memory = WordMemory() if _splits_at_words(json.loads(definition)) else None
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more texts end to end, as 32-bit integers, and how many each has."""
-        parts = [self._encode_chunk(texts[start:stop]) for start, stop in chunk_bounds(texts)]
-        ids, lengths = map(np.concatenate, zip(*parts))
-        return ids.astype("<u4", copy=False), lengths
-
-    def _encode_chunk(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = self._encode_by_word if self._memory else self._encode_whole
+        parts = [encode(texts[start:stop]) for start, stop in chunk_bounds(texts)]
+        ids, counts = map(np.concatenate, zip(*parts))
+        return np.insert(ids, np.cumsum(counts), self._end_id), counts + 1
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.large_string()).fill_null("").to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = joined_bytes(texts), bounds_of(byte_lengths(texts))
-        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices)
-
-        _, offsets, values = encoded.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)] // 4
-        ids = np.frombuffer(values, np.uint32, bounds[-1])
-        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        unknown = [words[place].decode(errors="replace") for place in missing]
-        encodings = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-        for place, encoding in zip(missing, encodings):
-            ids[place] = array("I", encoding.ids).tobytes()
-            if len(self._known) < REMEMBERED_WORDS and len(words[place]) <= LONGEST_REMEMBERED:
-                self._known[words[place]] = ids[place]
-        return ids
+        ids, counts = self._memory.recall(data, cuts, self._encode_words)
+        return ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, text_bounds)])
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_encode_whole`, but faster: words that cannot merge share a string."""
+        data, bounds = joined_bytes(words), bounds_of(byte_lengths(words))
+        cuts = np.union1d(bounds[~_word_ends(data)[bounds]], bounds[::WORDS_PER_CALL])
+        ids, _ = self._encode_whole(cut_bytes(np.frombuffer(data, np.uint8), cuts))
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+
+class WordMemory:
+    """The ids of words that were seen before, in a hash table that a whole chunk probes at once.
+
+    A slot holds a word itself, so a collision costs a second encoding but never a wrong id.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros((2**SLOT_BITS, KEY_BYTES // 8 + 1), np.uint64)
+        self._ids, self._used = np.empty(REMEMBERED_IDS, "<u4"), 0
+
+    def recall(self, data: bytes, cuts: np.ndarray, encode: Callable) -> tuple[np.ndarray, ...]:
+        """The ids of the words between ``cuts`` and their counts; ``encode`` supplies new ones."""
+        self._make_room(len(data))
+        padded = np.frombuffer(data + bytes(KEY_BYTES), np.uint8)
+        lengths = np.minimum(np.diff(cuts), KEY_BYTES)
+        keys = np.ndarray(len(data), f"V{KEY_BYTES}", padded, strides=(1,))[cuts[:-1]]
+        keys = keys.view(np.uint64).reshape(-1, KEY_BYTES // 8) | KEY_FILLERS.take(lengths, axis=0)
+        hashes = reduce(lambda done, part: (done ^ done >> 32 ^ part) * GOLDEN, keys.T, GOLDEN)
+        slots = (hashes >> 64 - SLOT_BITS).view(np.int64)
+
+        found = self._slots.take(slots, axis=0)
+        missed = np.flatnonzero(reduce(np.bitwise_or, map(np.bitwise_xor, keys.T, found.T)))
+        new_words = cut_bytes(padded, cuts).take(missed).dictionary_encode()
+        ids, counts = encode(new_words.dictionary)
+        self._ids[self._used : self._used + len(ids)] = ids
+        places = (self._used + bounds_of(counts)[:-1]) << 32 | counts
+        self._used += len(ids)
+        found[missed, :-1], found[missed, -1] = keys[missed], places[new_words.indices.to_numpy()]
+        short = missed[lengths[missed] < KEY_BYTES]
+        self._slots[slots[short]] = found[short]
+
+        places = found[:, -1].astype(np.int64)
+        counts = places & (2**32 - 1)
+        return self._ids.take(ranges(places >> 32, counts)), counts
+
+    def _make_room(self, ids: int) -> None:
+        """Start afresh when full, which also drops the words that have gone out of use."""
+        if self._used + ids > len(self._ids):
+            self._slots.fill(0)
+            self._ids, self._used = np.empty(max(REMEMBERED_IDS, ids), "<u4"), 0
 
 
 def _splits_at_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 

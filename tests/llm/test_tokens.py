@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from cellframe.llm import tokens
 from cellframe.llm.tokens import Encoder, default_tokenizer
-from tests.llm.corpus import odd_texts
+from tests.llm.corpus import odd_texts, prose
 
 TRICKY = "ab'stl19 \n\t\r.,!_é漢😀\u00a0\u0085\u2003\u2028\u3000\u1680\ufeff\u0301\x1c\x00"
 
@@ -34,6 +35,14 @@ def test_odd_texts(encoder, plain_ids):
     assert encoded(encoder, odd_texts()) == [[*plain_ids(text), 2] for text in odd_texts()]
 
 
+def test_a_tiny_memory_changes_no_id(rng, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "SLOT_BITS", 3)
+    monkeypatch.setattr(tokens, "REMEMBERED_IDS", 1000)
+    encoder = Encoder(Path(default_tokenizer()).read_text(encoding="utf-8"), end_id=2)
+    for text in (prose(rng, length) for length in (5, 60, 60, 900, 60, 60, 5)):
+        assert encoded(encoder, [text, text]) == [[*plain_ids(text), 2]] * 2
+
+
 def test_a_tokenizer_that_normalizes_sees_whole_texts():
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Hello,  World's END\n", "", "é 12"]
