@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cellframe.llm.columns import or_empty
 
 KINDS = ("create", "delta", "edit", "regenerate", "delete")
+PAGE_TURNS = 256
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 
 # Control strings and their codes. Once the backslash is replaced, every backslash starts a code,
@@ -29,7 +30,7 @@ ROLE_ESCAPES = (*TEXT_ESCAPES, (":", r"\c"))
 
 
 def format_conversations(
-    events: DataFrame, *, trained_role: str = "assistant", page_turns: int = 256
+    events: DataFrame, *, trained_role: str = "assistant", page_turns: int = PAGE_TURNS
 ) -> DataFrame:
     """Fold a log and render it: ``conv_id, page, n_turns, formatted, loss_spans``.
 
@@ -40,7 +41,7 @@ def format_conversations(
     return render(fold_events(events, page_turns), trained_role)
 
 
-def fold_events(events: DataFrame, page_turns: int = 256) -> DataFrame:
+def fold_events(events: DataFrame, page_turns: int = PAGE_TURNS) -> DataFrame:
     """The final messages: ``conv_id, page, turn, message_id, role, text``.
 
     An event that was delivered twice counts once, and one of an unknown or NULL kind not at all.
@@ -85,10 +86,11 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     start = (F.col("end") - len(TURN_END) - length).cast("int")
     span = F.struct(start.alias("start"), length.alias("length"))
     pieces = F.sort_array(F.collect_list(F.struct("end", "rendered")))
+    spans = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
     return placed.groupBy(*page).agg(
         F.count("*").alias("n_turns"),
         F.array_join(pieces.rendered, "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
+        spans.alias("loss_spans"),
     )
 
 

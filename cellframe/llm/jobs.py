@@ -118,7 +118,8 @@ def packing_list(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, each with a checksum in place of its ids."""
     pieces = pack_documents(docs, default_tokenizer(), end_id=0, window=1024)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ["sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def _is_held_out() -> Column:

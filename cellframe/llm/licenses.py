@@ -45,7 +45,9 @@ class LicenseScan(NamedTuple):
     spans: DataFrame
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES) -> LicenseScan:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES
+) -> LicenseScan:
     """Search the whole texts of ``doc_id, text`` for templates of three words or more.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. Every

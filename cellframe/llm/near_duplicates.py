@@ -41,7 +41,7 @@ BLOCK_SHINGLES = 2**19
 def near_duplicate_groups(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, miss_rate: float = 1e-5
 ) -> DataFrame:
-    """Give each row of ``doc_id, text`` its ``n_shingles, component_id`` and whether it is ``kept``.
+    """Give each row of ``doc_id, text`` its ``n_shingles``, its ``component_id`` and ``kept``.
 
     Words are split at ASCII white space, with A to Z lower-cased. Two documents are linked if the
     Jaccard similarity of their whole shingle sets is ``threshold`` or more. Banding misses a pair
@@ -216,7 +216,8 @@ def _loners(crowd: DataFrame, shingle_words: int, bound: Fraction) -> DataFrame:
     distinct = crowd.select("text_hash", "text").distinct()
     counts = distinct.mapInArrow(count, ", ".join(f"{name} bigint" for name in names))
     owner = (F.min(name).alias(name) for name in ("text_hash", "size"))
-    private = counts.groupBy("shingle").agg(F.sum("texts").alias("texts"), *owner).where("texts = 1")
+    totals = counts.groupBy("shingle").agg(F.sum("texts").alias("texts"), *owner)
+    private = totals.where("texts = 1")
     shareable = F.col("size") - F.col("count")
     too_few = shareable * bound.denominator < F.col("size") * bound.numerator
     return private.groupBy("text_hash", "size").count().where(too_few).select("text_hash")

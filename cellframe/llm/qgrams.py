@@ -66,7 +66,7 @@ class WindowIndex:
         self._entries = ((rows << 32) - offsets)[np.argsort(slots)]
 
     def search(self, texts: Sequence[str]) -> list[Match]:
-        """The best occurrence within the edit budget in each band, sorted by text, item and start."""
+        """The best occurrence within the edit budget in each band, by text, item and start."""
         gap = FILLER * (self._window + 4 * 2**self._bin_bits)
         symbols, origins = self._normalized(gap.join(["", *texts, ""]))
         text_starts = bounds_of([len(text) + len(gap) for text in texts]) + len(gap)
@@ -122,7 +122,7 @@ class WindowIndex:
             yield from (bands[n : n + BANDS_PER_STEP] for n in range(0, len(bands), BANDS_PER_STEP))
 
     def _align(self, symbols: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Align each window within its band, all at once; the window, span and edits of those that fit."""
+        """Align all windows within their bands; the window, span and edits of those that fit."""
         rows, lowest = bands >> 32, (bands & (2**32 - 1)) - self._slack
         width = 2 * (2**self._bin_bits + self._slack)
         lengths, columns = self._lengths[rows], np.arange(width, dtype=np.int32)[:, None]

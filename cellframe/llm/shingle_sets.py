@@ -87,7 +87,7 @@ def band_keys(sketches: np.ndarray, width: int) -> np.ndarray:
 
 
 def similarity_classes(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """For each set, the first one that it reaches by exact similarities of ``threshold`` or more."""
+    """For each set, the first that it reaches by exact similarities of ``threshold`` or more."""
     sizes = np.array([len(each) for each in sets])
     shared = _intersection_sizes(np.concatenate(sets), sizes)
     union = sizes[:, None] + sizes - shared

@@ -77,7 +77,8 @@ class TokenStore:
 
         asked = keys.select(F.col("doc_id").cast("bigint")).distinct()
         schema = ", ".join(f"{name} bigint" for name in ("doc_id", *PLACE))
-        return asked.withColumns(_hashes(self.buckets)).groupBy("bucket").applyInArrow(probe, schema)
+        hashed = asked.withColumns(_hashes(self.buckets))
+        return hashed.groupBy("bucket").applyInArrow(probe, schema)
 
     def read(self, keys: DataFrame) -> DataFrame:
         """Fetch each distinct, stored ``doc_id``: ``start, n_tokens`` and ``ids``.

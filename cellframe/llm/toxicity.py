@@ -64,7 +64,7 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityModel:
-    """Fit on at most ``max_examples`` ids of ``labels``, chosen by hash, and their texts in ``docs``.
+    """Fit on at most ``max_examples`` ids of ``labels``, chosen by hash, with texts from ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. A label or id that is NULL is no example, and
     an id with both labels is toxic. Copies and close variants of a text count once. Other columns
@@ -101,7 +101,8 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
             stems, uses = stem_uses(chunk["text"], groups, len(names))
             yield pa.record_batch([stems, *uses.T], ["stem", *names])
 
-    partial = examples.mapInArrow(count, ", ".join(["stem string", *map("{} bigint".format, names)]))
+    schema = ", ".join(["stem string", *(f"{name} bigint" for name in names)])
+    partial = examples.mapInArrow(count, schema)
     totals = partial.groupBy("stem").agg(*(F.sum(name).alias(name) for name in names))
     n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     odds = (n_toxic + 1) / (n_clean + 1)
@@ -137,7 +138,7 @@ def _stems(tier: Tier, stems: list[str], uses: np.ndarray, n_toxic: int, odds: f
 
 
 def _feature_rows(examples: DataFrame, lexicons: list[Lexicon]) -> tuple[np.ndarray, ...]:
-    """The features, labels and folds of the examples, in an order that partitioning cannot change."""
+    """The examples' features, labels and folds, in an order that partitioning cannot change."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, FOLDS * CHUNK_BYTES):

@@ -48,7 +48,8 @@ PROXIMITY_WORDS, BURST_WORDS = 4, 100
 # Abusive words are insults and strong stems, and suspect ones include the weak stems. Aimed words
 # are abusive ones near a second-person pronoun, and a burst is the most abusive words in one place.
 COUNTED = ("abusive", "suspect", "aimed")
-WORD_CLASSES = (*COUNTED, "insult", "strong", "weak", "second_person", "obfuscated", "obfuscated_abuse")
+LEXICONS = ("insult", "strong", "weak")
+WORD_CLASSES = (*COUNTED, *LEXICONS, "second_person", "obfuscated", "obfuscated_abuse")
 FEATURES = (
     *(f"{name}_density" for name in WORD_CLASSES),
     *COUNTED,

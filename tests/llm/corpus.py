@@ -7,7 +7,7 @@ from tests.support import frame
 SYLLABLES = "ba be bi bo ka ke ki ko la le li lo ma me mi mo na ne ni no ré zü".split()
 
 # Columns that the operators use themselves, to show that such names in the input do no harm.
-CLASHING = "key, score, shard, start, words, digest, component_id, count, kept, text_hash".split(", ")
+CLASHING = "key score shard start words digest component_id count kept text_hash".split()
 
 
 def words(rng: random.Random, count: int) -> list[str]:

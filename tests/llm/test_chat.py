@@ -6,7 +6,7 @@ from cellframe.llm import chat
 from tests.llm.corpus import odd_texts
 from tests.support import frame, plan_of
 
-EVENTS = "conv_id bigint, seq bigint, turn bigint, message_id int, kind string, role string, text string"
+EVENTS = "conv_id long, seq long, turn long, message_id int, kind string, role string, text string"
 
 
 def log(spark, rows):
@@ -46,7 +46,7 @@ def test_deltas_edits_and_regenerations_fold_to_the_final_text(spark, rng):
 
 
 def test_control_strings_survive_the_round_trip(spark, rng):
-    parts = ["#", "###", "\\", "</turn>", "</turn", "\n", ": ", "h", "b", "e", "c", "😀", "### user: "]
+    parts = [*"#\\\nhbec😀", "###", "</turn>", "</turn", ": ", "### user: "]
 
     def hostile():
         return "".join(rng.choices(parts, k=rng.randint(0, 8)))

@@ -1,5 +1,7 @@
 """The benchmark items and their corrupted copies in these tests are made up."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -38,13 +40,10 @@ def test_the_filter_loses_no_match_of_a_full_alignment(rng, monkeypatch, letters
         return "".join(rng.choices(letters, k=length))
 
     items = [noise(length) for length in (30, 41, 64, 80, 100, 100)] + ["a" * 90]
-    texts = [
-        noise(rng.choice([0, 70])) + corrupted(rng, item, edits, letters) + noise(rng.choice([0, 9]))
-        for item in items
-        for edits in range(16)
-    ]
+    copies = [corrupted(rng, item, edits, letters) for item in items for edits in range(16)]
+    texts = [noise(rng.choice([0, 70])) + copy + noise(rng.choice([0, 9])) for copy in copies]
     expected = {}
-    for (text, haystack), (item, needle) in ((t, i) for t in enumerate(texts) for i in enumerate(items)):
+    for (text, haystack), (item, needle) in product(enumerate(texts), enumerate(items)):
         edits = least_edits(needle, haystack)
         if edits <= min(len(needle) // 10, len(needle) // 8 - 1):
             expected[text, item] = 1 - edits / len(needle)
@@ -71,8 +70,8 @@ def test_whole_edited_and_partial_leaks_are_found(spark, rng, block_chars):
     assert [row.item_ids for row in report] == [[0], [1], [2], [1]] + [[]] * (len(texts) - 4)
     assert [row.contaminated for row in report] == [bool(row.item_ids) for row in report]
     spans = search.spans(docs, known).where("doc_id = 0").collect()
-    found = [(texts[0][span.start : span.end].strip(" .…"), span.similarity, span.coverage) for span in spans]
-    assert found == [(items[0], 1.0, 1.0)] * 2
+    assert [texts[0][span.start : span.end].strip(" .…") for span in spans] == [items[0]] * 2
+    assert all(span.similarity == span.coverage == 1 for span in spans)
 
 
 @pytest.mark.usefixtures("no_broadcast")

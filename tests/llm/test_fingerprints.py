@@ -25,7 +25,8 @@ def test_likeness_estimates_the_jaccard_similarity_without_bias(spark, rng, bins
         base = words(rng, length)
         kept = rng.randint(length * 6 // 10, length)
         pairs.append((" ".join(base), " ".join(base[:kept] + words(rng, length - kept))))
-    errors = likenesses(spark, Fingerprinter(bins, bits), pairs) - [jaccard(*pair) for pair in pairs]
+    exact = [jaccard(*pair) for pair in pairs]
+    errors = likenesses(spark, Fingerprinter(bins, bits), pairs) - exact
     assert abs(errors.mean()) < 0.012 and errors.std() < 0.06
 
 

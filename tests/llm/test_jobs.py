@@ -19,7 +19,8 @@ from tests.support import frame, read_rows
 
 @pytest.fixture(scope="module")
 def texts(sample_tables):
-    return dict(sorted((row["doc_id"], row["text"]) for row in read_rows(sample_tables, "documents")))
+    rows = read_rows(sample_tables, "documents")
+    return dict(sorted((row["doc_id"], row["text"]) for row in rows))
 
 
 @pytest.fixture(scope="module")
@@ -41,18 +42,24 @@ def test_benchmark_leaks(spark, sample_tables, texts, leaked):
 def test_toxicity_scores_on_held_out_labels(spark, sample_tables, toxic):
     rows = jobs.toxicity_scores(spark, sample_tables).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
-    right = [row.predicted == toxic[row.doc_id] for row in rows if row.held_out and row.doc_id in toxic]
+    unseen = [row for row in rows if row.held_out and row.doc_id in toxic]
+    right = [row.predicted == toxic[row.doc_id] for row in unseen]
     assert np.mean(right) > 0.94
 
 
 def test_archived_pages(spark, sample_tables):
     payloads = {row["page_id"]: row["html"].encode() for row in read_rows(sample_tables, "pages")}
     expected = [(key, len(data), hashlib.sha1(data).hexdigest()) for key, data in payloads.items()]
-    assert sorted(row[:3] for row in jobs.archived_pages(spark, sample_tables).collect()) == sorted(expected)
+    rows = jobs.archived_pages(spark, sample_tables).collect()
+    assert sorted(row[:3] for row in rows) == sorted(expected)
 
 
 def test_license_labels(spark, sample_tables, texts):
-    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    phrases = {
+        "under the mit license": "mit",
+        "apache license version 2": "apache-2",
+        "cc by nc": "cc-by-nc",
+    }
     rows = jobs.license_labels(spark, sample_tables).collect()
     assert len(rows) == len(texts) and any("gpl-3" in row.labels for row in rows)
     for row in rows:
@@ -60,7 +67,7 @@ def test_license_labels(spark, sample_tables, texts):
         places = [
             (start, phrases[phrase])
             for start in range(len(words))
-            for phrase in {" ".join(words[start : start + size]) for size in (3, 4)} & phrases.keys()
+            for phrase in {" ".join(words[start : start + n]) for n in (3, 4)} & phrases.keys()
         ]
         starts, labels = [start for start, _ in places], sorted({label for _, label in places})
         extremes = min(starts, default=None), max(starts, default=None)
@@ -79,7 +86,7 @@ def test_near_duplicate_components(spark, sample_tables, texts):
     assert sorted(rows) == by_brute_force(texts.items(), 3, 85)
 
 
-def test_each_stage_works_on_what_the_last_kept(spark, sample_tables, texts, toxic, leaked, tmp_path):
+def test_each_stage_gets_what_the_last_kept(spark, sample_tables, texts, toxic, leaked, tmp_path):
     pieces = corpus_pipeline.run(spark, sample_tables, output_dir=str(tmp_path))
     stored = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.columns == ["doc_id", "text", "lang", "source", "n_chars"] for table in stored)

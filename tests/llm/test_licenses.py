@@ -19,7 +19,7 @@ def spans_of(scan):
 
 
 def test_exact_phrases_are_found_at_every_place(spark, rng):
-    parts = ["cc by nc", "CC-BY", "nc", "under the", "MIT license", "Apache_License, version", "2", "é"]
+    parts = "cc by nc|CC-BY|nc|under the|MIT license|Apache_License, version|2|é".split("|")
     texts = [" ".join(rng.choices(parts, k=40)) for _ in range(60)]
     texts += ["cc by nc", "cc by nc cc by nc", "ha ha ha ha ha", "under the mit\u00a0license"]
     texts += [text for text in odd_texts() if "ha ha" not in (text or "")]

@@ -29,7 +29,8 @@ def by_brute_force(rows, width, percent):
         return shared and 100 * shared >= percent * (len(a) + len(b) - shared)
 
     sets = {key: shingles(text) for key, text in rows}
-    first = smallest_reachable(sets, (p for p in combinations(sets, 2) if is_close(*map(sets.get, p))))
+    links = [(a, b) for a, b in combinations(sets, 2) if is_close(sets[a], sets[b])]
+    first = smallest_reachable(sets, links)
     return sorted((key, len(sets[key]), first[key], key == first[key]) for key in sets)
 
 
@@ -46,7 +47,8 @@ def test_groups_are_those_of_all_pairs(spark, rng, width, percent):
     for _ in range(25):
         texts.append(reworded(rng, texts[-1], 9))
     rows = with_shuffled_ids(rng, texts)
-    groups = near_duplicate_groups(documents(spark, rows), shingle_words=width, threshold=percent / 100)
+    docs = documents(spark, rows)
+    groups = near_duplicate_groups(docs, shingle_words=width, threshold=percent / 100)
     assert sorted(groups.collect()) == by_brute_force(rows, width, percent)
 
 
@@ -55,7 +57,8 @@ def test_a_similarity_right_at_the_threshold_links(spark):
         return " ".join(f"{prefix}{n}" for n in range(count))
 
     texts = [counting("a", 102), counting("a", 87), counting("b", 102), counting("b", 86)]
-    groups = near_duplicate_groups(documents(spark, enumerate(texts)), shingle_words=3, threshold=0.85)
+    docs = documents(spark, enumerate(texts))
+    groups = near_duplicate_groups(docs, shingle_words=3, threshold=0.85)
     assert [row.component_id for row in sorted(groups.collect())] == [0, 0, 2, 3]
 
 

@@ -46,11 +46,12 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     ]
     judged = judge_urls(pages(spark, rows), [Rule("allow", "library.test")]).collect()
     assert len(judged) == len(rows)
-    assert {row.host for row in judged if row.verdict == "block"} == {"best-casino.test", "promoter.test"}
+    blocked = {row.host for row in judged if row.verdict == "block"}
+    assert blocked == {"best-casino.test", "promoter.test"}
 
 
 def test_edges_join_linked_hosts_and_subdomains_with_their_site(spark):
-    html = "<A class=x HREF='//B.test/'><a href=/local><a href=http://c.test><img src='http://d.test'>"
+    html = "<A class=x HREF='//B.test/'><a href=/local><a href=http://c.test><img src='//d.test'>"
     rows = [("a.test", html), ("www.shop.co.uk", None), ("shop.co.uk", ""), ("10.0.0.1", "")]
     assert sorted(host_edges(frame(spark, rows, "host string, html string")).collect()) == [
         ("a.test", "b.test"),

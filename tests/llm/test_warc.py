@@ -32,7 +32,8 @@ def blocks_by_ranges(data, split):
 def test_round_trip_in_small_ranges(spark, rng, tmp_path):
     htmls = [*odd_texts(), "a\r\n\r\nWARC/1.1\r\n", *(prose(rng, 200) for _ in range(300))]
     rows = [(n - 3, f"http://example.org/é{n}", html) for n, html in enumerate(htmls)]
-    manifest = warc.write_archives(pages(spark, rows), output_dir=str(tmp_path), archive_bytes=10**5)
+    crawl = pages(spark, rows)
+    manifest = warc.write_archives(crawl, output_dir=str(tmp_path), archive_bytes=10**5)
     records = warc.read_archives(manifest, split_bytes=7001).collect()
 
     def expected(page_id, url, html):
@@ -43,7 +44,8 @@ def test_round_trip_in_small_ranges(spark, rng, tmp_path):
     assert sorted(found) == [expected(*row) for row in rows]
     files = list((tmp_path / "archives").iterdir())
     assert len(files) > 3 and all(gzip.decompress(f.read_bytes())[:8] == b"WARC/1.1" for f in files)
-    assert warc.read_archives(warc.list_archives(spark, f"{tmp_path}/archives")).count() == len(rows)
+    listed = warc.list_archives(spark, f"{tmp_path}/archives")
+    assert warc.read_archives(listed).count() == len(rows)
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -52,7 +54,8 @@ def test_large_repeated_payloads_revisit_the_largest_id(spark):
     rows = [(1, None, large), (7, "u", large), (7, "u", large), (None, "a b\r\nX: y", large)]
     rows += [(2, "u", small), (3, "u", small)]
     records = warc.read_archives(warc.write_archives(pages(spark, rows))).orderBy("page_id")
-    assert records.select("page_id", "url", "record_type", "refers_to", "stated_bytes").collect() == [
+    fields = records.select("page_id", "url", "record_type", "refers_to", "stated_bytes")
+    assert fields.collect() == [
         (None, "a%20b%0D%0AX:%20y", "revisit", 7, 1000),
         (1, None, "revisit", 7, 1000),
         (2, "u", "response", None, 999),
