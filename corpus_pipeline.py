@@ -15,7 +15,7 @@ from cellframe.sources.storage import JobOutput
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model fitted to ``labels`` rejects. A NULL text scores as an empty one."""
+    """Drop the rows that a model fitted to ``labels`` rejects. A NULL text counts as empty."""
     return toxicity_model(docs, sf_dir).clean(docs, TOXIC_SCORE)
 
 
