@@ -11,7 +11,7 @@ from cellframe.operators.frames import union_all
 from cellframe.operators.ordered import number_rows, running
 from cellframe.operators.pairs import Pairs
 from cellframe.operators.shape_rules import concatenation_rule, equal_rule
-from cellframe.sources.storage import checkpoint_and_measure
+from cellframe.operators.skew import Measured
 from cellframe.tensor import Tensor, extent_names, index_names, named
 
 
@@ -66,8 +66,8 @@ def stack_along_key(tensor: Tensor, key: str) -> Tensor:
 
 def stack_by_shape(tensor: Tensor) -> DataFrame:
     """Stack all arrays of one shape, by ascending key: the cells, their extents and ``layer``."""
-    shapes, (count,) = checkpoint_and_measure(tensor.shapes, "count(*)")
-    return tensor.join_cells(number_rows(shapes, tensor.extents, tensor.keys, "layer"), count)
+    shapes, _, size = Measured.of(tensor.shapes)
+    return tensor.join_cells(number_rows(shapes, tensor.extents, tensor.keys, "layer"), size)
 
 
 def concatenate_flattened(tensor: Tensor) -> DataFrame:
@@ -76,7 +76,7 @@ def concatenate_flattened(tensor: Tensor) -> DataFrame:
     ``flat`` is a cell's place in its own array and ``pos`` its place in the long vector. Only the
     table of shapes is put in order; the cells are not sorted.
     """
-    shapes, (count,) = checkpoint_and_measure(tensor.shapes, "count(*)")
+    shapes, _, size = Measured.of(tensor.shapes)
     ends = running(shapes, [], tensor.keys, sums={"_end": F.expr(tensor.size)})
     pos, flat = named([f"_end - {tensor.size} + {tensor.offset}", tensor.offset], ["pos", "flat"])
-    return tensor.join_cells(ends, count).select(pos, *tensor.keys, flat, "v")
+    return tensor.join_cells(ends, size).select(pos, *tensor.keys, flat, "v")

@@ -1,16 +1,17 @@
 """Running small NumPy functions on the blocks that Spark has cut, shuffled and joined.
 
-A kernel sees one row at a time, but a row holds a whole block of bounded size, and the blocks are
-views into Arrow buffers. Its arguments are converted by column type:
+:func:`map_blocks` calls a kernel for each row, which suits rows that hold a large block each.
+:func:`map_stacks` calls it once for all rows of a shape, which suits very many small matrices.
+Arguments are converted by column type:
 
 * a list of numbers is a vector, and a list of lists a matrix;
 * a struct, as ``linalg.tiles`` builds it, is a :class:`Tile`;
-* anything else is a Python scalar. NULL is ``None``.
+* anything else is a scalar. NULL is ``None``.
 """
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 VALUES_PER_BATCH = 1_000_000
 
 
-class Tile(NamedTuple):
-    """A block of a matrix: its values, with 0 for an absent cell, and which cells are present."""
+class Tile:
+    """A block of a matrix, or a stack of such blocks: its ``entries`` and the ``index`` of each."""
 
-    values: np.ndarray
-    present: np.ndarray
+    def __init__(self, shape: tuple[int, ...], index: tuple[np.ndarray, ...], entries: np.ndarray):
+        self.shape, self.index, self.entries = shape, index, entries
+
+    @cached_property
+    def values(self) -> np.ndarray:
+        """The whole block, with 0 for an absent cell."""
+        values = np.zeros(self.shape, self.entries.dtype)
+        values[self.index] = self.entries
+        return values
+
+    @cached_property
+    def present(self) -> np.ndarray:
+        """Which positions of the block hold a cell."""
+        present = np.zeros(self.shape, bool)
+        present[self.index] = True
+        return present
 
 
 def map_blocks(
@@ -46,41 +61,111 @@ def map_blocks(
     The kernel returns a value for each field of the DDL text ``outputs``, as a tuple if there are
     several. With ``explode`` it returns equally long vectors instead, and each item makes a row.
     """
+
+    def calls(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for row, arguments in enumerate(zip(*(_decoded(batch[name]) for name in inputs))):
+            result = kernel(*arguments)
+            values = result if isinstance(result, tuple) else (result,)
+            columns = values if explode else [np.asarray(value)[None] for value in values]
+            yield np.full(len(columns[0]), row), *columns
+
+    return _mapped(df, calls, inputs, outputs, keep)
+
+
+def map_stacks(
+    df: DataFrame, kernel: Callable, inputs: Sequence[str], outputs: str, keep: Sequence[str]
+) -> DataFrame:
+    """Call ``kernel`` once for all rows of a batch whose tiles have the same shapes.
+
+    The ``inputs`` are tiles and numbers, and each gains a leading axis over those rows. The kernel
+    returns the place on that axis that each new row comes from, and then the ``outputs``.
+    """
+
+    def calls(batch: pa.RecordBatch) -> Iterator[tuple]:
+        tiles = [batch[name] for name in inputs if pa.types.is_struct(batch[name].type)]
+        shapes = np.column_stack([tile.field(axis) for tile in tiles for axis in (0, 1)])
+        distinct, kinds = np.unique(shapes, axis=0, return_inverse=True)
+        readers = [_stack_reader(batch[name]) for name in inputs]
+        for kind, shape in enumerate(distinct):
+            alike, step = np.flatnonzero(kinds == kind), VALUES_PER_BATCH // shape.max() ** 2 + 1
+            for rows in np.split(alike, range(step, len(alike), step)):
+                places, *columns = kernel(*(read(rows) for read in readers))
+                yield rows[places], *columns
+
+    return _mapped(df, calls, inputs, outputs, keep)
+
+
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """A column of equally long lists as the rows of one matrix of doubles."""
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
+def as_column(values: np.ndarray) -> pa.Array:
+    """An array as a column, with a level of lists for each axis after the first."""
+    column = pa.array(values.ravel())
+    for axis in reversed(range(1, values.ndim)):
+        bounds = np.arange(np.prod(values.shape[:axis]) + 1, dtype=np.int32) * values.shape[axis]
+        column = pa.ListArray.from_arrays(bounds, column)
+    return column
+
+
+def all_cells(values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A vector of indices for each axis, and one of the values."""
+    return *np.indices(values.shape).reshape(values.ndim, -1), values.ravel()
+
+
+def unit_of(values: np.ndarray, axis: int | tuple[int, ...]) -> np.ndarray:
+    """A power of two near the largest magnitude along ``axis``.
+
+    Dividing by it is exact, and keeps the squares of extreme values in range.
+    """
+    largest = np.abs(values).max(axis=axis, keepdims=True, initial=0)
+    return np.ldexp(0.5, np.frexp(largest)[1])
+
+
+def ratio(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    """A quotient that is 0 where the divisor is."""
+    return dividend / np.where(divisor == 0, np.inf, divisor)
+
+
+def _mapped(
+    df: DataFrame, calls: Callable, inputs: Sequence[str], outputs: str, keep: Sequence[str]
+) -> DataFrame:
     made = StructType.fromDDL(outputs)
     schema = StructType([*(df.schema[name] for name in keep), *made.fields])
     names, made_types = schema.names, to_arrow_schema(made).types
-    encode = _exploded if explode else _encoded
 
-    def assemble(batch: pa.RecordBatch, first_row: int, results: list[tuple]) -> pa.RecordBatch:
-        repeats = [len(result[0]) for result in results] if explode else 1
-        origins = np.repeat(np.arange(first_row, first_row + len(results)), repeats)
-        columns = [batch[name].take(origins) for name in keep]
-        columns += map(encode, zip(*results), made_types)
-        return pa.record_batch(columns, names=names)
+    def assemble(batch: pa.RecordBatch, results: list[tuple]) -> pa.RecordBatch:
+        origins, *columns = map(_joined, zip(*results))
+        kept = [batch[name].take(origins) for name in keep]
+        return pa.record_batch([*kept, *map(pa.Array.cast, columns, made_types)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results, size = [], 0
-            for row, arguments in enumerate(zip(*(_decoded(batch[name]) for name in inputs)), 1):
-                with np.errstate(all="ignore"):
-                    result = kernel(*arguments)
-                results.append(result if len(made_types) > 1 else (result,))
-                size += sum(map(np.size, results[-1]))
-                if size >= VALUES_PER_BATCH or row == batch.num_rows:
-                    yield assemble(batch, row - len(results), results)
-                    results, size = [], 0
+            with np.errstate(all="ignore"):
+                for result in calls(batch):
+                    results.append(result)
+                    size += sum(map(np.size, result))
+                    if size >= VALUES_PER_BATCH:
+                        yield assemble(batch, results)
+                        results, size = [], 0
+            if results:
+                yield assemble(batch, results)
 
     return df.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(run, schema)
 
 
-def as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """A column of equally long lists as the rows of one matrix of doubles."""
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+def _joined(parts: Sequence[np.ndarray]) -> pa.Array:
+    if parts[0].ndim == 1:
+        return pa.array(np.concatenate(parts))
+    return pa.concat_arrays([as_column(part) for part in parts])
 
 
 def _decoded(column: pa.Array) -> Iterable:
     if pa.types.is_struct(column.type):
-        return map(_tile, *(_decoded(field) for field in column.flatten()))
+        fields = zip(*map(_decoded, column.flatten()))
+        return (Tile((height, width), (r, c), v) for height, width, r, c, v in fields)
     if not pa.types.is_list(column.type):
         return column.to_pylist()
     bounds = column.offsets.to_numpy()
@@ -95,27 +180,20 @@ def _decoded(column: pa.Array) -> Iterable:
     )
 
 
-def _tile(height: int, width: int, rows: np.ndarray, columns: np.ndarray, v: np.ndarray) -> Tile:
-    tile = Tile(np.zeros((height, width), v.dtype), np.zeros((height, width), bool))
-    tile.values[rows, columns] = v
-    tile.present[rows, columns] = True
-    return tile
-
-
-def _exploded(parts: Sequence[np.ndarray], arrow_type: pa.DataType) -> pa.Array:
-    return pa.array(np.concatenate(parts), arrow_type)
-
-
-def _encoded(parts: Sequence, arrow_type: pa.DataType) -> pa.Array:
-    if not pa.types.is_list(arrow_type):
-        return pa.array(np.array(parts), arrow_type)
-    items = pa.array(np.concatenate([part.ravel() for part in parts]), pa.float64())
-    lengths = [len(part) for part in parts]
-    if pa.types.is_list(arrow_type.value_type):
-        items = _listed(items, np.repeat([part.shape[1] for part in parts], lengths))
-    return _listed(items, lengths)
+def _stack_reader(column: pa.Array) -> Callable[[np.ndarray], np.ndarray | Tile]:
+    """A function that gives some rows of a column, stacked."""
+    if not pa.types.is_struct(column.type):
+        return column.to_numpy(zero_copy_only=False).take
+    heights, widths, *lists = column.flatten()
+    heights, widths = heights.to_numpy(), widths.to_numpy()
+    r, c, v = (each.flatten().to_numpy() for each in lists)
+    counts = lists[0].value_lengths().to_numpy()
+    ends = np.cumsum(counts)
 
+    def read(rows: np.ndarray) -> Tile:
+        places = np.repeat(np.arange(len(rows)), counts[rows])
+        cells = (ends[rows] - np.cumsum(counts[rows]))[places] + np.arange(len(places))
+        shape = len(rows), heights[rows[0]], widths[rows[0]]
+        return Tile(shape, (places, r[cells], c[cells]), v[cells])
 
-def _listed(items: pa.Array, lengths: Sequence[int]) -> pa.ListArray:
-    bounds = np.concatenate([[0], np.cumsum(lengths)])
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items)
+    return read

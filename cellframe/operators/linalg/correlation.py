@@ -2,7 +2,8 @@
 
 Tiles are reduced to centred moments, which merge without cancellation (Chan, Golub and LeVeque,
 1983). Every mean is held as an anchor, which is one of the values, plus a small offset. A
-constant column thus has a spread of exactly 0, and a large offset costs no digits.
+constant column thus has a spread of exactly 0, and a large offset costs no digits. Spreads are
+held unsquared and summed from scaled values, so no magnitude overflows or vanishes.
 """
 
 from dataclasses import replace
@@ -11,32 +12,40 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cellframe.operators.kernels import Tile, map_blocks
+from cellframe.operators.kernels import Tile, map_blocks, map_stacks, ratio, unit_of
 from cellframe.operators.linalg.products import TILE_PAIR, column_block_pairs
 from cellframe.operators.linalg.tiles import BLOCK, TILE_SIDE, Tiling
 from cellframe.tensor import Tensor
 
 # The moments of a pair of tiles are eight matrices, so these tiles are smaller than others.
 MOMENT_TILE_SIDE = TILE_SIDE // 2
-# A centred sum of squares below this share of the raw one has lost too many digits.
+# A variance below this share of the mean square has lost too many digits.
 CANCELLATION_LIMIT = 1e-3
+# So has a mean square below this, next to a largest value of about 1.
+UNDERFLOW_LIMIT = 1e-200
+# Values are shrunk by this first, so that the difference of any two is finite.
+HEADROOM = 0.25
 PAIRS_PER_CHUNK = 1024
 
-OUTPUTS = "j bigint, k bigint, observations bigint, r double"
+OUTPUTS = "j bigint, k bigint, observations bigint, r double, varies boolean"
 
 
 class Moments(NamedTuple):
-    """One matrix for each figure, with an entry for every pair of columns ``x`` and ``y``."""
+    """One array for each figure, with an entry for every pair of columns ``x`` and ``y``.
+
+    A spread is a standard deviation, and ``r`` is 0 where either is.
+    """
 
     n: np.ndarray
     x_anchor: np.ndarray
-    y_anchor: np.ndarray
     x_offset: np.ndarray
+    x_spread: np.ndarray
+    y_anchor: np.ndarray
     y_offset: np.ndarray
-    xx: np.ndarray
-    yy: np.ndarray
-    xy: np.ndarray
+    y_spread: np.ndarray
+    r: np.ndarray
 
 
 def correlate_columns(matrices: Tensor, side: int = MOMENT_TILE_SIDE) -> DataFrame:
@@ -48,85 +57,101 @@ def correlate_columns(matrices: Tensor, side: int = MOMENT_TILE_SIDE) -> DataFra
     keys = matrices.keys
     tiling = Tiling.of(replace(matrices, shapes=matrices.shapes.where("n1 BETWEEN 2 AND n0")), side)
     whole, split = column_block_pairs(tiling)
-    result = map_blocks(whole, _correlate, TILE_PAIR, OUTPUTS, keys, explode=True)
+    result = map_stacks(whole, _correlate, TILE_PAIR, OUTPUTS, keys)
     if tiling.any_split:
         by = [*keys, "j", "k"]
-        partial = map_blocks(split, _moment_block, ["left", "right"], BLOCK, [*by, "i0"])
+        partial = map_stacks(split, _moment_blocks, ["left", "right"], BLOCK, [*by, "i0"])
         merged = tiling.fold(partial, by, "i0", _merge_blocks)
         result = result.unionByName(
             map_blocks(merged, _finish_block, ["block", "j", "k"], OUTPUTS, keys, explode=True)
         )
-    return result.replace(float("nan"), None, "r")
+    return result.withColumn("r", F.expr("if(varies, r, NULL)")).drop("varies")
 
 
 def _moments(left: Tile, right: Tile) -> Moments:
-    def anchored(tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        anchor = _first_present(tile.values, tile.present)
-        return anchor, (tile.values - anchor) * tile.present, tile.present.astype(float)
-
-    (x_anchor, x, has_x), (y_anchor, y, has_y) = anchored(left), anchored(right)
-    n = has_x.T @ has_y
-    dx, dy = x.T @ has_y / np.maximum(n, 1), has_x.T @ y / np.maximum(n, 1)
-    raw_xx, raw_yy = (x * x).T @ has_y, has_x.T @ (y * y)
-    xx, yy, xy = raw_xx - n * dx * dx, raw_yy - n * dy * dy, x.T @ y - n * dx * dy
-    figures = np.stack(np.broadcast_arrays(n, x_anchor[:, None], y_anchor, dx, dy, xx, yy, xy))
-
-    # A column's anchor may lie far outside the rows that it shares with another. Redo such pairs.
-    doubtful = np.argwhere((xx < CANCELLATION_LIMIT * raw_xx) | (yy < CANCELLATION_LIMIT * raw_yy))
-    for start in range(0, len(doubtful), PAIRS_PER_CHUNK):
-        j, k = doubtful[start : start + PAIRS_PER_CHUNK].T
-        shared = left.present[:, j] & right.present[:, k]
-        figures[:, j, k] = _two_pass_moments(left.values[:, j], right.values[:, k], shared)
+    """The moments for each pair of a stack of tiles, by a few matrix products."""
+    (x_anchor, x_unit, x), (y_anchor, y_unit, y) = (
+        _anchored(tile.values.mT, tile.present.mT) for tile in (left, right)
+    )
+    has_x, has_y, y = left.present.mT.astype(float), right.present.astype(float), y.mT
+    n = has_x @ has_y
+    sums = np.array([x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y])
+    dx, dy, xx, yy, xy = ratio(sums, n)
+    sx, sy = np.sqrt(np.maximum([xx - dx * dx, yy - dy * dy], 0))
+    of_x, of_y = (x_anchor, dx * x_unit, sx * x_unit), (y_anchor.mT, dy * y_unit.mT, sy * y_unit.mT)
+    figures = np.stack(np.broadcast_arrays(n, *of_x, *of_y, ratio(xy - dx * dy, sx * sy)))
+
+    # A column's anchor or largest value may lie far outside the rows that it shares with another.
+    doubtful = x.any(axis=2, keepdims=True) & (sx**2 < CANCELLATION_LIMIT * xx + UNDERFLOW_LIMIT)
+    doubtful |= y.any(axis=1, keepdims=True) & (sy**2 < CANCELLATION_LIMIT * yy + UNDERFLOW_LIMIT)
+    redone = np.argwhere(doubtful & (n > 0))
+    for start in range(0, len(redone), PAIRS_PER_CHUNK):
+        tile, j, k = redone[start : start + PAIRS_PER_CHUNK].T
+        shared = left.present[tile, :, j] & right.present[tile, :, k]
+        columns = left.values[tile, :, j], right.values[tile, :, k]
+        figures[:, tile, j, k] = _two_pass(*columns, shared)
     return Moments(*figures)
 
 
-def _two_pass_moments(x: np.ndarray, y: np.ndarray, shared: np.ndarray) -> Moments:
-    n = shared.sum(axis=0)
-    x_anchor, y_anchor = _first_present(x, shared), _first_present(y, shared)
-    x, y = (x - x_anchor) * shared, (y - y_anchor) * shared
-    dx, dy = x.sum(axis=0) / n, y.sum(axis=0) / n
-    x, y = (x - dx) * shared, (y - dy) * shared
-    return Moments(n, x_anchor, y_anchor, dx, dy, *np.sum([x * x, y * y, x * y], axis=1))
+def _two_pass(x: np.ndarray, y: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The moments of each row of ``x`` with the same row of ``y``, over the ``shared`` places."""
+    n = shared.sum(axis=1, keepdims=True)
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return values.sum(axis=1, keepdims=True, where=shared) / n
 
+    def standardized(values: np.ndarray) -> tuple[np.ndarray, ...]:
+        anchor, unit, values = _anchored(values, shared)
+        offset = mean(values)
+        spread = np.sqrt(mean((values - offset) ** 2))
+        return anchor, offset * unit, spread * unit, ratio(values - offset, spread)
 
-def _first_present(values: np.ndarray, present: np.ndarray) -> np.ndarray:
-    return values[present.argmax(axis=0), np.arange(values.shape[1])]
+    (*of_x, x), (*of_y, y) = standardized(x), standardized(y)
+    return np.hstack([n, *of_x, *of_y, mean(x * y)]).T
+
+
+def _anchored(values: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Along the last axis: the first present value, a unit, and each difference in that unit."""
+    values = values * HEADROOM
+    anchor = np.take_along_axis(values, present.argmax(axis=-1, keepdims=True), axis=-1)
+    differences = (values - anchor) * present
+    unit = unit_of(differences, -1)
+    return anchor, unit, differences / unit
 
 
 def _merged(a: Moments, b: Moments) -> Moments:
     n = a.n + b.n
-    share = b.n / np.maximum(n, 1)
+    a_share, b_share = ratio(a.n, n), ratio(b.n, n)
+    weights = np.sqrt([a_share, b_share, a_share * b_share])
     dx = (b.x_anchor - a.x_anchor) + (b.x_offset - a.x_offset)
     dy = (b.y_anchor - a.y_anchor) + (b.y_offset - a.y_offset)
-    weight = a.n * share
-    both = a._replace(
-        n=n,
-        x_offset=a.x_offset + share * dx,
-        y_offset=a.y_offset + share * dy,
-        xx=a.xx + b.xx + weight * dx * dx,
-        yy=a.yy + b.yy + weight * dy * dy,
-        xy=a.xy + b.xy + weight * dx * dy,
-    )
+    x, y = weights * [a.x_spread, b.x_spread, dx], weights * [a.y_spread, b.y_spread, dy]
+    sx, sy = np.hypot.reduce(x), np.hypot.reduce(y)
+    in_a, in_b, between = ratio(x, sx) * ratio(y, sy)
+    of_x = a.x_anchor, a.x_offset + b_share * dx, sx
+    of_y = a.y_anchor, a.y_offset + b_share * dy, sy
+    both = Moments(n, *of_x, *of_y, in_a * a.r + in_b * b.r + between)
     return Moments(*np.where(a.n > 0, both, b))
 
 
-def _correlations(m: Moments, j: int, k: int) -> tuple[np.ndarray, ...]:
-    r = np.where((m.xx > 0) & (m.yy > 0), m.xy / np.sqrt(m.xx) / np.sqrt(m.yy), np.nan)
-    wanted = np.triu(m.n >= 2, 1) if j == k else m.n >= 2
-    rows, columns = wanted.nonzero()
-    return rows + j, columns + k, m.n[wanted].astype(np.int64), r[wanted].clip(-1, 1)
+def _correlations(m: Moments, j: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, ...]:
+    wanted = np.where((j == k)[:, None, None], np.triu(m.n >= 2, 1), m.n >= 2)
+    tile, rows, columns = wanted.nonzero()
+    varies = (m.x_spread > 0) & (m.y_spread > 0)
+    figures = m.n[wanted], m.r[wanted].clip(-1, 1), varies[wanted]
+    return tile, rows + j[tile], columns + k[tile], *figures
 
 
-def _correlate(left: Tile, right: Tile, j: int, k: int) -> tuple[np.ndarray, ...]:
+def _correlate(left: Tile, right: Tile, j: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, ...]:
     return _correlations(_moments(left, right), j, k)
 
 
-def _from_block(block: np.ndarray) -> Moments:
-    return Moments(*np.split(block, len(Moments._fields)))
+def _moment_blocks(left: Tile, right: Tile) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(left.shape[0]), np.concatenate(_moments(left, right), axis=1)
 
 
-def _moment_block(left: Tile, right: Tile) -> np.ndarray:
-    return np.vstack(_moments(left, right))
+def _from_block(block: np.ndarray) -> Moments:
+    return Moments(*np.split(block, len(Moments._fields), axis=-2))
 
 
 def _merge_blocks(stack: np.ndarray, parts: int) -> np.ndarray:
@@ -134,4 +159,4 @@ def _merge_blocks(stack: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _finish_block(block: np.ndarray, j: int, k: int) -> tuple[np.ndarray, ...]:
-    return _correlations(_from_block(block), j, k)
+    return _correlations(_from_block(block[None]), np.array([j]), np.array([k]))[1:]

@@ -1,7 +1,8 @@
 """The nearest matrix of a given rank, with absent cells as 0.
 
-Small matrices and thin ones get the exact optimum. Large ones get a nearly optimal
-answer by randomized subspace iteration (Halko, Martinsson and Tropp, 2011).
+Small matrices and thin ones are decomposed directly. Large ones reach the same optimum by subspace
+iteration from a random start (Halko, Martinsson and Tropp, 2011), which goes on until the energy
+that it captures has settled.
 """
 
 from dataclasses import replace
@@ -9,18 +10,21 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellframe.functions.draws import uniform
 from cellframe.operators.frames import union_all
-from cellframe.operators.kernels import Tile, map_blocks
+from cellframe.operators.kernels import Tile, all_cells, map_blocks, map_stacks, unit_of
 from cellframe.operators.linalg import panels
 from cellframe.operators.linalg.tiles import BLOCK, TILE_SIDE, Tiling, triangular_factor, upright
 from cellframe.operators.skew import join_sharded
-from cellframe.sources.storage import checkpoint
+from cellframe.sources.storage import checkpoint, checkpoint_and_measure
 from cellframe.tensor import Tensor
 
 EXTRA_DIRECTIONS = 14
-SUBSPACE_STEPS = 2
+# A matrix has settled when a step lowers its squared error by less than this share of it, or by
+# less than rounding could, as a share of its whole energy.
+SETTLED_SHARE, ROUNDING_SHARE = 1e-4, 1e-13
 # Directions weaker than this share of the strongest are rounding noise.
 NOISE_LEVEL = 1e-8
 
@@ -31,9 +35,8 @@ def low_rank(matrices: Tensor, rank: int, seed: int = 0, side: int = TILE_SIDE)
     """Approximate each finite matrix by one of at most ``rank``, with a cell in every position."""
     if rank < 1:
         raise ValueError("the rank must be at least 1")
-    tiling = Tiling.of(matrices, side, iterative=True)
-    kernel = partial(_truncated, rank=rank)
-    parts = [map_blocks(tiling.whole, kernel, ["tile"], CELLS, tiling.keys, explode=True)]
+    tiling = Tiling.of(matrices, side, iterative=True, keep_empty=True)
+    parts = [map_stacks(tiling.whole, partial(_truncated, rank=rank), ["tile"], CELLS, tiling.keys)]
     if tiling.any_split:
         parts.append(_thin(tiling, rank))
     if tiling.any_large:
@@ -43,54 +46,82 @@ def low_rank(matrices: Tensor, rank: int, seed: int = 0, side: int = TILE_SIDE)
 
 def _thin(tiling: Tiling, rank: int) -> DataFrame:
     """Find the leading directions from the small R factor, then project every tile on them."""
-    tiles, by = upright(tiling.thin), tiling.by
+    tiles, by = upright(tiling.normalized(tiling.thin)), tiling.by
     pieces = map_blocks(tiles, _tile_factor, ["tile"], BLOCK, [*by, "i0"])
     factors = tiling.fold(pieces, by, "i0", triangular_factor)
     bases = map_blocks(factors, partial(_leading_directions, rank=rank), ["block"], BLOCK, by)
     met = join_sharded(tiles, bases, by, "i0", "n0 - 1", tiling.side)
-    inputs = ["tile", "block", "i0", "flipped"]
+    inputs = ["tile", "block", "unit", "i0", "flipped"]
     return map_blocks(met, _projected, inputs, CELLS, tiling.keys, explode=True)
 
 
 def _large(tiling: Tiling, rank: int, seed: int) -> DataFrame:
-    def orthonormal(panel: DataFrame) -> DataFrame:
-        return checkpoint(panels.mix(tiling, panel, panels.factor(tiling, panel, _whitening)))
+    with panels.pinned(tiling, tiling.normalized(tiling.large)) as matrix:
+        basis, scores, factors = _settled_subspace(matrix, rank, seed)
+    leading = partial(_leading_directions, rank=rank)
+    met = matrix.with_panel(panels.mix(tiling, scores, factors, leading), 0, "scores")
+    met = met.with_panel(panels.mix(tiling, basis, factors, leading), 1, "basis")
+    inputs = ["scores", "basis", "unit", "i0", "i1"]
+    return map_blocks(met.tiles, _outer_cells, inputs, CELLS, tiling.keys, explode=True)
+
+
+def _settled_subspace(matrix: panels.PinnedTiles, rank: int, seed: int) -> tuple[DataFrame, ...]:
+    """An orthonormal basis that holds the leading directions, the matrix times it, and that R."""
+    tiling, by = matrix.tiling, matrix.tiling.by
+    energy = F.expr("sum(aggregate(tile.v, 0D, (total, v) -> total + v * v)) AS energy")
+    progress = matrix.tiles.groupBy(*by).agg(energy).withColumn("captured", F.lit(0.0))
+    is_moving = f"gain > greatest({SETTLED_SHARE} * (energy - captured), {ROUNDING_SHARE} * energy)"
 
-    with panels.pinned(tiling) as matrix:
-        basis = matrix.panel(1, rank + EXTRA_DIRECTIONS, lambda *place: uniform(seed, place, -1, 1))
-        for _ in range(SUBSPACE_STEPS):
-            basis = orthonormal(matrix.transposed_times(orthonormal(matrix.times(basis))))
+    start = matrix.panel(1, rank + EXTRA_DIRECTIONS, lambda *place: uniform(seed, place, -1, 1))
+    scores = matrix.times(start)
+    factors = panels.factor(tiling, scores)
+    while True:
+        basis = matrix.transposed_times(panels.mix(tiling, scores, factors, _whitening))
+        basis = checkpoint(panels.mix(tiling, basis, panels.factor(tiling, basis), _whitening))
         scores = matrix.times(basis)
-    leading = checkpoint(panels.factor(tiling, scores, partial(_leading_directions, rank=rank)))
-    met = matrix.with_panel(panels.mix(tiling, scores, leading), 0, "scores").with_panel(
-        panels.mix(tiling, basis, leading), 1, "basis"
-    )
-    inputs = ["scores", "basis", "i0", "i1"]
-    return map_blocks(met.tiles, _outer_cells, inputs, CELLS, tiling.keys, explode=True)
+        factors = checkpoint(panels.factor(tiling, scores))
+        now = map_blocks(factors, partial(_captured, rank=rank), ["block"], "now double", by)
+        figures = {"gain": F.expr("now - captured"), "captured": F.greatest("now", "captured")}
+        progress, (moving,) = checkpoint_and_measure(
+            progress.join(now, by).withColumns(figures).drop("now"), f"count_if({is_moving})"
+        )
+        if not moving:
+            return basis, scores, factors
+
+
+def _captured(factor: np.ndarray, rank: int) -> float:
+    return (np.linalg.svdvals(factor)[:rank] ** 2).sum()
 
 
-def _outer_cells(left: np.ndarray, right: np.ndarray, i0: int, i1: int) -> tuple[np.ndarray, ...]:
-    rows, columns = np.divmod(np.arange(len(left) * len(right)), len(right))
-    return rows + i0, columns + i1, (left @ right.T).ravel()
+def _outer_cells(
+    left: np.ndarray, right: np.ndarray, unit: float, i0: int, i1: int
+) -> tuple[np.ndarray, ...]:
+    rows, columns, values = all_cells(left @ right.T * unit)
+    return rows + i0, columns + i1, values
 
 
 def _leading_directions(matrix: np.ndarray, rank: int) -> np.ndarray:
-    return np.linalg.svd(matrix, full_matrices=False).Vh[:rank].T
+    return np.linalg.svd(matrix, full_matrices=False).Vh[..., :rank, :].mT
 
 
-def _truncated(tile: Tile, rank: int) -> tuple[np.ndarray, ...]:
-    return _projected(tile, _leading_directions(tile.values, rank), 0, False)
+def _truncated(tiles: Tile, rank: int) -> tuple[np.ndarray, ...]:
+    units = unit_of(tiles.values, (1, 2))
+    a = tiles.values / units
+    basis = _leading_directions(a, rank)
+    return all_cells(a @ basis @ basis.mT * units)
 
 
 def _tile_factor(tile: Tile) -> np.ndarray:
     return triangular_factor(tile.values)
 
 
-def _projected(tile: Tile, basis: np.ndarray, start: int, flipped: bool) -> tuple[np.ndarray, ...]:
+def _projected(
+    tile: Tile, basis: np.ndarray, unit: float, start: int, flipped: bool
+) -> tuple[np.ndarray, ...]:
     scores = tile.values @ basis
     if flipped:
-        return _outer_cells(basis, scores, 0, start)
-    return _outer_cells(scores, basis, start, 0)
+        return _outer_cells(basis, scores, unit, 0, start)
+    return _outer_cells(scores, basis, unit, start, 0)
 
 
 def _whitening(factor: np.ndarray) -> np.ndarray:

@@ -1,18 +1,23 @@
 """The exact nearest row of one matrix for each row of another.
 
 Distances exist only as blocks, one for each pair of tiles. What leaves a block is the winner for
-each of its rows or, where other blocks compete, the few rows that could still win a tie.
+each of its rows or, where other blocks compete, the few rows that could still win a tie. Where both
+matrices are tall, :mod:`cellframe.operators.linalg.sweep` first rules out the blocks that cannot
+hold a winner.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.operators.kernels import Tile, map_blocks
+from cellframe.operators.frames import union_all
+from cellframe.operators.kernels import Tile, map_blocks, map_stacks
+from cellframe.operators.linalg.distances import TIE_FACTOR, contenders, distances
+from cellframe.operators.linalg.sweep import CONTENDERS, swept_contenders
 from cellframe.operators.linalg.tiles import (
     BLOCK,
     TILE_SIDE,
-    add_blocks,
+    TILES_PER_BAND,
     fold_blocks,
     meet,
     operand_tiles,
@@ -22,13 +27,6 @@ from cellframe.operators.pairs import Pairs
 from cellframe.operators.skew import with_group_aggregates
 from cellframe.sources.storage import checkpoint
 
-# Rows at most this many times as far as the nearest one are tied, and the first of them wins.
-TIE_FACTOR = 1.000000001
-# A squared distance below this share of the squared lengths has lost too many digits.
-CANCELLATION_LIMIT = 1e-3
-
-CONTENDERS = "i0 bigint, nearest bigint, distance double"
-
 
 def nearest_rows(pairs: Pairs, side: int = TILE_SIDE) -> DataFrame:
     """For each left row ``i0``, the ``nearest`` right row and the Euclidean ``distance`` to it.
@@ -36,78 +34,86 @@ def nearest_rows(pairs: Pairs, side: int = TILE_SIDE) -> DataFrame:
     Only equally wide matrices take part, and only their rows that are finite throughout.
     """
     pairs = pairs.require("left_n1 = right_n1", "widths_differ")
-    tallest, widest = pairs.greatest("right_n0", "right_n1")
-    left, right = map(transposed, operand_tiles(pairs, side))
-    met = meet(left, right, [*pairs.keys, "right_n0", "right_n1"], ("left_n0", "right_n0"), side)
-    met = met.withColumn("settled", F.expr(f"right_n0 <= {side}"))
-    by, place = [*pairs.keys, "settled"], ["j", "k", "right_n1", "settled"]
-
-    narrow = met.where(f"right_n1 <= {side}")
-    found = map_blocks(narrow, _search, ["left", "right", *place], CONTENDERS, by, explode=True)
-    if widest > side:
-        # Rows that span several tiles have their squared distances added up first.
-        wide, block = met.where(f"right_n1 > {side}"), [*pairs.keys, *place]
-        partial = map_blocks(wide, _distance_block, ["left", "right"], BLOCK, [*block, "i0"])
-        summed = fold_blocks(partial, block, "i0", widest, side, add_blocks)
-        found = found.unionByName(
-            map_blocks(summed, _contenders, ["block", *place], CONTENDERS, by, explode=True)
-        )
+    keys = list(pairs.keys)
+    # With a short side the work is linear anyway, and one of very many coordinates prunes nothing.
+    is_swept = f"(least(left_n0, right_n0) > {side * TILES_PER_BAND} AND right_n1 <= {side})"
+    tallest, widest, any_swept = pairs.greatest("right_n0", "right_n1", is_swept)
+    operands = operand_tiles(pairs, side)
+    found = _paired_contenders(*(t.where(f"NOT {is_swept}") for t in operands), keys, side, widest)
     if tallest <= side:
         return found.drop("settled")
+    if any_swept:
+        swept = swept_contenders(*(t.where(is_swept) for t in operands), [*keys, "n1"], side)
+        found = union_all([found, swept.drop("n1").withColumn("settled", F.lit(False))])
     found = checkpoint(found)
-    winners = _winners(found.where("NOT settled"), [*pairs.keys, "i0"], side)
+    winners = _winners(found.where("NOT settled"), [*keys, "i0"], side)
     return found.where("settled").drop("settled").unionByName(winners)
 
 
-def _winners(contenders: DataFrame, row: list[str], side: int) -> DataFrame:
+def _paired_contenders(
+    left: DataFrame, right: DataFrame, keys: list[str], side: int, widest: int
+) -> DataFrame:
+    """The contenders of every pair of tiles. They are ``settled`` if no other tile competes."""
+    heights = "left_n0", "right_n0"
+    met = meet(transposed(left), transposed(right), [*keys, "right_n0", "right_n1"], heights, side)
+    met = met.withColumn("settled", F.expr(f"right_n0 <= {side}"))
+    by, place = [*keys, "settled"], ["j", "k", "settled"]
+
+    narrow = met.where(f"right_n1 <= {side}")
+    found = map_stacks(narrow, _search, ["left", "right", *place], CONTENDERS, by)
+    if widest <= side:
+        return found
+    # Rows that span several tiles have their partial distances combined first.
+    wide, block = met.where(f"right_n1 > {side}"), [*keys, "right_n1", *place]
+    partial = map_blocks(wide, _distance_block, ["left", "right"], BLOCK, [*block, "i0"])
+    combined = fold_blocks(partial, block, "i0", widest, side, _combine_blocks)
+    inputs = ["block", "right_n1", *place]
+    found_wide = map_blocks(combined, _search_block, inputs, CONTENDERS, by, explode=True)
+    return found.unionByName(found_wide)
+
+
+def _winners(found: DataFrame, row: list[str], side: int) -> DataFrame:
     return (
-        with_group_aggregates(contenders, row, "nearest", {"least": F.min("distance")}, side)
+        with_group_aggregates(found, row, "nearest", {"least": F.min("distance")}, side**2)
         .where(F.col("distance") <= F.col("least") * TIE_FACTOR)
         .groupBy(*row)
         .agg(F.min("nearest").alias("nearest"), F.min("distance").alias("distance"))
     )
 
 
-def _search(left: Tile, right: Tile, *place: int) -> tuple[np.ndarray, ...]:
-    return _contenders(_distance_block(left, right), *place)
+def _column_distances(left: Tile, right: Tile) -> np.ndarray:
+    """The distances between the columns of two tiles, NaN where one is incomplete."""
+    usable = [(t.present & np.isfinite(t.values)).all(axis=-2)[..., None] for t in (left, right)]
+    a, b = (np.where(own, tile.values.mT, 0) for own, tile in zip(usable, (left, right)))
+    return distances(a, b, usable[0] & usable[1].mT)
+
+
+def _search(left: Tile, right: Tile, *place: np.ndarray) -> tuple[np.ndarray, ...]:
+    return _listed(_column_distances(left, right), *place)
 
 
 def _distance_block(left: Tile, right: Tile) -> np.ndarray:
-    """The squared distances between the columns of two tiles, NaN where one is incomplete.
+    """A last row counts the coordinates, so that combined blocks show if a tile was missing."""
+    return np.vstack([_column_distances(left, right), np.full(right.shape[1], right.shape[0])])
 
-    A last row counts the coordinates, so that a sum of blocks shows whether a tile was missing.
-    """
-    rows, others = ((t.present & np.isfinite(t.values)).all(axis=0) for t in (left, right))
-    block = np.full((len(rows) + 1, len(others)), np.nan)
-    block[-1] = len(left.values)
-    if others.any():
-        squared = _squared_distances(left.values.T[rows], right.values.T[others])
-        block[:-1][np.ix_(rows, others)] = squared
-    return block
+
+def _combine_blocks(stack: np.ndarray, parts: int) -> np.ndarray:
+    blocks = stack.reshape(parts, -1, stack.shape[1])
+    apart = np.where(np.isnan(blocks).any(axis=0), np.nan, np.hypot.reduce(blocks))
+    return np.vstack([apart[:-1], blocks[:, -1].sum(axis=0)])
+
+
+def _search_block(block: np.ndarray, width: int, *place: int) -> tuple[np.ndarray, ...]:
+    apart = np.where(block[-1] == width, block[:-1], np.nan)
+    return _listed(apart[None], *map(np.atleast_1d, place))[1:]
 
 
-def _contenders(
-    block: np.ndarray, j: int, k: int, width: int, settled: bool
+def _listed(
+    apart: np.ndarray, j: np.ndarray, k: np.ndarray, settled: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    apart = np.sqrt(np.where(block[-1] == width, block[:-1], np.nan))
-    best_so_far = np.fmin.accumulate(apart, axis=1)
-    tied = apart <= best_so_far[:, -1:] * TIE_FACTOR
-    if settled:
-        rows = np.flatnonzero(tied.any(axis=1))
-        return rows + j, tied[rows].argmax(axis=1), best_so_far[rows, -1]
-    # A tied row can win only if no row before it is as near.
-    tied[:, 1:] &= ~(best_so_far[:, :-1] <= apart[:, 1:])
-    rows, others = tied.nonzero()
-    return rows + j, others + k, apart[tied]
-
-
-def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """By one matrix product, and from the differences themselves where that would cancel."""
-    x, y = a - b[0], b - b[0]
-    lengths = (x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1)
-    squared = lengths - 2 * (x @ y.T)
-    doubtful = np.argwhere(~(squared >= CANCELLATION_LIMIT * lengths) | np.isinf(lengths))
-    for start in range(0, len(doubtful), TILE_SIDE):
-        row, other = doubtful[start : start + TILE_SIDE].T
-        squared[row, other] = ((a[row] - b[other]) ** 2).sum(axis=1)
-    return squared
+    """The contenders of a stack of blocks; of a settled one the first, at the least distance."""
+    marked, settled = contenders(apart), settled[:, None, None]
+    marked &= ~settled | (marked.cumsum(axis=-1) == 1)
+    apart = np.where(settled, np.fmin.reduce(apart, axis=-1, keepdims=True), apart)
+    pair, rows, others = marked.nonzero()
+    return pair, rows + j[pair], others + k[pair], apart[marked]

@@ -2,14 +2,15 @@
 
 A panel is a vector, or a matrix of a few columns, cut to match the tiles: it has a row for each
 piece, with the matrix's keys and extents, the ``start`` of the piece and its ``block``. The tiles
-are partitioned and cached once, and only panels move from then on.
+are partitioned and cached once, and only panels move from then on. A piece goes only to the tiles
+that exist, and one that no tile touches is left out, so the work follows the cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,52 +18,49 @@ from pyspark.sql import functions as F
 
 from cellframe.operators.kernels import Tile, map_blocks
 from cellframe.operators.linalg.tiles import BLOCK, Tiling, add_blocks, triangular_factor
-from cellframe.operators.skew import each_shard_up_to, expand_range, join_sharded, shard_of
+from cellframe.operators.skew import expand_range, join_sharded
 from cellframe.session import parallelism
 from cellframe.sources.storage import cached, checkpoint
 
 # The pieces of a panel are small, so a reduction can take many more of them than of tiles.
 PIECES_AT_ONCE = 512
+# A tile with fewer cells than this share of its positions is multiplied without filling it in.
+SPARSE_SHARE = 0.02
 
 
 @dataclass(frozen=True)
 class PinnedTiles:
-    """Tiles that stay in their partitions while panels come to them."""
+    """Tiles that stay in their partitions while panels come to them, and where they lie."""
 
     tiling: Tiling
     tiles: DataFrame
+    corners: DataFrame
 
     def panel(self, axis: int, width: int, value: Callable[[Column, Column], Column]) -> DataFrame:
-        """A panel as long as one axis, filled with ``value(position, column)``."""
-        side, by = self.tiling.side, self.tiling.by
-        shapes = self.tiles.where("i0 = 0 AND i1 = 0").select(*by)
-        pieces = expand_range(shapes, f"(n{axis} + {side - 1}) div {side}", "_piece")
+        """A panel along one axis, filled with ``value(position, column)``."""
+        pieces = self.corners.select(*self.tiling.by, F.col(f"i{axis}").alias("start")).distinct()
         block = F.transform(
-            F.expr(f"sequence(start, least(start + {side}, n{axis}) - 1)"),
+            F.expr(f"sequence(start, least(start + {self.tiling.side}, n{axis}) - 1)"),
             lambda position: F.array(*(value(position, F.lit(k)) for k in range(width))),
         )
-        return pieces.select(*by, F.expr(f"_piece * {side} AS start")).withColumn("block", block)
+        return pieces.withColumn("block", block)
 
     def with_panel(self, panel: DataFrame, axis: int, name: str) -> PinnedTiles:
         """Give each tile, in the column ``name``, the piece of a panel that lies along ``axis``."""
-        side, keys = self.tiling.side, self.tiling.keys
-        pieces = panel.select(
-            *keys,
-            "start",
-            F.col("block").alias(name),
-            shard_of("start", side).alias(f"_shard{axis}"),
-            each_shard_up_to(f"n{1 - axis} - 1", side).alias(f"_shard{1 - axis}"),
-        )
-        met = self.tiles.join(pieces.hint("merge"), [*keys, "_shard0", "_shard1"])
-        # Shards wrap around. An equality here would become a join key and move the tiles.
-        covered = met.where(f"start >= i{axis} AND start < i{axis} + {side}")
-        return PinnedTiles(self.tiling, covered.drop("start"))
-
-    def sum_along(self, axis: int, kernel: Callable, inputs: Sequence[str]) -> DataFrame:
+        by, place = self.tiling.by, [*self.tiling.keys, "i0", "i1"]
+        pieces = panel.select(*by, F.col("start").alias(f"i{axis}"), F.col("block").alias(name))
+        across = f"i{1 - axis}", f"n{1 - axis} - 1", self.tiling.side * PIECES_AT_ONCE
+        routed = join_sharded(self.corners, pieces, [*by, f"i{axis}"], *across)
+        met = self.tiles.join(routed.select(*place, name).hint("merge"), place)
+        return replace(self, tiles=met)
+
+    def sum_along(
+        self, axis: int, kernel: Callable, inputs: Sequence[str], add: Callable = add_blocks
+    ) -> DataFrame:
         """Add up a kernel's blocks along one axis, into a checkpointed panel along the other."""
         by, other = self.tiling.by, f"i{1 - axis}"
         blocks = map_blocks(self.tiles, kernel, inputs, BLOCK, [*by, "i0", "i1"])
-        summed = self.tiling.fold(blocks, [*by, other], f"i{axis}", add_blocks, PIECES_AT_ONCE)
+        summed = self.tiling.fold(blocks, [*by, other], f"i{axis}", add, PIECES_AT_ONCE)
         return checkpoint(summed.withColumnRenamed(other, "start"))
 
     def times(self, panel: DataFrame) -> DataFrame:
@@ -75,22 +73,23 @@ class PinnedTiles:
 
 
 @contextmanager
-def pinned(tiling: Tiling) -> Iterator[PinnedTiles]:
-    """Pin the large matrices of an iterative tiling for the length of a block."""
-    place = [*tiling.keys, "_shard0", "_shard1"]
-    tiles = (
-        tiling.large.withColumns({f"_shard{k}": shard_of(f"i{k}", tiling.side) for k in (0, 1)})
-        .repartition(parallelism(tiling.tiles.sparkSession), *place)
-        .sortWithinPartitions(*place)
-    )
+def pinned(tiling: Tiling, tiles: DataFrame) -> Iterator[PinnedTiles]:
+    """Pin some tiles of a tiling for the length of a block."""
+    place = [*tiling.keys, "i0", "i1"]
+    tiles = tiles.repartition(parallelism(tiles.sparkSession), *place).sortWithinPartitions(*place)
     with cached(tiles):
-        yield PinnedTiles(tiling, tiles)
+        yield PinnedTiles(tiling, tiles, checkpoint(tiles.drop("tile")))
 
 
-def to_cells(panel: DataFrame, keys: Sequence[str], index: str, value: str) -> DataFrame:
-    """A panel of one column as rows of the keys, an index and a value."""
-    items = panel.select(*keys, "start", F.posexplode(F.flatten("block")).alias("_place", value))
-    return items.select(*keys, F.expr("start + _place").alias(index), value)
+def to_cells(tiling: Tiling, panel: DataFrame, per_matrix: DataFrame) -> DataFrame:
+    """Give each row of ``per_matrix`` every column ``i1`` with the panel's value ``v``, or 0."""
+    side = tiling.side
+    pieces = expand_range(per_matrix, f"(n1 + {side - 1}) div {side}", "start")
+    pieces = pieces.withColumn("start", F.col("start") * side)
+    met = pieces.join(panel.hint("merge"), [*tiling.by, "start"], "left")
+    values = F.expr(f"coalesce(flatten(block), array_repeat(0D, int(least({side}, n1 - start))))")
+    items = met.select(*per_matrix.columns, "start", F.posexplode(values).alias("i1", "v"))
+    return items.withColumn("i1", F.expr("start + i1")).drop("start")
 
 
 def lengths(tiling: Tiling, panel: DataFrame, name: str) -> DataFrame:
@@ -104,23 +103,26 @@ def join_per_matrix(tiling: Tiling, panel: DataFrame, per_matrix: DataFrame) ->
     return join_sharded(panel, per_matrix, tiling.by, "start", "greatest(n0, n1) - 1", tiling.side)
 
 
-def factor(tiling: Tiling, panel: DataFrame, kernel: Callable) -> DataFrame:
-    """For each matrix, the small ``mixer`` that a kernel derives from the R factor of its panel."""
-    by = tiling.by
-    pieces = map_blocks(panel, triangular_factor, ["block"], BLOCK, [*by, "start"])
-    factors = tiling.fold(pieces, by, "start", triangular_factor)
-    return map_blocks(factors, kernel, ["block"], BLOCK, by).withColumnRenamed("block", "mixer")
+def factor(tiling: Tiling, panel: DataFrame) -> DataFrame:
+    """The small R factor of each matrix's panel, as its ``block``."""
+    pieces = map_blocks(panel, triangular_factor, ["block"], BLOCK, [*tiling.by, "start"])
+    return tiling.fold(pieces, tiling.by, "start", triangular_factor)
 
 
-def mix(tiling: Tiling, panel: DataFrame, mixers: DataFrame) -> DataFrame:
-    """Multiply each panel from the right by its matrix's ``mixer``."""
-    met = join_per_matrix(tiling, panel, mixers)
+def mix(tiling: Tiling, panel: DataFrame, factors: DataFrame, kernel: Callable) -> DataFrame:
+    """Multiply each panel from the right by what ``kernel`` derives from its matrix's factor."""
+    mixers = map_blocks(factors, kernel, ["block"], BLOCK, tiling.by)
+    met = join_per_matrix(tiling, panel, mixers.withColumnRenamed("block", "mixer"))
     return map_blocks(met, np.matmul, ["block", "mixer"], BLOCK, [*tiling.by, "start"])
 
 
 def _times(tile: Tile, piece: np.ndarray) -> np.ndarray:
-    return tile.values @ piece
+    if len(tile.entries) >= SPARSE_SHARE * np.prod(tile.shape):
+        return tile.values @ piece
+    product = np.zeros((tile.shape[0], piece.shape[1]))
+    np.add.at(product, tile.index[0], tile.entries[:, None] * piece[tile.index[1]])
+    return product
 
 
 def _transposed_times(tile: Tile, piece: np.ndarray) -> np.ndarray:
-    return tile.values.T @ piece
+    return _times(Tile(tile.shape[::-1], tile.index[::-1], tile.entries), piece)

@@ -1,7 +1,8 @@
 """Repeated products: the dominant direction of a matrix, and the shares of a Markov chain.
 
-Absent cells count as 0. A small matrix is iterated in a single call, a thin one is reduced
-to its small Gram matrix in one pass, and only large ones cost a pass for every product.
+Absent cells count as 0, and tiles without a cell cost nothing. Small matrices are iterated whole,
+many in one call. A thin one is reduced to its small Gram matrix in one pass, and only large ones
+cost a pass for every product.
 """
 
 from dataclasses import replace
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.operators.frames import union_all
-from cellframe.operators.kernels import Tile, map_blocks
+from cellframe.operators.kernels import Tile, all_cells, map_blocks, map_stacks, ratio, unit_of
 from cellframe.operators.linalg import panels
-from cellframe.operators.linalg.tiles import BLOCK, TILE_SIDE, Tiling, add_blocks, upright
-from cellframe.operators.skew import fits_broadcast, join_sharded
-from cellframe.sources.storage import checkpoint_and_measure
+from cellframe.operators.linalg.tiles import BLOCK, TILE_SIDE, Tiling, add_blocks
+from cellframe.operators.skew import Measured, join_sharded
+from cellframe.sources.storage import checkpoint
 from cellframe.tensor import Tensor
 
 DIRECTION = "i1 bigint, weight double, strength double"
@@ -31,13 +32,14 @@ def dominant_direction(matrices: Tensor, steps: int, side: int = TILE_SIDE) -> D
     if steps < 1:
         raise ValueError("at least one step is needed")
     tiling = Tiling.of(matrices, side, iterative=True)
-    kernel = partial(_whole_direction, steps=steps)
-    parts = [map_blocks(tiling.whole, kernel, ["tile"], DIRECTION, tiling.keys, explode=True)]
+    kernel = partial(_whole_directions, steps=steps)
+    parts = [map_stacks(tiling.whole, kernel, ["tile"], DIRECTION, tiling.keys)]
     if tiling.any_split:
         parts.append(_thin_directions(tiling, steps))
     if tiling.any_large:
         parts.append(_large_directions(tiling, steps))
-    return union_all(parts)
+    named = (part.withColumnRenamed("v", "weight") for part in parts)
+    return union_all([part.select(*parts[0].columns) for part in named])
 
 
 def transition_shares(matrices: Tensor, steps: int, side: int = TILE_SIDE) -> DataFrame:
@@ -48,110 +50,138 @@ def transition_shares(matrices: Tensor, steps: int, side: int = TILE_SIDE) -> Da
     """
     keys = list(matrices.keys)
     unfit = matrices.rows.where("v < 0 OR isnan(v) OR v = double('inf')").select(*keys).distinct()
-    usable = matrices.shapes.where("n0 = n1").join(unfit, keys, "anti")
-    usable, (count,) = checkpoint_and_measure(usable, "count(*)")
+    usable = Measured.of(matrices.shapes.where("n0 = n1").join(unfit, keys, "anti"))
     rows = matrices.rows
-    if fits_broadcast(usable, count):
-        rows = rows.join(F.broadcast(usable), keys, "semi")
-    tiling = Tiling.of(replace(matrices, rows=rows, shapes=usable), side, iterative=True)
+    if usable.is_small:
+        rows = rows.join(F.broadcast(usable.table), keys, "semi")
+    tiling = Tiling.of(replace(matrices, rows=rows, shapes=usable.table), side, iterative=True)
 
     kernel, outputs = partial(_whole_shares, steps=steps), "pos bigint, share double"
-    result = map_blocks(tiling.whole, kernel, ["tile"], outputs, tiling.keys, explode=True)
+    result = map_stacks(tiling.whole, kernel, ["tile"], outputs, tiling.keys)
     return result.unionByName(_large_shares(tiling, steps)) if tiling.any_large else result
 
 
 def _thin_directions(tiling: Tiling, steps: int) -> DataFrame:
-    tiles, by = upright(tiling.thin), [*tiling.by, "flipped"]
-    blocks = map_blocks(tiles, _gram_and_start, ["tile", "flipped"], BLOCK, [*by, "i0"])
-    solved = map_blocks(
-        tiling.fold(blocks, by, "i0", add_blocks),
-        partial(_iterate_gram, steps=steps),
-        ["block", "flipped"],
-        "vector array<double>, strength double",
-        by,
+    """The iteration runs on the short axis. A wide matrix then needs a last product."""
+    place = {"is_wide": F.expr("n1 > n0"), "start": F.expr("i0 + i1")}
+    tiles = tiling.normalized(tiling.thin).withColumns(place)
+    by = [*tiling.by, "is_wide", "unit"]
+    blocks = map_blocks(tiles, _gram_and_start, ["tile", "is_wide"], BLOCK, [*by, "start"])
+    solved = checkpoint(
+        map_blocks(
+            tiling.fold(blocks, by, "start", add_blocks),
+            partial(_iterate_gram, steps=steps),
+            ["block", "is_wide", "unit"],
+            "vector array<double>, strength double",
+            tiling.by,
+        )
     )
-    # A tall matrix has its answer already. A wide one needs a last product with its tiles.
-    met = join_sharded(
-        tiles.where("flipped OR i0 = 0"), solved, by, "i0", "if(flipped, n0 - 1, 0)", tiling.side
-    )
-    inputs = ["tile", "flipped", "i0", "vector", "strength"]
-    return map_blocks(met, _thin_weights, inputs, DIRECTION, tiling.keys, explode=True)
+    shards = "start", "n1 - 1", tiling.side
+    met = join_sharded(tiles.where("i0 = 0"), solved, tiling.by, *shards)
+    x = map_blocks(met, _thin_weights, ["tile", "is_wide", "vector"], BLOCK, [*tiling.by, "start"])
+    return panels.to_cells(tiling, x, solved.drop("vector"))
 
 
 def _large_directions(tiling: Tiling, steps: int) -> DataFrame:
     at_unit_length = F.expr("transform(block, x -> array(coalesce(try_divide(x[0], length), 0)))")
-    with panels.pinned(tiling) as matrix:
+    with panels.pinned(tiling, tiling.normalized(tiling.large)) as matrix:
         x = matrix.panel(1, 1, lambda *_: F.lit(1.0))
         for _ in range(steps):
             x = matrix.transposed_times(matrix.times(x))
             x = panels.join_per_matrix(tiling, x, panels.lengths(tiling, x, "length"))
             x = x.withColumn("block", at_unit_length).drop("length")
-        strengths = panels.lengths(tiling, matrix.times(x), "strength")
-    met = panels.join_per_matrix(tiling, x, strengths)
-    return panels.to_cells(met, [*tiling.keys, "strength"], "i1", "weight")
+        lengths = panels.lengths(tiling, matrix.times(x), "length")
+    units = matrix.corners.where("i0 = 0 AND i1 = 0")
+    strength = F.expr("length * unit AS strength")
+    strengths = lengths.join(units, tiling.by).select(*tiling.by, strength)
+    return panels.to_cells(tiling, x, strengths)
 
 
 def _large_shares(tiling: Tiling, steps: int) -> DataFrame:
-    with panels.pinned(tiling) as matrix:
-        row_sums = matrix.times(matrix.panel(1, 1, lambda *_: F.lit(1.0)))
-        shares = matrix.panel(0, 1, lambda *_: 1 / F.col("n0"))
-        weighted = matrix.with_panel(row_sums, 0, "sums")
+    """A share is the ``flow`` along the cells, plus an ``even`` part from rows without weight."""
+    by, piece = tiling.by, [*tiling.by, "start"]
+    with_shares = "transform(block, (row, k) -> array_append(row, even + coalesce(flow[k][0], 0)))"
+    flowed = "sum(aggregate(flatten(block), 0D, (total, x) -> total + x))"
+    with panels.pinned(tiling, tiling.large) as matrix:
+        totals = matrix.sum_along(1, _row_totals, ["tile"], _merge_row_totals)
+        flow = matrix.panel(1, 1, lambda *_: F.lit(0.0))
+        even = flow.groupBy(*by).agg(F.expr("1 / n0 AS even"))
         for _ in range(steps):
-            met = weighted.with_panel(shares, 0, "shares")
-            shares = met.sum_along(0, _flow, ["tile", "sums", "shares", "n0"])
-    return panels.to_cells(shares, tiling.keys, "pos", "share")
+            rows = totals.join(flow.withColumnRenamed("block", "flow"), piece, "left")
+            rows = panels.join_per_matrix(tiling, rows, even)
+            rows = rows.withColumn("block", F.expr(with_shares))
+            flow = matrix.with_panel(rows, 0, "rows").sum_along(0, _flow, ["tile", "rows"])
+            even = flow.groupBy(*by).agg(F.expr(f"greatest(1 - {flowed}, 0) / n0 AS even"))
+    cells = panels.to_cells(tiling, flow, even)
+    return cells.select(*tiling.keys, F.expr("i1 AS pos"), F.expr("v + even AS share"))
+
+
+def _length(vectors: np.ndarray) -> np.ndarray:
+    return np.hypot.reduce(vectors, axis=-1, keepdims=True)
 
 
-def _unit(vector: np.ndarray) -> np.ndarray:
-    length = np.sqrt(vector @ vector)
-    return vector / length if length else vector
+def _at_unit_length(vectors: np.ndarray) -> np.ndarray:
+    return ratio(vectors, _length(vectors))
 
 
-def _whole_direction(tile: Tile, steps: int) -> tuple[np.ndarray, ...]:
-    # Scaling by a power of two is exact, and keeps the squares of extreme values in range.
-    exponent = np.frexp(np.abs(tile.values).max())[1]
-    a = np.ldexp(tile.values, -exponent)
-    x = np.ones(a.shape[1])
+def _whole_directions(tiles: Tile, steps: int) -> tuple[np.ndarray, ...]:
+    units = unit_of(tiles.values, (1, 2))
+    a = tiles.values / units
+    x = np.ones_like(a[:, :1])
     for _ in range(steps):
-        x = _unit(a @ x @ a)
-    return np.arange(len(x)), x, np.full(len(x), np.ldexp(np.linalg.norm(a @ x), exponent))
+        x = _at_unit_length(x @ a.mT @ a)
+    matrix, _, column, weight = all_cells(x)
+    return matrix, column, weight, (_length(x @ a.mT) * units).ravel()[matrix]
 
 
-def _gram_and_start(tile: Tile, flipped: bool) -> np.ndarray:
-    """The Gram matrix of an upright tile, and below it the first iterate on the short axis."""
-    b = tile.values
-    return np.vstack([b.T @ b, b.sum(axis=0) if flipped else b.sum(axis=1) @ b])
+def _gram_and_start(tile: Tile, is_wide: bool) -> np.ndarray:
+    """The Gram matrix on the short axis, and below it the first iterate on that axis."""
+    b = tile.values.T if is_wide else tile.values
+    return np.vstack([b.T @ b, b.sum(axis=0) if is_wide else b.sum(axis=1) @ b])
 
 
-def _iterate_gram(block: np.ndarray, flipped: bool, steps: int) -> tuple[np.ndarray, float]:
-    gram, z = block[:-1], _unit(block[-1])
+def _iterate_gram(
+    block: np.ndarray, is_wide: bool, unit: float, steps: int
+) -> tuple[np.ndarray, float]:
+    gram, z = block[:-1], _at_unit_length(block[-1])
     for _ in range(steps - 1):
-        z = _unit(gram @ z)
+        z = _at_unit_length(gram @ z)
     length = np.sqrt(max(z @ gram @ z, 0.0))
-    if flipped and length:
-        return z / length, np.linalg.norm(gram @ z) / length
-    return z, length
-
-
-def _thin_weights(
-    tile: Tile, flipped: bool, start: int, vector: np.ndarray, strength: float
-) -> tuple[np.ndarray, ...]:
-    weights = tile.values @ vector if flipped else vector
-    return start + np.arange(len(weights)), weights, np.full(len(weights), strength)
+    if is_wide and length:
+        return z / length, np.linalg.norm(gram @ z) / length * unit
+    return z, length * unit
 
 
-def _transitions(weights: np.ndarray, row_sums: np.ndarray, states: int) -> np.ndarray:
-    return np.where(row_sums > 0, weights / row_sums, 1 / states)
+def _thin_weights(tile: Tile, is_wide: bool, vector: np.ndarray) -> np.ndarray:
+    return (vector @ tile.values if is_wide else vector)[:, None]
 
 
-def _whole_shares(tile: Tile, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    states = len(tile.values)
-    transitions = _transitions(tile.values, tile.values.sum(axis=1, keepdims=True), states)
-    shares = np.full(states, 1 / states)
+def _whole_shares(tiles: Tile, steps: int) -> tuple[np.ndarray, ...]:
+    count, states, _ = tiles.shape
+    weights = tiles.values / unit_of(tiles.values, -1)
+    sums = weights.sum(axis=-1, keepdims=True)
+    transitions = np.where(sums > 0, weights / sums, 1 / states)
+    shares = np.full((count, 1, states), 1 / states)
     for _ in range(steps):
         shares = shares @ transitions
-    return np.arange(states), shares
+    return all_cells(shares[:, 0])
+
+
+def _row_totals(tile: Tile) -> np.ndarray:
+    """Each row's largest weight, and its sum in units of that, which cannot overflow."""
+    rows, largest = tile.index[0], np.zeros(tile.shape[0])
+    np.maximum.at(largest, rows, tile.entries)
+    sums = np.bincount(rows, ratio(tile.entries, largest[rows]), len(largest))
+    return np.column_stack([largest, sums])
+
+
+def _merge_row_totals(stack: np.ndarray, parts: int) -> np.ndarray:
+    units, sums = stack.T.reshape(2, parts, -1)
+    largest = units.max(axis=0)
+    return np.column_stack([largest, (sums * ratio(units, largest)).sum(axis=0)])
 
 
-def _flow(tile: Tile, row_sums: np.ndarray, shares: np.ndarray, states: int) -> np.ndarray:
-    return _transitions(tile.values, row_sums, states).T @ shares
+def _flow(tile: Tile, rows: np.ndarray) -> np.ndarray:
+    largest, sums, shares = rows[tile.index[0]].T
+    moved = ratio(tile.entries, largest) * ratio(shares, sums)
+    return np.bincount(tile.index[1], moved, tile.shape[1]).astype(float)[:, None]

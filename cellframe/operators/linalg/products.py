@@ -1,18 +1,21 @@
 """Matrix products. Absent cells give no term, and a position without a term has no cell.
 
-Joining cells would make one row for every term. Joining tiles makes one for every ``TILE_SIDE``
-terms, and leaves the rest to compiled code.
+Joining cells would make one row for every term. Joining tiles makes one for every pair of them.
+Partial products stay packed, one row for each, until they are added up.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.operators.frames import union_all
-from cellframe.operators.kernels import Tile, map_blocks
+from cellframe.operators.kernels import Tile, map_blocks, map_stacks
 from cellframe.operators.linalg.tiles import (
     TILE_SIDE,
     Tiling,
+    fold_blocks,
     meet,
     operand_tiles,
     transposed,
@@ -23,10 +26,12 @@ from cellframe.operators.shape_rules import product_rule
 from cellframe.tensor import Tensor
 
 TILE_PAIR = ("left", "right", "j", "k")
+# Integer sums whose terms stay below this in all cannot wrap around.
+SAFE_INTEGER = 2.0**62
 
 
 def matmul(pairs: Pairs, side: int = TILE_SIDE) -> Tensor:
-    """The matrix product of every pair. Two integer matrices give integers."""
+    """The matrix product of every pair. Two integer matrices give integers, and overflow raises."""
     rule = product_rule(*pairs.extents)
     pairs = pairs.require(rule.fits, rule.reason)
     spark_type = "bigint" if pairs.left.is_integer and pairs.right.is_integer else "double"
@@ -34,17 +39,13 @@ def matmul(pairs: Pairs, side: int = TILE_SIDE) -> Tensor:
     left, right = operand_tiles(pairs, side, spark_type)
     met = meet(transposed(left), right, [*pairs.keys, "left_n1"], ("left_n0", "right_n1"), side)
 
-    def products(tiles: DataFrame) -> DataFrame:
-        outputs = f"i0 bigint, i1 bigint, v {spark_type}"
-        return map_blocks(tiles, _inner_products, TILE_PAIR, outputs, pairs.keys, explode=True)
-
     # Where the inner extent fits one tile, a product of tiles is already part of the result.
-    cells = products(met.where(f"left_n1 <= {side}"))
+    cells = _final_products(met.where(f"left_n1 <= {side}"), pairs.keys, spark_type)
     if longest_sum > side:
-        partial = products(met.where(f"left_n1 > {side}"))
-        summed = partial.groupBy(*pairs.keys, "i0", "i1").agg(F.sum("v").alias("v"))
+        split = met.where(f"left_n1 > {side}")
+        summed = _summed_products(split, pairs.keys, spark_type, longest_sum, side)
         cells = cells.unionByName(summed)
-    return pairs.result(cells, rule.extents)
+    return pairs.result(cells.withColumnsRenamed({"j": "i0", "k": "i1"}), rule.extents)
 
 
 def gram(matrices: Tensor, side: int = TILE_SIDE) -> DataFrame:
@@ -54,14 +55,11 @@ def gram(matrices: Tensor, side: int = TILE_SIDE) -> DataFrame:
     """
     tiling = Tiling.of(matrices, side)
     by = [*matrices.keys, "flipped"]
-
-    def products(met: DataFrame) -> DataFrame:
-        outputs = "j bigint, k bigint, v double"
-        return map_blocks(met, _upper_inner_products, TILE_PAIR, outputs, by, explode=True)
-
     whole, split = column_block_pairs(tiling)
-    summed = products(split).groupBy(*by, "j", "k").agg(F.sum("v").alias("v"))
-    return products(whole).unionByName(summed) if tiling.any_split else products(whole)
+    cells = _final_products(whole, by, "double")
+    if tiling.any_split:
+        cells = cells.unionByName(_summed_products(split, by, "double", tiling.longest, side))
+    return cells.where("j <= k")
 
 
 def column_block_pairs(tiling: Tiling) -> tuple[DataFrame, DataFrame]:
@@ -79,25 +77,54 @@ def column_block_pairs(tiling: Tiling) -> tuple[DataFrame, DataFrame]:
     split = [with_itself(tiling.thin)]
     if tiling.any_large:
         large = upright(tiling.large)
-        split.append(meet(large, large, by, ("n1", "n1"), tiling.side).where("j <= k"))
+        split.append(meet(large, large, by, ("n1", "n1"), tiling.side, upper=True))
     return with_itself(tiling.whole), union_all(split)
 
 
-def _inner_products(left: Tile, right: Tile, j: int, k: int) -> tuple[np.ndarray, ...]:
-    """Each column of one tile times each column of the other, as cells."""
+def _final_products(met: DataFrame, by: Sequence[str], spark_type: str) -> DataFrame:
+    def cells(left: Tile, right: Tile, j: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, ...]:
+        sums, has_term = _inner_products(left, right)
+        pair, rows, columns = has_term.nonzero()
+        return pair, rows + j[pair], columns + k[pair], sums[has_term]
+
+    return map_stacks(met, cells, TILE_PAIR, f"j bigint, k bigint, v {spark_type}", by)
+
+
+def _summed_products(
+    met: DataFrame, by: Sequence[str], spark_type: str, longest_sum: int, side: int
+) -> DataFrame:
+    def packed(left: Tile, right: Tile) -> tuple[np.ndarray, np.ndarray]:
+        sums, has_term = _inner_products(left, right)
+        rows, columns = has_term.nonzero()
+        return rows * side + columns, sums[has_term]
+
+    block, lists = [*by, "j", "k"], f"place array<int>, v array<{spark_type}>"
+    partial = map_blocks(met, packed, ["left", "right"], lists, [*block, "i0"])
+    summed = fold_blocks(partial, block, "i0", longest_sum, side, _add_by_place, lists=lists)
+    cells = summed.select(*block, F.inline(F.arrays_zip("place", "v")))
+    position = F.expr(f"j + place div {side} AS j"), F.expr(f"k + place % {side} AS k")
+    return cells.select(*by, *position, "v")
+
+
+def _inner_products(left: Tile, right: Tile) -> tuple[np.ndarray, np.ndarray]:
+    """Each column of one tile times each column of the other, and which of these have a term."""
+    has_term = left.present.mT.astype(np.float32) @ right.present.astype(np.float32) > 0
     a, b = left.values, right.values
+    if a.dtype.kind == "i":
+        is_safe = (np.abs(a.mT, dtype=float) @ np.abs(b, dtype=float)).max() < SAFE_INTEGER
+        return (a.mT @ (b if is_safe else b.astype(object))).astype(np.int64), has_term
     # An infinity times the 0 of an absent cell would be NaN, so such rows are added one by one.
-    plain = np.isfinite(a).all(axis=1) & np.isfinite(b).all(axis=1)
-    sums = a[plain].T @ b[plain]
-    for row in np.flatnonzero(~plain):
-        both = np.outer(left.present[row], right.present[row])
-        np.add(sums, np.outer(a[row], b[row]), out=sums, where=both)
-    terms = left.present.T.astype(np.float32) @ right.present.astype(np.float32)
-    rows, columns = terms.nonzero()
-    return rows + j, columns + k, sums[rows, columns]
-
-
-def _upper_inner_products(left: Tile, right: Tile, j: int, k: int) -> tuple[np.ndarray, ...]:
-    rows, columns, sums = _inner_products(left, right, j, k)
-    upper = rows <= columns
-    return rows[upper], columns[upper], sums[upper]
+    plain = np.isfinite(a).all(axis=-1) & np.isfinite(b).all(axis=-1)
+    sums = np.where(plain[..., None], a, 0).mT @ np.where(plain[..., None], b, 0)
+    for row in zip(*np.nonzero(~plain)):
+        both, total = np.outer(left.present[row], right.present[row]), sums[row[:-1]]
+        np.add(total, np.outer(a[row], b[row]), out=total, where=both)
+    return sums, has_term
+
+
+def _add_by_place(places: np.ndarray, values: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
+    may_wrap = values.dtype.kind == "i" and np.abs(values, dtype=float).sum() >= SAFE_INTEGER
+    terms = np.bincount(places)
+    sums = np.zeros(len(terms), object if may_wrap else values.dtype)
+    np.add.at(sums, places, values.astype(sums.dtype))
+    return np.flatnonzero(terms), sums[terms > 0].astype(values.dtype)

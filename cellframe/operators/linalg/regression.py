@@ -1,15 +1,16 @@
 """Least squares with an intercept, for any number of problems of any height and width.
 
 Observations are reduced to a small R factor, tile by tile, so even an ill-conditioned problem
-keeps its digits. Problems with more columns than a tile are solved from their normal equations.
+keeps its digits. With more columns than a tile, that factor is itself built block by block. Both
+ways set aside the same directions as dependent.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.operators.kernels import Tile, map_blocks
-from cellframe.operators.linalg.normal_equations import wide_fits
+from cellframe.operators.kernels import Tile, map_blocks, map_stacks, ratio
+from cellframe.operators.linalg.block_qr import inverse_strengths, wide_fits
 from cellframe.operators.linalg.tiles import (
     BLOCK,
     TILE_SIDE,
@@ -19,10 +20,6 @@ from cellframe.operators.linalg.tiles import (
 )
 from cellframe.operators.pairs import Pairs
 
-# What is left of a column after the others are taken out, as a share of its length, below which
-# it counts as dependent on them.
-DEPENDENT_LENGTH = 1e-12
-
 FIT = "observations bigint, intercept double, weights array<double>, rmse double"
 
 
@@ -37,7 +34,7 @@ def least_squares(pairs: Pairs, side: int = TILE_SIDE) -> DataFrame:
     tallest, widest = pairs.greatest("left_n0", "left_n1")
     fits = _narrow_fits(pairs.where(f"left_n1 <= {side}"), side, tallest)
     if widest > side:
-        fits = fits.unionByName(wide_fits(pairs.where(f"left_n1 > {side}"), side, tallest, widest))
+        fits = fits.unionByName(wide_fits(pairs.where(f"left_n1 > {side}"), side))
     return fits.where("observations >= size(weights) + 2")
 
 
@@ -47,7 +44,7 @@ def _narrow_fits(pairs: Pairs, side: int, tallest: int) -> DataFrame:
     response = right.select(*keys, "left_n0", "i0", F.col("tile").alias("response")).hint("merge")
     met = left.join(response, [*keys, "left_n0", "i0"])
     inputs = ["tile", "response"]
-    fits = map_blocks(met.where(f"left_n0 <= {side}"), _fit_tile, inputs, FIT, keys)
+    fits = map_stacks(met.where(f"left_n0 <= {side}"), _fit_tiles, inputs, FIT, keys)
     if tallest <= side:
         return fits
     tall = met.where(f"left_n0 > {side}")
@@ -56,26 +53,26 @@ def _narrow_fits(pairs: Pairs, side: int, tallest: int) -> DataFrame:
     return fits.unionByName(map_blocks(factors, _solve_factor, ["block"], FIT, keys))
 
 
-def _fit_tile(tile: Tile, response: Tile) -> tuple[int, float, np.ndarray, float]:
-    return _solve_factor(_design_factor(tile, response))
+def _fit_tiles(tiles: Tile, responses: Tile) -> tuple[np.ndarray, ...]:
+    return np.arange(tiles.shape[0]), *_solve_factor(_design_factor(tiles, responses))
 
 
 def _design_factor(tile: Tile, response: Tile) -> np.ndarray:
     """The R factor of ``[1, x, y]``. A row that is not usable becomes zeros, which add nothing."""
-    design = np.hstack([np.ones_like(response.values), tile.values, response.values])
-    usable = tile.present.all(axis=1) & response.present[:, 0] & np.isfinite(design).all(axis=1)
+    design = np.concatenate([np.ones(response.shape), tile.values, response.values], axis=-1)
+    usable = tile.present.all(axis=-1) & response.present[..., 0] & np.isfinite(design).all(axis=-1)
     design[~usable] = 0
     return triangular_factor(design)
 
 
-def _solve_factor(r: np.ndarray) -> tuple[int, float, np.ndarray, float]:
+def _solve_factor(r: np.ndarray) -> tuple[np.ndarray, ...]:
     # The first column of the design is ones, so its squared length counts the observations, and
     # the rows of R below the first describe the centred problem.
-    observations = round(r[0, 0] ** 2)
-    scales = np.abs(r[:, 1:-1]).max(axis=0)
-    scales[scales == 0] = 1
-    u, strengths, directions = np.linalg.svd(r[1:, 1:-1] / scales, full_matrices=False)
-    inverse = np.where(strengths > DEPENDENT_LENGTH, 1 / strengths, 0)
-    weights = (r[1:, -1] @ u * inverse) @ directions / scales
-    residual = r[:, -1] - r[:, 1:-1] @ weights
-    return observations, residual[0] / r[0, 0], weights, np.linalg.norm(residual[1:] / r[0, 0])
+    root, x, y = r[..., :1, 0], r[..., 1:-1], r[..., -1:]
+    lengths = np.hypot.reduce(x, axis=-2, keepdims=True)
+    u, strengths, directions = np.linalg.svd(ratio(x, lengths)[..., 1:, :], full_matrices=False)
+    along = u.mT @ y[..., 1:, :] * inverse_strengths(strengths)[..., None]
+    weights = ratio(directions.mT @ along, lengths.mT)
+    residual = (y - x @ weights)[..., 0] / root
+    rmse = np.hypot.reduce(residual[..., 1:], axis=-1)
+    return np.rint(root[..., 0] ** 2), residual[..., 0], weights[..., 0], rmse

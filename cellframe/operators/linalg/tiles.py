@@ -13,12 +13,20 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellframe.operators.frames import gather, union_all
 from cellframe.operators.kernels import map_blocks
 from cellframe.operators.ordered import list_in_order
 from cellframe.operators.pairs import Pairs
-from cellframe.operators.skew import each_shard_up_to, expand_range, join_sharded, shard_of
+from cellframe.operators.skew import (
+    each_shard_up_to,
+    expand_range,
+    join_sharded,
+    shard_of,
+    shard_sql,
+    with_group_aggregates,
+)
 from cellframe.sources.storage import checkpoint, checkpoint_and_measure
 from cellframe.tensor import Tensor, named
 
@@ -31,12 +39,16 @@ BLOCK = "block array<array<double>>"
 
 
 def to_tiles(matrices: Tensor, side: int, *, keep_empty: bool = False) -> DataFrame:
-    """Cut matrices into tiles of doubles. ``keep_empty`` also gives the tiles that hold no cell."""
+    """Cut matrices into tiles of doubles: those that hold a cell and each matrix's first one.
+
+    ``keep_empty`` gives all the others too.
+    """
     if matrices.ndim != 2:
         raise ValueError(f"expected matrices, got rank {matrices.ndim}")
     keys = matrices.keys
-    packed = _packed(matrices.rows, keys, side, "double")
     if not keep_empty:
+        firsts = matrices.shapes.select(*keys, *named([0, 0], ["i0", "i1"]))
+        packed = _packed(union_all([matrices.rows, firsts]), keys, side, "double")
         shaped = join_sharded(packed, matrices.shapes, keys, "i0 + i1", "n0 + n1 - 2", side)
         return _finished(shaped, side)
     down, across = (f"(({n} + {side - 1}) div {side})" for n in matrices.extents)
@@ -45,14 +57,10 @@ def to_tiles(matrices: Tensor, side: int, *, keep_empty: bool = False) -> DataFr
     single = matrices.shapes.where(f"{count} = 1").withColumn("_tile", F.expr("0L"))
     several = expand_range(matrices.shapes.where(f"{count} > 1"), count, "_tile")
     grid = single.unionByName(several).select(*keys, "n0", "n1", *corner)
+    packed = _packed(matrices.rows, keys, side, "double")
     return _finished(grid.join(packed.hint("merge"), [*keys, "i0", "i1"], "left"), side)
 
 
-def shaped_cells_to_tiles(cells: DataFrame, keys: Sequence[str], side: int) -> DataFrame:
-    """Cut cells that already carry ``n0, n1`` into tiles."""
-    return _finished(_packed(cells, [*keys, "n0", "n1"], side, "double"), side)
-
-
 def operand_tiles(pairs: Pairs, side: int, spark_type: str = "double") -> list[DataFrame]:
     """The tiles of the left and of the right operand of every pair, with both shapes."""
 
@@ -91,28 +99,31 @@ def meet(
     by: Sequence[str],
     widths: tuple[str, str],
     side: int,
+    *,
+    upper: bool = False,
 ) -> DataFrame:
     """Pair the tiles of two matrices that cover the same rows: ``by, i0, j, k, left, right``.
 
     ``j`` and ``k`` are the first columns of the two tiles, and ``widths`` names the two column
     counts. Each tile is repeated once for each band of columns of the other matrix. So a join key
     has only a few tiles on either side, and no whole row or column of tiles gathers in one task.
+    With ``upper`` the two are one matrix, and a tile goes only where it is needed for ``j <= k``.
     """
     band = side * TILES_PER_BAND
 
     def spread(tiles: DataFrame, role: str, own: str, other: str, other_width: str) -> DataFrame:
-        return tiles.select(
-            *by,
-            "i0",
-            F.col("i1").alias(own),
-            F.col("tile").alias(role),
-            shard_of("i1", band).alias(f"_{own}"),
-            each_shard_up_to(f"{other_width} - 1", band).alias(f"_{other}"),
-        )
+        last = f"({other_width} - 1)"
+        repeated = tiles.withColumn(f"_{own}", shard_of("i1", band))
+        repeated = repeated.withColumn(f"_{other}", each_shard_up_to(last, band))
+        if upper:
+            # Once the shards wrap around, their order says nothing about that of the columns.
+            repeated = repeated.where(f"_j <= _k OR {shard_sql(last, band)} < {last} div {band}")
+        return repeated.select(*by, "i0", tiles.i1.alias(own), tiles.tile.alias(role), "_j", "_k")
 
     left = spread(left, "left", "j", "k", widths[1])
     right = spread(right, "right", "k", "j", widths[0])
-    return left.join(right.hint("merge"), [*by, "i0", "_j", "_k"]).drop("_j", "_k")
+    met = left.join(right.hint("merge"), [*by, "i0", "_j", "_k"]).drop("_j", "_k")
+    return met.where("j <= k") if upper else met
 
 
 def fold_blocks(
@@ -121,24 +132,27 @@ def fold_blocks(
     along: str,
     extent: int,
     side: int,
-    combine: Callable[[np.ndarray, int], np.ndarray],
+    combine: Callable,
     fan_in: int = FAN_IN,
+    lists: str = BLOCK,
 ) -> DataFrame:
-    """Reduce the ``block`` rows of each group to one, ``fan_in`` at a time.
+    """Reduce the rows of each group to one, ``fan_in`` at a time.
 
-    The column ``along`` says where a block's tile starts on an axis no longer than ``extent``.
-    ``combine`` gets some blocks, one below the other in a fixed order, and their number.
+    The column ``along`` says where a row's tile starts on an axis no longer than ``extent``. For
+    each column of the DDL text ``lists``, ``combine`` gets the values of some rows, one below the
+    other in a fixed order, and then the number of those rows.
     """
+    names = StructType.fromDDL(lists).names
     blocks = blocks.withColumn("_place", F.expr(f"{along} div {side}"))
     count = math.ceil(extent / side)
     while count > 1:
         count = math.ceil(count / fan_in)
         stacked = blocks.groupBy(*by, F.expr(f"_place div {fan_in} AS _place")).agg(
-            F.flatten(list_in_order(F.col("block"), ["_place"])).alias("_stack"),
+            *(F.flatten(list_in_order(F.col(name), ["_place"])).alias(name) for name in names),
             F.count("*").alias("_parts"),
         )
-        blocks = map_blocks(stacked, combine, ["_stack", "_parts"], BLOCK, [*by, "_place"])
-    return blocks.select(*by, "block")
+        blocks = map_blocks(stacked, combine, [*names, "_parts"], lists, [*by, "_place"])
+    return blocks.select(*by, *names)
 
 
 def add_blocks(stack: np.ndarray, parts: int) -> np.ndarray:
@@ -171,11 +185,13 @@ class Tiling:
     any_rejoined: bool
 
     @classmethod
-    def of(cls, matrices: Tensor, side: int, *, iterative: bool = False) -> Tiling:
+    def of(
+        cls, matrices: Tensor, side: int, *, iterative: bool = False, keep_empty: bool = False
+    ) -> Tiling:
         """Cut ``matrices`` into tiles, once.
 
-        For ``iterative`` work the empty tiles are kept. And since every step over a large matrix
-        is a shuffle, one of only a few tiles along each axis is then put together again.
+        Every step of ``iterative`` work over a large matrix is a shuffle, so for such work one of
+        only a few tiles along each axis is put together again.
         """
         few_tiles = side * (TILES_PER_BAND if iterative else 1)
         size_class = f"""CASE
@@ -185,7 +201,7 @@ class Tiling:
             ELSE 'large'
         END"""
         tiles, figures = checkpoint_and_measure(
-            to_tiles(matrices, side, keep_empty=iterative).withColumn("_size", F.expr(size_class)),
+            to_tiles(matrices, side, keep_empty=keep_empty).withColumn("_size", F.expr(size_class)),
             "max(greatest(n0, n1))",
             "bool_or(_size = 'large')",
             "bool_or(_size = 'rejoined')",
@@ -220,6 +236,17 @@ class Tiling:
         """Whether any matrix has more than one tile."""
         return self.longest > self.side
 
+    def normalized(self, tiles: DataFrame) -> DataFrame:
+        """Divide each matrix by its ``unit``, a power of two near its largest magnitude.
+
+        That is exact, and keeps the squares of extreme values in range.
+        """
+        largest = "max(greatest(array_max(tile.v), -array_min(tile.v)))"
+        unit = {"unit": F.expr(f"pow(2, least(coalesce(floor(log2({largest})), 0), 1023))")}
+        measured = with_group_aggregates(tiles, self.by, "i0 + i1", unit, self.side)
+        scaled = F.transform("tile.v", lambda v: v / F.col("unit"))
+        return measured.withColumn("tile", F.col("tile").withField("v", scaled))
+
     def fold(
         self,
         blocks: DataFrame,
@@ -236,7 +263,7 @@ def _packed(cells: DataFrame, by: Sequence[str], side: int, spark_type: str) ->
     """The cells of each tile as a list ``v``, with their indices counted from its corner."""
     corner = named([f"i0 - i0 % {side}", f"i1 - i1 % {side}"], ["i0", "i1"])
     entry = f"struct(smallint(i0 % {side}) AS r, smallint(i1 % {side}) AS c, {spark_type}(v) AS v)"
-    return gather(cells, [*by, *corner], F.expr(entry), "v")
+    return gather(cells, [*by, *corner], F.when(F.isnotnull("v"), F.expr(entry)), "v")
 
 
 def _finished(packed: DataFrame, side: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.operators.frames import evaluate_once, gather, union_all
-from cellframe.operators.skew import with_group_aggregates
+from cellframe.operators.skew import Measured, with_group_aggregates
 from cellframe.sources.storage import checkpoint, checkpoint_and_measure
 from cellframe.tensor import Tensor, named
 
@@ -22,9 +22,9 @@ def rescale(tensor: Tensor) -> Tensor:
     ranges = tensor.rows.groupBy(*tensor.keys).agg(
         *occupied, F.min("v").alias("_low"), F.expr("max(v) - min(v) AS _span")
     )
-    ranges, (count,) = checkpoint_and_measure(ranges, "count(*)")
+    ranges, _, size = Measured.of(ranges)
     unit = F.expr("if(_span > 0 AND _span < double('inf'), (v - _low) / _span, 0) AS v")
-    rows = tensor.join_cells(ranges, count).select(*tensor.keys, *tensor.indices, unit)
+    rows = tensor.join_cells(ranges, size).select(*tensor.keys, *tensor.indices, unit)
     return replace(tensor, rows=rows, has_copies=False)
 
 

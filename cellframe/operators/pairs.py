@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from cellframe.operators.frames import union_all
 from cellframe.operators.shape_rules import all_of
-from cellframe.operators.skew import each_shard_up_to, fits_broadcast, join_salted, shard_of
+from cellframe.operators.skew import (
+    bytes_sql,
+    each_shard_up_to,
+    fits_broadcast,
+    join_salted,
+    join_sharded,
+    shard_of,
+)
 from cellframe.sources.storage import checkpoint
 from cellframe.tensor import Tensor, diagonal_sql, extent_names, index_names, named, shape_sql
 
@@ -44,9 +51,11 @@ class Pairs:
         (array_key,) = arrays.keys
         operands = listing.select(key, F.col(left_id).alias("left"), F.col(right_id).alias("right"))
         roles = operands.unpivot(key, list(SIDES), "_side", array_key)
-        uses = roles.groupBy(F.col(array_key).alias("array")).agg(F.count("*").alias("n"))
-        total, most = uses.selectExpr("sum(n)", "max(n) FILTER (WHERE array IS NOT NULL)").first()
-        is_short = fits_broadcast(roles, total or 0) and (most or 0) <= MAX_BROADCAST_USES
+        uses = roles.groupBy(F.col(array_key).alias("array")).agg(
+            F.count("*").alias("n"), F.expr(bytes_sql(roles)).alias("size")
+        )
+        size, most = uses.selectExpr("sum(size)", "max(n) FILTER (WHERE array IS NOT NULL)").first()
+        is_short = fits_broadcast(roles, size or 0) and (most or 0) <= MAX_BROADCAST_USES
         if is_short:
             measured = union_all([roles, arrays.shapes.join(F.broadcast(roles), array_key)])
         else:
@@ -100,9 +109,10 @@ class Pairs:
         )
         return self.table.selectExpr("*", *shapes)
 
-    def greatest(self, *extents: str) -> list[int]:
-        """The greatest value of some extent columns, to plan only for the sizes that occur."""
-        return [extent or 0 for extent in self.table.select(*map(F.max, extents)).first()]
+    def greatest(self, *figures: str) -> list[int]:
+        """The greatest value of SQL over the extents, to plan only for the sizes that occur."""
+        greatest = self.table.selectExpr(*(f"max({figure})" for figure in figures)).first()
+        return [value or 0 for value in greatest]
 
     def where(self, condition: str) -> Pairs:
         """Keep the pairs that meet a SQL condition, without reporting the others."""
@@ -117,15 +127,13 @@ class Pairs:
         return replace(self.where(accepted), rejections=(*self.rejections, report))
 
     def prepared(self, prepare: Callable[[Tensor], Tensor]) -> Pairs:
-        """Transform each array once, however many pairs it is in. It must keep its shape."""
+        """Transform each array once, however many pairs it is in. It must keep its shape.
+
+        Listed arrays that are in no pair are dropped first.
+        """
         if self.left is not self.right:
             return replace(self, left=prepare(self.left), right=prepare(self.right))
-        arrays = self.left
-        if self.is_short:
-            (key,) = arrays.keys
-            used = self.table.select(F.explode(F.array(f"left_{key}", f"right_{key}")).alias(key))
-            arrays = replace(arrays, rows=arrays.rows.join(F.broadcast(used), key, "semi"))
-        arrays = prepare(arrays)
+        arrays = prepare(self._used_arrays())
         return replace(self, left=arrays, right=arrays)
 
     def operands(self, *, keep_copies: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -135,7 +143,9 @@ class Pairs:
         """
         if self.left is self.right:
             # One join serves both sides, so the cells are scanned and shuffled once.
-            both = self._routed(self.left, SIDES, keep_copies)
+            is_shuffled_first = self.is_short and self.left.has_copies and not keep_copies
+            arrays = self._used_arrays() if is_shuffled_first else self.left
+            both = self._routed(arrays, SIDES, keep_copies)
             routed = [both.where(f"_side = '{side}'") for side in SIDES]
         else:
             routed = [
@@ -151,6 +161,20 @@ class Pairs:
         rows = cells.select(*self.keys, *index_names(ndim), "v")
         return Tensor(rows, shapes, self.keys, ndim, rejections=self.rejections)
 
+    def _used_arrays(self) -> Tensor:
+        """The one tensor that holds both operands, with only the cells that some pair needs."""
+        arrays = self.left
+        if arrays.keys == self.keys:
+            return arrays
+        names = [*arrays.keys, *arrays.extents]
+        operands = (F.struct(*(F.col(f"{side}_{n}").alias(n) for n in names)) for side in SIDES)
+        used = self.table.select(F.inline(F.array(*operands)))
+        if self.is_short:
+            return replace(arrays, rows=arrays.rows.join(F.broadcast(used), names[:1], "semi"))
+        cells = arrays.rows.drop(*arrays.extents)
+        diagonal = diagonal_sql(arrays.indices, arrays.extents)
+        return replace(arrays, rows=join_sharded(cells, used.distinct(), arrays.keys, *diagonal))
+
     def _routed(self, tensor: Tensor, sides: Sequence[str], keep_copies: bool) -> DataFrame:
         """Send cells to their pairs.
 

@@ -37,10 +37,19 @@ MAX_SALTED_KEYS = 10_000
 RANGE_CHUNK = 8192
 
 
-def fits_broadcast(df: DataFrame, count: int, bytes_each: int = NUMERIC_ROW_BYTES) -> bool:
-    """Whether ``df``, which was measured at ``count`` rows, may be sent to every executor."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return count * bytes_each <= limit
+def bytes_sql(df: DataFrame) -> str:
+    """A SQL aggregate for what ``df`` takes in a broadcast, measuring texts and nested values."""
+    varying = [
+        f"octet_length(to_json(array(`{field.name}`)))"
+        for field in df.schema
+        if not isinstance(field.dataType, NumericType | BooleanType)
+    ]
+    return f"sum({' + '.join([f'{max(NUMERIC_ROW_BYTES, 16 * len(df.columns))}L', *varying])})"
+
+
+def fits_broadcast(df: DataFrame, size: int) -> bool:
+    """Whether ``df``, which was measured at ``size`` bytes, may be sent to every executor."""
+    return size <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def shard_sql(position: str, width: int) -> str:
@@ -91,17 +100,17 @@ def with_group_aggregates(
 ) -> DataFrame:
     """Put numeric aggregates of each group on its rows, without any group in one task.
 
-    The summary is computed at once and counted. It is broadcast if it is short, and otherwise
+    The summary is computed at once and measured. It is broadcast if it is small, and otherwise
     joined in shards of ``position``, a SQL expression.
     """
     summary = rows.groupBy(*by).agg(
         F.expr(f"max({position})").alias("_last"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    summary, (groups,) = checkpoint_and_measure(summary, "count(*)")
-    if by and fits_broadcast(summary, groups):
-        return rows.join(F.broadcast(summary.drop("_last")), list(by))
-    return join_sharded(rows, summary, by, position, "_last", width).drop("_last")
+    summary = Measured.of(summary)
+    if by and summary.is_small:
+        return rows.join(F.broadcast(summary.table.drop("_last")), list(by))
+    return join_sharded(rows, summary.table, by, position, "_last", width).drop("_last")
 
 
 def crowded_keys(rows: DataFrame, on: Sequence[str], identity: Sequence[str]) -> DataFrame:
@@ -155,9 +164,14 @@ class Measured(NamedTuple):
     @classmethod
     def of(cls, df: DataFrame) -> Self:
         """Compute ``df`` at once and measure it."""
-        table, figures = checkpoint_and_measure(df, "count(*)", f"sum({row_bytes_sql(df)})")
+        table, figures = checkpoint_and_measure(df, "count(*)", bytes_sql(df))
         return cls(table, *figures)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return fits_broadcast(self.table, self.size)
+
     def renamed(self, *names: str) -> Self:
         """The same rows under other column names."""
         return self._replace(table=self.table.toDF(*names))
@@ -166,21 +180,11 @@ class Measured(NamedTuple):
         self, rows: DataFrame, on: Sequence[str], identity: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """Join ``rows`` to this table: by broadcast if it is small, and otherwise salted."""
-        if fits_broadcast(self.table, self.size, bytes_each=1):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
         return join_salted(rows, self.table, on, identity, how)
 
 
-def row_bytes_sql(df: DataFrame) -> str:
-    """SQL for what a row of ``df`` takes in a broadcast. Texts and nested values are measured."""
-    varying = [
-        f"octet_length(to_json(array(`{field.name}`)))"
-        for field in df.schema
-        if not isinstance(field.dataType, NumericType | BooleanType)
-    ]
-    return " + ".join([f"{max(NUMERIC_ROW_BYTES, 16 * len(df.columns))}L", *varying])
-
-
 def join_measured(
     rows: DataFrame,
     lookup: DataFrame,

@@ -138,13 +138,13 @@ class Tensor:
         """Apply a deterministic function to every value. A pandas UDF will do."""
         return replace(self, rows=self.rows.withColumn("v", function(F.col("v"))))
 
-    def join_cells(self, per_array: DataFrame, count: int | None = None) -> DataFrame:
+    def join_cells(self, per_array: DataFrame, size: int | None = None) -> DataFrame:
         """Put on each cell the row of ``per_array``, a table with the keys and the extents.
 
-        The table is broadcast if its ``count`` of rows is known and small. Otherwise large arrays
+        The table is broadcast if its ``size`` in bytes is known and small. Otherwise large arrays
         are joined in shards.
         """
-        if self.keys and count is not None and fits_broadcast(per_array, count):
+        if self.keys and size is not None and fits_broadcast(per_array, size):
             return self.by_blocks(lambda rows: rows.join(F.broadcast(per_array), list(self.keys)))
         diagonal = diagonal_sql(self.indices, self.extents)
         return self.by_blocks(lambda rows: join_sharded(rows, per_array, self.keys, *diagonal))

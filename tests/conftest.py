@@ -4,7 +4,9 @@ import pytest
 
 from cellframe import build_session
 from cellframe.operators import skew
+from cellframe.sources.storage import JobOutput
 from tests.awkward import write_awkward_tables
+from tests.support import assert_scalable
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,25 @@ def no_broadcast(spark):
     spark.conf.unset(skew.BROADCAST_SETTING)
 
 
+@pytest.fixture(scope="module")
+def checked_plans(spark):
+    """Inspect every plan just before it is checkpointed, written or collected."""
+
+    def inspecting(method, place):
+        def inspected(*arguments):
+            assert_scalable(arguments[place])
+            return method(*arguments)
+
+        return inspected
+
+    frame = type(spark.range(0))
+    actions = [(frame, "checkpoint", 0), (frame, "collect", 0), (JobOutput, "write", 2)]
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name, place in actions:
+            patch.setattr(owner, name, inspecting(getattr(owner, name), place))
+        yield
+
+
 @pytest.fixture
 def few_shards(monkeypatch):
     """Make shards wrap around on small arrays, as they do on huge ones."""

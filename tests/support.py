@@ -46,6 +46,13 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(df):
+    """Refuse a plan that pairs all rows with all, or that calls Python row by row."""
+    plan = plan_of(df)
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert node not in plan, plan
+
+
 def same(a, b):
     """Equality that allows for rounding and takes NaN as equal to itself."""
     if isinstance(a, float) and isinstance(b, float):
@@ -101,14 +108,12 @@ def assemble(cells, absent=np.nan):
 def tensor_of(spark, arrays):
     """NumPy arrays of one rank as a tensor keyed by ``id``. NaN stands for an absent cell."""
     ndim = np.ndim(arrays[0])
-    rows = [
-        (key, *map(int, index), float(value))
-        for key, array in enumerate(arrays)
-        for index, value in np.ndenumerate(array)
-        if not np.isnan(value)
-    ]
-    columns = ", ".join(f"{name} bigint" for name in ["id", *index_names(ndim)])
-    return Tensor.from_cells(frame(spark, rows, f"{columns}, v double"), ["id"], ndim)
+    parts = []
+    for key, array in enumerate(np.asarray(array, float) for array in arrays):
+        index = np.nonzero(~np.isnan(array))
+        columns = [np.full(len(index[0]), key), *index, array[index]]
+        parts.append(pa.table(columns, names=["id", *index_names(ndim), "v"]))
+    return Tensor.from_cells(spark.createDataFrame(pa.concat_tables(parts)), ["id"], ndim)
 
 
 def arrays_of(tensor):

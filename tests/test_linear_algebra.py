@@ -3,22 +3,28 @@
 import numpy as np
 import pytest
 
+from cellframe import Tensor
+from cellframe.operators import kernels
 from cellframe.operators.linalg import correlation, low_rank, nearest, power, products, regression
+from cellframe.operators.linalg.tiles import Tiling, to_tiles
 from cellframe.operators.pairs import Pairs
 from cellframe.plans import algebra, pairwise
 from tests.support import (
     arrays_of,
     assemble,
     assert_same_rows,
+    frame,
     read_rows,
     stored_matrices,
     tensor_of,
 )
 
-pytestmark = pytest.mark.usefixtures("few_shards")
+pytestmark = pytest.mark.usefixtures("few_shards", "checked_plans")
 
 SIDE = 4
 SHAPES = [(1, 1), (3, 2), (2, 4), (150, 3), (2, 19), (9, 9), (14, 6), (5, 11), (37, 18), (7, 21)]
+# Magnitudes whose squares, or the squares of those, leave the range of a double.
+EXTREMES = [1e80, 1e-90, 1e160, 1e-170]
 
 
 @pytest.fixture
@@ -44,6 +50,16 @@ def product_terms(a, b):
             yield i, k, sum(x * y for x, y in zip(a[i, both].tolist(), b[both, k].tolist()))
 
 
+def test_small_matrices_of_one_shape_share_a_kernel_call(spark):
+    tiles = to_tiles(tensor_of(spark, [np.ones((2, 3))] * 5 + [np.ones((3, 2))] * 2), SIDE)
+
+    def stack_size(stack):
+        return np.arange(stack.shape[0]), np.full(stack.shape[0], stack.values.sum() / 6)
+
+    sizes = kernels.map_stacks(tiles.coalesce(1), stack_size, ["tile"], "size int", ["id"])
+    assert [row.size for row in sorted(sizes.collect())] == [5] * 5 + [2] * 2
+
+
 def test_product_skips_absent_cells_and_keeps_infinities(spark, rng):
     operands = [(with_gaps(rng, (m, n), 0.4), with_gaps(rng, (n, 6), 0.4)) for m, n in SHAPES]
     operands.append((np.array([[np.inf, 1.0]]), np.array([[np.nan, 0.0, -2.0], [3.0, 1.0, 1.0]])))
@@ -83,6 +99,32 @@ def test_correlation_survives_offsets_outliers_and_constant_columns(spark, rng,
     assert_same_rows(result.collect(), expected)
 
 
+@pytest.mark.parametrize("side", [2, 512])
+def test_correlation_does_not_depend_on_magnitude(spark, side):
+    a = np.array([[1.0, 2], [2, 1], [3, 5]])
+    matrices = [a * scale for scale in [*EXTREMES, [1e300, 1e-300]]]
+    matrices += [(a - 3) * 8e307, np.vstack([[1e300, np.nan], a * 1e-30])]
+    result = correlation.correlate_columns(tensor_of(spark, matrices), side).collect()
+    assert [row.r for row in result] == pytest.approx([np.corrcoef(a.T)[0, 1]] * len(matrices))
+
+
+def nearest_by_brute_force(operands):
+    for key, (a, b) in enumerate(operands):
+        for i, row in enumerate(a):
+            distances = np.nan_to_num(np.linalg.norm(b - row, axis=1), nan=np.inf, posinf=np.inf)
+            if np.isfinite(least := float(distances.min())):
+                yield key, i, int(np.argmax(distances <= least * 1.000000001)), least
+
+
+def test_nearest_row_does_not_depend_on_magnitude(spark, rng):
+    operands = [(np.zeros((1, 1)), np.array([[3.0], [1.0]]))]
+    operands += [(rng.normal(size=(m, n)), rng.normal(size=(19, n))) for m, n in [(2, 6), (18, 2)]]
+    scaled = [(a * scale, b * scale) for scale in EXTREMES for a, b in operands]
+    found = nearest.nearest_rows(paired(spark, scaled), SIDE).collect()
+    unscaled = [(key, *rows, apart / EXTREMES[key // len(operands)]) for key, *rows, apart in found]
+    assert_same_rows(unscaled, nearest_by_brute_force(operands * len(EXTREMES)))
+
+
 @pytest.mark.parametrize("side", [SIDE, 512])
 def test_nearest_row_is_exact_and_breaks_ties_by_index(spark, rng, side):
     operands = [
@@ -94,13 +136,10 @@ def test_nearest_row_is_exact_and_breaks_ties_by_index(spark, rng, side):
     without_a_tile = np.ones((9, 9))
     without_a_tile[:4, :4] = np.nan
     operands.append((np.ones((2, 9)), without_a_tile))
-    expected = []
-    for key, (a, b) in enumerate(operands):
-        for i, row in enumerate(a):
-            distances = np.nan_to_num(np.linalg.norm(b - row, axis=1), nan=np.inf, posinf=np.inf)
-            if np.isfinite(least := float(distances.min())):
-                expected.append((key, i, int(np.argmax(distances <= least * 1.000000001)), least))
-    assert_same_rows(nearest.nearest_rows(paired(spark, operands), side).collect(), expected)
+    operands += [(with_gaps(rng, (90, n)), with_gaps(rng, (120, n)).round()) for n in (1, 2, 4)]
+    operands += [(np.ones((20, 2)), np.full((20, 2), value)) for value in (np.inf, -3.0, 50.0)]
+    found = nearest.nearest_rows(paired(spark, operands), side)
+    assert_same_rows(found.collect(), nearest_by_brute_force(operands))
 
 
 def direction_rows(matrices, steps):
@@ -122,6 +161,30 @@ def test_dominant_direction_for_every_size(spark, rng):
     assert_same_rows(result.collect(), direction_rows(filled, 3))
 
 
+def test_dominant_direction_does_not_depend_on_magnitude(spark, rng):
+    matrices = [rng.normal(size=shape) for shape in [(3, 2), (9, 2), (2, 9), (18, 17)]]
+    scaled = tensor_of(spark, [a * scale for scale in EXTREMES for a in matrices])
+    found = power.dominant_direction(scaled, 2, SIDE).collect()
+    unscaled = [(key, *x, strength / EXTREMES[key // len(matrices)]) for key, *x, strength in found]
+    assert_same_rows(unscaled, direction_rows(dict(enumerate(matrices * len(EXTREMES))), 2))
+
+
+def test_the_work_on_a_sparse_matrix_follows_its_cells(spark):
+    n = 10**6
+    rows = [(0, 0, 1, 3.0), (0, n - 1, n - 1, 4.0)]
+    cells = frame(spark, rows, "id int, i0 int, i1 int, v double")
+    matrix = Tensor.from_cells(cells, ["id"], 2)
+    assert Tiling.of(matrix, 512, iterative=True).tiles.count() == 2
+
+    x = power.dominant_direction(matrix, 1).toArrow().sort_by("i1")
+    expected = np.zeros(n)
+    expected[[1, -1]] = 9, 16
+    np.testing.assert_allclose(x["weight"], expected / np.hypot(9, 16))
+
+    shares = power.transition_shares(matrix, 1).toArrow().sort_by("pos")["share"]
+    np.testing.assert_allclose(shares, ((expected > 0) + (n - 2) / n) / n, rtol=1e-9)
+
+
 def test_dominant_direction_job(spark, tables):
     expected = direction_rows(stored_matrices(tables, finite=True), 10)
     assert_same_rows(algebra.dominant_direction(spark, tables).collect(), expected)
@@ -145,6 +208,13 @@ def test_transition_shares_for_every_size(spark, rng):
     assert_same_rows(result.collect(), share_rows(filled, 4))
 
 
+def test_transition_shares_do_not_depend_on_the_magnitude_of_a_row(spark, rng):
+    matrices = [rng.uniform(0.5, 1, (n, n)) for n in (2, 19)]
+    scaled = [a * np.resize([1e308, 1e-300], (len(a), 1)) for a in matrices]
+    result = power.transition_shares(tensor_of(spark, scaled), 2, SIDE)
+    assert_same_rows(result.collect(), share_rows(dict(enumerate(matrices)), 2))
+
+
 def test_repeated_transition_job(spark, tables):
     expected = share_rows(stored_matrices(tables), 20)
     assert_same_rows(algebra.repeated_transition(spark, tables).collect(), expected)
@@ -168,6 +238,14 @@ def test_low_rank_for_every_size(spark, rng):
     assert_nearly_best_of_rank_two(arrays_of(result), dict(enumerate(map(np.nan_to_num, matrices))))
 
 
+def test_low_rank_goes_on_until_a_slowly_falling_spectrum_has_settled(spark, rng):
+    left, right = (np.linalg.qr(rng.normal(size=(100, 100))).Q for _ in range(2))
+    strengths = np.r_[1.6, 1.5, np.linspace(1, 0.9, 98)]
+    a = left * strengths @ right
+    found = arrays_of(low_rank.low_rank(tensor_of(spark, [a * 1e200]), 2, side=16))[0] / 1e200
+    assert np.linalg.norm(a - found) <= 1.00005 * np.linalg.norm(strengths[2:])
+
+
 def test_low_rank_job(spark, tables):
     approximations = assemble(algebra.low_rank_approximation(spark, tables).collect())
     assert_nearly_best_of_rank_two(approximations, stored_matrices(tables, finite=True))
@@ -209,6 +287,30 @@ def test_least_squares_with_constant_dependent_and_shifted_columns(spark, rng, s
     assert_best_fits(fits.collect(), dict(enumerate(problems)))
 
 
+@pytest.mark.parametrize(("side", "height"), [(SIDE, 30), (512, 600)])
+def test_least_squares_keeps_a_faint_direction_at_any_width(spark, rng, side, height):
+    problems = []
+    for width, near_copy in [(side, 1), (side + 1, 1), (side + 1, -1)]:
+        x, z = rng.normal(size=(height, width)), rng.normal(size=height)
+        x[:, near_copy] = x[:, 0] + 1e-7 * z
+        problems.append((x, z[:, None]))
+    fits = sorted(regression.least_squares(paired(spark, problems), side).collect())
+    for fit, (x, z) in zip(fits, problems, strict=True):
+        design = np.column_stack([np.ones(height), x])
+        least = np.sqrt(np.mean((design @ np.linalg.lstsq(design, z)[0] - z) ** 2))
+        actual = np.sqrt(np.mean((design @ [fit.intercept, *fit.weights] - z[:, 0]) ** 2))
+        assert max(fit.rmse, actual) <= 1.001 * least + 1e-6
+
+
+def test_least_squares_with_a_dependence_through_a_faint_direction(spark, rng):
+    x, y = rng.normal(size=(40, 7)), rng.normal(size=(40, 1))
+    x[:, 1] = x[:, 0] + 1e-7 * x[:, 6]
+    (fit,) = regression.least_squares(paired(spark, [(x * 1e200, y * 1e190)]), SIDE).collect()
+    design = np.column_stack([np.ones(40), x])
+    least = np.sqrt(np.mean((design @ np.linalg.lstsq(design, y, rcond=1e-12)[0] - y) ** 2))
+    assert fit.rmse / 1e190 == pytest.approx(least, rel=1e-4)
+
+
 def test_least_squares_job(spark, tables):
     matrices = stored_matrices(tables, absent=np.nan)
     problems = {}
