@@ -1,9 +1,8 @@
 """k-means over packed vectors of small integers, with all restarts advancing in the same pass.
 
 One k-means run can end in a poor local optimum, and MLlib needs a full series of passes for each
-further attempt. Here a pass costs about the same for ten attempts as for one. A bounded sample
-gives them their starting points, Lloyd's iteration over all vectors moves them, and the attempt
-with the least cost wins.
+further attempt. Here a pass costs about the same for ten attempts as for one. Each draws its
+starting points from all vectors, Lloyd's iteration moves them, and the least cost wins.
 """
 
 from collections.abc import Iterator
@@ -17,10 +16,6 @@ from cellframe.functions.draws import uniform
 from cellframe.operators.kernels import as_matrix
 from cellframe.sources.storage import checkpoint_and_measure
 
-SAMPLE_SIZE = 1024
-SAMPLE_STEPS = 10
-SAMPLE_TASKS = 8
-
 # A set of clusters is a matrix with a row for each: the sums of its members, then their number.
 Clusters = np.ndarray
 
@@ -33,59 +28,55 @@ def kmeans(
     seed: int,
     restarts: int = 10,
     settled_share: float = 0.005,
-    max_passes: int = 100,
 ) -> DataFrame:
     """Give each row a ``cluster_id`` and the ``squared_distance`` to the mean of that cluster.
 
-    Iteration ends when at most ``settled_share`` of the rows would still change cluster.
+    Iteration goes on until at most ``settled_share`` of the rows would still change cluster. It
+    must get there, because every pass that moves a row lowers the cost.
     """
     distinct = df.groupBy(F.col(vector).alias("vector")).agg(F.count("*").alias("weight"))
-    points, (count, rows) = checkpoint_and_measure(distinct, "count(*)", "sum(weight)")
-    assigning = current = _starting_clusters(points, count, k, restarts, seed)
-    best = 0
-    for done in range(max_passes if count else 0):
+    points, (rows, width) = checkpoint_and_measure(distinct, "sum(weight)", "max(size(vector))")
+    assigning = _starting_clusters(points, (restarts, k, width + 1), seed)
+    current, _ = _lloyd_pass(points, assigning, assigning)
+    while True:
         following, moved = _lloyd_pass(points, assigning, current)
         best = _explained(current).argmax()
-        if done and moved[best] <= settled_share * rows:
-            break
+        if moved[best] <= settled_share * rows:
+            return _assign(df, key, vector, assigning[best], current[best])
         assigning, current = current, following
-    return _assign(df, key, vector, assigning[best], current[best])
-
-
-def _starting_clusters(
-    points: DataFrame, count: int, k: int, restarts: int, seed: int
-) -> np.ndarray:
-    """Seed every restart on a priority sample, which does not miss a vector that repeats often."""
-    priority = uniform(seed, ["vector"]) / F.col("weight")
-    sample = (
-        points.withColumn("priority", priority)
-        .where(F.col("priority") * count < 2 * SAMPLE_SIZE)
-        .repartition(SAMPLE_TASKS)
-        .orderBy("priority")
-        .limit(SAMPLE_SIZE)
-        .toArrow()
-    )
-    if not sample.num_rows:
-        return np.zeros((restarts, k, 1))
-    x, weights = as_matrix(sample["vector"].combine_chunks()), sample["weight"].to_numpy()
-    if sample.num_rows < count:
-        weights = np.maximum(weights, np.rint(1 / sample["priority"].to_numpy().max()))
-    rng = np.random.default_rng(seed)
-    return np.stack([_cluster_sample(x, weights, k, rng) for _ in range(restarts)])
-
-
-def _cluster_sample(
-    x: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> Clusters:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007) and a few steps on the sample."""
-    clusters, chances = np.zeros((k, x.shape[1] + 1)), weights.astype(float)
-    for place in range(k):
-        if chances.any():
-            clusters[place] = [*x[rng.choice(len(x), p=chances / chances.sum())], 1]
-            chances = weights * _squared_distances(x, clusters).min(axis=1)
-    for _ in range(SAMPLE_STEPS):
-        clusters = _totals(x, weights, _nearest(x, clusters), k)
-    return clusters
+
+
+def _starting_clusters(points: DataFrame, shape: tuple[int, int, int], seed: int) -> np.ndarray:
+    """k-means++ seeding over all points (Arthur and Vassilvitskii, 2007), one pass a centre."""
+    chosen = np.zeros(shape)
+    for place in range(shape[1]):
+        identities = ([F.xxhash64("vector"), F.lit(place), F.lit(n)] for n in range(shape[0]))
+        drawn = points.withColumn("draws", F.array(*(uniform(seed, each) for each in identities)))
+        for restart, centre in _next_centres(drawn, chosen.copy()).collect():
+            chosen[restart, place] = [*centre, 1]
+    return chosen
+
+
+def _next_centres(points: DataFrame, chosen: np.ndarray) -> DataFrame:
+    """For each restart a point, with a chance of its weight times its squared distance.
+
+    Each point waits an exponential time at that rate and the first wins, which needs no total.
+    """
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, rates = as_matrix(batch["vector"]), batch["weight"].to_numpy()
+            if chosen.any():
+                rates = rates * [_squared_distances(x, clusters).min(axis=1) for clusters in chosen]
+            with np.errstate(divide="ignore"):
+                times = -np.log(as_matrix(batch["draws"]).T) / rates
+            winners = batch["vector"].take(times.argmin(axis=1)).cast(pa.list_(pa.float64()))
+            columns = [np.arange(len(times)), times.min(axis=1), winners]
+            yield pa.record_batch(columns, ["restart", "time", "vector"])
+
+    firsts = points.mapInArrow(race, "restart bigint, time double, vector array<double>")
+    winner = F.min(F.struct("time", "vector"))["vector"]
+    return firsts.where("time < double('inf')").groupBy("restart").agg(winner)
 
 
 def _lloyd_pass(

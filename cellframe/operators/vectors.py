@@ -5,20 +5,22 @@ depends on how the rows are ordered, batched or partitioned.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.operators.kernels import as_matrix, map_blocks
+from cellframe.operators.kernels import VALUES_PER_BATCH, as_column, as_matrix
 from cellframe.operators.ordered import list_in_order
-from cellframe.sources.storage import checkpoint
+from cellframe.operators.skew import expand_range
+from cellframe.sources.storage import checkpoint_and_measure
 
 SIGN_ROWS = 16384
-LABELS_PER_PASS = 256
+# A task compares a block of about so many rows with a page of about so many labels.
+ROWS_PER_BLOCK, LABELS_PER_PAGE = 8192, 512
 
 
 def sum_vectors(df: DataFrame, by: Sequence[str], vector: str) -> DataFrame:
@@ -37,69 +39,80 @@ def random_projection(df: DataFrame, key: str, vector: str, length: int, seed: i
     """Shrink each vector to a ``sketch`` of ``length`` numbers that roughly keeps distances.
 
     The matrix holds random signs (Achlioptas, 2003). Every task derives it from the seed, a
-    bounded number of rows at a time, so it is neither stored nor broadcast.
+    bounded number of rows at a time, so it is neither stored nor broadcast. Those rows are drawn
+    once for a batch, and multiply all its vectors of one length together.
     """
 
-    def signs(start: int) -> np.ndarray:
-        return np.random.default_rng([seed, start]).choice([-1.0, 1.0], (SIGN_ROWS, length))
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(maxsize=4)
+        def signs(start: int) -> np.ndarray:
+            return np.random.default_rng([seed, start]).choice([-1.0, 1.0], (SIGN_ROWS, length))
 
-    first_rows: list[np.ndarray] = []
-
-    def project(values: np.ndarray) -> np.ndarray:
-        if not first_rows:
-            first_rows.append(signs(0))
-        sketch = np.zeros(length)
-        for start in range(0, len(values), SIGN_ROWS):
-            piece = values[start : start + SIGN_ROWS]
-            sketch += piece @ (signs(start) if start else first_rows[0])[: len(piece)]
-        return sketch / np.sqrt(length)
-
-    return map_blocks(df, project, [vector], "sketch array<double>", [key])
+        for batch in batches:
+            values = batch[vector].flatten().to_numpy()
+            sizes = batch[vector].value_lengths().to_numpy()
+            starts, sketches = np.cumsum(sizes) - sizes, np.zeros((len(sizes), length))
+            for done in range(0, sizes.max(), SIGN_ROWS):
+                widths = np.minimum(sizes - done, SIGN_ROWS)
+                for width in np.unique(widths[widths > 0]):
+                    pieces = np.lib.stride_tricks.sliding_window_view(values, width)
+                    alike, step = np.flatnonzero(widths == width), VALUES_PER_BATCH // width
+                    for rows in np.split(alike, range(step, len(alike), step)):
+                        sketches[rows] += pieces[starts[rows] + done] @ signs(done)[:width]
+            yield pa.record_batch({key: batch[key], "sketch": as_column(sketches / length**0.5)})
+
+    schema = df.select(key, F.array(F.lit(None).cast("double")).alias("sketch")).schema
+    return df.select(key, vector).mapInArrow(project, schema)
 
 
 def nearest_mean_label(
-    df: DataFrame, vector: str, label: str, labels_per_pass: int = LABELS_PER_PASS
+    df: DataFrame, key: str, vector: str, label: str, labels_per_page: int = LABELS_PER_PAGE
 ) -> DataFrame:
-    """Add ``predicted``, the label whose mean vector over the *other* rows is nearest.
+    """Each ``key`` and ``label`` with ``predicted``: whose mean over the *other* rows is nearest.
 
     A row's own share is subtracted from the sums of its label, which gives every row a model that
-    never saw its label for the price of one aggregation. Ties go to the least label. Means reach
-    the tasks ``labels_per_pass`` at a time; more labels than that take further passes.
+    never saw its label for the price of one aggregation. Ties go to the least label. The means stay
+    a table: each page of them meets each block of rows in a task, all in one pass.
     """
-    means = sum_vectors(df.where(F.col(label).isNotNull()), [label], vector)
-    remaining = means.orderBy(label).toLocalIterator()
-    nothing_yet = {
-        "predicted": F.lit(None).cast(df.schema[label].dataType),
-        "_score": F.lit(np.inf),
-    }
-    best = df.withColumns(nothing_yet)
-    for number, page in enumerate(iter(lambda: list(islice(remaining, labels_per_pass)), [])):
-        best = _try_labels(checkpoint(best) if number else best, vector, label, page)
-    return best.drop("_score")
-
-
-def _try_labels(best: DataFrame, vector: str, label: str, page: list[Row]) -> DataFrame:
-    labels = pa.array([row[label] for row in page])
-    members = np.array([row["members"] for row in page], float)
-    sums = np.array([row["sums"] for row in page], float)
-
-    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = as_matrix(batch[vector])
-            own_place = pc.index_in(batch[label], labels).fill_null(-1).to_numpy()
-            own = own_place[:, None] == np.arange(len(labels))
-            dots, squares = x @ sums.T, (x * x).sum(axis=1, keepdims=True)
-            lengths = (sums * sums).sum(axis=1) + own * (squares - 2 * dots)
-            others = np.maximum(members - own, 1)
-            # The squared distance to each mean, less the squared length of x itself.
-            scores = (lengths - 2 * others * (dots - own * squares)) / others**2
-            scores[members == own] = np.inf
-
-            so_far, least = batch["_score"].to_numpy(), scores.min(axis=1)
-            winners = labels.take(scores.argmin(axis=1)).cast(batch["predicted"].type)
-            columns = dict(zip(batch.schema.names, batch.columns))
-            columns["predicted"] = pc.if_else(least < so_far, winners, batch["predicted"])
-            columns["_score"] = pa.array(np.minimum(least, so_far))
-            yield pa.record_batch(columns)
-
-    return best.mapInArrow(improve, best.schema)
+    rows, (n_rows,) = checkpoint_and_measure(df.select(key, vector, label), "count(*)")
+    labelled = rows.select(F.col(label).alias("predicted"), vector).dropna()
+    means = sum_vectors(labelled, ["predicted"], vector)
+    means, (n_labels,) = checkpoint_and_measure(means, "count(*)")
+    blocks, pages = n_rows // ROWS_PER_BLOCK + 1, n_labels // labels_per_page + 1
+    rows = rows.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks)))
+    rows = rows.withColumn("_page", F.expr(f"explode(sequence(0L, {pages - 1}))"))
+    paged = means.withColumn("_page", F.pmod(F.xxhash64("predicted"), F.lit(pages)))
+
+    schema = df.select(key, label).schema
+    schema.add("predicted", df.schema[label].dataType).add("_score", "double")
+
+    def compare(block: pa.Table, page: pa.Table) -> pa.Table:
+        page = page.sort_by("predicted")
+        own = pc.index_in(block[label], page["predicted"]).fill_null(-1).to_numpy()
+        scores = _mean_scores(block[vector].combine_chunks(), own, page)
+        least = scores.min(axis=1)
+        winners = page["predicted"].take(pa.array(scores.argmin(axis=1), mask=np.isinf(least)))
+        return pa.table([block[key], block[label], winners, least], schema.names)
+
+    cells = rows.groupBy("_block", "_page").cogroup(
+        expand_range(paged, str(blocks), "_block").groupBy("_block", "_page")
+    )
+    found = cells.applyInArrow(compare, schema)
+    if pages == 1:
+        return found.drop("_score")
+    best = F.min(F.struct("_score", "predicted"))["predicted"]
+    return found.groupBy(key, label).agg(best.alias("predicted"))
+
+
+def _mean_scores(rows: pa.ListArray, own_place: np.ndarray, page: pa.Table) -> np.ndarray:
+    """The squared distance of each row from each mean of other rows, less its squared length."""
+    if not (len(rows) and len(page)):
+        return np.full((len(rows), 1), np.inf)
+    x, sums = as_matrix(rows), as_matrix(page["sums"].combine_chunks())
+    members = page["members"].to_numpy().astype(float)
+    own = own_place[:, None] == np.arange(len(members))
+    dots, squares = x @ sums.T, (x * x).sum(axis=1, keepdims=True)
+    lengths = (sums * sums).sum(axis=1) + own * (squares - 2 * dots)
+    others = np.maximum(members - own, 1)
+    scores = (lengths - 2 * others * (dots - own * squares)) / others**2
+    return np.where(members == own, np.inf, scores)

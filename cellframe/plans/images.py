@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from cellframe.functions import numeric, packed
 from cellframe.operators import clustering, vectors
+from cellframe.operators.frames import evaluate_once
+from cellframe.operators.ordered import number_rows
 from cellframe.operators.quality import accepted, refused
-from cellframe.sources.storage import JobOutput
+from cellframe.operators.skew import join_measured
+from cellframe.sources.storage import JobOutput, checkpoint
 from cellframe.sources.tables import read_table
 
 EXTENTS = ("height", "width", "channels")
@@ -88,6 +91,39 @@ def mean_image(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def image_stack_foreground(
+    spark: SparkSession, tables_dir: str, *, contrast: int = 20, output_dir: str | None = None
+) -> DataFrame:
+    """Treat pictures of one shape as the frames of a video, and see what stands out in each.
+
+    The background is the mean frame. Gives each picture its ``layer``, the number of ``foreground``
+    positions where a channel differs from the background by more than ``contrast``, the ``largest``
+    such difference, and the ``mean_change`` from the frame before. Writes ``stacks``, the arrays
+    over layer, row, column and channel, with a row for each layer so that they can be of any size.
+    """
+    pictures = _sound_images(spark, tables_dir).where("kind IN ('gray', 'rgb')")
+    pictures = checkpoint(pictures.select(*EXTENTS, "image_id", "pixels"))
+    layered = number_rows(pictures, EXTENTS, ["image_id"], "layer")
+    stacks = JobOutput(spark, "image_stack_foreground", output_dir).write("stacks", layered)
+
+    before = stacks.selectExpr(*EXTENTS, "layer + 1 AS layer", "pixels AS before").hint("merge")
+    frames = stacks.join(before, [*EXTENTS, "layer"], "left")
+    backgrounds = vectors.sum_vectors(stacks, EXTENTS, "pixels")
+    frames = join_measured(frames, backgrounds, EXTENTS, ["layer"])
+    # Differences are taken times the number of frames, which keeps them exact integers.
+    gaps = F.expr("zip_with(pixels, sums, (v, total) -> abs(v * members - total))")
+    stands_out = f"array_max(slice(gaps, at, channels)) > {contrast:d} * members"
+    positions = f"filter(sequence(1, size(gaps), channels), at -> {stands_out})"
+    changes = "zip_with(pixels, before, (v, old) -> abs(v - old))"
+    return evaluate_once(frames, gaps=gaps).selectExpr(
+        "image_id",
+        "layer",
+        f"bigint(size({positions})) AS foreground",
+        "array_max(gaps) / members AS largest",
+        f"aggregate({changes}, 0L, (total, v) -> total + v) / size(pixels) AS mean_change",
+    )
+
+
 def random_projection(
     spark: SparkSession, tables_dir: str, *, length: int = 32, seed: int = 0
 ) -> DataFrame:
@@ -105,8 +141,7 @@ def cluster_masks(
 
 def mask_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the figure in every mask from the labels of the others, which exposes wrong ones."""
-    predicted = vectors.nearest_mean_label(_figures(spark, tables_dir), "bits", "label")
-    return predicted.select("image_id", "label", "predicted")
+    return vectors.nearest_mean_label(_figures(spark, tables_dir), "image_id", "bits", "label")
 
 
 def _shape() -> list[Column]:

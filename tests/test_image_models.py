@@ -57,6 +57,14 @@ def test_clustering_finds_planted_groups_beside_a_much_repeated_vector(spark):
     assert found == sorted(clustering.kmeans(df.repartition(5), "id", "bits", 4, seed=5).collect())
 
 
+def test_clustering_gives_a_rare_distant_group_its_own_centre(spark):
+    rng = np.random.default_rng(3)
+    points = [*rng.integers(0, 4, (30_000, 12)).tolist(), [9000] * 12, [9001] * 12]
+    df = frame(spark, enumerate(points), "id bigint, v array<smallint>")
+    clusters = [row.cluster_id for row in sorted(clustering.kmeans(df, "id", "v", 2, 0).collect())]
+    assert clusters[-1] == clusters[-2] and clusters.count(clusters[-1]) == 2
+
+
 def test_classifier_picks_the_nearest_mean_of_the_other_images(spark, tables, figures):
     predictions = images.mask_classifier(spark, tables).collect()
     assert {row.image_id: row.label for row in predictions} == {k: f[1] for k, f in figures.items()}
@@ -77,7 +85,7 @@ def test_classifier_is_accurate_on_labels_that_it_has_not_seen(spark, sample_tab
 
 def predict(spark, rows, **options):
     df = frame(spark, rows, "id bigint, bits array<tinyint>, label string")
-    predicted = vectors.nearest_mean_label(df, "bits", "label", **options)
+    predicted = vectors.nearest_mean_label(df, "id", "bits", "label", **options)
     return [row.predicted for row in predicted.orderBy("id").collect()]
 
 
@@ -87,10 +95,12 @@ def test_classifier_never_learns_from_a_rows_own_label(spark):
     assert predict(spark, [(1, [1, 0], None)]) == [None]
 
 
-def test_classifier_gives_the_same_answer_in_several_passes(spark):
+def test_classifier_gives_the_same_answer_in_pages_and_blocks(spark, monkeypatch):
     rng = np.random.default_rng(2)
     rows = [(k, rng.integers(0, 2, 6).tolist(), f"label {k % 7}") for k in range(60)]
-    assert predict(spark, rows, labels_per_pass=3) == predict(spark, rows)
+    at_once = predict(spark, rows)
+    monkeypatch.setattr(vectors, "ROWS_PER_BLOCK", 2)
+    assert predict(spark, rows, labels_per_page=2) == at_once
 
 
 def test_sketches_keep_distances(spark, sample_tables):
