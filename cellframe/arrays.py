@@ -9,6 +9,7 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from cellframe.operators import (
 from cellframe.operators.alignment import keep_where
 from cellframe.operators.linalg.products import matmul
 from cellframe.operators.pairs import Pairs
+from cellframe.sources.literals import stored_tensor
 from cellframe.tensor import Tensor, extent_names, named
 
 
@@ -64,6 +66,11 @@ class Array:
         """Arrays that are stored as nested lists, one in each row."""
         return cls(nesting.from_nested(df, column, keys))
 
+    @classmethod
+    def from_stored(cls, stored: DataFrame, dtype: str, ndim: int) -> Array:
+        """The arrays of one element type and rank in the table that ``array_ingest`` stores."""
+        return cls(stored_tensor(stored, ["array_id"], dtype, ndim))
+
     @classmethod
     def constant(cls, spark: SparkSession, values: list) -> Array:
         """One small array without keys, such as weights to apply to every array of a table."""
@@ -152,15 +159,15 @@ class Array:
     # Without this, Python would iterate by calling __getitem__ for ever.
     __iter__ = None
 
-    def __getitem__(self, selector: int | slice | tuple | list[int] | Array) -> Array:
-        """Select by integers and ranges, by a list of positions on axis 0, or by a mask."""
+    def __getitem__(self, selector: int | slice | tuple | list | Array) -> Array:
+        """Select by integers and ranges, a list of positions or flags on axis 0, or a mask."""
         if isinstance(selector, Array) and selector.source is self.source:
             return Array(indexing.mask_select(self.source, lambda _: selector.value), self.value)
         if isinstance(selector, Array):
             pairs = Pairs.by_key(self.tensor, selector.tensor)
             return Array(indexing.compact(keep_where(pairs, lambda flag: flag)))
         if isinstance(selector, list):
-            return self.take(selector)
+            return self._select_by_list(selector)
         selectors = selector if isinstance(selector, tuple) else (selector,)
         return Array(indexing.subscript(self.tensor, *selectors))
 
@@ -219,6 +226,14 @@ class Array:
         resize = reshaping.resize_cyclic if repeat else reshaping.resize_pad
         return Array(resize(self.tensor, shape))
 
+    def _select_by_list(self, selector: list) -> Array:
+        if np.asarray(selector).dtype != bool:
+            return self.take(selector)
+        if np.ndim(selector) > 1:
+            return self[self._operand(selector)]
+        fitting = self.tensor.require(f"n0 = {len(selector)}", "mask_length_differs")
+        return Array(fitting).take(np.flatnonzero(selector).tolist())
+
     def _operand(self, other: Operand) -> Array:
         if isinstance(other, list):
             return Array.constant(self.source.rows.sparkSession, other)

@@ -41,6 +41,23 @@ def transpose(values: Column, shape: Shape) -> Column:
     return F.transform(offsets, lambda offset: F.get(values, offset))
 
 
+def index_last_axis(values: Column, last_extent: Column, position: int) -> Column:
+    """Pick one position of the last axis, which drops that axis."""
+    count = (F.size(values) / last_extent).cast("int")
+    return F.transform(_steps(F.lit(position), count, last_extent), lambda at: F.get(values, at))
+
+
+def max_of_first_axis(values: Column, first_extent: Column) -> Column:
+    """The maximum along the first axis, which drops that axis."""
+    stride = (F.size(values) / first_extent).cast("int")
+
+    def greatest(start: Column) -> Column:
+        line = F.transform(_steps(start, first_extent, stride), lambda at: F.get(values, at))
+        return F.array_max(line)
+
+    return F.transform(_steps(F.lit(0), stride, F.lit(1)), greatest)
+
+
 def combine_with_vector(
     values: Column,
     last_extent: Column,

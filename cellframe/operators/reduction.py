@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.functions.numeric import is_finite, minimum
+from cellframe.operators.creation import full
 from cellframe.operators.frames import union_all
 from cellframe.tensor import Tensor
 
@@ -26,10 +27,20 @@ def summarize(tensor: Tensor, axis: int | None = None) -> Tensor:
 
 
 def reduce(tensor: Tensor, function: str, axis: int | None = None) -> Tensor:
-    """The ``sum``, ``min`` or ``max`` along one axis, or of whole arrays."""
+    """The ``sum``, ``min`` or ``max`` along one axis, or of whole arrays.
+
+    The sum of an array without cells, or along an axis of length 0, is 0.
+    """
     if function not in REDUCTIONS:
         raise ValueError(f"unknown reduction {function!r}; choose from {', '.join(REDUCTIONS)}")
-    return summarize(tensor, axis).map(lambda figures: figures[function])
+    reduced = summarize(tensor, axis).map(lambda figures: figures[function])
+    if function != "sum":
+        return reduced
+    is_empty = "true" if reduced.ndim == 0 else f"{tensor.extents[tensor.axis(axis)]} = 0"
+    shapes = summarize(replace(tensor, shapes=tensor.shapes.where(is_empty)), axis).shapes
+    zeros = full(shapes, tensor.keys, F.lit(0).cast(reduced.rows.schema["v"].dataType))
+    terms = union_all([reduced.cells, zeros.cells]).groupBy(*reduced.keys, *reduced.indices)
+    return replace(reduced, rows=terms.agg(F.sum("v").alias("v")))
 
 
 def describe(tensor: Tensor) -> DataFrame:

@@ -5,13 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellframe.functions import packed
+from cellframe.operators.frames import evaluate_once
 from cellframe.sources import literals
-from cellframe.sources.storage import JobOutput
+from cellframe.sources.storage import JobOutput, checkpoint
 from cellframe.sources.tables import read_table
 
 # An integer with this many digits may not fit in 64 bits.
 TOO_MANY_DIGITS = "[0-9]{19}"
 
+DESCRIPTION = ("array_id", "status", "shape", "ndim", "size", "dtype")
+
 
 def array_ingest(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
@@ -19,21 +23,39 @@ def array_ingest(
     """Load literals as typed arrays, and tell the status, shape and element type of each.
 
     Writes ``arrays``, with the row-major values, and ``quarantine``, with every body that is no
-    array and its status.
+    array and its status. ``Array.from_stored`` opens the first as arrays again.
     """
-    output = JobOutput(spark, "array_ingest", output_dir)
-    description = ["array_id", "status", "shape", "ndim", "size", "dtype"]
-    values = literals.typed_values(F.col("leaves"), F.col("dtype"))
-    measures = {
-        "ndim": F.expr("bigint(size(shape))"),
-        "size": F.expr("aggregate(shape, 1L, (size, extent) -> size * extent)"),
+    arrays, quarantine = _ingest(spark, tables_dir, JobOutput(spark, "array_ingest", output_dir))
+    return arrays.unionByName(quarantine, allowMissingColumns=True).select(*DESCRIPTION)
+
+
+def stored_array_operations(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store the literals, reopen them, and index, reduce, transpose and reshape the numeric ones.
+
+    Each array stays packed in its row, so all ranks are handled at once and nothing is shuffled.
+    An odd size cannot take two columns and gives an error. Writes what :func:`array_ingest` does.
+    """
+    stored, _ = _ingest(spark, tables_dir, JobOutput(spark, "stored_array_operations", output_dir))
+    columns = sorted(set(literals.VALUE_COLUMNS.values()))
+    typed = (F.col(name).cast("array<double>") for name in columns)
+    arrays = evaluate_once(stored.where("all_numbers"), v=F.coalesce(*typed))
+    v, shape, is_even = arrays.v, arrays.shape.cast("array<int>"), F.expr("size % 2 = 0")
+    extents = [F.coalesce(F.get(shape, axis), F.lit(1)) for axis in range(max(literals.RANKS))]
+    last_extent = F.element_at(shape, -1)
+    operations = {
+        "index": ("slice(shape, 1, int(ndim) - 1)", packed.index_last_axis(v, last_extent, 0)),
+        "max": ("slice(shape, 2, int(ndim))", packed.max_of_first_axis(v, shape[0])),
+        "transpose": ("reverse(shape)", packed.transpose(v, extents)),
+        "reshape": ("if(size % 2 = 0, array(size div 2, 2), NULL)", F.when(is_even, v)),
     }
-    parsed = _parsed(spark, tables_dir)
-    typed = parsed.where("shape IS NOT NULL").withColumns(measures | values)
-    arrays = output.write("arrays", typed.select(*description, *values))
-    others = parsed.where("shape IS NULL").select("array_id", "status", "body")
-    quarantine = output.write("quarantine", others)
-    return arrays.unionByName(quarantine, allowMissingColumns=True).select(*description)
+    rows = (
+        F.struct(F.lit(op).alias("op"), F.expr(new_shape).alias("shape"), result.alias("result"))
+        for op, (new_shape, result) in operations.items()
+    )
+    results = arrays.select("array_id", F.inline(F.array(*rows)))
+    return results.withColumn("error", F.when(F.isnull("shape"), "ValueError"))
 
 
 def array_threshold_query(
@@ -43,17 +65,24 @@ def array_threshold_query(
 
     Writes ``rejected``, with the other literals and a reason.
     """
-    parsed = _parsed(spark, tables_dir)
+    parsed = checkpoint(
+        _parsed(spark, tables_dir).selectExpr(
+            "array_id",
+            "status",
+            "shape",
+            "if(all_numbers, NULL, body) AS body",
+            "if(all_numbers, cast(leaves AS array<double>), NULL) AS v",
+        )
+    )
     reason = """CASE
         WHEN status != 'ok' THEN status
         WHEN array_contains(shape, 0) THEN 'empty'
         ELSE 'not_numbers'
     END AS reason"""
-    rejected = parsed.where("all_numbers IS NOT TRUE").selectExpr("array_id", "body", reason)
+    rejected = parsed.where("v IS NULL").selectExpr("array_id", "body", reason)
     JobOutput(spark, "array_threshold_query", output_dir).write("rejected", rejected)
 
-    numbers = parsed.where("all_numbers").withColumn("v", F.col("leaves").cast("array<double>"))
-    return numbers.select(
+    return parsed.where("v IS NOT NULL").select(
         "array_id",
         "shape",
         F.transform("v", lambda v: v > threshold).alias("flags"),
@@ -88,3 +117,17 @@ def nested_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return literals.parse_literals(read_table(spark, tables_dir, "array_literals").distinct())
+
+
+def _ingest(spark: SparkSession, tables_dir: str, output: JobOutput) -> tuple[DataFrame, DataFrame]:
+    """Classify every literal once, and store the ``arrays`` and the ``quarantine``."""
+    values = literals.typed_values(F.col("leaves"), F.col("dtype"))
+    others = {
+        "ndim": F.expr("bigint(array_size(shape))"),
+        "size": F.expr("aggregate(shape, 1L, (size, extent) -> size * extent)"),
+        "body": F.expr("if(shape IS NULL, body, NULL)"),
+    }
+    classified = checkpoint(_parsed(spark, tables_dir).withColumns(others | values).drop("leaves"))
+    arrays = classified.where("status = 'ok'").select(*DESCRIPTION, "all_numbers", *values)
+    refused = classified.where("status != 'ok'").select("array_id", "status", "body")
+    return output.write("arrays", arrays), output.write("quarantine", refused)

@@ -6,16 +6,25 @@ branch proposes a shape, and the literal is an array exactly if its skeleton is
 shape would have. Only the other literals are examined further, to tell what is wrong with them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.functions import packed
 from cellframe.operators.frames import evaluate_once
-from cellframe.tensor import unravel_sql
+from cellframe.tensor import Tensor, extent_names, index_names, named, unravel_sql
 
 RANKS = (1, 2, 3)
+# The column of a stored array that holds its values, by element type.
+VALUE_COLUMNS = {
+    "bool": "bool_values",
+    "int64": "int_values",
+    "uint64": "uint_values",
+    "float64": "float_values",
+    "string": "text_values",
+    "object": "text_values",
+}
 
 # The tokens of JSON. Quantifiers are possessive, so that long texts need no stack.
 STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
@@ -41,16 +50,19 @@ def parse_literals(df: DataFrame, column: str = "body") -> DataFrame:
     is_array, is_empty = F.col("shape").isNotNull(), F.array_contains("shape", 0)
     has_strings = text.contains('"')
     has_booleans = text.contains("true") | text.contains("false")
-    dtype = (
-        F.when(has_strings, "string")
-        .when(is_empty | text.rlike("[0-9][.eE]"), "float64")
-        .when(text.rlike("[0-9]"), "int64")
-        .otherwise("bool")
-    )
     # Without strings, every comma separates two leaves.
     leaves = F.when(has_strings | is_empty, F.regexp_extract_all(text, F.lit(LEAF), 0)).otherwise(
         F.split(_without(text, f"[]{WHITE_SPACE}"), ",")
     )
+    integer_type = F.when(text.rlike("[0-9]{19}"), _integer_type(leaves)).otherwise("int64")
+    df = evaluate_once(df, _integer_type=F.when(is_array, integer_type))
+    dtype = (
+        F.when(F.col("_integer_type") == "object", "object")
+        .when(has_strings, "string")
+        .when(is_empty | text.rlike("[0-9][.eE]"), "float64")
+        .when(text.rlike("[0-9]"), F.col("_integer_type"))
+        .otherwise("bool")
+    )
     return df.withColumns(
         {
             "status": F.when(is_array, "ok").otherwise(_defect(text, F.col("_skeleton"))),
@@ -58,7 +70,7 @@ def parse_literals(df: DataFrame, column: str = "body") -> DataFrame:
             "all_numbers": F.when(is_array, ~(is_empty | has_strings | has_booleans)),
             "leaves": F.when(is_array, leaves),
         }
-    ).drop("_skeleton")
+    ).drop("_skeleton", "_integer_type")
 
 
 def leaf_text(leaf: Column) -> Column:
@@ -82,21 +94,31 @@ def leaf_index(offset: str) -> Column:
 
 
 def typed_values(leaves: Column, dtype: Column) -> dict[str, Column]:
-    """The values of an array as four list columns, of which the one for its type is filled.
+    """The values of an array as the ``VALUE_COLUMNS``, of which the one for its type is filled.
 
-    Integers beyond 64 bits have no exact Spark type, so such an array is kept as text.
+    Integers beyond 64 bits may be of any length, so such an array is kept as text.
     """
-    integers = F.transform(leaves, lambda leaf: leaf_number(leaf, "bigint"))
-    too_large = F.exists(leaves, lambda x: (F.length(x) > 18) & x.try_cast("bigint").isNull())
-    return {
-        "bool_values": F.when(dtype == "bool", leaves.cast("array<boolean>")),
-        "int_values": F.when((dtype == "int64") & ~too_large, integers),
-        "float_values": F.when(dtype == "float64", F.transform(leaves, lambda x: leaf_number(x))),
-        "text_values": F.when(
-            (dtype == "string") | ((dtype == "int64") & too_large),
-            F.transform(leaves, lambda leaf: F.coalesce(leaf_text(leaf), leaf)),
-        ),
+    converted = {
+        "bool_values": leaves.cast("array<boolean>"),
+        "int_values": F.transform(leaves, lambda leaf: leaf_number(leaf, "bigint")),
+        "uint_values": F.transform(leaves, lambda leaf: leaf_number(leaf, "decimal(20)")),
+        "float_values": F.transform(leaves, lambda leaf: leaf_number(leaf)),
+        "text_values": F.transform(leaves, lambda leaf: F.coalesce(leaf_text(leaf), leaf)),
     }
+    columns = F.map_from_arrays(F.lit(list(VALUE_COLUMNS)), F.lit(list(VALUE_COLUMNS.values())))
+    return {name: F.when(columns[dtype] == name, values) for name, values in converted.items()}
+
+
+def stored_tensor(stored: DataFrame, keys: Sequence[str], dtype: str, ndim: int) -> Tensor:
+    """The arrays of one element type and rank in a table of ``shape, dtype`` and typed values."""
+    if dtype not in VALUE_COLUMNS:
+        raise ValueError(f"unknown element type {dtype!r}; choose from {', '.join(VALUE_COLUMNS)}")
+    extents, indices = extent_names(ndim), index_names(ndim)
+    chosen = stored.where((stored.dtype == dtype) & (F.size("shape") == ndim))
+    shaped = chosen.select("*", *named([f"shape[{axis}]" for axis in range(ndim)], extents))
+    items = shaped.select(*keys, *extents, F.posexplode(VALUE_COLUMNS[dtype]).alias("_offset", "v"))
+    rows = items.select(*keys, *named(unravel_sql("_offset", extents), indices), "v", *extents)
+    return Tensor(rows, shaped.select(*keys, *extents), tuple(keys), ndim)
 
 
 def map_leaves(arrays: DataFrame, function: Callable[[Column], Column]) -> DataFrame:
@@ -135,17 +157,46 @@ def _rectangular_shape(skeleton: str) -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def _defect(text: Column, skeleton: Column) -> Column:
-    """The status of a literal that is no array."""
+def _integer_type(leaves: Column) -> Column:
+    """The type that holds all integer leaves: only a float holds both signed and unsigned ones."""
+    integers = F.filter(leaves, lambda leaf: leaf.rlike(r"\A-?[0-9]+\z"))
+    values = F.transform(integers, lambda leaf: F.left(leaf, F.lit(30)).cast("decimal(30)"))
+    least, greatest = F.array_min(values), F.array_max(values)
+    return (
+        F.when((least < -(2**63)) | (greatest >= F.expr(f"{2**64}BD")), "object")
+        .when(least > 2**63 - 1, "uint64")
+        .when(greatest > 2**63 - 1, "float64")
+        .otherwise("int64")
+    )
 
-    def items_in(closing: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
 
-    # Spark's parser ignores whatever follows its first value. Wrapped in a list, the text is one
-    # whole value only if the parser also reaches an item that is put after it.
-    one_value = text.rlike(ONLY_TOKENS) & (items_in("]") == 1) & (items_in(",0]") == 2)
+def _defect(text: Column, skeleton: Column) -> Column:
+    """The status of a literal that is no array."""
     shallow_list = r"\[[0,]*+\]"
     for _ in RANKS[1:]:
         shallow_list = rf"\[(?:[0,]++|{shallow_list})*+\]"
     kind = F.when(skeleton.rlike(rf"\A{shallow_list}\z"), "ragged").otherwise("unsupported")
-    return F.when(skeleton.startswith("[") & one_value, kind).otherwise("malformed")
+    return F.when(skeleton.startswith("[") & _is_json(text), kind).otherwise("malformed")
+
+
+def _is_json(text: Column) -> Column:
+    """Whether a text is one JSON value. Spark's own parser limits depth and token length.
+
+    Each value shrinks to 0, an object's start with its first key to ``(``, and a comma with a
+    later key to ``;``. A pattern then checks what may follow what, and a stack what closes what.
+    """
+    signs = F.regexp_replace(F.regexp_replace(text, STRING, "s"), f"{LEAF}|null", "0")
+    signs = _without(signs, WHITE_SPACE)
+    for long, short in [("{s:", "("), (",s:", ";"), ("s", "0"), ("[]", "0"), ("{}", "0")]:
+        signs = F.replace(signs, F.lit(long), F.lit(short))
+    item = r"[\[(]*+0[\]}]*+"
+
+    def step(stack: Column, sign: Column) -> Column:
+        opener = F.when(sign.isin("]", ","), F.lit(b"[")).otherwise(F.lit(b"("))
+        rest = F.when(sign.isin("]", "}"), F.substr(stack, F.lit(2))).otherwise(stack)
+        pushed = F.concat(sign.cast("binary"), stack)
+        return F.when(sign.isin("[", "("), pushed).when(F.substring(stack, 1, 1) == opener, rest)
+
+    structure = F.regexp_extract_all(signs, F.lit("([^0])(?:0,(?<=,0,))*+"), 1)
+    is_closed = F.aggregate(structure, F.lit(b""), step) == F.lit(b"")
+    return text.rlike(ONLY_TOKENS) & signs.rlike(rf"\A{item}(?:[,;]{item})*+\z") & is_closed

@@ -32,6 +32,9 @@ MATRICES = {
 LITERALS = [
     *("[1, 2, 30]", " [ [8 , -1],\n[0,\t6] ]\r\n", "[[[1],[2]],[[3],[4]]]", "[-0, 4]", "[3, 3.0]"),
     *("[1e2, 2.5E-5, -0.0, 1e999]", "[999999999999999999]", "[12345678901234567890123]"),
+    *map(str, ([BIG, -BIG - 1], [BIG + 1], [2 * BIG + 1], [BIG + 1, 7], [-BIG - 2], [2**64, 0.5])),
+    *(f"[true, {BIG + 1}]", f'["a", {2**64}]', f'["{2**64}"]', f"[0.{2**64}, {2**64}e0]"),
+    *("[" * 1100 + "]" * 1100, "[" * 1100 + "]" * 1099, f"[[{'7' * 1100}], []]"),
     *("[]", "[[],[]]", "[[[]],[[]]]", "[true, false]", "[true, 2]", '[1, "2", false, 2.50]'),
     *('["]", "[,", "a\\"b", "\\\\", "\\u00e9\\n\\/", "\\ud83c\\udf31", "", " null ", "1e3"]',),
     *("[[1,2],[3]]", "[1,[2]]", "[[1],2]", "[[],[1]]", "[[],[[]]]", "[[[1,2]],[[1],[2]]]"),
@@ -106,6 +109,8 @@ ROWS = {
         (10, "mask", 1, 1, 1, None, None),
         (11, "mask", 1, 1, 1, [-1], None),
         (12, "rgb", 2**31 - 1, 2**31 - 1, 2**31 - 1, [1], None),
+        (13, "gray", 1, 3, 1, [215, 41, 9], None),
+        (14, "rgb", 3, 3, 3, [99, 99, *range(25)], None),
         figure(20, range(10), "ring"),
         figure(21, range(10), "ring"),
         figure(22, range(11), None),
@@ -143,6 +148,9 @@ ROWS = {
         (4, "A", 2, "Ana Luz ", 27, inf, at(3)),
         (5, "a", 404, "", None, nan, at(0)),
         (6, "", 1, None, 27, None, at(0)),
+        (7, "A", 404, " ANA", None, 10.0, at(4)),
+        (8, "A", None, "ANA LUZ", None, 10.0, at(4)),
+        (9, "A", 2, " Ana", None, 30.0, at(4)),
     ],
     "order_log": [
         (9, 1, at(0), "work", "doble"),
@@ -157,12 +165,16 @@ ROWS = {
         (11, 2, at(1), "SET", "doble"),
         (12, 3, at(0), "set", None),
         (13, 3, at(1), "set", "cortado "),
+        (20, 4, at(0), "delete", None),
+        (21, 4, at(2), "work", None),
+        (22, 4, at(3), "work", None),
     ],
     "temperatures": [
         *[(1, 1, at(1), 0.0, "C"), (2, 1, at(1), 32.0, "F"), (3, 1, at(2), 10.0, "K")],
         *[(4, 1, at(2), 0.0, "K"), (5, 1, at(2), 1.0, "X"), (6, 2, at(0), -273.15, "C")],
         *[(7, 2, at(0), -459.67, "F"), (8, 2, at(0), nan, "C"), (9, 2, at(0), inf, "K")],
         *[(10, 2, at(0), None, "C"), (11, 2, at(0), 5.0, None), (12, 2, at(0), 5.0, "c")],
+        *[(13, 4, at(3), 20.0, "K"), (14, 4, at(3), 30.0, "K"), (15, 4, at(7), 40.0, "K")],
     ],
     "value_lists": [
         (1, ["1", "-2.5", "007", "0.00"], [0, -3, 2, 2, -1, 0]),

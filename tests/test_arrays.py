@@ -27,6 +27,9 @@ EXPRESSIONS = {
     "one cell": lambda a: a[0, -1, 1],
     "prefix": lambda a: a[:2],
     "positions": lambda a: a[[0, 2, 0, -1]],
+    "flags": lambda a: a[[True, False, True]],
+    "no flag set": lambda a: a[[False]],
+    "nested flags": lambda a: a[0][[[True, False, True], [False, False, True]]],
     "chained subscripts": lambda a: a[0][0:2],
     "joint subscripts": lambda a: a[0, 0:2],
     "last axis": lambda a: a[:, :, 0],
@@ -44,6 +47,9 @@ EXPRESSIONS = {
     "stretched cell": lambda a: a * [10],
     "both stretched": lambda a: a[:, :1] + a[:1],
     "sum": lambda a: a.sum(),
+    "sum of an axis": lambda a: a.sum(axis=1),
+    "sum of nothing": lambda a: a[a > 12].sum(),
+    "sum along an empty axis": lambda a: a[:, 2:].sum(axis=1),
     "minimum of an axis": lambda a: a.min(axis=1),
     "maximum of the last axis": lambda a: a.max(axis=-1),
     "reduction stretched back": lambda a: a - a.max(),
@@ -180,6 +186,13 @@ def test_integers_stay_exact(spark):
     assert value_of((a > 0).sum()) == 3
 
 
+def test_an_integer_product_is_exact_or_fails(spark):
+    assert value_of(Array.constant(spark, [[2**62, 2**62]]) @ [[3], [-2]]) == [[2**62]]
+    for row in ([2**62, 2**62], [2**61, *[0] * 600, 2**61]):
+        with pytest.raises(PySparkException, match="OverflowError"):
+            value_of(Array.constant(spark, [row]) @ ([[2]] * len(row)))
+
+
 def test_unsigned_bytes(spark):
     mask = Array.constant(spark, [0, 1, 2]).astype("uint8")
     assert value_of(mask.map(numeric.mask_to_gray)) == [0, 255, 254]

@@ -2,13 +2,15 @@
 
 import json
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
+from cellframe import Array
 from cellframe.plans import literals as jobs
 from cellframe.sources.literals import parse_literals
-from tests.support import assert_same_rows, frame, read_rows
+from tests.support import assert_arrays, assert_same_rows, frame, read_rows
 
 
 def refuse(word):
@@ -36,9 +38,17 @@ def classify(body):
 
 
 def dtype_of(leaves):
-    kinds = set(map(type, leaves)) or {float}
-    names = {str: "string", float: "float64", int: "int64", bool: "bool"}
-    return next(name for kind, name in names.items() if kind in kinds)
+    dtype = np.array(leaves).dtype
+    return "string" if dtype.kind == "U" else dtype.name
+
+
+def as_double(leaf):
+    """By way of a decimal, which turns an integer beyond the largest double into infinity."""
+    return float(Decimal(leaf))
+
+
+def as_doubles(leaves):
+    return np.array(list(map(as_double, leaves)))
 
 
 @pytest.fixture(scope="module")
@@ -63,18 +73,41 @@ def test_ingest_stores_typed_values_and_quarantines_the_rest(spark, tables, clas
 
     for row in spark.read.parquet(str(tmp_path / "arrays")).collect():
         leaves = classified[row.array_id][2]
-        (values,) = (values for values in row[-4:] if values is not None)
+        (values,) = (values for values in row[-5:] if values is not None)
         if row.text_values:
             values = [v if type(leaf) is str else json.loads(v) for v, leaf in zip(values, leaves)]
-        assert values == leaves
+        assert values == (list(map(float, leaves)) if row.dtype == "float64" else leaves)
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert quarantined and all(classify(row.body)[0] == row.status != "ok" for row in quarantined)
 
 
+def test_stored_arrays_are_reopened_and_worked_on(spark, tables, classified, tmp_path):
+    expected = []
+    for key, shape, leaves in arrays_with(classified, {int, float}):
+        a = as_doubles(leaves).reshape(shape)
+        results = {"index": a[..., 0], "max": a.max(axis=0), "transpose": a.T}
+        if a.size % 2:
+            expected.append((key, "reshape", None, None, "ValueError"))
+        else:
+            results["reshape"] = a.reshape(-1, 2)
+        expected += [(key, op, [*r.shape], r.ravel().tolist(), None) for op, r in results.items()]
+    result = jobs.stored_array_operations(spark, tables, output_dir=str(tmp_path))
+    assert_same_rows(result.collect(), expected)
+
+    matrices = Array.from_stored(spark.read.parquet(str(tmp_path / "arrays")), "int64", ndim=2)
+    transposes = {
+        key: np.reshape(leaves, shape).T
+        for key, shape, leaves in arrays_with(classified, {int, bool})
+        if len(shape) == 2 and dtype_of(leaves) == "int64"
+    }
+    assert transposes and matrices.tensor.dtype == "int64"
+    assert_arrays(matrices.T.tensor, transposes)
+
+
 def test_threshold_query(spark, tables, classified, tmp_path):
     expected = []
     for key, shape, leaves in arrays_with(classified, {int, float}):
-        a = np.array(leaves, float)
+        a = as_doubles(leaves)
         expected.append((key, shape, (a > 3).tolist(), a[a > 3].tolist(), float(a.max())))
     result = jobs.array_threshold_query(spark, tables, output_dir=str(tmp_path))
     assert_same_rows(result.collect(), expected)
@@ -95,7 +128,7 @@ def test_increment_keeps_the_nesting_and_takes_any_function(spark, tables, class
 
 def test_cells_hold_every_leaf(spark, tables, classified):
     expected = [
-        (key, flat, list(index), *((None, leaf) if type(leaf) is str else (float(leaf), None)))
+        (key, flat, list(index), *((None, leaf) if type(leaf) is str else (as_double(leaf), None)))
         for key, shape, leaves in arrays_with(classified, {int, float, bool, str})
         for flat, (index, leaf) in enumerate(zip(np.ndindex(*shape), leaves))
     ]
@@ -106,7 +139,7 @@ def test_status_of_randomly_damaged_literals(spark):
     # The damaged text is made up for the test.
     rng = random.Random(3)
     seeds = ['[[1, -2.5e3], [true, "a\\"]"]]', "[[[1],[20]],[[3],[0]]]"]
-    seeds += ['[{"k":[null]}]', "[[],[]]"]
+    seeds += ['[{"k":[null]}]', "[[],[]]", '[{"a":1,"b":{},"c":[1,2,3,"d"]},0,1,2]']
     bodies = []
     for _ in range(20000):
         text = list(rng.choice(seeds))
