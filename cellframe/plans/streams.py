@@ -90,14 +90,9 @@ def stream_roster_seats(
     """
     output = JobOutput(spark, "stream_roster_seats", output_dir)
     forms = read_stream(spark, tables_dir, "enrolments").select("course", "name", *ENROLMENT_ORDER)
-    schema = forms.selectExpr("*", "0L AS seat").schema
-    seats = KeyedTable(spark, output.path("seats"), schema, ["enrolment_id"])
-
-    def seat(batch: DataFrame, batch_id: int) -> None:
-        state.renumber(seats, batch, batch_id, ["course"], ENROLMENT_ORDER, "seat")
-
-    catch_up(forms, output, seat)
-    return seats.read().select("enrolment_id", "course", "seat", "name")
+    seats = state.NumberedLists(forms, output.path("seats"), ["course"], ENROLMENT_ORDER, "seat")
+    catch_up(forms, output, seats.insert)
+    return seats.rows.read().select("enrolment_id", "course", "seat", "name")
 
 
 def stream_cell_updates(

@@ -1,10 +1,7 @@
 """Where jobs write: output tables and checkpoints, on storage that every executor can reach."""
 
-import atexit
 import logging
 import re
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,28 +14,26 @@ log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints.
+    """The folder that the session names for checkpoints, or else one in its warehouse.
 
-    A session on one machine that names none gets a temporary folder for its lifetime. On a
-    cluster such a folder would be invisible to the executors, so the setting is required.
+    A warehouse on the local disk is invisible to a cluster's executors, so it serves only a session
+    on one machine.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None):
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    temporary = tempfile.mkdtemp(prefix="cellframe-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    context, warehouse = spark.sparkContext, spark.conf.get("spark.sql.warehouse.dir")
+    if re.fullmatch(r"local(\[.*\])?", context.master) or not warehouse.startswith(("file:", "/")):
+        return f"{warehouse.rstrip('/')}/cellframe"
+    if folder := context.getCheckpointDir():
+        return folder
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+        context.setCheckpointDir(f"{shared_folder(df.sparkSession)}/checkpoints")
     return df.checkpoint()
 
 
@@ -65,12 +60,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 class JobOutput:
     """The folder that holds the tables of one run of a job.
 
-    Without ``output_dir`` the run gets a new folder below the shared one. A table that already
-    exists is never replaced: writing it again is an error.
+    Without ``output_dir`` the run gets a new folder below ``tables`` in the shared one, apart
+    from the checkpoints. A table that already exists is never replaced: writing it again is an
+    error.
     """
 
     def __init__(self, spark: SparkSession, job: str, output_dir: str | None = None):
-        self.folder = output_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+        self.folder = output_dir or f"{shared_folder(spark)}/tables/{job}-{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""

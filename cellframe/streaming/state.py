@@ -1,13 +1,15 @@
 """State that follows a stream of events and does not depend on the order of their arrival."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.operators.frames import union_all
-from cellframe.operators.ordered import number_rows, running
-from cellframe.operators.skew import join_measured
+from cellframe.operators.ordered import number_rows
+from cellframe.operators.skew import Measured
 from cellframe.sources.storage import checkpoint
 from cellframe.streaming.store import KeyedTable
 
@@ -17,45 +19,72 @@ def totals(
 ) -> DataFrame:
     """Aggregates for each key, counting an event once however far apart its copies arrive.
 
-    That takes one small entry of state for every event, spread evenly by its ``identity``.
+    That takes one small entry of state for every event, spread evenly by its ``identity``. Spark
+    would send all copies of an event to that entry's task, so they are thinned out where they lie.
     """
-    once = events.dropDuplicates(list(identity))
-    return once.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
 
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch.select(identity)).append_column("row", [np.arange(len(batch))])
+            firsts = rows.group_by(list(identity), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    once = events.mapInArrow(thin_out, events.schema).dropDuplicates(list(identity))
+    return once.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
 
-def renumber(
-    table: KeyedTable,
-    arrivals: DataFrame,
-    batch_id: int,
-    group: Sequence[str],
-    order: Sequence[str],
-    number: str,
-) -> None:
-    """Insert a batch into stored lists that are numbered from 0 within each group.
 
-    The ``order`` columns must not be NULL.
+class NumberedLists:
+    """Stored lists whose rows are numbered from 0 within each group, in a fixed order.
 
-    Only the rows from a group's earliest arrival on are numbered again, and only those that are
-    new or have moved are written. So a batch that arrives in order moves nothing.
+    The ``order`` columns must identify a row and not be NULL. Beside the ``rows`` lie the ``sizes``
+    of the groups, and both are bucketed by group. So a batch reads only the buckets of its own
+    groups, and of those only the rows from its earliest arrival on.
     """
-    arrivals = arrivals.distinct()
-    if table.is_empty(before=batch_id):
-        table.upsert(number_rows(arrivals, group, order, number), batch_id)
-        return
-
-    earliest = arrivals.groupBy(*group).agg(F.min(F.struct(*order)).alias("_earliest"))
-    stored = join_measured(table.versions(before=batch_id), earliest, group, table.keys)
-    in_tail = F.struct(*order) >= F.col("_earliest")
-    # Numbers only ever grow, so the greatest one among the stored versions is the current one.
-    tails = union_all([stored.where(in_tail), arrivals]).groupBy(*arrivals.columns)
-    heads = stored.where(~in_tail).groupBy(*group)
-    # All rows before a tail are summed up in one stand-in, which sorts first and counts for all.
-    rows = union_all(
-        [
-            tails.agg(F.max(number).alias("_old")),
-            heads.agg((F.max(number) + 1).alias("_stands_for")),
-        ]
-    )
-    counted = running(checkpoint(rows), group, order, sums={number: F.expr("nvl(_stands_for, 1)")})
-    numbered = counted.where("_stands_for IS NULL").withColumn(number, F.col(number) - 1)
-    table.upsert(numbered.where(~F.col(number).eqNullSafe(F.col("_old"))), batch_id)
+
+    def __init__(
+        self,
+        arrivals: DataFrame,
+        path: str,
+        group: Sequence[str],
+        order: Sequence[str],
+        number: str,
+    ):
+        self.group, self.order, self.number = list(group), order, number
+        spark, count = arrivals.sparkSession, F.expr("0L")
+        rows = arrivals.withColumn(number, count)
+        sizes = arrivals.select(*group, count.alias("size"))
+        self.rows = KeyedTable(spark, path, rows.schema, order, bucket_by=group, sort_by=order)
+        self.sizes = KeyedTable(spark, f"{path}_sizes", sizes.schema, group, bucket_by=group)
+
+    def insert(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Take in a batch. Only the rows that are new or have moved are written."""
+        arrivals, number = checkpoint(arrivals.distinct()), F.col(self.number)
+        if self.rows.is_empty(before=batch_id):
+            numbered = number_rows(arrivals, self.group, self.order, self.number)
+            numbered = changed = checkpoint(numbered)
+        else:
+            numbered = checkpoint(self._renumbered_tails(arrivals, batch_id))
+            changed = numbered.where(~number.eqNullSafe(F.col("_old")))
+        self.rows.upsert(changed, batch_id)
+        sizes = numbered.groupBy(*self.group).agg(F.max(number + 1).alias("size"))
+        self.sizes.upsert(sizes, batch_id)
+
+    def _renumbered_tails(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        """The rows from each group's earliest arrival on, with their new and ``_old`` numbers."""
+        group, order, number = self.group, self.order, self.number
+        since = F.min(order[0]).cast("string")
+        buckets, since = arrivals.agg(F.collect_set(self.rows.bucket()), since).first()
+        is_touched = F.col("_bucket").isin(buckets)
+        recent = self.rows.versions(batch_id).where(is_touched & (F.col(order[0]) >= since))
+        earliest = Measured.of(arrivals.groupBy(*group).agg(F.min(F.struct(*order)).alias("_from")))
+        stored = earliest.joined_to(recent, group, order).where(F.struct(*order) >= F.col("_from"))
+
+        # Numbers only ever grow, so the greatest one among the stored versions is the current one.
+        versions = union_all([stored, arrivals]).groupBy(*arrivals.columns)
+        tails = checkpoint(versions.agg(F.max(number).alias("_old")))
+        # A tail starts at its least stored number or, if it is all new, at the size of its group.
+        sizes = earliest.joined_to(self.sizes.read(batch_id, is_touched), group, group)
+        bounds = union_all([tails, sizes.withColumnRenamed("size", "_old")]).groupBy(*group)
+        starts = Measured.of(bounds.agg(F.expr("coalesce(min(_old), 0) AS _start")))
+        counted = starts.joined_to(number_rows(tails, group, order, number), group, order)
+        return counted.withColumn(number, F.col(number) + F.col("_start"))

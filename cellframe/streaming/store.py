@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,7 @@ from cellframe.operators.records import latest_per_key
 
 BASE, CHANGES, MERGED = "base", "changes", "merged"
 BEFORE_FIRST_BATCH = -1
+BUCKETS = 32
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +40,12 @@ class KeyedTable:
     changes are merged into one part, which keeps reading cheap. The base is never rewritten.
 
     Each write goes to a new folder and counts only once its marker exists. So readers never see
-    half a batch, a batch that is replayed after a crash changes nothing, and no file is ever
-    replaced or removed.
+    half a batch, and a batch that is replayed after a crash changes nothing. A part that has been
+    merged is removed at the next merge, which leaves time for readers and replays, and only by the
+    object that wrote it.
+
+    With ``bucket_by``, a part has a folder for each :meth:`bucket`, sorted by ``sort_by``. A filter
+    on ``_bucket`` and on those columns then skips the other files and row groups.
     """
 
     def __init__(
@@ -51,9 +56,17 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str] = (),
         compact_every: int = 16,
+        bucket_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self.keys, self.order, self.compact_every = keys, order, compact_every
+        self.bucket_by, self.sort_by = bucket_by, sort_by
+        self._written: list[Part] = []
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.hash(*self.bucket_by), F.lit(BUCKETS))
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether nothing was committed, or nothing before the batch ``before``."""
@@ -69,20 +82,24 @@ class KeyedTable:
         self._commit(rows, batch_id, CHANGES)
         if sum(part.kind == CHANGES for part in self._live_parts()) >= self.compact_every:
             self._commit(self.read(only=f"_batch > {BEFORE_FIRST_BATCH}"), batch_id, MERGED)
+            self._retire(before=batch_id)
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The stored rows without the merge: a key may have several, each with its ``_batch``."""
-        reader = self.spark.read.schema(self.schema)
+        schema = StructType(list(self.schema))
+        if self.bucket_by:
+            schema.add("_bucket", "integer")
+        reader = self.spark.read.schema(schema)
         stored = [
             reader.parquet(f"{self.path}/{part.name}").withColumn("_batch", F.lit(part.batch_id))
             for part in self._live_parts(before)
         ]
-        return union_all(stored) if stored else self.spark.createDataFrame([], self.schema)
+        return union_all(stored) if stored else self.spark.createDataFrame([], schema)
 
-    def read(self, before: int | None = None, only: str = "true") -> DataFrame:
+    def read(self, before: int | None = None, only: Column | str = "true") -> DataFrame:
         """The current rows, or those just before the batch ``before``.
 
-        The SQL condition ``only`` narrows the stored rows ahead of the merge. If it keeps any row
+        The condition ``only`` narrows the stored rows ahead of the merge. If it keeps any row
         of a key, it must keep the last one.
         """
         rows = self.versions(before).where(only)
@@ -92,11 +109,25 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         part = Part(batch_id, kind, uuid.uuid4().hex)
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/{part.name}")
+        rows, folders = rows.select(*self.schema.names), ["_bucket"] if self.bucket_by else []
+        if self.bucket_by:
+            rows = rows.withColumn("_bucket", self.bucket()).hint("rebalance", "_bucket")
+            rows = rows.sortWithinPartitions("_bucket", *self.sort_by)
+        rows.write.partitionBy(folders).parquet(f"{self.path}/{part.name}")
         marker, file_system = self._locate(f"_commits/{part.name}")
         file_system.create(marker, False).close()
+        self._written.append(part)
         log.info("committed %s to %s", part.name, self.path)
 
+    def _retire(self, before: int) -> None:
+        """Remove this object's own parts that not even a replay of the batch ``before`` needs."""
+        needed = self._live_parts(before)
+        for part in [own for own in self._written if own.batch_id < before and own not in needed]:
+            for name in (f"_commits/{part.name}", part.name):
+                path, file_system = self._locate(name)
+                file_system.delete(path, True)
+            self._written.remove(part)
+
     def _live_parts(self, before: int | None = None) -> list[Part]:
         """The base, the last merged part and the changes after it: one attempt for each batch."""
         markers, file_system = self._locate("_commits")

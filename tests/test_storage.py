@@ -10,7 +10,7 @@ from tests.support import assert_same_rows
 def test_outputs_and_checkpoints_go_to_the_configured_folder(spark):
     shared = spark.conf.get(storage.CHECKPOINT_SETTING)
     first, second = (storage.JobOutput(spark, "job").folder for _ in range(2))
-    assert first != second and first.startswith(shared)
+    assert first != second and first.startswith(f"{shared}/tables/")
     assert storage.checkpoint(spark.range(3)).count() == 3
     assert shared in spark.sparkContext.getCheckpointDir()
 
@@ -21,11 +21,21 @@ def test_a_write_is_logged_with_its_row_count(spark, tmp_path, caplog):
     assert f"wrote 3 rows to {tmp_path}/quarantine" in caplog.messages
 
 
+def session_without_a_folder(master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": warehouse})
+
+
+@pytest.mark.parametrize(("master", "warehouse"), [("local[2]", "file:/w"), ("yarn", "hdfs:/w")])
+def test_the_warehouse_stands_in_where_all_executors_reach_it(master, warehouse):
+    folder = storage.shared_folder(session_without_a_folder(master, warehouse))
+    assert folder == f"{warehouse}/cellframe"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
-        storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        storage.shared_folder(session_without_a_folder(master, "file:/w"))
 
 
 @pytest.mark.parametrize("name", ["random_uniform", "stack_matrices", "matrix_product"])

@@ -8,6 +8,7 @@ import pytest
 
 from cellframe.plans.catalog import equivalent_sql, jobs
 from cellframe.sources.tables import FILES_PER_BATCH_SETTING, table_path
+from cellframe.streaming.state import NumberedLists
 from cellframe.streaming.store import KeyedTable
 from tests.awkward import ROWS, arrow_table, at
 from tests.support import assert_matches_sql, frame
@@ -77,6 +78,37 @@ def test_seats_move_when_earlier_forms_keep_arriving(spark, awkward_tables, tmp_
     assert len(list((tmp_path / "seats").glob("changes_*"))) == 4
 
 
+def test_a_batch_reads_only_the_files_of_its_own_group(spark, tmp_path):
+    def forms(*rows):
+        return frame(spark, rows, "course string, at int")
+
+    lists = NumberedLists(forms(), str(tmp_path / "seats"), ["course"], ["at"], "seat")
+    lists.insert(forms(("A", 1), ("A", 5), ("B", 2), ("C", 3)), 0)
+    (own,) = forms(("A", 0)).select(lists.rows.bucket()).first()
+    others = [f for f in tmp_path.rglob("*.parquet") if f.parent.name != f"_bucket={own}"]
+    assert len(others) == 4
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+
+    lists.insert(forms(("A", 4)), 1)
+    lists.insert(forms(("A", 9)), 2)
+    seats = lists.rows.read(only=f"_bucket = {own}").select("at", "seat")
+    assert sorted(seats.collect()) == [(1, 0), (4, 1), (5, 2), (9, 3)]
+
+
+def test_a_table_retires_only_the_merged_parts_that_it_wrote(spark, tmp_path):
+    rows = [frame(spark, [(batch_id, batch_id)], "key int, value int") for batch_id in range(4)]
+    earlier, table = (
+        KeyedTable(spark, str(tmp_path), rows[0].schema, ["key"], compact_every=2) for _ in range(2)
+    )
+    earlier.upsert(rows[0], 0)
+    for batch_id in (1, 2, 3):
+        table.upsert(rows[batch_id], batch_id)
+    parts = {folder.name.rpartition("_")[0] for folder in tmp_path.glob("[cm]*")}
+    assert parts == {"changes_0", "merged_1", "changes_2", "changes_3", "merged_3"}
+    assert (table.read().count(), table.read(before=3).count()) == (4, 3)
+
+
 def test_refused_updates_are_quarantined_once(spark, awkward_tables, tmp_path):
     jobs()["stream_cell_updates"](spark, awkward_tables, output_dir=str(tmp_path))
     refused = spark.read.parquet(str(tmp_path / "quarantine" / "changes_*"))
