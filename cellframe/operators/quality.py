@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellframe.functions.numeric import is_finite
 from cellframe.functions.text import fill_template
+from cellframe.operators.records import look_up
 
 NEGATIVE = "negative"
 
@@ -50,16 +51,24 @@ def refused(checked: DataFrame) -> DataFrame:
     return checked.where("error IS NOT NULL").withColumnRenamed("error", "reason")
 
 
-def validate_domain(df: DataFrame, column: str, allowed: Sequence) -> DataFrame:
-    """Check that a column holds exactly one of the allowed values; NULL is none of them."""
+def validate_domain(df: DataFrame, column: str, allowed: Sequence | DataFrame) -> DataFrame:
+    """Check that a column holds exactly one of the allowed values; NULL is none of them.
+
+    They are a list, or a table of any size with a single column.
+    """
+    if isinstance(allowed, DataFrame):
+        known = allowed.distinct().select("*", F.lit(True))
+        df, listing = look_up(df, F.col(column), known, "_valid"), "the allowed values"
+    else:
+        df = df.withColumn("_valid", F.col(column).isin(list(allowed)))
+        listing = ", ".join(map(str, allowed))
     message = fill_template(
         "{column} must be one of {allowed}; given: {given}",
         column=F.lit(column),
-        allowed=F.lit(", ".join(map(str, allowed))),
+        allowed=F.lit(listing),
         given=F.col(column),
     )
-    valid = F.col(column).isin(list(allowed))
-    return df.withColumn("error", F.when(valid, None).otherwise(message))
+    return df.withColumn("error", F.when(F.col("_valid"), None).otherwise(message)).drop("_valid")
 
 
 def validate_non_negative(df: DataFrame, column: str) -> DataFrame:
@@ -74,10 +83,19 @@ def validate_non_negative(df: DataFrame, column: str) -> DataFrame:
 
 
 def lookup_label(
-    df: DataFrame, column: str, labels: Mapping[str, str], name: str, unknown: str
+    df: DataFrame, column: str, labels: Mapping[str, str] | DataFrame, name: str, unknown: str
 ) -> DataFrame:
-    """Add ``name``, the label of a word in any case. Other words get the error ``unknown``."""
-    words = [word.lower() for word in labels]
-    table = F.map_from_arrays(F.lit(words), F.lit(list(labels.values())))
-    labelled = df.withColumn(name, F.try_element_at(table, F.lower(column)))
+    """Add ``name``, the label of a word in any case. Other words get the error ``unknown``.
+
+    ``labels`` is a mapping, or a table of any size whose two columns are the word and its label.
+    A word that has several rows there is ambiguous, and counts as unknown.
+    """
+    if isinstance(labels, DataFrame):
+        by_word = labels.toDF("word", "label").groupBy(F.lower("word"))
+        counted = by_word.agg(F.first("label"), F.count("*").alias("rows"))
+        labelled = look_up(df, F.lower(column), counted.where("rows = 1").drop("rows"), name)
+    else:
+        words = [word.lower() for word in labels]
+        table = F.map_from_arrays(F.lit(words), F.lit(list(labels.values())))
+        labelled = df.withColumn(name, F.try_element_at(table, F.lower(column)))
     return labelled.withColumn("error", F.when(F.col(name).isNull(), unknown))

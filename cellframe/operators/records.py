@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.operators.skew import join_salted
+from cellframe.operators.ordered import number_rows
+from cellframe.operators.skew import Measured, join_measured, join_salted
 
 
 def with_defaults(
@@ -81,7 +82,25 @@ def count_records(df: DataFrame, by: Column) -> DataFrame:
     return df.groupBy(by).agg(F.count("*").alias("records")).withColumn("total_records", total)
 
 
-def convert_currency(df: DataFrame, column: str, prices: Mapping[str, float]) -> DataFrame:
-    """A row for each ``currency``, with ``column`` divided by its price as the ``amount``."""
-    amounts = [c for name, price in prices.items() for c in (F.lit(name), F.col(column) / price)]
-    return df.select("*", F.stack(F.lit(len(prices)), *amounts).alias("currency", "amount"))
+def look_up(df: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, the value for ``key`` in a table of distinct keys and their values, or NULL."""
+    keyed = df.withColumn("_looked_up", key)
+    found = join_measured(keyed, table.toDF("_looked_up", name), ["_looked_up"], df.columns, "left")
+    return found.drop("_looked_up")
+
+
+def convert_currency(
+    df: DataFrame, column: str, prices: Mapping[str, float] | DataFrame
+) -> DataFrame:
+    """A row for each ``currency``, with ``column`` divided by its price as the ``amount``.
+
+    ``prices`` is a mapping, or a table whose two columns are the currency and its price.
+    """
+    if isinstance(prices, Mapping):
+        amounts = [c for name, price in prices.items() for c in (F.lit(name), df[column] / price)]
+        return df.select("*", F.stack(F.lit(len(prices)), *amounts).alias("currency", "amount"))
+    listed = prices.toDF("currency", "_price").distinct()
+    rates = Measured.of(number_rows(listed, [], listed.columns, "_rate"))
+    repeated = df.withColumn("_rate", F.expr(f"explode(sequence(0L, {rates.rows - 1}))"))
+    priced = rates.joined_to(repeated, ["_rate"], df.columns)
+    return priced.withColumn("amount", F.col(column) / F.col("_price")).drop("_rate", "_price")

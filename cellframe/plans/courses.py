@@ -1,5 +1,7 @@
 """Jobs on the forms that enrol students in courses."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from cellframe.operators import quality, records
 from cellframe.operators.ordered import collect_pages, join_pages
 from cellframe.operators.skew import join_salted
 from cellframe.plans.students import with_total_hours
-from cellframe.sources.storage import JobOutput
+from cellframe.sources.storage import JobOutput, checkpoint
 from cellframe.sources.tables import read_table
 
 # Chilean pesos for one unit of each currency.
@@ -15,6 +17,7 @@ PESOS_PER_UNIT = {"USD": 980.39, "JPY": 6.48, "AUD": 636.63}
 
 ENROLMENT_ORDER = ("enrolled_at", "enrolment_id")
 NAMES_PER_PAGE = 500
+LEDGER = ("course", "degree", "currency", "forms", "by_name", "amount")
 
 
 def course_roster_pages(
@@ -51,11 +54,46 @@ def fee_conversion(
     checked = quality.validate_non_negative(fees, "fee_clp")
     if strict:
         checked = quality.fail_where(checked, F.col("error") == quality.NEGATIVE)
+    checked = checkpoint(checked)
     output.write("quarantine", quality.refused(checked))
     amounts = records.convert_currency(quality.accepted(checked), "fee_clp", PESOS_PER_UNIT)
     return output.write("amounts", amounts.select("enrolment_id", "currency", "fee_clp", "amount"))
 
 
+def enrolment_ledger(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    rates: Mapping[str, float] | DataFrame = PESOS_PER_UNIT,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Book each form's fee under its course and its student's degree, in every currency.
+
+    A form belongs to the student with its id or, failing that, to the only one of its name in any
+    case. ``rates`` may be a table of currency and pesos for one unit. Writes ``ledger``, and
+    ``quarantine`` with the forms that have no such student or no valid fee, and the reason.
+    """
+    output = JobOutput(spark, "enrolment_ledger", output_dir)
+    register, student = read_table(spark, tables_dir, "students"), F.struct("degree")
+    forms = read_table(spark, tables_dir, "enrolments").drop("age", "enrolled_at").distinct()
+    ids, names = register.select("student_id", student), register.select("name", student)
+    forms = records.look_up(forms, forms.student_id, ids, "by_id")
+    forms = quality.lookup_label(forms, "name", names, "namesake", "no_student")
+    forms = forms.withColumn("unmatched", F.expr("if(by_id IS NULL, error, NULL)"))
+    forms = quality.validate_non_negative(forms, "fee_clp")
+    checked = checkpoint(forms.withColumn("error", F.coalesce("unmatched", "error")))
+    output.write("quarantine", quality.refused(checked).drop("by_id", "namesake", "unmatched"))
+
+    degree = F.expr("coalesce(by_id, namesake).degree AS degree")
+    groups = quality.accepted(checked).groupBy("course", degree)
+    totals = groups.agg(
+        F.count("*").alias("forms"),
+        F.count_if(F.isnull("by_id")).alias("by_name"),
+        F.sum("fee_clp").alias("fees"),
+    )
+    return output.write("ledger", records.convert_currency(totals, "fees", rates).select(*LEDGER))
+
+
 def match_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the registered students who have the name and age that are written on each form."""
     fields = ["name", "age"]

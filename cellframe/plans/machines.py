@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from cellframe.functions import text, units
 from cellframe.operators import quality, records
+from cellframe.operators.frames import union_all
 from cellframe.operators.ordered import running, until_first_error
 from cellframe.operators.quality import Mode
-from cellframe.sources.storage import JobOutput
+from cellframe.operators.skew import join_measured
+from cellframe.sources.storage import JobOutput, checkpoint
 from cellframe.sources.tables import read_table
 
 # The drinks that a machine accepts, the one that a delete falls back on, and what it displays.
@@ -32,10 +34,11 @@ def machine_states(calls: DataFrame) -> DataFrame:
     return states.selectExpr("machine_id", "state AS current_item", "since.event_id AS set_by")
 
 
-def with_kelvin(readings: DataFrame) -> DataFrame:
-    """Add ``kelvin`` to the valid readings and an ``error`` to the others."""
+def with_kelvin(readings: DataFrame, mode: Mode | str = Mode.FLAG) -> DataFrame:
+    """Add ``kelvin`` to the valid readings. The others get an ``error``, go, or fail the job."""
     value, unit = F.col("val"), F.col("unit")
     checked = readings.withColumn("error", units.temperature_error(value, unit))
+    checked = quality.enforce(checked, mode)
     return checked.withColumn("kelvin", F.when(F.isnull("error"), units.to_kelvin(value, unit)))
 
 
@@ -82,13 +85,14 @@ def orders_until_first_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kelvin_totals(
-    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, tables_dir: str, *, strict: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Add up each machine's valid readings in kelvin, whatever unit they came in.
 
-    Writes ``quarantine``, with the readings that have a bad unit or a bad value.
+    Writes ``quarantine``, with the readings that have a bad unit or a bad value. ``strict`` fails
+    on such a reading instead.
     """
-    readings = with_kelvin(read_table(spark, tables_dir, "temperatures").distinct())
+    readings = _checked_readings(spark, tables_dir, strict)
     output = JobOutput(spark, "kelvin_totals", output_dir)
     output.write("quarantine", quality.refused(readings).drop("kelvin"))
     totals = readings.groupBy("machine_id").agg(
@@ -99,6 +103,65 @@ def kelvin_totals(
     return totals.withColumn("shown", F.expr("string(total_kelvin) || ' K'"))
 
 
+def temperature_strict_load(
+    spark: SparkSession, tables_dir: str, *, strict: bool = False, output_dir: str | None = None
+) -> DataFrame:
+    """Load each machine's readings of a day in kelvin, either all of them or none.
+
+    Writes ``readings``, with the days that have no invalid reading, and ``refused``, with the first
+    invalid one of every other day. ``strict`` fails on one before anything is written.
+    """
+    output = JobOutput(spark, "temperature_strict_load", output_dir)
+    readings = _checked_readings(spark, tables_dir, strict)
+    readings = readings.withColumn("read_on", F.to_date("read_at"))
+    delivery = ["machine_id", "read_on"]
+    first = F.min(F.struct("read_at", "reading_id", "error")).alias("first")
+    failures = readings.where("error IS NOT NULL").groupBy(*delivery).agg(first)
+    fault = F.expr("replace(first.error, 'bad_') AS error")
+    refused = output.write("refused", failures.select("first.reading_id", *delivery, fault))
+    spoiled = refused.select(*delivery)
+    whole = join_measured(readings, spoiled, delivery, ["reading_id"], "left_anti")
+    loaded = output.write("readings", whole.select("reading_id", *delivery, "kelvin"))
+    return union_all([loaded, refused])
+
+
+def brew_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every coffee that was prepared its machine's last valid temperature, in kelvin.
+
+    Calls and readings are merged into one history for each machine, through which the drink and
+    the reading are carried forward. So no call is ever paired with many readings.
+    """
+    calls = read_table(spark, tables_dir, "order_log").select(
+        "machine_id",
+        F.expr("logged_at AS time"),
+        F.lit(True).alias("is_call"),
+        F.expr("event_id AS id"),
+        F.expr("action = 'work' AS works"),
+        new_order().alias("ordered"),
+    )
+    readings = with_kelvin(read_table(spark, tables_dir, "temperatures"), Mode.DROP).selectExpr(
+        "machine_id",
+        "read_at AS time",
+        "false AS is_call",
+        "reading_id AS id",
+        "kelvin AS measured",
+    )
+    history = union_all([calls.where("works OR ordered IS NOT NULL"), readings]).distinct()
+    latest = {
+        "drink": F.col("ordered"),
+        "reading_id": F.expr("if(is_call, NULL, id)"),
+        "kelvin": F.col("measured"),
+    }
+    replayed = running(history, ["machine_id"], ["time", "is_call", "id"], latest=latest)
+    prepared = replayed.where("works AND drink IS NOT NULL")
+    return prepared.selectExpr("id AS event_id", "machine_id", *latest)
+
+
+def _checked_readings(spark: SparkSession, tables_dir: str, strict: bool) -> DataFrame:
+    readings = read_table(spark, tables_dir, "temperatures").distinct()
+    return checkpoint(with_kelvin(readings, Mode.FAIL if strict else Mode.FLAG))
+
+
 def _checked_requests(calls: DataFrame, *columns: str) -> DataFrame:
     requests = calls.where("action = 'set'").select(*columns).distinct()
     return quality.validate_domain(requests, "item", DRINKS)

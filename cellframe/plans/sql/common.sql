@@ -59,6 +59,18 @@ replayed_calls AS (
     ) AS current_item
     FROM calls
 ),
+checked_readings AS (
+    SELECT DISTINCT reading_id, machine_id, read_at, read_at::DATE AS read_on,
+           CASE unit WHEN 'C' THEN -273.15 WHEN 'F' THEN -459.67 WHEN 'K' THEN 0 END AS zero,
+           CASE
+               WHEN zero IS NULL THEN 'unit'
+               WHEN (isfinite(val) AND val > zero) IS NOT TRUE THEN 'value'
+           END AS error,
+           CASE unit
+               WHEN 'C' THEN val + 273.15 WHEN 'F' THEN (val - 32) * 5 / 9 + 273.15 ELSE val
+           END AS kelvin
+    FROM temperatures
+),
 lookups AS (
     SELECT list_id, step, pos,
            CASE

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellframe.operators import normalizing, reduction
+from cellframe.operators import normalizing, reduction, smoothing
 from cellframe.operators.frames import union_all
 from cellframe.sources.tables import read_matrices
 
@@ -68,3 +68,9 @@ def approx_column_quantiles(
     return columns.agg(
         F.count("*").alias("cells"), *(estimates[k].alias(name) for k, name in enumerate(QUARTILES))
     )
+
+
+def matrix_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smooth every matrix and fill its gaps with the mean of each 3 by 3 neighbourhood."""
+    cells = smoothing.neighbourhood_means(read_matrices(spark, tables_dir)).cells
+    return cells.selectExpr("matrix_id", "i0", "i1", "v.mean AS smoothed", "v.cells", "v.filled")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cellframe.functions import draws, text
 from cellframe.functions.checked import checked_lookup
 from cellframe.operators import records
-from cellframe.operators.ordered import running
+from cellframe.operators.ordered import number_rows, running
 from cellframe.operators.quality import Mode, enforce, lookup_label
-from cellframe.sources.storage import JobOutput
+from cellframe.operators.skew import join_measured
+from cellframe.sources.storage import JobOutput, checkpoint_and_measure
 from cellframe.sources.tables import read_table, table_path
 
 # The sentences shown to students, and the words that stand in for missing ones.
@@ -82,6 +83,40 @@ def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.select("event_id", "student_id", "added", "total_hours")
 
 
+def study_hours_cube(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Arrange the hours by student, week and weekday, and compare each cell with its day's mean.
+
+    That mean is over all students of the log, with 0 for those who did not study. Writes ``cells``,
+    ``shape``, and the labels of the first two axes as ``students`` and ``weeks``.
+    """
+    output = JobOutput(spark, "study_hours_cube", output_dir)
+    sessions = read_table(spark, tables_dir, "study_log").distinct()
+    day = F.expr("unix_date(date(logged_at)) - weekday(logged_at) AS monday")
+    weekday = F.expr("bigint(weekday(logged_at)) AS i2")
+    days = sessions.groupBy("student_id", day, weekday).agg(F.sum(session_hours()).alias("v"))
+    days, (first, last) = checkpoint_and_measure(days, "min(monday)", "max(monday) + 7")
+
+    numbered = number_rows(days.select("student_id").distinct(), [], ["student_id"], "i0")
+    students = output.write("students", numbered)
+    extents = {"n0": students.count(), "n1": (last - first) // 7, "n2": 7}
+    shape = spark.range(1).selectExpr(*(f"{n}L AS {name}" for name, n in extents.items()))
+    output.write("shape", shape)
+    week_start = F.expr(f"date_from_unix_date(int({first} + 7 * i1)) AS week_start")
+    weeks = spark.range(extents["n1"], numPartitions=1).toDF("i1")
+    output.write("weeks", weeks.select("i1", week_start))
+    placed = join_measured(days, students, ["student_id"], ["monday", "i2"])
+    placed = placed.withColumn("i1", F.expr(f"(monday - {first}) div 7"))
+    output.write("cells", placed.select("i0", "i1", "i2", "v"))
+
+    totals = days.groupBy("monday", "i2").agg(F.expr("sum(cast(v AS decimal(20))) AS total"))
+    count = f"cast({extents['n0']} AS decimal(15))"
+    excess = F.expr(f"double(v * {count} - total) / {count} AS excess")
+    compared = join_measured(placed, totals, ["monday", "i2"], ["i0"])
+    return compared.select("i0", "i1", "i2", "student_id", week_start, "v", excess)
+
+
 def update_where(
     spark: SparkSession,
     tables_dir: str,

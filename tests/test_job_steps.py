@@ -161,10 +161,11 @@ def test_strict_conversion_fails_on_a_negative_fee(spark, awkward_tables, tmp_pa
 
 
 def test_temperatures_add_up_in_kelvin(spark, awkward_tables):
-    mixed, broken = sorted(machines.kelvin_totals(spark, awkward_tables).collect())
+    mixed, broken, plain = sorted(machines.kelvin_totals(spark, awkward_tables).collect())
     assert mixed[:4] == (1, 3, 2, pytest.approx(556.3))
     assert mixed.shown == f"{mixed.total_kelvin} K"
     assert broken == (2, 0, 7, None, None)
+    assert plain == (4, 3, 0, 90.0, "90.0 K")
 
 
 def test_kelvin_totals_are_the_sums_of_the_daily_ones(spark, sample_tables):
