@@ -17,23 +17,3 @@ def comparisons(request, spark, tables):
 @pytest.mark.parametrize("name", SQL)
 def test_job_returns_what_its_sql_states(comparisons, name):
     comparisons[name].result()
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "broadcast_arithmetic",
-        "concatenate_flattened",
-        "concatenate_pairs",
-        "mask_select_paired",
-        "matrix_product",
-        "polygon_history",
-        "rescale_to_gray",
-        "shape_compatibility",
-        "stack_matrices",
-    ],
-)
-def test_job_returns_the_same_when_nothing_fits_a_broadcast(
-    spark, awkward_tables, no_broadcast, name
-):
-    assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, SQL[name])

@@ -1,14 +1,15 @@
-"""Properties of every job's physical plan, and of every job on tables without rows."""
+"""Every job's physical plans where nothing fits a broadcast, and every job without rows."""
 
 import pyarrow.parquet as pq
 import pytest
 
+from cellframe.operators import skew
 from cellframe.plans import catalog, polygons, selection, students
 from cellframe.sources.tables import SCHEMAS, table_path
 from tests.awkward import arrow_table
-from tests.support import plan_of, run_ahead
+from tests.support import assert_matches_sql, assert_scalable, plan_of, run_ahead
 
-JOBS = catalog.jobs()
+JOBS, SQL = catalog.jobs(), catalog.equivalent_sql()
 
 WITH_NUMPY_KERNELS = {
     "cluster_masks",
@@ -36,19 +37,39 @@ def empty_tables(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def empty_runs(request, spark, empty_tables):
     def run(name):
-        result = JOBS[name](spark, empty_tables)
-        return plan_of(result), result.collect()
+        return JOBS[name](spark, empty_tables).collect()
 
-    return run_ahead(request, test_job_has_a_scalable_plan_and_accepts_empty_tables, run)
+    return run_ahead(request, test_job_accepts_empty_tables, run)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_has_a_scalable_plan_and_accepts_empty_tables(empty_runs, name):
-    plan, rows = empty_runs[name].result()
-    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert node not in plan
-    assert "MapInArrow" not in plan or name in WITH_NUMPY_KERNELS
-    assert rows == []
+def test_job_accepts_empty_tables(empty_runs, name):
+    assert empty_runs[name].result() == []
+
+
+@pytest.fixture(scope="module")
+def shuffled_runs(request, spark, awkward_tables, checked_plans):
+    def run(name):
+        result = JOBS[name](spark, awkward_tables)
+        assert_scalable(result)
+        assert "InArrow" not in plan_of(result) or name in WITH_NUMPY_KERNELS
+        if name in SQL:
+            assert_matches_sql(result, awkward_tables, SQL[name])
+
+    spark.conf.set(skew.BROADCAST_SETTING, "-1")
+    runs = run_ahead(request, test_job_scales_and_stays_right_without_broadcasts, run)
+    spark.conf.unset(skew.BROADCAST_SETTING)
+    return runs
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_scales_and_stays_right_without_broadcasts(shuffled_runs, name):
+    shuffled_runs[name].result()
+
+
+def test_a_cross_join_behind_a_checkpoint_is_noticed(spark, checked_plans):
+    with pytest.raises(AssertionError):
+        spark.range(3).crossJoin(spark.range(3)).checkpoint()
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_tables):
