@@ -11,15 +11,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cellframe.operators.quality import Mode
-from cellframe.plans.catalog import jobs
+from cellframe.plans import catalog
 from cellframe.plans.students import with_sounds
 from cellframe.session import build_session
 from cellframe.sources.storage import JobOutput
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Carry out one command, and return the exit status."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: catalog.Jobs | None = None) -> int:
+    """Carry out one command on ``jobs``, by default the library's, and return the exit status."""
+    options = _parser(jobs or catalog.jobs()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cellframe").setLevel(logging.INFO)
     try:
@@ -30,14 +30,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: catalog.Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cellframe", description=__doc__)
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run a job on a folder of tables")
     run.set_defaults(command=_run)
-    run.add_argument("job", choices=sorted(jobs()), metavar="JOB")
+    run.add_argument("job", choices=sorted(jobs), metavar="JOB")
     run.add_argument("--tables", required=True, help="the folder of the input tables")
     run.add_argument("--output", help="the folder to write to; without it, a few rows are shown")
     run.add_argument(
@@ -65,12 +66,12 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 def _list(options: argparse.Namespace) -> None:
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(options.jobs.items()):
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
-    job, parameters = jobs()[options.job], dict(options.set)
+    job, parameters = options.jobs[options.job], dict(options.set)
     known = inspect.getfullargspec(job).kwonlyargs
     if unknown := sorted(parameters.keys() - set(known)):
         raise ValueError(f"{options.job} takes {known or 'no parameters'}, not {unknown}")

@@ -5,24 +5,34 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from cellframe import plans
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of this package that starts with ``(spark, tables_dir)``."""
+
+def jobs() -> Jobs:
+    """The jobs of all modules of this package."""
     found = {}
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in vars(importlib.import_module(info.name)).items():
-            if inspect.isfunction(function) and function.__module__ == info.name:
-                positional = inspect.getfullargspec(function).args
-                if positional == ["spark", "tables_dir"] and not name.startswith("_"):
-                    found[name] = function
+        found |= jobs_in(importlib.import_module(info.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> Jobs:
+    """Every public function of a module that starts with ``(spark, tables_dir)``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.getfullargspec(function).args == ["spark", "tables_dir"]
+    }
+
+
 def equivalent_sql() -> dict[str, str]:
     """For each job whose result SQL can state, a DuckDB query that does so in the plainest way.
 
