@@ -37,6 +37,9 @@ from cellframe.sources.storage import checkpoint, checkpoint_and_measure
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 2**19
 
+# What tells rows apart, even if an id repeats.
+ROW = ["doc_id", "text_hash"]
+
 
 def near_duplicate_groups(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, miss_rate: float = 1e-5
@@ -53,7 +56,7 @@ def near_duplicate_groups(
     all of them. Other columns are ignored, and no rows give no rows.
     """
     bound = Fraction(threshold).limit_denominator(10**6)
-    texts = texts_of(docs)
+    texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
     sketches = checkpoint(_sketches(texts, shingle_words, band_width(threshold, miss_rate)))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     with_first = _with_smallest_id(linkable, "digest", "other", "left")
@@ -69,8 +72,7 @@ def near_duplicate_groups(
             links = _verified_links(_across_blocks(crowd, strays), shingle_words, bound)
             components = connected_components(links.union(components.table))
 
-    sizes = sketches.select("doc_id", "n_shingles", "digest")
-    grouped = components.joined_to(sizes, ["doc_id"], ["doc_id", "digest"], "left")
+    grouped = components.joined_to(sketches.select(*ROW, "n_shingles"), ["doc_id"], ROW, "left")
     return grouped.select(
         "doc_id",
         "n_shingles",
@@ -101,14 +103,14 @@ def _sketches(texts: DataFrame, shingle_words: int, width: int) -> DataFrame:
             sets = shingle_sets(chunk["text"], shingle_words)
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"],
+                    **{name: chunk[name] for name in ROW},
                     "n_shingles": [len(each) for each in sets],
                     "digest": [hashlib.sha256(each).digest()[:16] for each in sets],
                     "buckets": list(band_keys(fast_sketches(sets), width)),
                 }
             )
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
+    schema = "doc_id long, text_hash long, n_shingles long, digest binary, buckets array<long>"
     return texts.mapInArrow(sketch, schema)
 
 
@@ -116,18 +118,19 @@ def _with_smallest_id(rows: DataFrame, key: str, name: str, how: str) -> DataFra
     """Join each row to the smallest id of its ``key``, for the keys that several ids share."""
     extremes = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.max("doc_id").alias("largest"))
     shared = extremes.where(F.col(name) < F.col("largest")).drop("largest")
-    return join_measured(rows, shared, [key], ["doc_id"], how)
+    return join_measured(rows, shared, [key], ROW, how)
 
 
 def _neighbourhoods(sketches: DataFrame, texts: DataFrame) -> tuple[DataFrame, bool]:
     """Each leader's members, with their texts and its ``blocks``, and whether any has several."""
-    banded = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    banded = sketches.select(*ROW, "n_shingles", F.explode("buckets").alias("bucket"))
     led = _with_smallest_id(banded, "bucket", "leader", "inner")
-    members = checkpoint(led.select("leader", "doc_id", "n_shingles").distinct())
-    sized = join_measured(members, _block_counts(members, "blocks"), ["leader"], ["doc_id"])
-    with_texts = join_measured(texts.dropna(), sized, ["doc_id"], ["doc_id"])
-    stored, (most,) = checkpoint_and_measure(with_texts, "max(blocks)")
-    return stored, most > 1
+    members = checkpoint(led.drop("bucket").distinct())
+    sized = Measured.of(join_measured(members, _block_counts(members, "blocks"), ["leader"], ROW))
+    with_texts = sized.joined_to(texts, ROW, ROW)
+    stored, (rows, most) = checkpoint_and_measure(with_texts, "count(*)", "max(blocks)")
+    # Repeats of one row would overfill its block. Usually there are none, which spares a shuffle.
+    return (checkpoint(stored.distinct()) if rows > sized.rows else stored), most > 1
 
 
 def _block_counts(members: DataFrame, name: str) -> DataFrame:
@@ -136,7 +139,7 @@ def _block_counts(members: DataFrame, name: str) -> DataFrame:
 
 
 def _one_of(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+    return F.pmod(F.xxhash64(*ROW), F.col(blocks))
 
 
 def _all_of(blocks: str) -> Column:
@@ -153,8 +156,8 @@ def _own_blocks(members: DataFrame) -> DataFrame:
 def _across_blocks(crowd: DataFrame, strays: Measured) -> DataFrame:
     """Make a cell for each block of a neighbourhood with each block of its strays."""
     counts = _block_counts(strays.table, "stray_blocks")
-    hosts = join_measured(crowd, counts, ["leader"], ["doc_id"])
-    guests = strays.joined_to(hosts, ["leader", "doc_id"], ["doc_id"], "left_semi")
+    hosts = join_measured(crowd, counts, ["leader"], ROW)
+    guests = strays.joined_to(hosts, ["leader", *ROW], ROW, "left_semi")
 
     def placed(rows: DataFrame, block: Column, stray_block: Column) -> DataFrame:
         cell = block.alias("block"), stray_block.alias("stray_block")
@@ -182,7 +185,6 @@ def _strays(
     crowd: DataFrame, components: Measured, shingle_words: int, bound: Fraction
 ) -> Measured:
     """The members outside their neighbourhood's largest component that may still have a link."""
-    crowd = crowd.withColumn("text_hash", F.xxhash64("text"))
     placed = components.joined_to(crowd.drop("text"), ["doc_id"], ["leader", "doc_id"], "left")
     placed = placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     sizes = placed.groupBy("leader", "component_id").count()
