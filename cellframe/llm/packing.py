@@ -42,6 +42,8 @@ TERMS = 2**18
 FOLDING = word_folding(string.whitespace + string.punctuation)
 # The usual BM25 constants: how soon repeats saturate, and how much length counts.
 K1, B = 1.2, 0.75
+# A term in more than this share of a shard's texts is cheaper to hold as a full row than as a list.
+DENSE_SHARE = 0.08
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
@@ -64,13 +66,12 @@ def pack_documents(
     end_id: int,
     window: int = 1024,
     shard_bytes: int = 2**22,
-    query_terms: int = 64,
 ) -> DataFrame:
     """Pack ``doc_id, text`` into sequences of at most ``window`` ids; one row for each piece.
 
     A piece holds ``length`` of its document's ``doc_tokens`` ids from ``start`` on, in ``ids`` as
     little-endian 32-bit integers, and lies at ``offset`` in the sequence ``sequence_id``. Every
-    word is indexed; a seed asks with its ``query_terms`` most telling ones.
+    word is indexed, and a seed asks with all of its own.
 
     Every row is packed, also one whose id is NULL or repeats. A NULL or empty text is just
     ``end_id``, and a long one runs through as many sequences as it needs. Equal scores go to the
@@ -95,7 +96,7 @@ def pack_documents(
         for shard in chunks(batches, 4 * shard_bytes):
             shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             ids, lengths = encoder.get().encode(shard["text"])
-            index = Bm25Index(shard["text"], statistics.get(), query_terms)
+            index = Bm25Index(shard["text"], statistics.get())
             order = fill_windows(index, lengths.tolist(), window)
             yield _pieces(shard["doc_id"], ids, lengths, order, window, next_sequence)
             next_sequence += -(-len(ids) // window)
@@ -148,7 +149,7 @@ def corpus_statistics(texts: DataFrame) -> Statistics:
 class Bm25Index:
     """The inverted index of one shard. A term that only one text has can match no other."""
 
-    def __init__(self, texts: pa.Array, statistics: Statistics, query_terms: int):
+    def __init__(self, texts: pa.Array, statistics: Statistics):
         hashes, word_counts = _hashed(texts)
         terms, owners, repeats = _postings(hashes, word_counts)
         _, sizes = runs(terms)
@@ -156,23 +157,26 @@ class Bm25Index:
         terms, owners, repeats = terms[shared], owners[shared], repeats[shared]
         saturation = K1 * (1 - B + B * word_counts / statistics.mean_words)
 
-        self._size, self._query_terms = len(texts), query_terms
         self._owners = owners
         self._weights = statistics.idf[terms] * repeats * (K1 + 1) / (repeats + saturation[owners])
         self._list_sizes = sizes[sizes > 1]
         self._list_starts = bounds_of(self._list_sizes)
-        self._list_of = owners_of(self._list_sizes)
-        self._by_owner = np.argsort(owners.astype(np.min_scalar_type(len(texts))), kind="stable")
-        self._owner_bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
+
+        lists = owners_of(self._list_sizes)
+        is_dense = self._list_sizes > DENSE_SHARE * len(texts)
+        dense, sparse = np.flatnonzero(is_dense[lists]), np.flatnonzero(~is_dense[lists])
+        rows = bounds_of(is_dense)[lists[dense]]
+        self._rows = np.zeros((is_dense.sum(), len(texts)), np.float32)
+        self._rows[rows, owners[dense]] = self._weights[dense]
+        self._rows_of = _by_owner(rows, owners[dense], len(texts))
+        self._lists_of = _by_owner(lists[sparse], owners[sparse], len(texts))
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every text for the heaviest terms of the text ``seed``."""
-        own = self._by_owner[self._owner_bounds[seed] : self._owner_bounds[seed + 1]]
-        if len(own) > self._query_terms:
-            own = own[self._weights[own].argpartition(-self._query_terms)[-self._query_terms :]]
-        lists = self._list_of[own]
+        """The BM25 score of every text for the terms of the text ``seed``."""
+        lists = self._lists_of[seed]
         hits = ranges(self._list_starts[lists], self._list_sizes[lists])
-        return np.bincount(self._owners[hits], self._weights[hits], self._size)
+        common = self._rows[self._rows_of[seed]].sum(axis=0)
+        return common + np.bincount(self._owners[hits], self._weights[hits], len(common))
 
 
 def fill_windows(index: Bm25Index, lengths: list[int], window: int) -> list[int]:
@@ -213,6 +217,11 @@ def _postings(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return pairs >> 32, pairs & (2**32 - 1), repeats
 
 
+def _by_owner(values: np.ndarray, owners: np.ndarray, count: int) -> list[np.ndarray]:
+    order = np.argsort(owners.astype(np.min_scalar_type(count)), kind="stable")
+    return np.split(values[order], np.cumsum(np.bincount(owners, minlength=count))[:-1])
+
+
 def _pieces(
     doc_ids: pa.Array,
     ids: np.ndarray,

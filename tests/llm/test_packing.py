@@ -52,11 +52,11 @@ def test_sequences_gather_one_topic_however_the_rows_are_split(spark, rng):
 
 
 def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark, rng):
-    vocabulary = words(rng, 40)
-    corpus = [rng.choices(vocabulary, k=rng.randint(1, 30)) for _ in range(60)]
+    vocabulary, rates = words(rng, 150), 1 / np.arange(1, 151)
+    corpus = [vocabulary, *(rng.choices(vocabulary, rates, k=1 + n % 30) for n in range(99))]
     texts = [" ".join(doc) for doc in corpus]
     statistics = packing.corpus_statistics(texts_of(documents(spark, enumerate(texts))))
-    index = packing.Bm25Index(pa.array(texts[:20]), statistics, query_terms=100)
+    index = packing.Bm25Index(pa.array(texts[:70]), statistics)
     mean_length = np.mean([len(doc) for doc in corpus])
 
     def weight(word, doc):
@@ -65,8 +65,8 @@ def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark, rng):
         saturation = 1.2 * (0.25 + 0.75 * len(doc) / mean_length)
         return idf * doc.count(word) * 2.2 / (doc.count(word) + saturation)
 
-    expected = [sum(weight(word, doc) for word in set(corpus[0])) for doc in corpus[1:20]]
-    np.testing.assert_allclose(index.scores(0)[1:], expected)
+    expected = [sum(weight(word, doc) for word in set(corpus[0])) for doc in corpus[1:70]]
+    np.testing.assert_allclose(index.scores(0)[1:], expected, rtol=np.finfo("f4").resolution)
 
 
 def test_copies_of_one_text_are_spread_over_shards(spark, rng):
