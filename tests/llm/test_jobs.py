@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from cellframe import cli
 from cellframe.llm import jobs
 from cellframe.llm.tables import SCHEMAS
+from cellframe.plans.catalog import jobs_in
 from cellframe.sources.tables import table_path
 from tests.llm.corpus import documents, odd_texts
 from tests.llm.test_licenses import words_of
@@ -86,6 +88,21 @@ def test_near_duplicate_components(spark, sample_tables, texts):
     assert sorted(rows) == by_brute_force(texts.items(), 3, 85)
 
 
+@pytest.mark.parametrize("job", [jobs.packed_pieces, jobs.stored_tokens])
+def test_a_result_is_rebuilt_after_all_shuffle_output_is_lost(spark, sample_tables, job):
+    result = job(spark, sample_tables)
+    before = sorted(result.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_tables, tmp_path):
+    arguments = ["run", "archived_pages", "--tables", sample_tables, "--output", str(tmp_path)]
+    assert cli.main(arguments, jobs_in(jobs)) == 0
+    assert {path.name for path in tmp_path.iterdir()} == {"archives", "manifest", "result"}
+
+
 def test_each_stage_gets_what_the_last_kept(spark, sample_tables, texts, toxic, leaked, tmp_path):
     pieces = corpus_pipeline.run(spark, sample_tables, output_dir=str(tmp_path))
     stored = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
