@@ -96,8 +96,7 @@ def pack_documents(
         for shard in chunks(batches, 4 * shard_bytes):
             shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             ids, lengths = encoder.get().encode(shard["text"])
-            index = Bm25Index(shard["text"], statistics.get())
-            order = fill_windows(index, lengths.tolist(), window)
+            order = fill_windows(Bm25Index(shard["text"], statistics.get()), lengths, window)
             yield _pieces(shard["doc_id"], ids, lengths, order, window, next_sequence)
             next_sequence += -(-len(ids) // window)
 
@@ -179,7 +178,7 @@ class Bm25Index:
         return common + np.bincount(self._owners[hits], self._weights[hits], len(common))
 
 
-def fill_windows(index: Bm25Index, lengths: list[int], window: int) -> list[int]:
+def fill_windows(index: Bm25Index, lengths: np.ndarray, window: int) -> list[int]:
     """The order in which a shard's documents enter its windows."""
     penalty = np.zeros(len(lengths))
     penalty[0] = -np.inf

@@ -8,7 +8,7 @@ finding all ε-matches over a given length", 2006).
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from cellframe.llm.batches import SPACE, bounds_of, owners_of, ranges, runs
 FILLER = "\ud800"
 GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
-HITS_PER_STEP = 2**21
+HITS_PER_STEP = 2**16
 BANDS_PER_STEP = 2**12
 # An alignment cell holds its edits in units of this, plus the column in which its path began.
 EDIT = 2**16
@@ -71,8 +71,9 @@ class WindowIndex:
         symbols, origins = self._normalized(gap.join(["", *texts, ""]))
         text_starts = bounds_of([len(text) + len(gap) for text in texts]) + len(gap)
         matches = set()
-        for bands in self._promising_bands(symbols):
-            rows, starts, ends, edits = self._align(symbols, bands)
+        bands = self._promising_bands(symbols)
+        for first in range(0, len(bands), BANDS_PER_STEP):
+            rows, starts, ends, edits = self._align(symbols, bands[first : first + BANDS_PER_STEP])
             starts, ends = origins[starts], origins[ends - 1] + 1
             text = np.searchsorted(text_starts, ends) - 1
             starts = np.maximum(starts, text_starts[text]) - text_starts[text]
@@ -104,13 +105,14 @@ class WindowIndex:
             hashes *= GRAM_MULTIPLIER
         return hashes >> (32 - self._table_bits)
 
-    def _promising_bands(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+    def _promising_bands(self, symbols: np.ndarray) -> np.ndarray:
         """The bands of two bins that reach the bound, each as its window and first diagonal."""
         slots = self._slots(symbols)
         positions = np.flatnonzero(self._is_known.take(slots))
         starts, counts = self._starts[slots[positions]], self._counts[slots[positions]]
         # Repetitive text has very many hits, so they are taken in steps that overlap by a match.
         _, firsts = np.unique(bounds_of(counts)[:-1] // HITS_PER_STEP, return_index=True)
+        promising = [np.empty(0, np.int64)]
         for first, following in zip(firsts, [*firsts[1:], len(positions)]):
             step = slice(first, following + self._window + self._slack)
             hits = self._entries[ranges(starts[step], counts[step])]
@@ -118,8 +120,8 @@ class WindowIndex:
             bins, votes = runs(np.sort(hits >> self._bin_bits))
             votes[:-1] += np.where(np.diff(bins) == 1, votes[1:], 0)
             bands = bins << self._bin_bits
-            bands = bands[votes >= self._needed[bands >> 32]]
-            yield from (bands[n : n + BANDS_PER_STEP] for n in range(0, len(bands), BANDS_PER_STEP))
+            promising.append(bands[votes >= self._needed[bands >> 32]])
+        return np.unique(np.concatenate(promising))
 
     def _align(self, symbols: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, ...]:
         """Align all windows within their bands; the window, span and edits of those that fit."""

@@ -27,8 +27,8 @@ from cellframe.llm.batches import (
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker's memory of words takes 128 MB for its slots, and 32 MB for their ids.
-SLOT_BITS, REMEMBERED_IDS = 22, 2**23
+# A worker's memory takes 16 MB for its slots, and up to 48 MB for words and 32 MB for their ids.
+SLOT_BITS, REMEMBERED_WORDS, REMEMBERED_IDS = 22, 3 * 2**19, 2**23
 # Shorter words are their own key, filled up with a byte that UTF-8 never uses.
 KEY_BYTES = 24
 KEY_FILLERS = np.triu(np.full((KEY_BYTES + 1, KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
@@ -104,16 +104,16 @@ class Encoder:
 class WordMemory:
     """The ids of words that were seen before, in a hash table that a whole chunk probes at once.
 
-    A slot holds a word itself, so a collision costs a second encoding but never a wrong id.
+    An entry holds the word itself, so a collision costs a second encoding but never a wrong id.
     """
 
     def __init__(self):
-        self._slots = np.zeros((2**SLOT_BITS, KEY_BYTES // 8 + 1), np.uint64)
-        self._ids, self._used = np.empty(REMEMBERED_IDS, "<u4"), 0
+        self._start_afresh(0, 0)
 
     def recall(self, data: bytes, cuts: np.ndarray, encode: Callable) -> tuple[np.ndarray, ...]:
         """The ids of the words between ``cuts`` and their counts; ``encode`` supplies new ones."""
-        self._make_room(len(data))
+        if self._words + len(cuts) > len(self._entries) or self._used + len(data) > len(self._ids):
+            self._start_afresh(len(cuts), len(data))
         padded = np.frombuffer(data + bytes(KEY_BYTES), np.uint8)
         lengths = np.minimum(np.diff(cuts), KEY_BYTES)
         keys = np.ndarray(len(data), f"V{KEY_BYTES}", padded, strides=(1,))[cuts[:-1]]
@@ -121,26 +121,30 @@ class WordMemory:
         hashes = reduce(lambda done, part: (done ^ done >> 32 ^ part) * GOLDEN, keys.T, GOLDEN)
         slots = (hashes >> 64 - SLOT_BITS).view(np.int64)
 
-        found = self._slots.take(slots, axis=0)
+        found = self._entries.take(self._slots.take(slots), axis=0)
         missed = np.flatnonzero(reduce(np.bitwise_or, map(np.bitwise_xor, keys.T, found.T)))
         new_words = cut_bytes(padded, cuts).take(missed).dictionary_encode()
         ids, counts = encode(new_words.dictionary)
         self._ids[self._used : self._used + len(ids)] = ids
         places = (self._used + bounds_of(counts)[:-1]) << 32 | counts
         self._used += len(ids)
-        found[missed, :-1], found[missed, -1] = keys[missed], places[new_words.indices.to_numpy()]
-        short = missed[lengths[missed] < KEY_BYTES]
-        self._slots[slots[short]] = found[short]
+        found[missed, :-1], found[missed, -1] = keys[missed], places[new_words.indices]
+        new = missed[np.unique(new_words.indices, return_index=True)[1]]
+        new = new[lengths[new] < KEY_BYTES]
+        entries = self._words + np.arange(len(new))
+        self._entries[entries], self._slots[slots[new]] = found[new], entries
+        self._words += len(new)
 
         places = found[:, -1].astype(np.int64)
         counts = places & (2**32 - 1)
         return self._ids.take(ranges(places >> 32, counts)), counts
 
-    def _make_room(self, ids: int) -> None:
-        """Start afresh when full, which also drops the words that have gone out of use."""
-        if self._used + ids > len(self._ids):
-            self._slots.fill(0)
-            self._ids, self._used = np.empty(max(REMEMBERED_IDS, ids), "<u4"), 0
+    def _start_afresh(self, words: int, ids: int) -> None:
+        """Forget all, and with it the words that have gone out of use. Entry 0 matches no word."""
+        self._slots = np.zeros(2**SLOT_BITS, np.int32)
+        self._entries = np.empty((max(REMEMBERED_WORDS, words + 1), KEY_BYTES // 8 + 1), np.uint64)
+        self._entries[0, :-1], self._words = KEY_FILLERS[0], 1
+        self._ids, self._used = np.empty(max(REMEMBERED_IDS, ids), "<u4"), 0
 
 
 def _splits_at_words(definition: dict) -> bool:

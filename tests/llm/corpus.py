@@ -35,6 +35,7 @@ def odd_texts() -> list[str | None]:
         "ÉÀ İ ß 漢字 😀 a\u00a0b \u2003c\u3000 d\x00e\x1f \x85 f",
         "it's  we'll\n\n they've!? 12.5% <|endoftext|> end \n",
         "a" * 20_000,
+        "\x00" * 30,
         "ha " * 5_000,
         prose(random.Random(0), 160_000),
     ]
