@@ -34,8 +34,8 @@ from cellframe.operators.skew import Measured, join_measured
 from cellframe.sources.storage import checkpoint, checkpoint_and_measure
 
 # A block holds about so many documents, or fewer if they have more than so many shingles.
-BLOCK_DOCUMENTS = 512
-BLOCK_SHINGLES = 2**19
+BLOCK_DOCUMENTS = 256
+BLOCK_SHINGLES = 2**18
 
 # What tells rows apart, even if an id repeats.
 ROW = ["doc_id", "text_hash"]
