@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the stage before it kept. Its result is stored as Parquet and read again, so a
 lost executor costs only a part of one stage, and what each stage kept can be inspected.
+
+Every stage reads whole texts, however long, and gives no rows for no rows. The three filters pass
+all columns on unchanged, whatever their names. Repeats of a row share their fate, except that the
+search for near duplicates keeps only one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
