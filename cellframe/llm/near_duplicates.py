@@ -178,7 +178,9 @@ def _verified_links(cells: DataFrame, shingle_words: int, bound: Fraction) -> Da
         return pa.table({"doc_id": ids[ids != firsts], "other": firsts[ids != firsts]})
 
     cell_key = cells.drop("doc_id", "text").columns
-    return cells.groupBy(*cell_key).applyInArrow(verify, "doc_id bigint, other bigint")
+    # Cells differ much in size, and sampled ranges balance them where hashing would pile some up.
+    balanced = cells.repartitionByRange(*cell_key)
+    return balanced.groupBy(*cell_key).applyInArrow(verify, "doc_id bigint, other bigint")
 
 
 def _strays(
