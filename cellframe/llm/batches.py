@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 # Task code travels with the task, so executors need its libraries but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 CHUNK_BYTES = 2**20
 # What a row counts for beside its text, so that chunks of empty texts are bounded too.
 ROW_BYTES = 512
@@ -44,6 +45,16 @@ class PerWorker:
         self._shared.unpersist()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it has chosen a size.
+
+    Spark's default is sixteen times as large, and both the executor and the worker hold on to its
+    buffers. No result depends on this.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def chunk_bounds(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterable[tuple[int, int]]:
     """Row ranges of about ``size`` bytes, which bound a kernel's memory. No text is cut."""
     ends = np.cumsum(byte_lengths(texts) + ROW_BYTES)
@@ -59,6 +70,19 @@ def chunks(
         yield from (batch[start:stop] for start, stop in chunk_bounds(batch[column], size))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` put together again, in parts of up to about ``size`` bytes."""
+    waiting, waiting_bytes = [], 0
+    for chunk in chunks(batches, min(size, CHUNK_BYTES)):
+        waiting.append(chunk)
+        waiting_bytes += (byte_lengths(chunk["text"]) + ROW_BYTES).sum()
+        if waiting_bytes >= size:
+            yield pa.concat_batches(waiting)
+            waiting, waiting_bytes = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The length of each text in UTF-8, with 0 for NULL."""
     return np.asarray(pc.binary_length(texts).fill_null(0), np.int64)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cellframe.llm.batches import ROW_BYTES, PerWorker, chunks
+from cellframe.llm.batches import ROW_BYTES, PerWorker, chunks, prefer_small_batches
 from cellframe.llm.columns import row_key, texts_of, unused_name
 from cellframe.llm.qgrams import Match, WindowIndex
 from cellframe.operators.frames import union_all
@@ -59,6 +59,7 @@ class LeakSearch:
         Offsets count code points of the original text from 0. ``similarity`` is that of the
         passage's best window, and ``coverage`` the share of the item's windows that it holds.
         """
+        prefer_small_batches(docs.sparkSession)
         texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
         return union_all([self._scan(texts, block) for block in self._blocks(benchmark)]).distinct()
 

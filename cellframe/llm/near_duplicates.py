@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.llm.batches import chunks, owners_of
+from cellframe.llm.batches import chunks, owners_of, prefer_small_batches
 from cellframe.llm.columns import texts_of
 from cellframe.llm.components import connected_components
 from cellframe.llm.shingle_sets import (
@@ -55,6 +55,7 @@ def near_duplicate_groups(
     is kept, with a NULL component. Rows with the same id count as one document with the links of
     all of them. Other columns are ignored, and no rows give no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     bound = Fraction(threshold).limit_denominator(10**6)
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
     sketches = checkpoint(_sketches(texts, shingle_words, band_width(threshold, miss_rate)))

@@ -28,7 +28,9 @@ from cellframe.llm.batches import (
     chunk_bounds,
     chunks,
     cut_bytes,
+    gathered,
     owners_of,
+    prefer_small_batches,
     ranges,
     runs,
     split_words,
@@ -79,6 +81,7 @@ def pack_documents(
     rows give no pieces.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
+    prefer_small_batches(spark)
     statistics = PerWorker(spark, Statistics, *corpus_statistics(texts))
     encoder = shared_encoder(spark, tokenizer_path, end_id)
 
@@ -93,7 +96,7 @@ def pack_documents(
     ) -> Iterator[pa.RecordBatch]:
         next_sequence = key[0].as_py() << 32
         # Only copies of one row can overfill a shard, and they are then packed in several parts.
-        for shard in chunks(batches, 4 * shard_bytes):
+        for shard in gathered(batches, 4 * shard_bytes):
             shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             ids, lengths = encoder.get().encode(shard["text"])
             order = fill_windows(Bm25Index(shard["text"], statistics.get()), lengths, window)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.llm.batches import CHUNK_BYTES, chunk_bounds, chunks
+from cellframe.llm.batches import CHUNK_BYTES, chunk_bounds, chunks, prefer_small_batches
 from cellframe.llm.boosting import BoostedTrees, Calibration
 from cellframe.llm.columns import texts_of
 from cellframe.llm.fingerprints import shingle_hashes
@@ -70,6 +70,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000)
     an id with both labels is toxic. Copies and close variants of a text count once. Other columns
     are ignored. Without toxic examples, or without any, every text scores 0.
     """
+    prefer_small_batches(docs.sparkSession)
     examples = checkpoint(_examples(docs, labels, max_examples))
     *held_out_lexicons, lexicon = _lexicons(examples)
     rows, toxic, fold = _feature_rows(examples, held_out_lexicons)
