@@ -101,7 +101,8 @@ def test_order_service_stores_refusals_and_final_states(run, stored):
     run("order_service")
     refusals = {row.event_id: row.item for row in stored("quarantine")}
     assert refusals == {3: "moka", 6: "Doble", 12: None, 13: "cortado "}
-    assert_same_rows(stored("machines"), [(1, "doble", 5), (2, None, None), (3, None, None)])
+    states = [(1, "doble", 5), (2, None, None), (3, None, None), (4, "doble", 20)]
+    assert_same_rows(stored("machines"), states)
 
 
 def test_update_keeps_every_other_column(run, stored, awkward_tables):
