@@ -7,8 +7,9 @@
 3. A neighbourhood is cut into blocks of bounded size. A task compares the full sets within a block
    and returns only a spanning forest of its links, never the pairs.
 4. If a neighbourhood has several blocks, its members outside its largest component are then
-   compared with every block. So no link within a bucket is lost, while a huge group of near
-   copies, which step 3 has already connected, costs time in proportion to its size.
+   compared with every block, unless a bound from shingle counts rules out any link. So no link
+   within a bucket is lost, while a huge group of near copies, which step 3 has already connected,
+   costs time in proportion to its size.
 """
 
 import hashlib
@@ -190,39 +191,46 @@ def _strays(
     """The members outside their neighbourhood's largest component that may still have a link."""
     placed = components.joined_to(crowd.drop("text"), ["doc_id"], ["leader", "doc_id"], "left")
     placed = placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    sizes = placed.groupBy("leader", "component_id").count()
-    largest = F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
-    compared = join_measured(placed, sizes.groupBy("leader").agg(largest), ["leader"], ["doc_id"])
+    parts = placed.groupBy("leader", "component_id").agg(
+        F.count("*").alias("members"), F.min("n_shingles").alias("shortest")
+    )
+    summary = parts.groupBy("leader").agg(
+        F.max(F.struct("members", "component_id"))["component_id"].alias("largest"),
+        F.min("shortest").alias("shortest"),
+    )
+    compared = join_measured(placed, summary, ["leader"], ROW)
     strays = Measured.of(compared.where("component_id != largest"))
     # One block of strays costs a single pass over the crowd, which is no more than pruning does.
     if strays.rows <= BLOCK_DOCUMENTS:
         return strays
-    loners = _loners(crowd, shingle_words, bound)
-    return Measured.of(join_measured(strays.table, loners, ["text_hash"], ["doc_id"], "left_anti"))
+
+    private = _private_shingles(crowd, shingle_words)
+    counted = join_measured(strays.table, private, ["text_hash"], ROW, "left")
+    most_shared = F.expr("n_shingles - coalesce(private, 0)")
+    least_union = F.col("n_shingles") + F.greatest(F.col("shortest") - most_shared, F.lit(0))
+    may_link = most_shared * bound.denominator >= least_union * bound.numerator
+    return Measured.of(counted.where(may_link))
 
 
-def _loners(crowd: DataFrame, shingle_words: int, bound: Fraction) -> DataFrame:
-    """The texts with so many shingles of their own that no other in the crowd can be close.
+def _private_shingles(crowd: DataFrame, shingle_words: int) -> DataFrame:
+    """For each text, how many of its shingles no other in the crowd has.
 
-    Shared boilerplate fills buckets with such texts. Counting shingles rules them out exactly,
-    without comparing any pair.
+    That bounds its similarity to all of them without comparing any pair. It rules out the texts
+    that share only boilerplate, and the copies that were edited too much.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = shingle_sets(chunk["text"], shingle_words)
-            sizes = np.array([len(each) for each in sets])
             found = np.unique_all(np.concatenate(sets))
-            owners = owners_of(sizes)[found.indices]
-            columns = [found.values.view(np.int64), found.counts, chunk["text_hash"].take(owners)]
-            yield pa.record_batch([*columns, sizes[owners]], names)
+            owners = chunk["text_hash"].take(owners_of(list(map(len, sets)))[found.indices])
+            yield pa.record_batch(
+                {"shingle": found.values.view(np.int64), "texts": found.counts, "owner": owners}
+            )
 
-    names = ["shingle", "texts", "text_hash", "size"]
     distinct = crowd.select("text_hash", "text").distinct()
-    counts = distinct.mapInArrow(count, ", ".join(f"{name} bigint" for name in names))
-    owner = (F.min(name).alias(name) for name in ("text_hash", "size"))
-    totals = counts.groupBy("shingle").agg(F.sum("texts").alias("texts"), *owner)
-    private = totals.where("texts = 1")
-    shareable = F.col("size") - F.col("count")
-    too_few = shareable * bound.denominator < F.col("size") * bound.numerator
-    return private.groupBy("text_hash", "size").count().where(too_few).select("text_hash")
+    counts = distinct.mapInArrow(count, "shingle bigint, texts bigint, owner bigint")
+    totals = counts.groupBy("shingle").agg(
+        F.sum("texts").alias("texts"), F.min("owner").alias("text_hash")
+    )
+    return totals.where("texts = 1").groupBy("text_hash").agg(F.count("*").alias("private"))

@@ -74,6 +74,18 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, rng, monkeypatch
     assert sorted(groups.collect()) == by_brute_force(rows, 3, 85)
 
 
+def test_copies_that_were_edited_too_much_are_ruled_out_without_pairs(spark, rng, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 6)
+    monkeypatch.setattr(near_duplicates, "_across_blocks", lambda *_: pytest.fail("paired"))
+    base = [f"w{n}" for n in range(100)]
+    texts = [
+        " ".join(f"{word}-{copy}" if n % 25 == 10 else word for n, word in enumerate(base))
+        for copy in range(60)
+    ]
+    docs = documents(spark, enumerate(texts))
+    assert near_duplicate_groups(docs, shingle_words=3, threshold=0.85).where("kept").count() == 60
+
+
 def test_one_row_of_each_group_stays(spark, rng):
     a, b = prose(rng, 200), prose(rng, 200)
     rows = [(3, a), (3, a), (4, reworded(rng, a, 1)), (None, a), (5, b), (6, None), (7, None)]
