@@ -311,6 +311,11 @@ def test_least_squares_with_a_dependence_through_a_faint_direction(spark, rng):
     assert fit.rmse / 1e190 == pytest.approx(least, rel=1e-4)
 
 
+def test_a_wide_problem_with_too_few_usable_rows_has_no_fit(spark, rng):
+    problems = [(with_gaps(rng, (9, 5), 0.9), np.ones((9, 1)))]
+    assert regression.least_squares(paired(spark, problems), SIDE).collect() == []
+
+
 def test_least_squares_job(spark, tables):
     matrices = stored_matrices(tables, absent=np.nan)
     problems = {}
