@@ -9,7 +9,8 @@ its conversation, ``turn`` and ``message_id``, and its events apply in the order
 
 A turn is rendered as ``### role: text</turn>`` and a line break. The log is shuffled once, by
 conversation. A long conversation is cut into pages of consecutive turns, so that it fills neither
-one task nor one row; its pages end to end are its whole text.
+one task nor one row; its pages end to end are its whole text. A log in which single messages were
+rewritten very often goes through :func:`compact_log` first.
 """
 
 from functools import reduce
@@ -18,7 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellframe.llm.columns import or_empty
+from cellframe.operators.skew import crowded_keys
 
+MESSAGE = ("conv_id", "turn", "message_id")
+# An event's fields, in the order in which they decide its place in its message's history.
+EVENT = ("seq", "kind", "text", "role")
 KINDS = ("create", "delta", "edit", "regenerate", "delete")
 PAGE_TURNS = 256
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
@@ -41,34 +46,54 @@ def format_conversations(
     return render(fold_events(events, page_turns), trained_role)
 
 
+def compact_log(events: DataFrame) -> DataFrame:
+    """The same conversations in a log without the superseded events of its crowded messages.
+
+    Those messages are found in a sample, and their number is bounded. Each task reduces its share
+    of their events to the last replacement and the last statement of a role, so the log is thinned
+    where it lies and a runaway history never meets in one task. Events of an unknown or NULL kind
+    and other columns are dropped, and those that tie with a last one stay.
+    """
+    known = events.where(F.col("kind").isin(*KINDS)).select(*MESSAGE, *EVENT)
+    is_own = F.struct(*MESSAGE) == F.col("_key")
+    crowded = known.join(F.broadcast(crowded_keys(known, MESSAGE, [*MESSAGE, "seq"])), is_own)
+    latest = crowded.groupBy("_key").agg(
+        F.expr("max(seq) FILTER (WHERE kind != 'delta') AS replaced"),
+        F.expr("max(seq) FILTER (WHERE role IS NOT NULL) AS stated"),
+    )
+    counts = "replaced IS NULL OR seq >= replaced OR role IS NOT NULL AND seq <=> stated"
+    return known.join(F.broadcast(latest), is_own, "left").where(counts).select(known.columns)
+
+
 def fold_events(events: DataFrame, page_turns: int = PAGE_TURNS) -> DataFrame:
     """The final messages: ``conv_id, page, turn, message_id, role, text``.
 
     An event that was delivered twice counts once, and one of an unknown or NULL kind not at all.
     Events with the same ``seq`` apply in the order of kind and text, and those without one first.
     The role is the last one that was stated. NULL is an id or a turn like any other.
+
+    A history is sorted, on disk if need be, and read from its end. Only the events that make up
+    the final text are gathered, so memory follows that text and not the length of the history.
     """
     paged = events.where(F.col("kind").isin(*KINDS)).select(
-        "conv_id",
-        F.expr(f"turn div {page_turns:d}").alias("page"),
-        "turn",
-        "message_id",
-        F.struct("seq", "kind", "text", "role").alias("event"),
+        *MESSAGE, F.expr(f"turn div {page_turns:d}").alias("page"), F.struct(*EVENT).alias("event")
+    )
+    message, event = ["conv_id", "page", "turn", "message_id"], F.col("event")
+    newest_first = Window.partitionBy(*message).orderBy(event.desc())
+    newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    is_superseded = F.count(F.when(event.kind != "delta", 1)).over(newer) > 0
+    is_repeat = F.lag(event).over(newest_first).eqNullSafe(event)
+    marked = paged.repartition("conv_id", "page").select(
+        *message,
+        F.when(F.count(event.role).over(newer) == 0, event.role).alias("last_role"),
+        F.when(~is_superseded & ~is_repeat, event).alias("live"),
     )
-    message = ["conv_id", "page", "turn", "message_id"]
-    histories = (
-        paged.repartition("conv_id", "page")
-        .groupBy(*message)
-        .agg(F.sort_array(F.collect_set("event")).alias("history"))
+    folded = marked.groupBy(*message).agg(
+        F.any_value("last_role", True).alias("role"),
+        F.sort_array(F.collect_list("live")).alias("current"),
     )
-    history = F.col("history")
-    restarts = F.transform(history, lambda event, n: F.when(event.kind != "delta", n).otherwise(0))
-    current = F.slice(history, F.array_max(restarts) + 1, F.size(history))
-    role = F.try_element_at(F.array_compact(history.role), F.lit(-1))
-    return (
-        histories.withColumn("current", current)
-        .where("current[0].kind != 'delete'")
-        .select(*message, role.alias("role"), F.array_join("current.text", "").alias("text"))
+    return folded.where("current[0].kind != 'delete'").select(
+        *message, "role", F.array_join("current.text", "").alias("text")
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from cellframe.llm import chat
+from cellframe.operators import skew
 from tests.llm.corpus import odd_texts
 from tests.support import frame, plan_of
 
@@ -75,6 +76,51 @@ def test_ties_and_nulls_have_a_fixed_order(spark):
     assert [turn.text for page in pages for turn in page.turns] == ["first", "0ab", "second"]
 
 
+def replayed(events):
+    """The final messages of a log, by applying its events one at a time."""
+
+    def place(event):
+        _, seq, _, _, kind, role, text = event
+        return [(field is not None, field) for field in (seq, kind, text, role)]
+
+    roles, texts = {}, {}
+    for conv_id, _, turn, message_id, kind, role, text in sorted(set(events), key=place):
+        key = conv_id, turn, message_id
+        roles[key] = roles.get(key) if role is None else role
+        if kind != "delta":
+            texts[key] = None if kind == "delete" else text or ""
+        elif texts.setdefault(key, "") is not None:
+            texts[key] += text or ""
+    return {(*key, roles[key], text) for key, text in texts.items() if text is not None}
+
+
+def test_random_logs_fold_as_if_replayed_with_or_without_compaction(spark, rng, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_EVERY", 1)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+    choices = (
+        [None, *range(80)],
+        [None, *range(6)],
+        [None, 0, 300],
+        [None, 1],
+        [*chat.KINDS, *["delta"] * 5],
+        [None, None, None, "user", "assistant"],
+        [None, "", *"abc"],
+    )
+    events = [tuple(map(rng.choice, choices)) for _ in range(3000)]
+    whole = log(spark, events + events[:500])
+    for version in (whole, chat.compact_log(whole)):
+        assert set(chat.fold_events(version).drop("page").collect()) == replayed(events)
+
+
+def test_a_runaway_history_is_thinned_before_the_shuffle(spark):
+    events = [(1, 0, 0, 0, "create", "assistant", ""), (2, 0, 0, 0, "create", "user", "calm")]
+    events += [(1, n, 0, 0, "delta" if n % 4 else "edit", None, "x") for n in range(1, 20_000)]
+    compacted = chat.compact_log(log(spark, events))
+    assert compacted.count() == 6
+    final = chat.fold_events(compacted).select("role", "text")
+    assert sorted(final.collect()) == [("assistant", "xxxx"), ("user", "calm")]
+
+
 def test_the_log_is_shuffled_once(spark):
     plan = plan_of(chat.format_conversations(frame(spark, [(1, 0, 0, 0, "edit", "", "")], EVENTS)))
     assert plan.count("Exchange") == 1 and "Python" not in plan
@@ -82,3 +128,4 @@ def test_the_log_is_shuffled_once(spark):
 
 def test_no_events(spark):
     assert chat.format_conversations(log(spark, [])).collect() == []
+    assert chat.compact_log(log(spark, [])).collect() == []
