@@ -26,6 +26,8 @@ from cellframe.sources.storage import checkpoint
 
 FOLDS = 4
 STEMS_PER_TIER = 500
+# Each letter multiplies a stem's evidence by this, so a short stem must explain clearly more.
+LETTER_BONUS = 1.03
 
 
 class Tier(NamedTuple):
@@ -122,13 +124,15 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
 def _stems(tier: Tier, stems: list[str], uses: np.ndarray, n_toxic: int, odds: float) -> list[str]:
     """The stems that qualify for a tier, by falling likelihood ratio against no link to toxicity.
 
-    Of two stems of which one starts with the other, only the better one is taken.
+    Of two stems of which one starts with the other, only the better one is taken. If they are
+    about as good, that is the longer: "trash" and not "tra", which would also catch "travel".
     """
     clean, toxic = uses
     is_common = toxic >= max(tier.uses, tier.uses_per_example * n_toxic)
     qualified = np.flatnonzero(is_common & (toxic >= tier.lift * odds * (clean + 1)))
     expected = np.outer([1, odds], clean + toxic + 1) / (1 + odds)
     evidence = (uses * np.log((uses + 0.5) / expected)).sum(axis=0)
+    evidence *= LETTER_BONUS ** np.array([len(stem) for stem in stems])
     chosen: list[str] = []
     for stem in (stems[place] for place in sorted(qualified, key=lambda place: -evidence[place])):
         if len(chosen) == STEMS_PER_TIER:

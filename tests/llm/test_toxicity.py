@@ -82,6 +82,19 @@ def test_unseen_documents_are_classified(spark, rng):
     assert odd[0] == odd[1] and all(0 <= score < 0.3 for score in odd)
 
 
+def test_harmless_words_that_start_like_an_insult_are_not_learned(spark, rng):
+    def mentioning(vocabulary):
+        parts = words(rng, 60) + rng.choices(vocabulary, k=4)
+        return " ".join(rng.sample(parts, len(parts)))
+
+    toxic = [int(n % 5 == 0) for n in range(400)]
+    insults, harmless = ["trash", "moron", "disgusting"], ["travel", "more", "distance"]
+    texts = [mentioning(insults) if flag else prose(rng, 64) for flag in toxic]
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, enumerate(toxic)))
+    rude, polite = scores(model, documents(spark, enumerate(map(mentioning, (insults, harmless)))))
+    assert polite < 0.3 <= rude
+
+
 @pytest.mark.parametrize("known", [[], [(0, 0), (1, 0)]])
 def test_without_toxic_examples_every_text_scores_zero(spark, known):
     docs = documents(spark, enumerate([None, "you idiot"]))
