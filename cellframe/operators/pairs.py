@@ -17,6 +17,7 @@ from cellframe.operators.skew import (
     join_salted,
     join_sharded,
     shard_of,
+    sieved,
 )
 from cellframe.sources.storage import checkpoint
 from cellframe.tensor import Tensor, diagonal_sql, extent_names, index_names, named, shape_sql
@@ -143,8 +144,8 @@ class Pairs:
         """
         if self.left is self.right:
             # One join serves both sides, so the cells are scanned and shuffled once.
-            is_shuffled_first = self.is_short and self.left.has_copies and not keep_copies
-            arrays = self._used_arrays() if is_shuffled_first else self.left
+            is_shuffled_first = not self.is_short or (self.left.has_copies and not keep_copies)
+            arrays = self._pruned_arrays() if is_shuffled_first else self.left
             both = self._routed(arrays, SIDES, keep_copies)
             routed = [both.where(f"_side = '{side}'") for side in SIDES]
         else:
@@ -161,19 +162,30 @@ class Pairs:
         rows = cells.select(*self.keys, *index_names(ndim), "v")
         return Tensor(rows, shapes, self.keys, ndim, rejections=self.rejections)
 
-    def _used_arrays(self) -> Tensor:
-        """The one tensor that holds both operands, with only the cells that some pair needs."""
+    def _used_shapes(self) -> DataFrame:
+        """The keys and extents of both operands of every pair, where one tensor holds them all."""
+        names = [*self.left.keys, *self.left.extents]
+        operands = (F.struct(*(F.col(f"{side}_{n}").alias(n) for n in names)) for side in SIDES)
+        return self.table.select(F.inline(F.array(*operands)))
+
+    def _pruned_arrays(self) -> Tensor:
+        """That tensor without the unused arrays, as far as they can be told without a shuffle."""
         arrays = self.left
         if arrays.keys == self.keys:
             return arrays
-        names = [*arrays.keys, *arrays.extents]
-        operands = (F.struct(*(F.col(f"{side}_{n}").alias(n) for n in names)) for side in SIDES)
-        used = self.table.select(F.inline(F.array(*operands)))
+        used = self._used_shapes()
         if self.is_short:
-            return replace(arrays, rows=arrays.rows.join(F.broadcast(used), names[:1], "semi"))
-        cells = arrays.rows.drop(*arrays.extents)
+            return replace(arrays, rows=arrays.rows.join(F.broadcast(used), [*arrays.keys], "semi"))
+        return replace(arrays, rows=sieved(arrays.rows, used, arrays.keys))
+
+    def _used_arrays(self) -> Tensor:
+        """That tensor with exactly the cells that some pair needs."""
+        arrays = self._pruned_arrays()
+        if self.is_short or arrays.keys == self.keys:
+            return arrays
+        cells, used = arrays.rows.drop(*arrays.extents), self._used_shapes().distinct()
         diagonal = diagonal_sql(arrays.indices, arrays.extents)
-        return replace(arrays, rows=join_sharded(cells, used.distinct(), arrays.keys, *diagonal))
+        return replace(arrays, rows=join_sharded(cells, used, arrays.keys, *diagonal))
 
     def _routed(self, tensor: Tensor, sides: Sequence[str], keep_copies: bool) -> DataFrame:
         """Send cells to their pairs.

@@ -5,6 +5,7 @@
 * :func:`join_salted` finds crowded keys in a sample and salts only those. It suits records.
 * :func:`with_group_aggregates` and :func:`join_measured` compute the smaller side first, broadcast
   it if its measured size allows, and otherwise fall back on the two joins above.
+* :func:`sieved` drops most rows that a join would not match, before they are shuffled.
 * :func:`expand_range` multiplies rows without leaving a huge expansion to one task.
 
 Adaptive execution alone is not enough here: it does not split a skewed join whose other side is
@@ -36,6 +37,9 @@ MAX_SALTED_KEYS = 10_000
 
 RANGE_CHUNK = 8192
 
+# A sieve has at most so many rows of 64 bits, however many keys it holds.
+SIEVE_WORDS = 2**18
+
 
 def bytes_sql(df: DataFrame) -> str:
     """A SQL aggregate for what ``df`` takes in a broadcast, measuring texts and nested values."""
@@ -196,6 +200,20 @@ def join_measured(
     return Measured.of(lookup).joined_to(rows, on, identity, how)
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``wanted``, and the few others whose key hashes to the same bit.
+
+    Only a bitmap of bounded size is broadcast, so ``wanted`` may be of any size and ``rows`` stay
+    where they are. Beyond some ten million keys most bits are set, and most rows pass.
+    """
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on))
+    word = F.shiftright(hashed, 6).bitwiseAND(SIEVE_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def expand_range(df: DataFrame, count: str, name: str) -> DataFrame:
     """Repeat each row for every ``name`` from 0 up to ``count``, a SQL expression, excluded.
 

@@ -101,6 +101,14 @@ def test_salted_left_join_keeps_rows_without_a_partner(spark, events, fixed_task
     assert_balanced(joined)
 
 
+@pytest.mark.parametrize(("words", "most"), [(skew.SIEVE_WORDS, 0.11), (2, 1)])
+def test_a_sieve_keeps_every_wanted_row_however_full(spark, monkeypatch, words, most):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", words)
+    wanted = spark.range(0, ROWS, 10).selectExpr("int(id) AS id")
+    passed = skew.sieved(spark.range(ROWS), wanted.union(wanted), ["id"])
+    assert passed.where("id % 10 = 0").count() == ROWS // 10 and passed.count() <= most * ROWS
+
+
 def test_one_row_expands_over_many_tasks(spark, fixed_tasks):
     counts = spark.range(1).selectExpr(f"explode(array(-1, 0, 1, {ROWS})) AS n")
     expanded = skew.expand_range(counts, "n", "k")
