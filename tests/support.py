@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellframe import Tensor
-from cellframe.sources.tables import SCHEMAS, table_path
+from cellframe.sources.tables import table_path
 from cellframe.tensor import index_names
 
 
@@ -23,10 +23,9 @@ def read_rows(tables_dir, name):
 
 def run_sql(tables_dir, sql):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(tables_dir, name))
+        for path in Path(tables_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
