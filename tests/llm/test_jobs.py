@@ -1,4 +1,4 @@
-"""The jobs and the pipeline on the sample tables, against plain Python."""
+"""The jobs and the pipeline on the sample tables, against plain Python and SQL."""
 
 import hashlib
 import zlib
@@ -9,14 +9,14 @@ import pytest
 
 import corpus_pipeline
 from cellframe import cli
-from cellframe.llm import jobs
+from cellframe.llm import equivalent_sql, jobs
 from cellframe.llm.tables import SCHEMAS
 from cellframe.plans.catalog import jobs_in
 from cellframe.sources.tables import table_path
 from tests.llm.corpus import documents, odd_texts
 from tests.llm.test_licenses import words_of
 from tests.llm.test_near_duplicates import by_brute_force
-from tests.support import frame, read_rows
+from tests.support import assert_matches_sql, frame, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +88,12 @@ def test_near_duplicate_components(spark, sample_tables, texts):
     assert sorted(rows) == by_brute_force(texts.items(), 3, 85)
 
 
+@pytest.mark.parametrize("name", ["archived_pages", "near_duplicate_components"])
+def test_a_job_returns_what_its_sql_states(spark, sample_tables, name):
+    job, sql = getattr(jobs, name), getattr(equivalent_sql, name.upper())
+    assert_matches_sql(job(spark, sample_tables), sample_tables, sql)
+
+
 @pytest.mark.parametrize("job", [jobs.packed_pieces, jobs.stored_tokens])
 def test_a_result_is_rebuilt_after_all_shuffle_output_is_lost(spark, sample_tables, job):
     result = job(spark, sample_tables)
