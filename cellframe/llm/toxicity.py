@@ -40,7 +40,8 @@ class Tier(NamedTuple):
     lift: float
 
 
-STRONG, WEAK = Tier(6, 0.02, 12), Tier(4, 0.01, 12)
+# Both ask for more uses than one text can supply, so a text that repeats itself adds no stem.
+STRONG, WEAK = Tier(6, 0.02, 12), Tier(6, 0.02, 6)
 
 
 class ToxicityModel(NamedTuple):
