Smooth matrices without shuffling their sums

Symptom: matrix_smoothing wrote and read 346 MB of shuffle for 40 MB of input.
Evidence: The cells crossed the network three times: 100 MB to gather blocks, 97 MB to join their shapes, and 145 MB as one row of partial sums per position.
Fix: Blocks go to the shape join as one list per field, together with the cells that border them, and the means are finished in that join's partitions, split four times finer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 704 -> 524 s, shuffle 3.63 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 742 -> 141 MB; at 6 GB of input CPU 2336 -> 1784 s, shuffle 21.92 -> 9.32 GB, spill 3.91 -> 3.84 GB, read 4.84 -> 4.84 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 742 -> 235 MB; with hot keys, at 1 GB of input CPU 579 -> 607 s, shuffle 3.63 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 742 -> 141 MB.

@@ -3,26 +3,34 @@
 import sys
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.functions.numeric import is_finite
-from cellframe.tensor import Tensor
+from cellframe.operators.skew import SHARD_WIDTH, shard_of
+from cellframe.session import parallelism
+from cellframe.tensor import Tensor, as_columns, block_side, diagonal_sql, named
+
+# One task runs the join and both halves of the aggregation, so it gets a smaller share of cells.
+TASKS_PER_PARTITION = 4
 
 
 def neighbourhood_means(tensor: Tensor) -> Tensor:
     """Average the finite cells within one step of each position along every axis.
 
     The value is a struct of their ``mean``, the number of ``cells``, and whether the position was
-    ``filled`` for lack of one of its own. Edges are neither padded nor wrapped. Neighbouring cells
-    reach a task together, so their shifted copies are added up before the shuffle.
+    ``filled`` for lack of one of its own. Edges are neither padded nor wrapped. A block of cells
+    reaches its task together with the cells around it, so the sums are never shuffled.
     """
-    shifted = tensor.shaped()
-    rows = shifted.rows.dropDuplicates() if shifted.has_copies else shifted.rows
+    side = min(block_side(tensor.ndim), SHARD_WIDTH)
+    corners = [f"_corner_{i}" for i in tensor.indices]
+    rows = _cells_by_shard(_with_borders(tensor.blocks(side), side), corners)
     rows = rows.where(is_finite(F.col("v"))).withColumn("_moved", F.lit(False))
-    for i, n in zip(tensor.indices, tensor.extents):
-        places = F.expr(f"explode(sequence(greatest({i} - 1, 0), least({i} + 1, {n} - 1)))")
-        moved = {"_moved": F.expr(f"_moved OR _place != {i}"), i: F.col("_place")}
-        rows = rows.withColumn("_place", places).withColumns(moved).drop("_place")
+    for i, n, corner in zip(tensor.indices, tensor.extents, corners):
+        places = F.expr(f"explode(array({i} - 1, {i}, {i} + 1))")
+        in_block = f"_place >= 0 AND _place < least({side}, {n} - {corner})"
+        moved = {"_moved": F.expr(f"_moved OR _place != {i}"), i: F.expr(f"{corner} + _place")}
+        rows = rows.withColumn("_place", places).where(in_block).withColumns(moved).drop("_place")
 
     # Where the plain sum overflows, one of shrunken values does not.
     shrink, largest = 4.0**tensor.ndim, F.lit(sys.float_info.max)
@@ -32,5 +40,37 @@ def neighbourhood_means(tensor: Tensor) -> Tensor:
         F.count("*").alias("cells"),
         F.bool_and("_moved").alias("filled"),
     )
-    means = rows.groupBy(*tensor.keys, *tensor.indices).agg(figures.alias("v"))
-    return replace(tensor, rows=means, has_copies=False)
+    means = rows.groupBy(*tensor.keys, "_shard", *tensor.indices).agg(figures.alias("v"))
+    return replace(tensor, rows=means.drop("_shard"), has_copies=False)
+
+
+def _with_borders(blocks: Tensor, side: int) -> Tensor:
+    """Repeat the cells on a block's edges under the corner of each block that they touch."""
+    rows = blocks.rows
+    for i in blocks.indices:
+        first, last = f"(array_min(v.{i}) - 1) div {side}", f"(array_max(v.{i}) + 1) div {side}"
+        touched = F.expr(f"explode(sequence({first} * {side}, {last} * {side}, {side}))")
+        edge = f"filter(v, cell -> cell.{i} IN (_corner - 1, _corner + {side}))"
+        moved = {"v": F.expr(f"if(_corner = {i}, v, {edge})"), i: F.col("_corner")}
+        rows = rows.withColumn("_corner", touched).withColumns(moved).drop("_corner")
+    return replace(blocks, rows=rows)
+
+
+def _cells_by_shard(blocks: Tensor, corners: list[str]) -> DataFrame:
+    """The cells of the blocks with their extents, and with indices counted from the ``corners``.
+
+    They are partitioned by the keys and ``_shard``, as the join of the shapes needs them. That one
+    shuffle also serves any grouping that includes those columns.
+    """
+    diagonal, _ = diagonal_sql(blocks.indices, blocks.extents)
+    shard, tasks = shard_of(diagonal), TASKS_PER_PARTITION * parallelism(blocks.rows.sparkSession)
+    rows = blocks.map(lambda block: as_columns(block, blocks.indices)).rows
+    shaped = replace(blocks, rows=rows.repartition(tasks, *blocks.keys, shard)).shaped()
+    cells = F.arrays_zip(*(F.col("v")[name].alias(name) for name in (*blocks.indices, "v")))
+    return shaped.rows.select(
+        *blocks.keys,
+        *blocks.extents,
+        shard.alias("_shard"),
+        *named(blocks.indices, corners),
+        F.inline(cells),
+    )

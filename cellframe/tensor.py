@@ -26,6 +26,24 @@ def extent_names(ndim: int, prefix: str = "") -> list[str]:
     return [f"{prefix}n{axis}" for axis in range(ndim)]
 
 
+def block_side(ndim: int, cells: int = CELLS_PER_BLOCK) -> int:
+    """The extent on every axis of a block of rank ``ndim`` with room for about so many cells."""
+    return round(cells ** (1 / max(ndim, 1)))
+
+
+def as_columns(block: Column, indices: Sequence[str]) -> Column:
+    """The value of one of :meth:`Tensor.blocks` as a struct of lists, one for each of its fields.
+
+    Indices become steps from the block's corner, which must be less than 128. In a shuffle these
+    lists take about half the room of a list of structs.
+    """
+
+    def steps(i: str) -> Column:
+        return F.transform(block[i], lambda index: (index - F.col(i)).cast("tinyint")).alias(i)
+
+    return F.struct(*map(steps, indices), block["v"].alias("v"))
+
+
 def size_sql(extents: Sequence[str | int]) -> str:
     """SQL for the number of cells in a shape."""
     return "(" + " * ".join(["1L", *(f"({extent})" for extent in extents)]) + ")"
@@ -158,11 +176,18 @@ class Tensor:
         """
         if not (self.has_copies and self.ndim):
             return route(self.cells)
-        side = round(CELLS_PER_BLOCK ** (1 / self.ndim))
-        corner = named([f"{i} - {i} % {side}" for i in self.indices], self.indices)
-        routed = route(gather(self.rows, [*self.keys, *corner], F.struct(*self.indices, "v"), "v"))
+        routed = route(self.blocks(block_side(self.ndim)).rows)
         return routed.select(*routed.drop(*self.indices, "v").columns, F.inline("v"))
 
+    def blocks(self, side: int) -> Tensor:
+        """One cell for each block of ``side`` positions along every axis, at the block's corner.
+
+        Its value lists the indices and ``v`` of the cells in the block, without copies.
+        """
+        corner = named([f"{i} - {i} % {side}" for i in self.indices], self.indices)
+        rows = gather(self.rows, [*self.keys, *corner], F.struct(*self.indices, "v"), "v")
+        return replace(self, rows=rows, has_copies=False)
+
     def shaped(self) -> Tensor:
         """The same tensor, with the extents of its array on every row."""
         if self._is_shaped:

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cellframe import Tensor
-from cellframe.operators import ordered, records, skew
+from cellframe.operators import ordered, records, skew, smoothing
 from cellframe.operators.alignment import broadcast_align
 from cellframe.operators.pairs import Pairs
 
@@ -134,6 +134,13 @@ def test_shapes_reach_the_cells_of_a_hot_matrix_in_many_tasks(spark, fixed_tasks
     assert_balanced(matrices.shaped().rows)
 
 
+@pytest.mark.parametrize("width", [1, 500])
+def test_a_hot_matrix_is_smoothed_in_many_tasks(spark, fixed_tasks, width):
+    cells = smoothing.neighbourhood_means(matrices_with_a_hot_one(spark, width)).cells
+    assert cells.where("NOT v.filled").count() == ROWS
+    assert_balanced(cells)
+
+
 def test_a_scalar_stretches_over_a_hot_matrix_in_many_tasks(spark, fixed_tasks):
     listing = spark.range(1).selectExpr("id", "-1L AS a", "1L AS b")
     pairs = Pairs.listed(matrices_with_a_hot_one(spark, 4), listing, "id", "a", "b")
