@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellframe.operators.frames import gather, union_all
@@ -145,15 +145,16 @@ def set_cells(tensor: Tensor, updates: DataFrame) -> DataFrame:
     """The cells after overwriting, with the further columns of the update that set each one.
 
     ``updates`` holds at most one checked request for a position, and may fill an absent cell.
-    One grouping both merges the updates and removes copies.
+    Copies are removed by sorting, both before the shuffle and after it. Nearly every cell is a
+    group of its own, so an aggregation's hash table would take far more memory, and the join
+    needs that order anyway.
     """
     position = [*tensor.keys, *tensor.indices]
     further = [name for name in updates.columns if name not in (*position, "v")]
-    both = union_all([tensor.rows.select(*position, F.col("v").alias("_old")), updates])
-    return both.groupBy(*position).agg(
-        F.coalesce(F.first("v", True), F.first("_old", True)).alias("v"),
-        *(F.first(name, True).alias(name) for name in further),
-    )
+    cells = tensor.rows.select(*position, F.col("v").alias("_old"))
+    copy = F.row_number().over(Window.partitionBy(*position).orderBy(F.lit(0)))
+    merged = cells.withColumn("_copy", copy).where("_copy = 1").join(updates, position, "full")
+    return merged.select(*position, F.coalesce("v", "_old").alias("v"), *further)
 
 
 def _position(position: int, extent: str) -> str:
