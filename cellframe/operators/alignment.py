@@ -6,14 +6,16 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.operators.frames import union_all
+from cellframe.operators.frames import evaluate_once, union_all
 from cellframe.operators.pairs import SIDES, Pairs
-from cellframe.operators.shape_rules import broadcast_rule, equal_rule, padded
-from cellframe.operators.skew import shard_sql, shards_sql
-from cellframe.tensor import Tensor, index_names, named
+from cellframe.operators.shape_rules import all_of, broadcast_rule, equal_rule, padded
+from cellframe.operators.skew import SHARD_WIDTH, shard_sql, shards_sql
+from cellframe.tensor import Tensor, as_cells, as_columns, block_side, index_names, named
 
 # A stretched cell is repeated once for each run of this many positions that it has to cover.
 STRETCH_WIDTH = 256
+# A cell looks for its partners by going through the other operand's block, so blocks are small.
+CELLS_PER_JOINED_BLOCK = 256
 
 
 def align(pairs: Pairs) -> Tensor:
@@ -43,12 +45,19 @@ def broadcast_align(pairs: Pairs) -> Tensor:
     Joining only on the axes that do not stretch would send a whole matrix to the task that holds
     its scalar. So along a stretched axis the join is on runs of positions, and the stretched
     operand is repeated once for each run.
+
+    Cells travel in blocks, which are joined by their corners and only then unpacked.
     """
     rule = broadcast_rule(*pairs.extents)
     pairs = pairs.require(rule.fits, rule.reason)
     ndim = len(rule.extents)
     indices, meeting = index_names(ndim), [f"_meet{axis}" for axis in range(ndim)]
 
+    def pack(tensor: Tensor) -> Tensor:
+        blocks = tensor.blocks(min(block_side(ndim, CELLS_PER_JOINED_BLOCK), SHARD_WIDTH))
+        # In order, the indices are much the same from block to block, and compress well.
+        return blocks.map(F.sort_array).map(lambda block: as_columns(block, tensor.indices))
+
     def spread(cells: DataFrame, side: str, extents: list[str], others: list[str]) -> DataFrame:
         own_indices = padded(index_names(len(extents)), ndim, "0L")
         axes = zip(meeting, own_indices, padded(extents, ndim, "1L"), padded(others, ndim, "1L"))
@@ -60,12 +69,27 @@ def broadcast_align(pairs: Pairs) -> Tensor:
             END"""
             cells = cells.withColumn(name, F.expr(f"explode({places})"))
         renamed = named(own_indices, [f"{side}_{i}" for i in indices])
-        return cells.select(*pairs.keys, *meeting, *renamed, F.col("v").alias(side))
+        return cells.select(*pairs.keys, *meeting, *extents, *renamed, F.col("v").alias(side))
 
-    left, right = pairs.operands()
+    left, right = pairs.operands(pack=pack)
     left = spread(left, "left", *pairs.extents)
     right = spread(right, "right", *reversed(pairs.extents))
+    met = left.join(right, [*pairs.keys, *meeting])
+    return pairs.result(_matching_cells(met, pairs, ndim), rule.extents)
+
+
+def _matching_cells(met: DataFrame, pairs: Pairs, ndim: int) -> DataFrame:
+    """Unpack joined blocks into the pairs of cells that agree on every axis of equal extent."""
+    indices, operands = index_names(ndim), dict(zip(SIDES, (pairs.left, pairs.right)))
+    lists = {f"_{side}": as_cells(F.col(side), tensor.indices) for side, tensor in operands.items()}
+    cells = evaluate_once(met, **lists)
+    for side, tensor in operands.items():
+        steps = padded([f"`{side}`.{i}" for i in tensor.indices], ndim, "0")
+        own = {f"{side}_{i}": F.expr(f"{side}_{i} + {step}") for i, step in zip(indices, steps)}
+        cells = cells.withColumn(side, F.explode(f"_{side}")).withColumns(own)
+    axes = zip(indices, *(padded(extents, ndim, "1L") for extents in pairs.extents))
+    cells = cells.where(all_of(f"({m} != {n} OR left_{i} = right_{i})" for i, m, n in axes))
     # Where an operand stretches its index is 0, so the greater index is that of the result.
     position = named([f"greatest(left_{i}, right_{i})" for i in indices], indices)
-    met = left.join(right, [*pairs.keys, *meeting])
-    return pairs.result(met.select("*", *position, F.struct(*SIDES).alias("v")), rule.extents)
+    v = F.struct(*(F.col(side)["v"].alias(side) for side in SIDES))
+    return cells.select(*pairs.keys, *position, v.alias("v"))

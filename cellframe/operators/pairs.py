@@ -137,20 +137,23 @@ class Pairs:
         arrays = prepare(self._used_arrays())
         return replace(self, left=arrays, right=arrays)
 
-    def operands(self, *, keep_copies: bool = False) -> tuple[DataFrame, DataFrame]:
+    def operands(
+        self, *, keep_copies: bool = False, pack: Callable[[Tensor], Tensor] | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """The left and the right cells of every pair, with its keys and both shapes.
 
-        ``keep_copies`` can spare a shuffle for callers that group by position anyway.
+        ``keep_copies`` can spare a shuffle for callers that group by position anyway. ``pack``
+        gathers the cells into blocks, which are then sent in their place.
         """
         if self.left is self.right:
             # One join serves both sides, so the cells are scanned and shuffled once.
             is_shuffled_first = not self.is_short or (self.left.has_copies and not keep_copies)
-            arrays = self._pruned_arrays() if is_shuffled_first else self.left
-            both = self._routed(arrays, SIDES, keep_copies)
+            arrays = self._pruned_arrays() if is_shuffled_first or pack else self.left
+            both = self._routed(pack(arrays) if pack else arrays, SIDES, keep_copies)
             routed = [both.where(f"_side = '{side}'") for side in SIDES]
         else:
             routed = [
-                self._routed(tensor, [side], keep_copies)
+                self._routed(pack(tensor) if pack else tensor, [side], keep_copies)
                 for side, tensor in zip(SIDES, (self.left, self.right))
             ]
         return routed[0].drop("_side"), routed[1].drop("_side")

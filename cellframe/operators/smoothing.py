@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellframe.functions.numeric import is_finite
 from cellframe.operators.skew import SHARD_WIDTH, shard_of
 from cellframe.session import parallelism
-from cellframe.tensor import Tensor, as_columns, block_side, diagonal_sql, named
+from cellframe.tensor import Tensor, as_cells, as_columns, block_side, diagonal_sql, named
 
 # One task runs the join and both halves of the aggregation, so it gets a smaller share of cells.
 TASKS_PER_PARTITION = 4
@@ -66,11 +66,10 @@ def _cells_by_shard(blocks: Tensor, corners: list[str]) -> DataFrame:
     shard, tasks = shard_of(diagonal), TASKS_PER_PARTITION * parallelism(blocks.rows.sparkSession)
     rows = blocks.map(lambda block: as_columns(block, blocks.indices)).rows
     shaped = replace(blocks, rows=rows.repartition(tasks, *blocks.keys, shard)).shaped()
-    cells = F.arrays_zip(*(F.col("v")[name].alias(name) for name in (*blocks.indices, "v")))
     return shaped.rows.select(
         *blocks.keys,
         *blocks.extents,
         shard.alias("_shard"),
         *named(blocks.indices, corners),
-        F.inline(cells),
+        F.inline(as_cells(F.col("v"), blocks.indices)),
     )

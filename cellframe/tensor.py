@@ -44,6 +44,11 @@ def as_columns(block: Column, indices: Sequence[str]) -> Column:
     return F.struct(*map(steps, indices), block["v"].alias("v"))
 
 
+def as_cells(columns: Column, indices: Sequence[str]) -> Column:
+    """The lists of :func:`as_columns` as one list of cells, with indices that are still steps."""
+    return F.arrays_zip(*(columns[name].alias(name) for name in (*indices, "v")))
+
+
 def size_sql(extents: Sequence[str | int]) -> str:
     """SQL for the number of cells in a shape."""
     return "(" + " * ".join(["1L", *(f"({extent})" for extent in extents)]) + ")"
